@@ -51,11 +51,6 @@ def is_weekend(seconds: Column | str) -> Column:
     return F.weekday(day_of(seconds)) >= 5
 
 
-def day_label(seconds: Column | str, zone: str = UTC) -> Column:
-    """An instant as ``yyyy-MM-dd``."""
-    return day_of(seconds, zone).cast("string")
-
-
 def second_label(seconds: Column | str, zone: str = UTC) -> Column:
     """An instant as ``yyyy-MM-dd:HH:mm:ss``."""
     epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")

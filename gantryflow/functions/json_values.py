@@ -18,20 +18,22 @@ _END_KEY = "end"
 _NUMBER = r"-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?[0-9]++)?+"
 _STRING_BODY = r'(?:[^"\\]++|\\(?s:.)?)*+'
 _BARE_VALUE = rf"(?<![0-9])({_NUMBER}|true|false|null)(?=[ \t\r\n]*+[,}}\]])"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "broken"}
 _TYPE_BY_INITIAL = {_MARK: "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
 def _read_object(payload: Column, element_type: str) -> Column:
     marked = F.regexp_replace(payload, f'"({_STRING_BODY}"?)', f'"{_MARK}$1')
     quoted = F.regexp_replace(marked, f'"({_STRING_BODY})"?|{_BARE_VALUE}', '"$1$2"')
-    listed = F.concat(F.lit("["), quoted, F.lit(f',{{"{_END_KEY}":""}}]'))
+    wrapped = F.concat(F.lit('{"list":['), quoted, F.lit(f',{{"{_END_KEY}":""}}]}}'))
+    parsed = F.from_json(wrapped, f"list array<{element_type}>, broken string", _STRICT)
 
-    def sole_object(elements: Column) -> Column:
-        return F.when((F.size(elements) == 2) & F.get(elements, 1)[_END_KEY].isNotNull(), F.get(elements, 0))
+    def sole_object(read: Column) -> Column:
+        ended = (F.size(read["list"]) == 2) & F.get(read["list"], 1)[_END_KEY].isNotNull()
+        return F.when(read["broken"].isNull() & ended, F.get(read["list"], 0))
 
-    # Passing the list through transform() names it, so that the payload is read only once.
-    return F.transform(F.array(F.from_json(listed, f"array<{element_type}>", _STRICT)), sole_object)[0]
+    # Passing the result through transform() names it, so that the payload is read only once.
+    return F.transform(F.array(parsed), sole_object)[0]
 
 
 def named_tokens(payload: Column, names: Sequence[str]) -> Column:

@@ -8,25 +8,34 @@ results the statement reads.
 import re
 from pathlib import Path
 
-_USES = re.compile(r"^-- uses: (.+)$", re.MULTILINE)
+_PACKAGE = Path(__file__).parent
+_USES = re.compile(r"^ *-- uses: (.+)\n", re.MULTILINE)
 
 
-def _text(name: str) -> str:
-    (file,) = Path(__file__).parent.rglob(f"{name}.sql")
+def names() -> set[str]:
+    """The names of all files."""
+    return {file.stem for file in _PACKAGE.rglob("*.sql")}
+
+
+def text(name: str) -> str:
+    """One file as it is written."""
+    (file,) = _PACKAGE.rglob(f"{name}.sql")
     return file.read_text(encoding="utf-8")
 
 
-def _needed_by(name: str) -> list[str]:
-    used = [part for line in _USES.findall(_text(name)) for part in line.split(", ")]
-    return list(dict.fromkeys([*(needed for part in used for needed in _needed_by(part)), name]))
+def _used_by(sql: str) -> list[str]:
+    """All files that a text uses, each after those that it uses itself."""
+    direct = [name for line in _USES.findall(sql) for name in line.split(", ")]
+    return list(dict.fromkeys(used for name in direct for used in [*_used_by(text(name)), name]))
 
 
-def names() -> set[str]:
-    """The names of all statements."""
-    return {file.stem for file in Path(__file__).parent.rglob("*.sql")}
+def resolved(sql: str) -> str:
+    """A query together with all the files it uses, as one statement."""
+    parts = {**{name: text(name) for name in _used_by(sql)}, "result": sql}
+    tables = ",\n".join(f"{name} AS MATERIALIZED (\n{_USES.sub('', part)})" for name, part in parts.items())
+    return f"WITH {tables}\nSELECT * FROM result"
 
 
 def statement(name: str) -> str:
-    """A statement together with all that it uses, as one query."""
-    parts = ",\n".join(f"{part} AS MATERIALIZED (\n{_text(part)})" for part in _needed_by(name))
-    return f"WITH {parts}\nSELECT * FROM {name}"
+    """One file, ready to run."""
+    return resolved(text(name))

@@ -140,9 +140,9 @@ class Table:
             self.upsert(both.groupBy(*key).agg(*(total.alias(name) for name, total in combine.items())), batch)
 
     def purge(self, condition: Column) -> None:
-        """Write the table anew without the rows for which a condition holds."""
+        """Write the table anew without the rows for which a condition holds, if there are any."""
         commits = self._commits()
-        if commits:
+        if not self._current(commits).where(condition).isEmpty():
             kept = self._current(commits).where(~condition.eqNullSafe(True)).withColumn("_deleted", F.lit(False))
             rewritten = _Commit(0, commits[-1].last + 1, commits[-1].batch)
             self._publish(kept, rewritten)

@@ -13,18 +13,18 @@ from gantryflow.sources.schemas import TABLES
 
 
 def query(data_dir: str, sql: str) -> pa.Table:
-    """Run SQL in DuckDB over the tables of a data folder."""
+    """Run SQL in DuckDB over the tables of a data folder. It may use the library's ``.sql`` files."""
     with duckdb.connect() as database:
         for name in TABLES:
             path = Path(data_dir, f"{name}.parquet")
             files = path / "*.parquet" if path.is_dir() else path
             database.execute(f"CREATE TABLE {name} AS SELECT * FROM '{files}'")
-        return database.sql(sql).to_arrow_table()
+        return database.sql(plain_sql.resolved(sql)).to_arrow_table()
 
 
 def stated(data_dir: str, name: str) -> pa.Table:
     """The result of one of the library's ``.sql`` files."""
-    return query(data_dir, plain_sql.statement(name))
+    return query(data_dir, plain_sql.text(name))
 
 
 def rows_of(table: pa.Table) -> list[tuple]:
