@@ -1,8 +1,8 @@
 """Completes trips with the checkpoints that a vehicle most likely passed without being read.
 
 A way between two checkpoints is as likely as the product of its turning shares, times the chance of
-having been missed at every checkpoint on it. Where a way through other checkpoints beats the direct
-link, those checkpoints are filled in, and the hop's time is shared out by the links' median times.
+having been missed at every checkpoint on it. Where the likeliest way leads through other checkpoints,
+those are filled in, and the hop's time is shared out by the links' median times.
 """
 
 import math
@@ -18,7 +18,7 @@ from gantryflow.plans.movement.sightings import TRIP_GAP, is_hop, sightings, ste
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.storage.workspace import materialize
 
-# Generous on purpose: the hops that missed reads cause also make the direct link look used.
+# Generous on purpose: missed reads of several checkpoints in a row still leave some false links.
 MISS_CHANCE = 0.25
 # A hop that took less than this share of a way's usual time did not take that way.
 FASTEST_PACE = 0.4
@@ -26,6 +26,23 @@ FASTEST_PACE = 0.4
 _COST_UNITS = 1000
 
 
+def neighbour_links(links: DataFrame) -> DataFrame:
+    """Real links without those that merely skip a checkpoint.
+
+    A link skips one if a way of two links has the same ends, and each of the two is used at least as often
+    and takes less time. At most a hundred real links leave a checkpoint, which bounds the ways to try.
+    """
+    first = links.selectExpr("source", "target AS via", "hops AS first_hops", "median_s AS first_s")
+    second = links.selectExpr("source AS via", "target", "hops AS second_hops", "median_s AS second_s")
+    skipping = (
+        first.join(second, "via")
+        .join(links, ["source", "target"])
+        .where(F.least("first_hops", "second_hops") >= F.col("hops"))
+        .where(F.greatest("first_s", "second_s") < F.col("median_s"))
+    )
+    return links.join(skipping.select("source", "target"), ["source", "target"], "left_anti")
+
+
 def likely_ways(links: DataFrame, miss_chance: float = MISS_CHANCE) -> DataFrame:
     """For pairs whose likeliest way is indirect: its ``usual_s``, and its ``stops`` with their usual seconds."""
     cost = F.ceil((-F.log("turn_share") - math.log(miss_chance)) * _COST_UNITS)
@@ -52,7 +69,8 @@ def completed_trips(passages: DataFrame, checkpoints: DataFrame, miss_chance: fl
     An inferred time lies between those of the sightings around it.
     """
     steps = materialize(with_previous_sighting(sightings(passages)))
-    ways = likely_ways(real_links(steps.where(is_hop()).select(step_columns())), miss_chance)
+    links = materialize(real_links(steps.where(is_hop()).select(step_columns())))
+    ways = likely_ways(materialize(neighbour_links(links)), miss_chance)
     left_at = F.col("previous.time_s")
     pace = (F.col("time_s") - left_at) / F.col("usual_s")
     taken = (F.col("previous.card") == F.col("from_card")) & (F.col("card") == F.col("to_card")) & (pace >= FASTEST_PACE)

@@ -22,7 +22,7 @@ LINE_LOG_OPTIONS = {
 
 def _file_time() -> Column:
     """The UTC start of the day in the file's name (``yyyy-MM-dd``), or else when it was last changed."""
-    day = F.regexp_extract("_metadata.file_name", r"[0-9]{4}-[0-9]{2}-[0-9]{2}", 0)
+    day = F.regexp_substr("_metadata.file_name", F.lit(r"[0-9]{4}-[0-9]{2}-[0-9]{2}"))
     return F.coalesce(F.concat(day, F.lit("T00:00:00Z")).try_cast("timestamp"), "_metadata.file_modification_time")
 
 
