@@ -1,34 +1,47 @@
-"""The command line: ``run`` starts the jobs of a deployment, ``report`` computes one result over a data folder."""
+"""The command line: run the jobs of a deployment, read their results, or compute a report over a data folder."""
 
 import argparse
 import inspect
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from gantryflow.catalog import REPORTS
-from gantryflow.deployment import JOBS, Deployment
+from pyspark.sql import DataFrame
+
+from gantryflow import catalog
+from gantryflow.deployment import JOBS, JOBS_WITH_RESULTS, Deployment
 from gantryflow.session import open_session
 from gantryflow.settings import DEFAULTS, DESCRIPTIONS, Settings, SettingsError, parse_properties
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="gantryflow", description="Analytics of vehicle passages at road checkpoints.")
+    deployed = argparse.ArgumentParser(add_help=False)
+    deployed.add_argument("--config", help="the properties file")
+    deployed.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="add or override a setting")
+    delivered = argparse.ArgumentParser(add_help=False)
+    delivered.add_argument("--output", help="a new folder for all rows as Parquet; without it the first are printed")
+
+    parser = argparse.ArgumentParser("gantryflow", description="Analytics of vehicle passages at road checkpoints.")
     commands = parser.add_subparsers(required=True)
 
-    run = commands.add_parser("run", help="start jobs from a properties file")
-    run.add_argument("jobs", nargs="+", choices=["all", *JOBS], metavar="JOB", help="a job's name, or all for the core jobs")
-    run.add_argument("--config", help="the properties file")
-    run.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="add or override a setting")
+    run = commands.add_parser("run", parents=[deployed], help="start jobs from a properties file")
+    run.add_argument("jobs", nargs="+", choices=["all", *JOBS], metavar="JOB", help="a name, or all for the core jobs")
     run.add_argument("--drain", action="store_true", help="stop when the input is used up")
     run.set_defaults(command=_run)
 
-    report = commands.add_parser("report", help="compute one result over a folder of input tables")
-    report.add_argument("name", choices=REPORTS, metavar="REPORT", help="a report's name")
+    result = commands.add_parser("result", parents=[deployed, delivered], help="read what a job has stored so far")
+    result.add_argument("job", choices=JOBS_WITH_RESULTS, metavar="JOB", help="a job's name")
+    result.set_defaults(command=_result)
+
+    report = commands.add_parser("report", parents=[delivered], help="compute one result over a folder of tables")
+    report.add_argument("name", choices=catalog.REPORTS, metavar="REPORT", help="a report's name")
     report.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
-    report.add_argument("--output", help="a new folder for the result as Parquet; without it the first rows are printed")
     report.add_argument("--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the report")
     report.set_defaults(command=_report)
 
-    commands.add_parser("list", help="show all jobs, settings and reports").set_defaults(command=_list)
+    describe = commands.add_parser("describe", help="explain what a job or report returns")
+    describe.add_argument("name", choices=catalog.REPORTS, metavar="NAME", help="a job's or report's name")
+    describe.set_defaults(command=_describe)
+
+    commands.add_parser("list", help="show all reports, jobs and settings").set_defaults(command=_list)
     return parser
 
 
@@ -40,14 +53,15 @@ def _run(arguments: argparse.Namespace) -> None:
         site.summary().show(truncate=False)
 
 
-def _parameters(report: Callable) -> dict[str, object]:
-    """A report's optional parameters with their defaults."""
-    return {name: option.default for name, option in list(inspect.signature(report).parameters.items())[2:]}
+def _result(arguments: argparse.Namespace) -> None:
+    spark = open_session(f"result of {arguments.job}")
+    site = Deployment(spark, Settings.load(spark, arguments.config, arguments.set))
+    _deliver(site.result(arguments.job), arguments.output)
 
 
 def _report(arguments: argparse.Namespace) -> None:
-    report = REPORTS[arguments.name]
-    defaults, options = _parameters(report), {}
+    report = catalog.REPORTS[arguments.name]
+    defaults, options = catalog.parameters(report), {}
     for name, text in parse_properties("\n".join(arguments.set)).items():
         if name not in defaults:
             raise SettingsError(f"{arguments.name} has no parameter {name}; it has: {', '.join(defaults) or 'none'}")
@@ -55,21 +69,38 @@ def _report(arguments: argparse.Namespace) -> None:
             options[name] = text if defaults[name] is None else type(defaults[name])(text)
         except ValueError as error:
             raise SettingsError(f"{name} must be a number, not {text!r}") from error
-    result = report(open_session(arguments.name), arguments.data, **options)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(report(open_session(arguments.name), arguments.data, **options), arguments.output)
+
+
+def _deliver(rows: DataFrame, output: str | None) -> None:
+    if output:
+        rows.write.parquet(output)
     else:
-        result.show()
+        rows.show()
+
+
+def _describe(arguments: argparse.Namespace) -> None:
+    report = catalog.REPORTS[arguments.name]
+    print(inspect.getdoc(report))
+    if defaults := _defaults(report):
+        print("\nParameters:", *defaults)
 
 
 def _list(_: argparse.Namespace) -> None:
-    print("Jobs for run:", *JOBS, sep="\n  ")
-    print("\nSettings for run:")
+    lines = ['Reports, with their parameters. Those marked * are also jobs for "run".']
+    for topic, reports in catalog.TOPICS.items():
+        lines += ["", topic]
+        for report in reports:
+            mark = "*" if report.__name__ in JOBS else " "
+            lines += [" ".join([mark, report.__name__, *_defaults(report)]), f"      {catalog.purpose(report)}"]
+    lines += ["", "Settings of a deployment"]
     for name, description in DESCRIPTIONS.items():
-        print(f"  {name}: {description}" + (f" (default {DEFAULTS[name]})" if name in DEFAULTS else ""))
-    print("\nReports, with their parameters:")
-    for name, report in REPORTS.items():
-        print(f"  {name}", *(f"{option}={default}" for option, default in _parameters(report).items()))
+        lines.append(f"  {name}: {description}" + (f" (default {DEFAULTS[name]})" if name in DEFAULTS else ""))
+    print("\n".join(lines))
+
+
+def _defaults(report: catalog.Report) -> list[str]:
+    return [f"{name}={default}" for name, default in catalog.parameters(report).items()]
 
 
 def main(argv: Sequence[str] | None = None) -> None:

@@ -23,11 +23,12 @@ from gantryflow.sources.text_files import read_json_lines
 from gantryflow.storage.files import Location
 from gantryflow.storage.tables import Layout, Table
 from gantryflow.storage.workspace import new_folder
-from gantryflow.streaming.daily import checkpoint_flow, expiring_counters, late_cutoff, local_flow, road_vehicles
-from gantryflow.streaming.feed import intake, passage_index, resend_filter, throughput
+from gantryflow.streaming.daily import checkpoint_flow, road_vehicles
+from gantryflow.streaming.feed import passage_index
+from gantryflow.streaming.registry import FEED_JOBS, STREAMING_JOBS
 from gantryflow.streaming.runner import Job, await_all
-from gantryflow.streaming.vehicles import alerts, cloned_plates, last_seen, trips, watchlist_monitor
-from gantryflow.streaming.windows import congestion, county_vehicles, incidents, road_speed, window_flow
+from gantryflow.streaming.vehicles import watchlist_monitor
+from gantryflow.streaming.windows import road_speed, window_flow
 
 # What "all" stands for. The load comes first, so that the index finds the fresh checkpoint table.
 CORE_JOBS = (
@@ -63,12 +64,26 @@ class Deployment:
         """Start the named jobs in order and wait for them. Nothing starts unless all have their settings."""
         if "all" in names:
             self.settings.require(_CORE_SETTINGS)
-        names = list(dict.fromkeys(job for name in names for job in (CORE_JOBS if name == "all" else [name])))
-        if unknown := [name for name in names if name not in JOBS]:
-            raise SettingsError(f"unknown jobs: {', '.join(unknown)}")
-        launches = [JOBS[name](self, name) for name in names]
+        wanted = dict.fromkeys(job for name in names for job in (CORE_JOBS if name == "all" else [name]))
+        launches = [self.prepare(name) for name in wanted]
         await_all(query for launch in launches if (query := launch()) is not None)
 
+    def prepare(self, name: str) -> Launch:
+        """Check a job's settings and return the function that launches it."""
+        if name in _BATCH_JOBS:
+            return _BATCH_JOBS[name](self, name)
+        if name not in STREAMING_JOBS:
+            raise SettingsError(f"unknown job: {name}")
+        job = self.job(name, self.feed() if name in FEED_JOBS else self.passages())
+        options = {option: _OPTIONS[option](self) for option in STREAMING_JOBS[name].options}
+        return partial(STREAMING_JOBS[name].start, self.spark, job, **options)
+
+    def result(self, name: str) -> DataFrame:
+        """What a streaming job, or the checkpoint load, has stored so far. The job may be running."""
+        if name == "checkpoint_load_job":
+            return Table(self.spark, self.checkpoint_table(), load.CHECKPOINTS).read()
+        return STREAMING_JOBS[name].read(self.spark, self.output(name))
+
     def output(self, name: str) -> str:
         """A job's output folder."""
         return f"{self.settings['output.dir']}/{name}"
@@ -123,28 +138,22 @@ class Deployment:
         return reduce(DataFrame.union, rows).toDF("job_name", "result_rows", "total")
 
 
-def _streaming(
-    start: Callable[..., StreamingQuery], source: Callable[[Deployment], Source], **arguments: Callable[[Deployment], object]
-) -> Callable[[Deployment, str], Launch]:
-    """A streaming job, with where its source and its further arguments come from."""
-
-    def prepare(site: Deployment, name: str) -> Launch:
-        return partial(start, site.spark, site.job(name, source(site)), **{key: get(site) for key, get in arguments.items()})
-
-    return prepare
-
-
-def _stored_passages(site: Deployment) -> DataFrame:
-    return read_path(site.spark, site.settings["passages.source"], "passages")
-
-
-def _watched_plates(site: Deployment) -> str:
-    return site.settings["watchlist.plates"]
+# Where the options of streaming jobs come from.
+_OPTIONS: dict[str, Callable[[Deployment], object]] = {
+    "checkpoint_table": Deployment.checkpoint_table,
+    "passages": lambda site: read_path(site.spark, site.settings["passages.source"], "passages"),
+    "watchlist": lambda site: site.settings["watchlist.plates"],
+    "changes": lambda site: site.settings.get("watchlist.changes"),
+    "strict": lambda site: site.settings.choice("index.strict", ["true", "false"]) == "true",
+    "preview_rows": lambda site: site.settings.integer("index.preview.rows"),
+    "memory_days": lambda site: site.settings.integer("plates.memory.days", at_least=1),
+}
 
 
 def _load(site: Deployment, name: str) -> Launch:
-    folder, table, initial = site.settings["checkpoint.input"], site.checkpoint_table(), site.settings.get("checkpoint.initial")
+    folder, initial = site.settings["checkpoint.input"], site.settings.get("checkpoint.initial")
     file_format = site.settings.choice("checkpoint.input.format", load.LINE_READERS)
+    table = site.checkpoint_table()
 
     def launch() -> None:
         starting_from = read_path(site.spark, initial, "checkpoints") if initial else None
@@ -161,8 +170,15 @@ def _replay(site: Deployment, name: str) -> Launch:
         feed = read_json_lines(site.spark, settings["replay.source"], settings["replay.topic"])
     else:
         feed = read_path(site.spark, settings["replay.source"], "passage_feed")
-    pace = settings.integer("replay.step", 1), settings.integer("replay.pause.seconds")
-    return partial(replay, feed, site.output(name), settings.integer("replay.resume.after", -1), *pace, restamp=plain_lines)
+    return partial(
+        replay,
+        feed,
+        site.output(name),
+        resume_after=settings.integer("replay.resume.after", at_least=-1),
+        offsets_per_step=settings.integer("replay.step", at_least=1),
+        pause_seconds=settings.integer("replay.pause.seconds"),
+        restamp=plain_lines,
+    )
 
 
 def _retry(site: Deployment, name: str) -> Launch:
@@ -192,55 +208,24 @@ def _export_keys(site: Deployment, name: str) -> Launch:
     return launch
 
 
-# Each entry checks a job's settings and returns the function that launches it.
-JOBS: dict[str, Callable[[Deployment, str], Launch]] = {
+# Each entry checks a job's settings and returns the function that runs it.
+_BATCH_JOBS: dict[str, Callable[[Deployment, str], Launch]] = {
     "checkpoint_load_job": _load,
-    "checkpoint_day_flow_job": _streaming(checkpoint_flow.start_day_flow, Deployment.feed),
-    "road_day_vehicles_job": _streaming(road_vehicles.start_day_vehicles, Deployment.feed),
-    "checkpoint_window_flow_job": _streaming(window_flow.start_window_flow, Deployment.feed),
-    "road_window_speed_job": _streaming(road_speed.start_window_speed, Deployment.feed),
-    "watchlist_monitor_job": _streaming(
-        watchlist_monitor.start_watchlist_monitor,
-        Deployment.feed,
-        watchlist=_watched_plates,
-        changes=lambda site: site.settings.get("watchlist.changes"),
-    ),
-    "passage_index_job": _streaming(
-        passage_index.start_passage_index,
-        Deployment.feed,
-        checkpoint_table=Deployment.checkpoint_table,
-        strict=lambda site: site.settings.choice("index.strict", ["true", "false"]) == "true",
-        preview_rows=lambda site: site.settings.integer("index.preview.rows"),
-    ),
     "feed_replay_job": _replay,
     "quarantine_retry_after_load": _retry,
     "result_key_export": _export_keys,
-    "feed_quarantine": _streaming(intake.start_quarantine, Deployment.feed),
-    "feed_archive_by_day": _streaming(intake.start_archive, Deployment.feed),
-    "feed_resend_filter": _streaming(resend_filter.start_resend_filter, Deployment.feed),
-    "feed_throughput_by_minute": _streaming(throughput.start_throughput, Deployment.feed),
-    "busiest_checkpoints_per_window": _streaming(window_flow.start_busiest_board, Deployment.feed),
-    "road_day_vehicles_approx": _streaming(road_vehicles.start_vehicle_estimates, Deployment.feed),
-    "day_flow_incremental_merge": _streaming(checkpoint_flow.start_backfilled_flow, Deployment.feed, passages=_stored_passages),
-    "road_incident_detection": _streaming(incidents.start_incident_watch, Deployment.feed, passages=_stored_passages),
-    "road_day_vehicle_sets": _streaming(road_vehicles.start_vehicle_sets, Deployment.passages),
-    "local_day_flow": _streaming(local_flow.start_local_flow, Deployment.passages),
-    "day_flow_with_late_cutoff": _streaming(late_cutoff.start_closing_flow, Deployment.passages),
-    "expiring_day_counters": _streaming(expiring_counters.start_expiring_counters, Deployment.passages),
-    "checkpoint_event_window_flow": _streaming(window_flow.start_event_window_flow, Deployment.passages),
-    "county_window_vehicles_approx": _streaming(county_vehicles.start_county_vehicles, Deployment.passages),
-    "road_congestion_episodes": _streaming(congestion.start_congestion, Deployment.passages),
-    "vehicle_trips": _streaming(trips.start_trips, Deployment.passages),
-    "vehicle_last_seen": _streaming(last_seen.start_last_seen, Deployment.passages, checkpoint_table=Deployment.checkpoint_table),
-    "cloned_plate_alerts": _streaming(
-        cloned_plates.start_clone_alerts, Deployment.passages, checkpoint_table=Deployment.checkpoint_table
-    ),
-    "watchlist_alert_throttle": _streaming(alerts.start_watch_alerts, Deployment.passages, watchlist=_watched_plates),
 }
+JOBS = (*STREAMING_JOBS, *_BATCH_JOBS)
+JOBS_WITH_RESULTS = (*STREAMING_JOBS, "checkpoint_load_job")
 
 
 def all_jobs_from_config(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write a properties file for a data folder, run the core jobs from it to the end, and sum up their tables."""
+    """Run the checkpoint load and the six core streams from one properties file, and sum up what they stored.
+
+    One row per job, read from its written table. ``total`` is a control figure: the sum of the counts for the
+    four counting jobs, the distinct plates for the monitor and the index, and the rows that came from a
+    delivery for the load. The index sees the freshly loaded checkpoints.
+    """
     folder = new_folder(spark, "deployment")
     values = {
         "feed.source": table_path(data_dir, "passage_feed"),

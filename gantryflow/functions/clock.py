@@ -1,5 +1,7 @@
 """Time arithmetic on epoch seconds, so that no result depends on the session's time zone."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -20,6 +22,11 @@ def slot(value: Column | str, width: int) -> Column:
     return F.call_function("div", value - F.pmod(value, F.lit(width)), F.lit(width))
 
 
+def slot_start(value: Column | str, width: int) -> Column:
+    """The largest multiple of ``width`` that is not above an integer."""
+    return slot(value, width) * width
+
+
 def arrival_second() -> Column:
     """``arrived_at`` rounded down to epoch seconds."""
     return F.unix_seconds("arrived_at")
@@ -51,16 +58,21 @@ def is_weekend(seconds: Column | str) -> Column:
     return F.weekday(day_of(seconds)) >= 5
 
 
+def _label(seconds: Column | str, zone: str, units: Sequence[tuple[int, int]]) -> Column:
+    """The local day and two digits for each unit, given as its seconds and how many fill the next larger one."""
+    local = _wall_clock(seconds, zone)
+    digits = (F.lpad(F.pmod(slot(local, unit), F.lit(count)).cast("string"), 2, "0") for unit, count in units)
+    return F.concat_ws(":", day_of(local).cast("string"), *digits)
+
+
 def second_label(seconds: Column | str, zone: str = UTC) -> Column:
     """An instant as ``yyyy-MM-dd:HH:mm:ss``."""
-    epoch = F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
-    local = F.timestamp_add("SECOND", _wall_clock(seconds, zone), epoch)
-    return F.replace(local.cast("string"), F.lit(" "), F.lit(":"))
+    return _label(seconds, zone, [(HOUR, 24), (MINUTE, 60), (1, 60)])
 
 
 def minute_label(seconds: Column | str, zone: str = UTC) -> Column:
     """An instant as ``yyyy-MM-dd:HH:mm``."""
-    return F.substring_index(second_label(seconds, zone), ":", 3)
+    return _label(seconds, zone, [(HOUR, 24), (MINUTE, 60)])
 
 
 def expiry(updated_at: Column | str) -> Column:

@@ -1,5 +1,6 @@
 """Coordinates, distances and map cells."""
 
+import math
 from functools import reduce
 from operator import add
 
@@ -31,10 +32,11 @@ def point(lon: Column, lat: Column) -> Column:
 
 def distance_km(a: Column, b: Column) -> Column:
     """Great-circle distance of two points by the haversine formula; null if either is null."""
-    north = F.sin(F.radians(b["lat"] - a["lat"]) / 2)
-    east = F.sin(F.radians(b["lon"] - a["lon"]) / 2)
-    haversine = north * north + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * east * east
-    return 2 * EARTH_RADIUS_KM * F.asin(F.sqrt(F.when(haversine > 1, 1.0).otherwise(haversine)))
+    north = F.sin(F.radians(b["lat"] - a["lat"]) / 2) ** 2
+    east = F.sin(F.radians(b["lon"] - a["lon"]) / 2) ** 2
+    haversine = north + F.cos(F.radians(a["lat"])) * F.cos(F.radians(b["lat"])) * east
+    # Between antipodes the haversine can come out a hair above 1, which has no arc sine.
+    return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(F.sqrt(haversine)), F.lit(math.pi / 2))
 
 
 def cartesian_km(place: Column) -> dict[str, Column]:
@@ -47,6 +49,11 @@ def cartesian_km(place: Column) -> dict[str, Column]:
     }
 
 
+def point_towards(x: Column, y: Column, z: Column) -> Column:
+    """The point on the globe in a direction from its centre: the reverse of :func:`cartesian_km`."""
+    return point(F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, F.hypot(x, y))))
+
+
 def _axis_cell(degrees: Column, extent: float, bits: int) -> Column:
     """Index of the cell along one axis. Borders are exact doubles, so the check undoes any rounding."""
     width = extent / 2**bits

@@ -27,7 +27,8 @@ def document_id(plate: Column, second: Column) -> Column:
 
 def pseudonym(plate: Column, salt: str) -> Column:
     """Upper-case MD5 of the plate followed by the salt. An unread plate is hashed as ``null``."""
-    return F.upper(F.md5(F.concat(F.coalesce(plate, F.lit("null")), F.lit(salt))))
+    # hex() spells capitals by itself, which is much cheaper than the Unicode rules behind upper().
+    return F.hex(F.unhex(F.md5(F.concat(F.coalesce(plate, F.lit("null")), F.lit(salt)))))
 
 
 def register_pseudonym(spark: SparkSession, salt: str, name: str = SQL_HASH_NAME) -> None:
@@ -37,5 +38,5 @@ def register_pseudonym(spark: SparkSession, salt: str, name: str = SQL_HASH_NAME
     salt_literal = f"CAST(X'{salt.encode().hex()}' AS STRING)"
     spark.sql(
         f"CREATE OR REPLACE TEMPORARY FUNCTION {name}(plate STRING) RETURNS STRING "
-        f"RETURN upper(md5(concat(coalesce(plate, 'null'), {salt_literal})))"
+        f"RETURN hex(unhex(md5(concat(coalesce(plate, 'null'), {salt_literal}))))"
     )

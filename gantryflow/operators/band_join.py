@@ -2,23 +2,33 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 
 
+def interval_join(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], interval: tuple[Column, Column], second: str, width: int
+) -> DataFrame:
+    """Pairs with equal keys in which the right row's ``second`` lies in the left row's closed interval.
+
+    A row is compared only with the rows of the ``width``-wide slots that its interval touches, so a busy key
+    is spread over as many join keys as it has slots. The width should be near that of the intervals.
+    """
+    low, high = interval
+    reaching = left.withColumn("_slot", F.explode(F.sequence(clock.slot(low, width), clock.slot(high, width))))
+    placed = right.withColumn("_slot", clock.slot(second, width))
+    return reaching.join(placed, [*keys, "_slot"]).where(F.col(second).between(low, high)).drop("_slot")
+
+
 def band_join(
     left: DataFrame, right: DataFrame, keys: Sequence[str], seconds: tuple[str, str], before: int, after: int
 ) -> DataFrame:
     """Pairs with equal keys whose right row is from ``before`` seconds earlier to ``after`` seconds later.
 
-    ``seconds`` names the left and the right time column. A row is compared only with the rows of one or
-    two slots, so a busy key is spread over as many join keys as it has slots.
+    ``seconds`` names the left and the right time column.
     """
-    left_second, right_second = (F.col(name) for name in seconds)
-    width = 2 * (before + after + 1)
-    low, high = left_second - before, left_second + after
-    reaching = left.withColumn("_slot", F.explode(F.sequence(clock.slot(low, width), clock.slot(high, width))))
-    placed = right.withColumn("_slot", clock.slot(right_second, width))
-    return reaching.join(placed, [*keys, "_slot"]).where(right_second.between(low, high)).drop("_slot")
+    left_second, right_second = seconds
+    band = F.col(left_second) - before, F.col(left_second) + after
+    return interval_join(left, right, keys, band, right_second, width=2 * (before + after + 1))

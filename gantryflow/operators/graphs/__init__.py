@@ -1,6 +1,6 @@
 """Algorithms on edge lists with the columns ``source`` and ``target``.
 
-Each algorithm counts the edges first. A graph above its limit is worked on with joins, pass by pass,
-with a reliable checkpoint after each. A graph that is within the limit, or has shrunk to it, is finished
-inside tasks, because a road network of a few thousand links would spend all its time on scheduling.
+They work with joins, pass by pass, and keep each pass's result in the shared folder. A road network of a few
+thousand links would spend all that time on scheduling. Ranks, paths and communities therefore count the edges
+first, and iterate inside tasks on a graph that is within their stated limit or has shrunk to it.
 """

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.operators.graphs.components import expand, relabel
 from gantryflow.session import ship_with_tasks
-from gantryflow.storage.workspace import materialize
+from gantryflow.storage.workspace import materialize, staged
 
 ship_with_tasks(__name__)
 
@@ -29,7 +29,7 @@ def communities(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
     while edges.count() > task_edges:
         degrees = _degrees(edges)
         gains = materialize(_gains(edges, degrees, total))
-        contractions.append(materialize(_leaders(degrees, gains, seed=len(contractions))))
+        contractions.append(staged(_leaders(degrees, gains, seed=len(contractions))))
         edges = edges.limit(0) if gains.isEmpty() else _summed(relabel(edges, contractions[-1]))
     labels = edges.groupBy().applyInPandas(lambda rows: _louvain(rows, total), "node bigint, community bigint")
     return expand(materialize(labels), contractions, "community")

@@ -1,35 +1,37 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.session import ship_with_tasks
-from gantryflow.storage.workspace import materialize
+from gantryflow.storage.workspace import materialize, staged
 
 ship_with_tasks(__name__)
 
-# The most edges that one task finishes by itself.
-TASK_EDGES = 500_000
+# The most edges that a task looks at together.
+BATCH_EDGES = 10_000
 
 
-def connected_components(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> DataFrame:
     """``node`` and ``component`` for both ends of all undirected edges. A component is named after a node.
 
-    In each pass every node joins the neighbour with the smallest hash, which shrinks even a long chain
-    by a constant factor.
+    In each pass the tasks connect what they can within their batches of edges, and every node joins the
+    node with the smallest hash that it was connected to anywhere. That shrinks even a long chain by a
+    constant factor. The edges of a hub stay spread over the tasks.
     """
     edges = materialize(edges.select("source", "target"))
     contractions = []
-    while edges.count() > task_edges:
-        contractions.append(materialize(_leaders(edges, seed=len(contractions))))
-        merged = relabel(edges, contractions[-1]).where(F.col("source") != F.col("target"))
-        edges = materialize(merged.distinct())
-
-    kind = edges.schema["source"].dataType.simpleString()
-    labels = edges.groupBy().applyInPandas(_label_in_task, f"node {kind}, component {kind}")
-    return expand(materialize(labels), contractions, "component")
+    while True:
+        leaders = staged(_leaders(edges, batch_edges, seed=len(contractions)))
+        remaining = relabel(edges, leaders).where(F.col("source") != F.col("target"))
+        if remaining.isEmpty():
+            return expand(leaders.withColumnRenamed("leader", "component"), contractions, "component")
+        contractions.append(leaders)
+        edges = materialize(remaining.distinct())
 
 
 def relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
@@ -48,19 +50,28 @@ def expand(labels: DataFrame, contractions: list[DataFrame], label: str) -> Data
     return labels
 
 
-def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    ranked = (F.struct(F.xxhash64(end, F.lit(seed)), F.col(end).alias("end")) for end in ("source", "target"))
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), F.least(*ranked).alias("best"))
-    return ends.groupBy("node").agg(F.min("best")["end"].alias("leader"))
+def _leaders(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
+    def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for start in range(0, len(batch), batch_edges):
+                yield _leaders_within(batch[start : start + batch_edges])
+
+    kind = edges.schema["source"].dataType.simpleString()
+    hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
+    proposals = hashed.mapInPandas(propose, f"node {kind}, hash bigint, leader {kind}")
+    return proposals.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
 
 
-def _label_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(pd.concat([edges["source"], edges["target"]]), sort=True)
-    source, target = np.split(codes, 2)
+def _leaders_within(edges: pd.DataFrame) -> pd.DataFrame:
+    """For each node of a batch, the node with the smallest hash that the batch's edges connect it to."""
+    ends = (edges[[end, f"{end}_hash"]].set_axis(["node", "hash"], axis=1) for end in ("source", "target"))
+    ranked = pd.concat(ends).drop_duplicates("node").sort_values(["hash", "node"])
+    nodes, hashes = pd.Index(ranked["node"]), ranked["hash"].to_numpy()
+    source, target = nodes.get_indexer(edges["source"]), nodes.get_indexer(edges["target"])
     root = np.arange(len(nodes))
     while (root[source] != root[target]).any():
-        ends = root[source], root[target]
-        np.minimum.at(root, np.maximum(*ends), np.minimum(*ends))
+        roots = root[source], root[target]
+        np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "component": nodes[root]})
+    return pd.DataFrame({"node": nodes, "hash": hashes[root], "leader": nodes[root]})

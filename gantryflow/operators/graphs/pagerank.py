@@ -16,7 +16,9 @@ ship_with_tasks(__name__)
 TASK_EDGES = 1_000_000
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, task_edges: int = TASK_EDGES) -> DataFrame:
+def pagerank(
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, task_edges: int = TASK_EDGES
+) -> DataFrame:
     """``node`` and ``score`` for directed edges with a ``weight``. The scores sum to 1.
 
     One walker starts at every node and goes on with probability ``damping``. A node's score is its

@@ -46,7 +46,9 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], wi
     )
 
 
-def number_within(rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column], name: str) -> DataFrame:
+def number_within(
+    rows: DataFrame, keys: Sequence[str], bucket: Column, order: Sequence[Column], name: str
+) -> DataFrame:
     """Number the rows of each key from 1. ``bucket`` cuts a key into pieces and must rise with ``order``."""
     cut = rows.withColumn("_bucket", bucket)
     piece = [*keys, "_bucket"]

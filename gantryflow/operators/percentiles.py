@@ -30,7 +30,8 @@ def exact_percentiles(
         banded = counts.withColumn("_band", band)
         placed = banded.join(_deciding_bands(banded, keys, list(percents.values())), partition)
     running = F.col("_below") + F.sum("count").over(Window.partitionBy(*partition).orderBy("value"))
-    picks = (F.min(F.when(_reaches("_upto", percent), F.col("value"))).alias(name) for name, percent in percents.items())
+    value = F.col("value")
+    picks = (F.min(F.when(_reaches("_upto", percent), value)).alias(name) for name, percent in percents.items())
     return placed.withColumn("_upto", running).groupBy(*keys, "total").agg(*picks)
 
 

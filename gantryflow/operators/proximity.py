@@ -52,9 +52,8 @@ def proximity_clusters(points: DataFrame, radius_km: float) -> DataFrame:
         return near.select("source", "target", "position").distinct().alias(f"{end}s")
 
     same_pair = [F.col(f"sources.{end}") == F.col(f"targets.{end}") for end in ("source", "target")]
-    found = facing("source", "target").join(
-        facing("target", "source"), [*same_pair, close(F.col("sources.position"), F.col("targets.position"))], "left_semi"
-    )
+    within_radius = close(F.col("sources.position"), F.col("targets.position"))
+    found = facing("source", "target").join(facing("target", "source"), [*same_pair, within_radius], "left_semi")
     edges = pairs.where("linked").select("source", "target").union(found.select("source", "target").distinct())
     labels = connected_components(edges).withColumnRenamed("node", "cube")
     return placed.join(labels, "cube", "left").select(*points.columns, F.coalesce("component", "cube").alias("cluster"))

@@ -1,4 +1,9 @@
-"""Groups each key's rows into runs that a long pause ends."""
+"""Groups each key's rows into sessions: runs that a pause of more than ``gap`` seconds ends.
+
+Spark's ``session_window`` sorts all rows of a key in one task. Here time is cut into *pieces* too short to
+hold such a pause, so each piece lies within one session and is an ordinary aggregate, combined before the
+shuffle. Only the pieces are then put in order, and the calendar bounds their number however busy a key is.
+"""
 
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
@@ -7,7 +12,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
-from gantryflow.operators.ordering import STRETCH_SECONDS
 
 
 class Measure(NamedTuple):
@@ -17,65 +21,33 @@ class Measure(NamedTuple):
     of_pieces: Callable[[str], Column]
 
 
-def _numbered(rows: DataFrame, partition: Sequence[str], start: str, end: str, gap: int) -> DataFrame:
-    timeline = Window.partitionBy(*partition).orderBy(start)
-    opens = F.coalesce(F.col(start) - F.lag(end).over(timeline) > gap, F.lit(True))
-    so_far = timeline.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return rows.withColumn("_opens", opens.cast("int")).withColumn("_session", F.sum("_opens").over(so_far))
+def session_pieces(rows: DataFrame, keys: Sequence[str], second: str, gap: int, *aggregates: Column) -> DataFrame:
+    """One row per key and ``piece``, with its ``first_s`` and ``last_s`` and the aggregates."""
+    per_piece = rows.groupBy(*keys, _piece(second, gap))
+    return per_piece.agg(F.min(second).alias("first_s"), F.max(second).alias("last_s"), *aggregates)
+
+
+def chain_pieces(pieces: DataFrame, keys: Sequence[str], gap: int) -> DataFrame:
+    """Add ``start_s`` to :func:`session_pieces`: when the piece's session began."""
+    timeline = Window.partitionBy(*keys).orderBy("piece")
+    continues = F.col("first_s") - F.lag("last_s").over(timeline) <= gap
+    opening = pieces.withColumn("start_s", F.when(continues, None).otherwise(F.col("first_s")))
+    return opening.withColumn("start_s", F.max("start_s").over(timeline))
 
 
 def sessions(rows: DataFrame, keys: Sequence[str], second: str, gap: int, measures: Mapping[str, Measure]) -> DataFrame:
-    """One row per session: ``keys``, ``start_s``, ``end_s`` and the measures.
-
-    A row more than ``gap`` seconds after the one before starts a session. Sessions are first found
-    within stretches of time, so a busy key is spread over many tasks. Only the pieces at the borders of
-    a stretch, two at most, are shuffled again to be joined up.
-    """
-    cut = rows.withColumn("_stretch", clock.slot(second, STRETCH_SECONDS))
-    pieces = (
-        _numbered(cut, [*keys, "_stretch"], second, second, gap)
-        .groupBy(*keys, "_stretch", "_session")
-        .agg(
-            F.min(second).alias("start_s"),
-            F.max(second).alias("end_s"),
-            *(measure.of_rows.alias(name) for name, measure in measures.items()),
-        )
-        .drop("_stretch", "_session")
-    )
-    whole = clock.slot(F.col("start_s") - gap, STRETCH_SECONDS) == clock.slot(F.col("end_s") + gap, STRETCH_SECONDS)
-    joined = (
-        _numbered(pieces.where(~whole), keys, "start_s", "end_s", gap)
-        .groupBy(*keys, "_session")
-        .agg(
-            F.min("start_s").alias("start_s"),
-            F.max("end_s").alias("end_s"),
-            *(measure.of_pieces(name).alias(name) for name, measure in measures.items()),
-        )
-        .drop("_session")
-    )
-    return pieces.where(whole).unionByName(joined)
+    """One row per session: ``keys``, ``start_s``, ``end_s`` and the measures."""
+    of_rows = (measure.of_rows.alias(name) for name, measure in measures.items())
+    of_pieces = (measure.of_pieces(name).alias(name) for name, measure in measures.items())
+    pieces = chain_pieces(session_pieces(rows, keys, second, gap, *of_rows), keys, gap)
+    return pieces.groupBy(*keys, "start_s").agg(F.max("last_s").alias("end_s"), *of_pieces)
 
 
 def with_session_start(rows: DataFrame, keys: Sequence[str], second: str, gap: int) -> DataFrame:
-    """Add ``start_s``, when the row's session began, and ``stretch``, by which the rows are partitioned with the keys.
-
-    Only one summary per stretch is passed along a key's timeline.
-    """
-    piece = [*keys, "stretch"]
-    timeline = Window.partitionBy(*piece).orderBy(second)
-    after_pause = F.col(second) - F.lag(second).over(timeline) > gap
-    local = (
-        rows.withColumn("stretch", clock.slot(second, STRETCH_SECONDS))
-        .withColumn("_start", F.when(after_pause, F.col(second)))
-        .withColumn("_start", F.max("_start").over(timeline))
-    )
-    stretches = Window.partitionBy(*keys).orderBy("stretch")
-    continues = F.col("_first") - F.lag("_last").over(stretches) <= gap
-    running = F.max(F.coalesce("_start", "_fresh")).over(stretches.rowsBetween(Window.unboundedPreceding, -1))
-    entering = (
-        local.groupBy(*piece)
-        .agg(F.min(second).alias("_first"), F.max(second).alias("_last"), F.max("_start").alias("_start"))
-        .withColumn("_fresh", F.when(continues, None).otherwise(F.col("_first")))
-        .select(*piece, F.coalesce("_fresh", running).alias("_entering"))
-    )
-    return local.join(entering, piece).select(*rows.columns, "stretch", F.coalesce("_start", "_entering").alias("start_s"))
+    """Add ``start_s``: when the row's session began. ``rows`` is read twice."""
+    starts = chain_pieces(session_pieces(rows, keys, second, gap), keys, gap)
+    return rows.select("*", _piece(second, gap)).join(starts, [*keys, "piece"]).select(*rows.columns, "start_s")
+
+
+def _piece(second: str, gap: int) -> Column:
+    return clock.slot(second, gap + 1).alias("piece")

@@ -35,32 +35,55 @@ def window_end() -> Column:
 
 
 def sliding_sums(
-    rows: DataFrame, keys: Sequence[str], second: Column, windows: Sliding, totals: Mapping[str, Column]
+    rows: DataFrame,
+    keys: Sequence[str],
+    second: Column,
+    windows: Sliding,
+    totals: Mapping[str, Column],
+    even_if_empty: DataFrame | None = None,
 ) -> DataFrame:
     """``window_end_s``, ``keys`` and the totals, for every window that holds a row of the key.
 
-    ``totals`` are sums or counts. They are first taken per pane, one step long, before any shuffle. A
-    window's totals change only where a pane enters or leaves, so they are added up at those points and
-    repeated for the windows in between. Nothing is ever subtracted, so one huge value cannot blur the
-    windows after it.
+    The totals are first taken per pane, one step long, before any shuffle. A window's totals change only
+    where a pane enters or leaves, so they are added up at those points and repeated for the windows in
+    between. Nothing is ever subtracted, so one huge value cannot blur the windows after it.
+
+    Args:
+        rows: what is summed.
+        keys: the columns to sum by.
+        second: a row's time in epoch seconds.
+        windows: length and step of the windows.
+        totals: sums or counts, by the name of their column.
+        even_if_empty: ``keys`` with ranges of window ends, ``first_s`` to ``last_s``, that get a row of zeros
+            where they hold nothing.
     """
     width, block = windows.panes, _BLOCK_LENGTHS * windows.panes
-    enters = F.col("_enters")
-    panes = rows.groupBy(*keys, (clock.slot(second, windows.step) + 1).alias("_enters")).agg(
-        *(total.alias(name) for name, total in totals.items())
+    enters, leaves = F.col("_enters"), F.col("_leaves")
+    spans = (
+        rows.groupBy(*keys, (clock.slot(second, windows.step) + 1).alias("_enters"))
+        .agg(*(total.alias(name) for name, total in totals.items()))
+        .withColumn("_leaves", enters + width)
     )
-    blocks = F.sequence(clock.slot(enters, block), clock.slot(enters + (width - 1), block))
-    changes = panes.withColumn("_block", F.explode(blocks)).withColumn("_at", F.explode(F.array(enters, enters + width)))
+    if even_if_empty is not None:
+        first, last = (clock.slot(bound, windows.step) for bound in ("first_s", "last_s"))
+        weightless = even_if_empty.select(*keys, first.alias("_enters"), (last + 1).alias("_leaves"))
+        spans = spans.unionByName(weightless.where(enters < leaves), allowMissingColumns=True)
+    blocks = F.sequence(clock.slot(enters, block), clock.slot(leaves - 1, block))
+    changes = spans.withColumn("_block", F.explode(blocks)).withColumn("_at", F.explode(F.array(enters, leaves)))
 
     timeline = Window.partitionBy(*keys, "_block").orderBy("_at")
-    held = timeline.rangeBetween(1 - width, 0)
     entering = F.col("_at") == enters
+
+    def held(name: str) -> Column:
+        total = F.sum(F.when(entering, F.col(name))).over(timeline.rangeBetween(1 - width, 0))
+        return F.coalesce(total, F.lit(0)).alias(name)
+
     runs = changes.select(
         *keys,
         F.greatest("_at", F.col("_block") * block).alias("_from"),
         (F.least(F.lead("_at").over(timeline), (F.col("_block") + 1) * block) - 1).alias("_to"),
-        F.max(entering).over(held).alias("_filled"),
-        *(F.sum(F.when(entering, F.col(name))).over(held).alias(name) for name in totals),
-    ).where(F.col("_filled") & (F.col("_from") <= F.col("_to")))
+        F.sum(F.when(entering, 1).otherwise(-1)).over(timeline).alias("_open_spans"),
+        *map(held, totals),
+    ).where((F.col("_open_spans") > 0) & (F.col("_from") <= F.col("_to")))
     ends = F.sequence(F.col("_from") * windows.step, F.col("_to") * windows.step, F.lit(windows.step))
     return runs.select(F.explode(ends).alias("window_end_s"), *keys, *totals)

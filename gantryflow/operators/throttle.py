@@ -8,11 +8,12 @@ task holds more than a share of its events.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gantryflow.functions import clock
 from gantryflow.operators.temporal import as_of
-from gantryflow.storage.workspace import materialize
+from gantryflow.storage.workspace import staged
 
-# The most events of one key that are gathered in one array.
-FOLD_LIMIT = 50_000
+# The most events of one key that are gathered in one array: 8 MB of instants.
+FOLD_LIMIT = 1_000_000
 
 
 def throttle(events: DataFrame, key: str, pause: int, fold_limit: int = FOLD_LIMIT) -> DataFrame:
@@ -28,16 +29,20 @@ def throttle(events: DataFrame, key: str, pause: int, fold_limit: int = FOLD_LIM
 
 
 def _by_folding(events: DataFrame, key: str, pause: int) -> DataFrame:
-    def step(passed: Column, at: Column) -> Column:
-        waiting = at < F.try_element_at(passed, F.lit(-1)) + pause
-        return F.when(waiting, passed).otherwise(F.concat(passed, F.array(at)))
+    """Go through a key's slots of one pause's length in order. At most one event of each can pass."""
 
-    passed = F.aggregate(F.sort_array(F.collect_list("at")), F.array().cast("array<bigint>"), step)
-    return events.groupBy(key).agg(passed.alias("passed")).select(key, F.explode("passed").alias("at"))
+    def step(passed: Column, slot: Column) -> Column:
+        earliest = F.try_element_at(passed, F.lit(-1)) + pause
+        allowed = F.filter(slot, lambda at: earliest.isNull() | (at >= earliest))
+        return F.concat(passed, F.slice(allowed, 1, 1))
+
+    slots = events.groupBy(key, clock.slot("at", pause)).agg(F.sort_array(F.collect_list("at")).alias("slot"))
+    passed = F.aggregate(F.sort_array(F.collect_list("slot")), F.array().cast("array<bigint>"), step)
+    return slots.groupBy(key).agg(passed.alias("passed")).select(key, F.explode("passed").alias("at"))
 
 
 def _by_doubling(events: DataFrame, key: str, pause: int) -> DataFrame:
-    """Give each event a pointer to the one that would pass after it, and follow them from the first.
+    """Give each event a pointer ``to`` the one that would pass after it, and follow them from the first.
 
     Every pass doubles both the length of the pointers and the known part of the chain. Events that no
     pointer leads to cannot be on the rest of the chain and drop out.
@@ -45,13 +50,18 @@ def _by_doubling(events: DataFrame, key: str, pause: int) -> DataFrame:
     # With time reversed, "the first event at or after" is an as-of lookup.
     backwards = events.select(key, F.timestamp_micros(-F.col("at")).alias("valid_from"), F.col("at").alias("state"))
     looked_up = as_of(events.select(key, "at"), backwards, [key], F.timestamp_micros(-F.col("at") - pause))
-    pointers = materialize(looked_up.withColumnRenamed("state", "to").where(F.col("to").isNotNull()))
-    chain = events.groupBy(key).agg(F.min("at").alias("at"))
-    while not pointers.isEmpty():
-        reached = chain.join(pointers, [key, "at"]).select(key, F.col("to").alias("at"))
-        chain = materialize(chain.unionByName(reached))
-        wanted = pointers.select(key, F.col("to").alias("at")).unionByName(chain).distinct()
+    firsts = events.groupBy(key).agg(F.min("at").alias("first"))
+    is_first = (F.col("at") == F.col("first")).alias("on_chain")
+    pointers = staged(looked_up.join(firsts, key).select(key, "at", F.col("state").alias("to"), is_first))
+
+    on_chain = F.col("on_chain")
+    while not pointers.where(on_chain & F.col("to").isNotNull()).isEmpty():
+        led_to = pointers.groupBy(key, F.col("to").alias("at")).agg(F.max(on_chain).alias("reached"))
         onward = pointers.select(key, F.col("at").alias("to"), F.col("to").alias("beyond"))
-        doubled = pointers.join(wanted, [key, "at"], "left_semi").join(onward, [key, "to"])
-        pointers = materialize(doubled.select(key, "at", F.col("beyond").alias("to")))
-    return chain
+        pointers = staged(
+            pointers.join(led_to, [key, "at"], "left")
+            .where(on_chain | F.col("reached").isNotNull())
+            .join(onward, [key, "to"], "left")
+            .select(key, "at", F.col("beyond").alias("to"), (on_chain | F.col("reached")).alias("on_chain"))
+        )
+    return pointers.where(on_chain).select(key, "at")

@@ -17,7 +17,9 @@ CHECKPOINTS = Layout(
     key=("card",),
     newest_by=("delivered_at", "source_line_id"),
 )
-REJECTED_LINES = Layout("_rejected_lines", f"{schemas.CHECKPOINT_LINES}, reason string", key=("delivered_at", "line_id"))
+REJECTED_LINES = Layout(
+    "_rejected_lines", f"{schemas.CHECKPOINT_LINES}, reason string", key=("delivered_at", "line_id")
+)
 
 LINE_READERS = {
     "csv": read_deliveries,
@@ -36,7 +38,8 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """
     fields = F.split("line_text", ",", 4)
     reason = F.when(~F.col("line_text").rlike(_HAS_THREE_FIELDS), "short").when(F.get(fields, 0) == "", "no_key")
-    return lines.withColumns({"card": F.get(fields, 0), "lon": F.get(fields, 1), "lat": F.get(fields, 2), "reason": reason})
+    values = {name: F.get(fields, index) for index, name in enumerate(("card", "lon", "lat"))}
+    return lines.withColumns({**values, "reason": reason})
 
 
 def accepted_entries(lines: DataFrame) -> DataFrame:
@@ -55,30 +58,30 @@ def latest_entries(entries: DataFrame) -> DataFrame:
     return first_per_key(entries, ["card"], [F.desc(name) for name in CHECKPOINTS.newest_by])
 
 
-def load_lines(lines: DataFrame, table_path: str, starting_from: DataFrame | None = None) -> Table:
-    """Upsert lines into the checkpoint table, in one atomic write, and quarantine the rejected ones.
+def load_lines(lines: DataFrame, path: str, starting_from: DataFrame | None = None) -> Table:
+    """Upsert lines into the checkpoint table at ``path``, in one atomic write, and quarantine the rejected ones.
 
     A card keeps its latest delivery whatever the order of loading, so a load can be repeated and an
     old delivery can be loaded late. ``starting_from`` fills a table that does not exist yet.
     """
     spark = lines.sparkSession
-    table = Table(spark, table_path, CHECKPOINTS)
-    rejected_lines(spark, table_path).upsert(split_lines(lines).where(F.col("reason").isNotNull()))
+    table = Table(spark, path, CHECKPOINTS)
+    rejected_lines(spark, path).upsert(split_lines(lines).where(F.col("reason").isNotNull()))
     seed = starting_from is not None and table.is_new()
     table.upsert(latest_entries(all_entries(starting_from, lines) if seed else accepted_entries(lines)))
     return table
 
 
 def load_checkpoints(
-    spark: SparkSession, folder: str, table_path: str, starting_from: DataFrame | None = None, file_format: str = "csv"
+    spark: SparkSession, folder: str, path: str, starting_from: DataFrame | None = None, file_format: str = "csv"
 ) -> Table:
     """:func:`load_lines` for the files of a folder, in one of the formats of ``LINE_READERS``."""
-    return load_lines(LINE_READERS[file_format](spark, folder), table_path, starting_from)
+    return load_lines(LINE_READERS[file_format](spark, folder), path, starting_from)
 
 
-def rejected_lines(spark: SparkSession, table_path: str) -> Table:
+def rejected_lines(spark: SparkSession, path: str) -> Table:
     """The quarantine of a checkpoint table. It lies next to the table."""
-    return Table(spark, table_path.rstrip("/") + REJECTED_LINES.name, REJECTED_LINES)
+    return Table(spark, path.rstrip("/") + REJECTED_LINES.name, REJECTED_LINES)
 
 
 def current_checkpoints(spark: SparkSession, path: str) -> DataFrame:
@@ -97,7 +100,8 @@ def audit_lines(lines: DataFrame) -> DataFrame:
         .when(stored_position().isNull(), "bad_coordinates")
         .otherwise("loaded")
     )
-    winners = latest_entries(accepted_entries(lines)).select(F.col("source_line_id").alias("line_id"), verdict.alias("verdict"))
+    last_lines = latest_entries(accepted_entries(lines))
+    winners = last_lines.select(F.col("source_line_id").alias("line_id"), verdict.alias("verdict"))
     return (
         split_lines(lines)
         .join(winners, "line_id", "left")
@@ -109,8 +113,15 @@ def audit_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def checkpoint_load_job(spark: SparkSession, data_dir: str, deliveries: str | None = None, file_format: str = "csv") -> DataFrame:
-    """Load a folder of deliveries, or else the stored lines, into a copy of the stored checkpoints and return it."""
+def checkpoint_load_job(
+    spark: SparkSession, data_dir: str, deliveries: str | None = None, file_format: str = "csv"
+) -> DataFrame:
+    """Load deliveries of ``card,lon,lat`` lines into the checkpoint table, which gives passages their coordinates.
+
+    Loads the folder ``deliveries``, or else the stored lines, into a copy of the stored checkpoints. One row
+    per ``card``, all values as unchanged text. A card's last line wins; ``source_line_id`` names it, and is
+    null where the stored row stayed.
+    """
     if deliveries is None:
         deliveries, file_format = table_path(data_dir, "checkpoint_lines"), "parquet"
     target, stored = f"{new_folder(spark, 'load')}/checkpoints", read_table(spark, data_dir, "checkpoints")
@@ -118,5 +129,9 @@ def checkpoint_load_job(spark: SparkSession, data_dir: str, deliveries: str | No
 
 
 def checkpoint_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`audit_lines` for all stored deliveries."""
+    """Tell what became of each delivered checkpoint line, so that the supplier can mend the bad ones.
+
+    One row per line. ``status`` is the first that applies of: ``short`` (under three fields), ``no_key``,
+    ``superseded`` by a later line, ``bad_key`` (no passage can match it), ``bad_coordinates`` and ``loaded``.
+    """
     return audit_lines(read_table(spark, data_dir, "checkpoint_lines"))

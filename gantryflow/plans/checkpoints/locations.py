@@ -64,5 +64,9 @@ def unlocated_traffic(passages: DataFrame, checkpoints: DataFrame) -> DataFrame:
 
 
 def unlocated_checkpoints(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`unlocated_traffic` of the stored passages."""
+    """List the checkpoints whose passages cannot be put on a map, to mend those with the most traffic first.
+
+    One row per such ``card``, with its number of ``passages`` and their first and last arrival. ``reason`` is
+    ``missing`` if the checkpoint table lacks the exact key, and otherwise ``bad_coordinates``.
+    """
     return unlocated_traffic(read_passages(spark, data_dir), read_table(spark, data_dir, "checkpoints"))

@@ -21,6 +21,10 @@ def sites(checkpoints: DataFrame, radius_km: float = SITE_RADIUS_KM) -> DataFram
 
 
 def checkpoint_site_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`sites` of the checkpoint table after all deliveries."""
+    """Group checkpoints within a hundred metres of each other, which reveals junctions and double registrations.
+
+    One row per ``card`` with usable coordinates after all deliveries. A site holds everything that a chain of
+    such neighbours connects, and is named by its smallest key, ``site_card``.
+    """
     stored, lines = (read_table(spark, data_dir, name) for name in ("checkpoints", "checkpoint_lines"))
     return sites(latest_entries(all_entries(stored, lines)))

@@ -13,7 +13,8 @@ from gantryflow.storage.tables import Layout
 from gantryflow.storage.workspace import new_folder
 
 HISTORY = Layout(
-    "checkpoint_history", "card string, version_no bigint, lon string, lat string, valid_from timestamp, valid_to timestamp"
+    "checkpoint_history",
+    "card string, version_no bigint, lon string, lat string, valid_from timestamp, valid_to timestamp",
 )
 
 
@@ -45,7 +46,12 @@ def coordinates_at_arrival(passages: DataFrame, stored: DataFrame, lines: DataFr
 
 
 def checkpoint_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the :func:`coordinate_versions` of all deliveries and return the table."""
+    """Keep every version of each checkpoint's coordinates, to explain where past passages were placed.
+
+    Writes and returns one row per ``card`` and ``version_no``. A delivery opens a version only if it changes
+    the text. ``valid_from`` is null for the row from before all deliveries, and ``valid_to`` for the present
+    one.
+    """
     stored, lines = (read_table(spark, data_dir, name) for name in ("checkpoints", "checkpoint_lines"))
     history = HISTORY.under(spark, new_folder(spark, "checkpoints"))
     history.append(coordinate_versions(stored, lines))
@@ -53,6 +59,10 @@ def checkpoint_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def enrich_as_of_arrival(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`coordinates_at_arrival` of the stored passages."""
+    """Give stored passages the coordinates that were in force when they arrived, as a live lookup would have.
+
+    One row per ``passage_id``. ``status`` is ``located``, ``missing`` or ``bad_coordinates``, and only the
+    first has ``lon`` and ``lat``. ``source_line_id`` names the delivered line that was in force, if any.
+    """
     stored, lines = (read_table(spark, data_dir, name) for name in ("checkpoints", "checkpoint_lines"))
     return coordinates_at_arrival(read_passages(spark, data_dir), stored, lines)

@@ -27,10 +27,14 @@ SPEED_FIELDS = {"avgSpeed": "avg_speed", "sumCar": "sum_car"}
 
 DAY_KEYS = Layout("day_keys", "result_key string, result_value string, ttl_seconds bigint", key=("result_key",))
 WINDOW_KEYS = Layout(
-    "window_keys", "result_key string, field string, result_value string, ttl_seconds bigint", key=("result_key", "field")
+    "window_keys",
+    "result_key string, field string, result_value string, ttl_seconds bigint",
+    key=("result_key", "field"),
 )
 SET_KEYS = Layout("set_keys", "result_key string, member string, ttl_seconds bigint", key=("result_key", "member"))
-LIST_KEYS = Layout("list_keys", "result_key string, list_index bigint, element string", key=("result_key", "list_index"))
+LIST_KEYS = Layout(
+    "list_keys", "result_key string, list_index bigint, element string", key=("result_key", "list_index")
+)
 
 
 def _key(separator: str, prefix: str, *parts: Column | str) -> Column:
@@ -49,14 +53,17 @@ def _ttl(now: Column) -> Column:
 
 def day_keys(day_flow: DataFrame, day_vehicles: DataFrame, now: Column, separator: str = ":") -> DataFrame:
     """Both daily counters. Day and card are joined by a colon whatever the separator."""
-    cards = day_flow.select(_key(separator, DAY_FLOW_PREFIX, F.concat_ws(":", "day", "card")), _value("flux"), _ttl(now))
-    return cards.union(day_vehicles.select(_key(separator, DAY_VEHICLES_PREFIX, "day", "road_id"), _value("flux"), _ttl(now)))
+    card_key = _key(separator, DAY_FLOW_PREFIX, F.concat_ws(":", "day", "card"))
+    road_key = _key(separator, DAY_VEHICLES_PREFIX, "day", "road_id")
+    content = _value("flux"), _ttl(now)
+    return day_flow.select(card_key, *content).union(day_vehicles.select(road_key, *content))
 
 
 def window_keys(window_flow: DataFrame, window_speed: DataFrame, now: Column, separator: str = ":") -> DataFrame:
     """Checkpoint flow as plain values, which have no ``field``, and road speed as records of two fields."""
     fields = F.array(*(F.struct(F.lit(field).alias("field"), _value(column)) for field, column in SPEED_FIELDS.items()))
-    speeds = window_speed.select(_key(separator, WINDOW_SPEED_PREFIX, "window_end", "road_id"), F.inline(fields), _ttl(now))
+    road_key = _key(separator, WINDOW_SPEED_PREFIX, "window_end", "road_id")
+    speeds = window_speed.select(road_key, F.inline(fields), _ttl(now))
     flows = window_flow.select(_key(separator, WINDOW_FLOW_PREFIX, "window_end", "card"), _value("flux"))
     return speeds.unionByName(flows, allowMissingColumns=True)
 
@@ -72,7 +79,8 @@ def plate_set_keys(visits: DataFrame, now: Column, separator: str = ":") -> Data
 def watch_history_keys(history: DataFrame, separator: str = ":") -> DataFrame:
     """Each watched plate's list of JSON records, one row per element. Index 0 is the newest."""
     index = (F.col("history_position") - 1).alias("list_index")
-    return newest_first(history, "msg_id").select(_key(separator, WATCH_HISTORY_PREFIX, "car"), index, F.col("record").alias("element"))
+    key = _key(separator, WATCH_HISTORY_PREFIX, "car")
+    return newest_first(history, "msg_id").select(key, index, F.col("record").alias("element"))
 
 
 def _latest_arrival(spark: SparkSession, data_dir: str) -> Column:
@@ -86,21 +94,26 @@ def _written(layout: Layout, rows: DataFrame) -> DataFrame:
 
 
 def result_key_export(spark: SparkSession, data_dir: str, separator: str = ":") -> DataFrame:
-    """Write the :func:`day_keys` of the stored feed, as of its last arrival, and return the table."""
+    """Export both daily counts as the text keys and values that the dashboards read.
+
+    Writes and returns one row per day and checkpoint and one per day and road of the stored feed.
+    ``ttl_seconds`` is what is left of the key's 24 hours at the feed's last arrival. As a job of a deployment
+    it exports the tables of the running core jobs instead, windows and histories too, as of the wall clock.
+    """
     messages = materialize(feed_decode(spark, data_dir).select("time", "card", "road_id", "car", "arrived_at"))
     now = _latest_arrival(spark, data_dir)
     return _written(DAY_KEYS, day_keys(metrics.day_flow(messages), metrics.day_vehicles(messages), now, separator))
 
 
 def window_key_export(spark: SparkSession, data_dir: str, separator: str = ":") -> DataFrame:
-    """Write the :func:`window_keys` of the stored feed, as of its last arrival, and return the table."""
+    """Export checkpoint flow and road speed per window as the keys, fields and values that the dashboards read.
+
+    Writes and returns one row per window and checkpoint, without ``field`` or expiry, and two per window and
+    road, for the mean speed and the count.
+    """
     messages = materialize(feed_decode(spark, data_dir).select("card", "road_id", "speed", "arrived_at"))
-    flow = (
-        metrics.window_flow(messages, clock.arrival_second())
-        .unionByName(metrics.quiet_windows(metrics.reported_windows(messages)))
-        .groupBy("window_end_s", "card")
-        .agg(F.sum("flux").alias("flux"), clock.minute_label("window_end_s").alias("window_end"))
-    )
+    counts = metrics.window_flow(messages, clock.arrival_second(), zeros_in=metrics.reported_windows(messages))
+    flow = counts.withColumn("window_end", clock.minute_label("window_end_s"))
     speed = metrics.window_speed_sums(messages, clock.arrival_second()).select(
         "*",
         metrics.mean_speed(),
@@ -111,13 +124,19 @@ def window_key_export(spark: SparkSession, data_dir: str, separator: str = ":")
 
 
 def plate_set_key_export(spark: SparkSession, data_dir: str, separator: str = ":") -> DataFrame:
-    """Write the :func:`plate_set_keys` of the stored feed, as of its last arrival, and return the table."""
+    """Export the plates behind each road's daily count as sets for a key-value store.
+
+    Writes and returns one row per set key and ``member`` of the stored feed, with the set's remaining lifetime.
+    """
     visits = materialize(metrics.road_visits(feed_decode(spark, data_dir)))
     return _written(SET_KEYS, plate_set_keys(visits, _latest_arrival(spark, data_dir), separator))
 
 
 def watch_history_key_export(spark: SparkSession, data_dir: str, separator: str = ":") -> DataFrame:
-    """Write the :func:`watch_history_keys` of the stored feed and return the table."""
+    """Export each watched plate's hits as a list of JSON records for a key-value store.
+
+    Writes and returns one row per hit in the stored feed. ``list_index`` is 0 for a plate's newest.
+    """
     watchlist, changes = (read_table(spark, data_dir, name) for name in ("watchlist", "watchlist_changes"))
     hits = watched_messages(materialize(feed_decode(spark, data_dir)), watchlist, changes)
     history = materialize(hits.select("car", "msg_id", "arrived_at", record_json().alias("record")))

@@ -29,6 +29,10 @@ def export_pseudonymised(passages: DataFrame, folder: str, salt: str) -> DataFra
 
 
 def plate_pseudonym_export(spark: SparkSession, data_dir: str, salt: str = EXAMPLE_SALT) -> DataFrame:
-    """Export the stored passages, and register the hash for SQL so that a plate can be looked up in them."""
+    """Export the passages with a salted hash in place of each plate, for analysts who may not see plates.
+
+    Writes and returns one row per ``passage_id``. Equal plates get an equal ``car_hash``. The hash is also
+    registered for SQL, so that someone who knows the salt can look a plate up.
+    """
     register_pseudonym(spark, salt)
     return export_pseudonymised(read_passages(spark, data_dir), new_folder(spark, "pseudonyms"), salt)

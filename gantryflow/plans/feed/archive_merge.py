@@ -20,17 +20,20 @@ def _day() -> Column:
 
 def stored_records(passages: DataFrame) -> DataFrame:
     """The distinct records of stored passages, with missing numbers as 0 like those of the feed."""
-    fields = (name if kind == "string" else F.coalesce(name, F.lit(0)).alias(name) for name, kind in RECORD_TYPES.items())
-    records = passages.withColumnRenamed("time_s", "time").select(*fields)
+    zero_filled = {name: F.coalesce(name, F.lit(0)) for name, kind in RECORD_TYPES.items() if kind != "string"}
+    records = passages.withColumnRenamed("time_s", "time").withColumns(zero_filled).select(*RECORD_FIELDS)
     return records.where(F.col("time").between(0, usable.LAST_SECOND)).distinct().select("*", _day())
 
 
 def insert_new_records(messages: DataFrame, archive: Table) -> None:
-    """Append, in one atomic write, the records that the archive lacks. Only their days are read."""
-    incoming = messages.select(*RECORD_FIELDS, _day())
-    stored = archive.read(same_times(incoming, "day"))
-    equal = [F.col(f"incoming.{name}").eqNullSafe(F.col(f"stored.{name}")) for name in RECORD_FIELDS]
-    archive.append(incoming.distinct().alias("incoming").join(stored.alias("stored"), equal, "left_anti"))
+    """Append, in one atomic write, the records that the archive lacks. Only their days are read.
+
+    One aggregation both drops the repeats among the messages and finds what is stored already.
+    """
+    incoming = messages.select(*RECORD_FIELDS, _day(), F.lit(False).alias("stored"))
+    stored = archive.read(same_times(incoming, "day")).withColumn("stored", F.lit(True))
+    records = incoming.unionByName(stored).groupBy(*RECORD_FIELDS).agg(F.bool_or("stored").alias("stored"))
+    archive.append(records.where(~F.col("stored")).select("*", _day()))
 
 
 def merge_feed(feed: DataFrame, output: str) -> DataFrame:
@@ -56,7 +59,11 @@ def merge_feed(feed: DataFrame, output: str) -> DataFrame:
 
 
 def archive_merge_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the archive from the stored passages, then :func:`merge_feed`."""
+    """Merge the feed into the archive of stored passages, without doubling records that were sent again.
+
+    One row per event ``day``: the distinct records ``stored`` before, those ``inserted``, the valid messages
+    ``skipped`` as known, and the ``merged`` total. Records are equal if all nine fields are.
+    """
     output = new_folder(spark, "archive")
     RECORDS.under(spark, output).append(stored_records(read_passages(spark, data_dir)))
     return merge_feed(read_feed(spark, data_dir), output)

@@ -125,5 +125,9 @@ def split_rejects(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def feed_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The valid messages of the stored feed as typed passages."""
+    """Decode the raw JSON messages into typed passages, tolerating harmless variations and skipping broken ones.
+
+    One row per valid message, with its id, arrival and the nine fields. Missing text is null and missing
+    numbers are 0. :func:`check_messages` tells what is valid.
+    """
     return valid_messages(check_messages(read_feed(spark, data_dir)))

@@ -49,5 +49,9 @@ def field_profile(feed: DataFrame) -> DataFrame:
 
 
 def feed_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`field_profile` of the stored feed."""
+    """Show which JSON fields and types arrive on each topic, to notice when a sender changes its format.
+
+    One row per ``topic``, top-level ``field_name`` and ``json_type``, with its number of ``messages`` and its
+    ``first_arrival``. ``known`` marks the nine fields of a passage.
+    """
     return field_profile(read_feed(spark, data_dir))

@@ -4,7 +4,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, usable
-from gantryflow.operators.ordering import each_between
 from gantryflow.operators.sliding import Sliding, sliding_sums
 
 FLOW_WINDOWS = Sliding(length=5 * clock.MINUTE, step=clock.MINUTE)
@@ -12,7 +11,7 @@ SPEED_WINDOWS = Sliding(length=10 * clock.MINUTE, step=10)
 
 
 def day_flow(messages: DataFrame, zone: str = clock.UTC) -> DataFrame:
-    """Messages per event day and checkpoint, with the count's expiry. Works on tables and streams."""
+    """Messages per event day and checkpoint, with the count's expiry."""
     return messages.groupBy(clock.day_of("time", zone).alias("day"), "card").agg(
         F.count("*").alias("flux"), clock.expiry(F.max("arrived_at")).alias("expires_at")
     )
@@ -30,27 +29,29 @@ def day_vehicles(messages: DataFrame, zone: str = clock.UTC) -> DataFrame:
     return per_road.agg(F.count_distinct("car").alias("flux"), clock.expiry(F.max("arrived_at")).alias("expires_at"))
 
 
-def window_flow(rows: DataFrame, second: Column, windows: Sliding = FLOW_WINDOWS) -> DataFrame:
-    """Rows per checkpoint and sliding window of ``second``, without zeros."""
-    return sliding_sums(rows, ["card"], second, windows, {"flux": F.count("*")})
+def window_flow(
+    rows: DataFrame, second: Column, windows: Sliding = FLOW_WINDOWS, zeros_in: DataFrame | None = None
+) -> DataFrame:
+    """Rows per checkpoint and sliding window of ``second``.
+
+    Empty windows get a row only within ``zeros_in``, which has the shape of :func:`reported_windows`.
+    """
+    return sliding_sums(rows, ["card"], second, windows, {"flux": F.count("*")}, zeros_in)
 
 
-def reported_windows(messages: DataFrame, windows: Sliding = FLOW_WINDOWS, so_far: DataFrame | None = None) -> DataFrame:
+def reported_windows(
+    messages: DataFrame, windows: Sliding = FLOW_WINDOWS, so_far: DataFrame | None = None
+) -> DataFrame:
     """Per ``card``, the end of its first window and of the last window of any card: ``first_s`` and ``last_s``.
 
     ``so_far`` is an earlier result of this function, which the messages extend.
     """
-    pane = clock.slot(clock.arrival_second(), windows.step) * windows.step
+    pane = clock.slot_start(clock.arrival_second(), windows.step)
     spans = messages.select("card", (pane + windows.step).alias("first_s"), (pane + windows.length).alias("last_s"))
     if so_far is not None:
         spans = spans.unionByName(so_far)
-    return spans.groupBy("card").agg(F.min("first_s").alias("first_s")).withColumn("last_s", spans.agg(F.max("last_s")).scalar())
-
-
-def quiet_windows(ranges: DataFrame, windows: Sliding = FLOW_WINDOWS) -> DataFrame:
-    """A zero row in the shape of :func:`window_flow` for each window of ``card`` from ``first_s`` to ``last_s``."""
-    steps = each_between(ranges, clock.slot("first_s", windows.step), clock.slot("last_s", windows.step), "_step")
-    return steps.select((F.col("_step") * windows.step).alias("window_end_s"), "card", F.lit(0).cast("long").alias("flux"))
+    (last,) = spans.agg(F.max("last_s")).first()
+    return spans.groupBy("card").agg(F.min("first_s").alias("first_s"), F.lit(last).cast("long").alias("last_s"))
 
 
 def window_speed_sums(rows: DataFrame, second: Column, windows: Sliding = SPEED_WINDOWS) -> DataFrame:

@@ -59,7 +59,8 @@ def replay(
 
 def _pending(feed: DataFrame, positions: DataFrame, resume_after: int) -> DataFrame:
     recorded = positions.select(*SEQUENCE, F.col("offset_no").alias("_position"), F.col("send_no").alias("_sent"))
-    return feed.join(recorded, SEQUENCE, "left").where(F.col("offset_no") > F.coalesce("_position", F.lit(resume_after)))
+    position = F.coalesce("_position", F.lit(resume_after))
+    return feed.join(recorded, SEQUENCE, "left").where(F.col("offset_no") > position)
 
 
 def _next_step(pending: DataFrame, offsets: int) -> DataFrame:
@@ -82,8 +83,12 @@ def _record_positions(lines: Table, positions: Table) -> None:
         positions.upsert(sent.agg(F.max("offset_no").alias("offset_no"), F.max("send_no").alias("send_no")), step)
 
 
-def feed_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the stored feed and return the lines that were published."""
+def feed_replay_job(spark: SparkSession, data_dir: str, resume_after: int = RESUME_AFTER) -> DataFrame:
+    """Publish the stored feed again from a resume position, in order, so that consumers can catch up.
+
+    One row per published line: those with an offset above ``resume_after``, payloads unchecked. ``send_no``
+    numbers them from 1 within their topic and partition.
+    """
     output = new_folder(spark, "replay")
-    replay(read_table(spark, data_dir, "passage_feed"), output)
-    return LINES.under(spark, output).read().select("msg_id", *SEQUENCE, "offset_no", "send_no", "payload")
+    replay(read_table(spark, data_dir, "passage_feed"), output, resume_after)
+    return LINES.read(spark, output).select("msg_id", *SEQUENCE, "offset_no", "send_no", "payload")

@@ -64,15 +64,17 @@ def forecast_flow(passages: DataFrame, cut: int) -> DataFrame:
 
 def forecast_speed(passages: DataFrame, cut: int) -> DataFrame:
     """Mean speed per road for the hours from ``cut`` on that have traffic; with the actual means."""
-    readings = passages.where(usable.known("road_id") & usable.time() & usable.speed() & (F.col("time_s") < cut + HORIZON))
+    in_range = usable.time() & (F.col("time_s") < cut + HORIZON)
+    readings = passages.where(usable.known("road_id") & usable.speed() & in_range)
     hours = materialize(
-        readings.groupBy("road_id", (clock.slot("time_s", clock.HOUR) * clock.HOUR).alias("hour_s"))
+        readings.groupBy("road_id", clock.slot_start("time_s", clock.HOUR).alias("hour_s"))
         .agg(F.count("*").alias("passages"), F.sum("speed").alias("sum_speed"))
         .withColumns(calendar_of("hour_s"))
     )
     past = hours.where(F.col("hour_s") < cut)
     roads = past.groupBy("road_id").agg((F.sum("sum_speed") / F.sum("passages")).alias("baseline_speed"))
-    own = past.groupBy("road_id", *CALENDAR).agg(F.sum("passages").alias("own_rows"), F.sum("sum_speed").alias("own_sum"))
+    own_totals = F.sum("passages").alias("own_rows"), F.sum("sum_speed").alias("own_sum")
+    own = past.groupBy("road_id", *CALENDAR).agg(*own_totals)
     pace = F.try_divide(F.sum("own_sum"), F.sum(F.col("own_rows") * F.col("baseline_speed")))
     rhythm = own.join(roads, "road_id").groupBy(*CALENDAR).agg(pace.alias("pace"))
 
@@ -96,12 +98,21 @@ def forecast_speed(passages: DataFrame, cut: int) -> DataFrame:
 
 
 def checkpoint_flow_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`forecast_flow` for the last three days of the stored passages, learned from the days before."""
+    """Forecast each checkpoint's hourly passages three days ahead, to plan patrols and road works.
+
+    Learns from all but the last three days of the stored passages and predicts those. One row per ``card`` that
+    was active in the week before and ``hour_start``. ``baseline_flux``, that week's hourly mean, is the figure
+    to beat.
+    """
     passages = read_passages(spark, data_dir)
     return forecast_flow(passages, backtest_cut(passages))
 
 
 def road_speed_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`forecast_speed` for the last three days of the stored passages, learned from the days before."""
+    """Forecast each road's hourly mean speed three days ahead, to warn of regular congestion.
+
+    Learns from all but the last three days of the stored passages and predicts those. One row per known road
+    and ``hour_start`` with traffic. ``baseline_speed``, the road's mean so far, is the figure to beat.
+    """
     passages = read_passages(spark, data_dir)
     return forecast_speed(passages, backtest_cut(passages))

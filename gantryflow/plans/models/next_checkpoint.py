@@ -55,6 +55,10 @@ def predict_next(passages: DataFrame, cut: int) -> DataFrame:
 
 
 def next_checkpoint_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`predict_next` for the last three days of the stored passages, learned from the days before."""
+    """Predict the checkpoint that a moving vehicle passes next, so that a watched one can be met there.
+
+    Learns from all but the last three days of the stored passages. One row per hop that starts in those days,
+    with the ``actual_card`` beside the ``predicted_card``.
+    """
     passages = read_passages(spark, data_dir)
     return predict_next(passages, backtest_cut(passages))

@@ -30,11 +30,12 @@ _FULL_DAY_SHARE = 0.2
 
 def window_start(second: str) -> Column:
     """``window_s``, the start of the window that holds an epoch second."""
-    return (clock.slot(second, WINDOW_SECONDS) * WINDOW_SECONDS).alias("window_s")
+    return clock.slot_start(second, WINDOW_SECONDS).alias("window_s")
 
 
 def _time_of_week() -> dict[str, Column]:
-    return {"weekend": clock.is_weekend("window_s"), "window_no": clock.slot(F.col("window_s") % clock.DAY, WINDOW_SECONDS)}
+    window_no = clock.slot(F.col("window_s") % clock.DAY, WINDOW_SECONDS)
+    return {"weekend": clock.is_weekend("window_s"), "window_no": window_no}
 
 
 def learn_normal(passages: DataFrame) -> DataFrame:
@@ -69,7 +70,8 @@ def _usual_flow(rows: DataFrame) -> DataFrame:
     full_days = days.where(F.col("volume") >= typical * _FULL_DAY_SHARE).select(
         "day", F.count("*").over(Window.partitionBy("weekend")).alias("days")
     )
-    return windows.join(full_days, "day").groupBy(*PLACE_AND_TIME).agg((F.sum("count") / F.max("days")).alias("usual_passages"))
+    daily_mean = (F.sum("count") / F.max("days")).alias("usual_passages")
+    return windows.join(full_days, "day").groupBy(*PLACE_AND_TIME).agg(daily_mean)
 
 
 def judge_windows(windows: DataFrame, normal: DataFrame) -> DataFrame:

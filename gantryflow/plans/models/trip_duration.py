@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gantryflow.operators.percentiles import exact_percentiles, histogram
 from gantryflow.plans.checkpoints.locations import located_cards, with_distance
 from gantryflow.plans.models.backtest import CALENDAR, backtest_cut, calendar_of
-from gantryflow.plans.movement.sightings import TRIP_GAP, sightings, trips
+from gantryflow.plans.movement.sightings import TRIP_GAP, reads, trips
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.storage.workspace import materialize
 
@@ -23,7 +23,7 @@ _STEPS = 100
 
 
 def _described_trips(passages: DataFrame, checkpoints: DataFrame) -> DataFrame:
-    moved = trips(sightings(passages)).where(F.col("origin_card") != F.col("destination_card"))
+    moved = trips(reads(passages)).where(F.col("origin_card") != F.col("destination_card"))
     return with_distance(moved, located_cards(checkpoints), *_ENDS, how="left").withColumns(
         {
             "actual_s": F.col("end_time_s") - F.col("start_time_s"),
@@ -59,6 +59,10 @@ def predict_durations(passages: DataFrame, checkpoints: DataFrame, cut: int) ->
 
 
 def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """:func:`predict_durations` for the last three days of the stored passages."""
+    """Predict how long a trip takes from its two ends and its starting time, for expected times of arrival.
+
+    Learns from all but the last three days of the stored passages. One row per trip that starts in those days
+    and ends at another checkpoint, with its ``actual_s`` and ``predicted_s`` seconds.
+    """
     passages = read_passages(spark, data_dir)
     return predict_durations(passages, read_table(spark, data_dir, "checkpoints"), backtest_cut(passages))

@@ -24,7 +24,8 @@ def usage_profiles(passages: DataFrame, min_sightings: int = MIN_SIGHTINGS) -> D
     """Per plate that is seen often enough, the shares of its sightings in six four-hour parts of the UTC day."""
     part = clock.slot(clock.hour_of_day("time_s"), 24 // PARTS_OF_DAY)
     shares = (F.count_if(part == number) / F.count("*") for number in range(PARTS_OF_DAY))
-    profiles = sightings(passages).groupBy("car").agg(F.count("*").alias("sightings"), F.array(*shares).alias("profile"))
+    per_plate = sightings(passages).groupBy("car")
+    profiles = per_plate.agg(F.count("*").alias("sightings"), F.array(*shares).alias("profile"))
     return profiles.where(F.col("sightings") >= min_sightings)
 
 
@@ -39,7 +40,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     size = distinct.count()
     if size <= clusters:
         numbered = number_all(distinct, [F.col("profile")], "no")
-        return profiles.join(numbered, "profile").select(*profiles.columns, (F.col("no") - 1).cast("int").alias("cluster_no"))
+        own_cluster = (F.col("no") - 1).cast("int").alias("cluster_no")
+        return profiles.join(numbered, "profile").select(*profiles.columns, own_cluster)
 
     laid_out = distinct.repartition(1 + size // _PROFILES_PER_TASK, "profile").sortWithinPartitions("profile")
     training = _with_features(materialize(laid_out))
@@ -47,7 +49,8 @@ def cluster_profiles(profiles: DataFrame, clusters: int = CLUSTERS) -> DataFrame
     model = min((learner.setSeed(seed).fit(training) for seed in range(_STARTS)), key=_shortfall)
     centres = [centre.tolist() for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
-    return model.transform(_with_features(profiles)).select(*profiles.columns, numbers[F.col("prediction")].alias("cluster_no"))
+    assigned = model.transform(_with_features(profiles))
+    return assigned.select(*profiles.columns, numbers[F.col("prediction")].alias("cluster_no"))
 
 
 def _with_features(rows: DataFrame) -> DataFrame:
@@ -61,5 +64,9 @@ def _shortfall(model: KMeansModel) -> tuple[int, float]:
 
 
 def vehicle_usage_clusters(spark: SparkSession, data_dir: str, clusters: int = CLUSTERS) -> DataFrame:
-    """The :func:`usage_profiles` of the stored passages, clustered."""
+    """Cluster vehicles by the times of day at which they drive, to tell commuters from all-day and night traffic.
+
+    One row per ``car`` with at least 20 ``sightings``. ``profile`` holds their shares in the six four-hour
+    parts of the UTC day. ``cluster_no`` counts from 0 and is the same on every run.
+    """
     return cluster_profiles(usage_profiles(read_passages(spark, data_dir)), clusters)

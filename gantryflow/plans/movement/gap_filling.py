@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 from gantryflow.operators.graphs.shortest_paths import shortest_paths
 from gantryflow.operators.sessions import with_session_start
 from gantryflow.plans.checkpoints.locations import located_cards
-from gantryflow.plans.movement.network import real_links
-from gantryflow.plans.movement.sightings import TRIP_GAP, is_hop, sightings, step_columns, with_previous_sighting
+from gantryflow.plans.movement.network import LINK, neighbour_links
+from gantryflow.plans.movement.sightings import TRIP_GAP, duration, hops_among, sightings, with_previous_sighting
 from gantryflow.sources.dataset import read_passages, read_table
-from gantryflow.storage.workspace import materialize
+from gantryflow.storage.workspace import materialize, staged
 
 # Generous on purpose: missed reads of several checkpoints in a row still leave some false links.
 MISS_CHANCE = 0.25
@@ -26,23 +26,6 @@ FASTEST_PACE = 0.4
 _COST_UNITS = 1000
 
 
-def neighbour_links(links: DataFrame) -> DataFrame:
-    """Real links without those that merely skip a checkpoint.
-
-    A link skips one if a way of two links has the same ends, and each of the two is used at least as often
-    and takes less time. At most a hundred real links leave a checkpoint, which bounds the ways to try.
-    """
-    first = links.selectExpr("source", "target AS via", "hops AS first_hops", "median_s AS first_s")
-    second = links.selectExpr("source AS via", "target", "hops AS second_hops", "median_s AS second_s")
-    skipping = (
-        first.join(second, "via")
-        .join(links, ["source", "target"])
-        .where(F.least("first_hops", "second_hops") >= F.col("hops"))
-        .where(F.greatest("first_s", "second_s") < F.col("median_s"))
-    )
-    return links.join(skipping.select("source", "target"), ["source", "target"], "left_anti")
-
-
 def likely_ways(links: DataFrame, miss_chance: float = MISS_CHANCE) -> DataFrame:
     """For pairs whose likeliest way is indirect: its ``usual_s``, and its ``stops`` with their usual seconds."""
     cost = F.ceil((-F.log("turn_share") - math.log(miss_chance)) * _COST_UNITS)
@@ -63,35 +46,37 @@ def likely_ways(links: DataFrame, miss_chance: float = MISS_CHANCE) -> DataFrame
     )
 
 
-def completed_trips(passages: DataFrame, checkpoints: DataFrame, miss_chance: float = MISS_CHANCE) -> DataFrame:
-    """Every sighting, plus the ``inferred`` ones, with the start of its trip and its coordinates if known.
-
-    An inferred time lies between those of the sightings around it.
-    """
+def with_inferred_sightings(passages: DataFrame, miss_chance: float = MISS_CHANCE) -> DataFrame:
+    """``car``, ``time_s`` and ``card`` of every sighting, and of the ``inferred`` ones between them."""
     steps = materialize(with_previous_sighting(sightings(passages)))
-    links = materialize(real_links(steps.where(is_hop()).select(step_columns())))
-    ways = likely_ways(materialize(neighbour_links(links)), miss_chance)
-    left_at = F.col("previous.time_s")
-    pace = (F.col("time_s") - left_at) / F.col("usual_s")
-    taken = (F.col("previous.card") == F.col("from_card")) & (F.col("card") == F.col("to_card")) & (pace >= FASTEST_PACE)
-    seen = F.array(F.struct("time_s", "card", F.lit(False).alias("inferred")))
-    unseen = F.transform(
-        "stops",
-        lambda stop: F.struct(
-            (left_at + F.round(stop["after_s"] * pace).cast("long")).alias("time_s"),
-            stop["card"].alias("card"),
-            F.lit(True).alias("inferred"),
-        ),
+    links = neighbour_links(hops_among(steps))
+    ways = staged(likely_ways(links, miss_chance))
+    pace = duration() / F.col("usual_s")
+    passed_at = F.col("from_time_s") + F.round(F.col("stop.after_s") * pace).cast("long")
+    unseen = (
+        hops_among(steps)
+        .join(ways, LINK)
+        .where(pace >= FASTEST_PACE)
+        .withColumn("stop", F.explode("stops"))
+        .select("car", passed_at.alias("time_s"), "stop.card", F.lit(True).alias("inferred"))
     )
+    return steps.select("car", "time_s", "card", F.lit(False).alias("inferred")).unionByName(unseen)
+
+
+def completed_trips(passages: DataFrame, checkpoints: DataFrame, miss_chance: float = MISS_CHANCE) -> DataFrame:
+    """The result of :func:`with_inferred_sightings`, with the start of each trip and coordinates where known."""
     return (
-        with_session_start(steps, ["car"], "time_s", TRIP_GAP)
-        .join(ways, taken, "left")
-        .select("car", F.col("start_s").alias("trip_start_s"), F.inline(F.coalesce(F.concat(unseen, seen), seen)))
+        with_session_start(with_inferred_sightings(passages, miss_chance), ["car"], "time_s", TRIP_GAP)
         .join(located_cards(checkpoints), "card", "left")
+        .withColumnRenamed("start_s", "trip_start_s")
         .select("car", "trip_start_s", "time_s", "card", "inferred", "position.lon", "position.lat")
     )
 
 
 def trip_gap_filling(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`completed_trips` of the stored passages."""
+    """Complete each trip with the checkpoints that the vehicle most likely passed unread, and when.
+
+    One row per sighting and per ``inferred`` one. ``car`` and ``trip_start_s`` identify the trip. An inferred
+    time lies between those of the real sightings around it.
+    """
     return completed_trips(read_passages(spark, data_dir), read_table(spark, data_dir, "checkpoints"))

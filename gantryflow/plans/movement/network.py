@@ -32,6 +32,24 @@ def real_links(hop_rows: DataFrame) -> DataFrame:
     return links(hop_rows).where(used).withColumnsRenamed({"from_card": "source", "to_card": "target"})
 
 
+def neighbour_links(hop_rows: DataFrame) -> DataFrame:
+    """The :func:`real_links` without those that merely skip a checkpoint.
+
+    A link skips one if a way of two links has the same ends, and each of the two is used at least as often
+    and takes less time. At most a hundred real links leave a checkpoint, which bounds the ways to try.
+    """
+    real = materialize(real_links(hop_rows))
+    first = real.selectExpr("source", "target AS via", "hops AS first_hops", "median_s AS first_s")
+    second = real.selectExpr("source AS via", "target", "hops AS second_hops", "median_s AS second_s")
+    skipping = (
+        first.join(second, "via")
+        .join(real, ["source", "target"])
+        .where(F.least("first_hops", "second_hops") >= F.col("hops"))
+        .where(F.greatest("first_s", "second_s") < F.col("median_s"))
+    )
+    return materialize(real.join(skipping.select("source", "target"), ["source", "target"], "left_anti"))
+
+
 def fastest_times(passages: DataFrame) -> DataFrame:
     """The least sum of median link times from each checkpoint to each one it can reach."""
     paths = shortest_paths(real_links(hops(passages)).withColumnRenamed("median_s", "cost"))
@@ -65,20 +83,36 @@ def _traffic(edges: DataFrame) -> DataFrame:
 
 
 def link_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`links` of the stored passages."""
+    """Derive the links of the road network from how vehicles move, with their traffic and travel times.
+
+    One row per ``from_card`` and ``to_card`` with a hop between them. ``turn_share`` is the link's part of all
+    hops that leave the first. ``median_s`` and ``p95_s`` are exact.
+    """
     return links(hops(read_passages(spark, data_dir))).select(*LINK, "hops", "turn_share", "median_s", "p95_s")
 
 
 def fastest_travel_times(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`fastest_times` of the stored passages."""
+    """Compute the fastest typical travel time between all checkpoints, to tell how far a vehicle can have got.
+
+    One row per ordered pair that regularly used links connect. ``travel_s`` is the least sum of their median
+    times, and ``links`` the fewest links that achieve it.
+    """
     return fastest_times(read_passages(spark, data_dir))
 
 
 def checkpoint_importance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`importance` of checkpoints in the stored passages."""
+    """Rank checkpoints by how much of the network's traffic flows towards them, to set priorities for upkeep.
+
+    One row per ``card`` at the end of a hop. ``score`` is its PageRank with a damping of 0.85; the scores sum
+    to 1.
+    """
     return importance(read_passages(spark, data_dir))
 
 
 def traffic_zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`zones` of the stored passages."""
+    """Divide the checkpoints into zones whose traffic mostly stays inside, for planning and patrol areas.
+
+    One row per ``card`` with the ``hops`` that touch it. The zones are those of high modularity, are named by
+    their smallest card, ``zone_card``, and are the same on every run.
+    """
     return zones(read_passages(spark, data_dir))

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.operators.ordering import top_per_key
-from gantryflow.operators.sessions import with_session_start
-from gantryflow.plans.movement.sightings import TRIP_GAP, sightings, trips
+from gantryflow.operators.sessions import chain_pieces, session_pieces
+from gantryflow.plans.movement.sightings import TRIP_GAP, reads, trips
 from gantryflow.sources.dataset import read_passages
 from gantryflow.storage.workspace import materialize
 
@@ -20,7 +20,7 @@ def trip_matrix(passages: DataFrame) -> DataFrame:
     """Trips of at least two sightings, counted by their first and last checkpoint."""
     seconds = F.col("end_time_s") - F.col("start_time_s")
     return (
-        trips(sightings(passages))
+        trips(reads(passages))
         .where((seconds > 0) | (F.col("origin_card") != F.col("destination_card")))
         .groupBy("origin_card", "destination_card")
         .agg(
@@ -34,50 +34,51 @@ def trip_matrix(passages: DataFrame) -> DataFrame:
 
 def top_routes(passages: DataFrame, lengths: Sequence[int] = ROUTE_LENGTHS, count: int = TOP_ROUTES) -> DataFrame:
     """For each length, the sequences of consecutive checkpoints that the most trips contain."""
-    path = F.col("path")
-
-    def routes_of(length: int) -> Column:
-        starts = F.sequence(F.lit(1), F.size(path) - length + 1)
-        return F.when(F.size(path) >= length, F.transform(starts, lambda at: F.slice(path, at, length))).otherwise(F.array())
-
+    length, at = F.col("route_length"), F.col("at")
+    # One column per stop, because Spark groups by numbers much faster than by arrays.
+    stops = {f"stop_{no}": F.when(length > no, F.get("path", at + no)) for no in range(max(lengths))}
+    route = ["route_length", *stops]
     tallies = (
         _path_pieces(passages, overlap=max(lengths) - 1)
-        .select("car", "start_s", F.explode(F.concat(*map(routes_of, lengths))).alias("route"))
-        .groupBy("route", "car")
+        .withColumn("route_length", F.explode(F.lit(list(lengths))))
+        .where(length <= F.size("path"))
+        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("path") - length)))
+        .withColumns(stops)
+        .repartition(*route, "car")
+        .groupBy(*route, "car")
         .agg(F.count_distinct("start_s").alias("trips"))
-        .groupBy("route")
+        .groupBy(*route)
         .agg(F.sum("trips").alias("trips"), F.count("*").alias("vehicles"))
-        .withColumn("route_length", F.size("route"))
+        .withColumn("route", F.slice(F.array(*stops), 1, length))
     )
     ranked = top_per_key(tallies, ["route_length"], [F.desc("trips"), F.col("route")], count)
     return ranked.select("route_length", "rank_no", "route", "trips", "vehicles")
 
 
 def _path_pieces(passages: DataFrame, overlap: int) -> DataFrame:
-    """Each trip's cards as one array per stretch of time, so that an endless trip is never one array.
+    """Each trip's cards as one ``path`` per half hour, so that an endless trip is never one array.
 
     A piece begins with the last ``overlap`` cards before it, which keeps the routes across its border.
+    Pieces in which the vehicle only stayed where it was add nothing and are left out.
     """
-    in_order = F.sort_array(F.collect_list(F.struct("time_s", "card")))["card"]
-    labelled = with_session_start(sightings(passages), ["car"], "time_s", TRIP_GAP)
-    piece = ["car", "stretch", "start_s"]
-    pieces = materialize(labelled.groupBy(*piece).agg(in_order.alias("path")).withColumn("path", _without_repeats("path")))
+    in_order = F.sort_array(F.collect_set(F.struct("time_s", "card")))["card"].alias("path")
+    pieces = session_pieces(reads(passages), ["car"], "time_s", TRIP_GAP, in_order)
+    pieces = materialize(pieces.withColumn("path", _without_repeats("path")))
 
-    trip = Window.partitionBy("car", "start_s").orderBy("stretch")
+    tails = chain_pieces(pieces.withColumn("tail", _last("path", overlap + 1)).drop("path"), ["car"], TRIP_GAP)
+    trip = Window.partitionBy("car", "start_s").orderBy("piece")
     stands_still = (F.size("tail") == 1) & F.col("tail")[0].eqNullSafe(F.lag(F.element_at("tail", -1)).over(trip))
     lead_ins = (
-        pieces.select(*piece, _last("path", overlap + 1).alias("tail"))
-        .withColumn("still", stands_still)
+        tails.withColumn("still", stands_still)
         .where(~F.col("still"))
-        .select(*piece, F.flatten(F.collect_list("tail").over(trip.rowsBetween(-overlap, -1))).alias("lead_in"))
-        .where(F.size("lead_in") > 0)
+        .withColumn("lead_in", F.flatten(F.collect_list("tail").over(trip.rowsBetween(-overlap, -1))))
         .withColumn("lead_in", _without_repeats("lead_in"))
-        .withColumn("lead_in", _last("lead_in", overlap))
+        .select("car", "piece", "start_s", _last("lead_in", overlap).alias("lead_in"))
     )
     return (
-        pieces.join(lead_ins, piece, "left")
-        .withColumn("path", F.coalesce(F.concat("lead_in", "path"), "path"))
-        .withColumn("path", _without_repeats("path"))
+        pieces.join(lead_ins, ["car", "piece"])
+        .withColumn("path", F.concat("lead_in", "path"))
+        .select("car", "start_s", _without_repeats("path").alias("path"))
     )
 
 
@@ -86,14 +87,22 @@ def _without_repeats(cards: str) -> Column:
 
 
 def _last(cards: str, count: int) -> Column:
-    return F.slice(cards, -F.least(F.size(cards), F.lit(count)), count)
+    return F.slice(cards, F.greatest(F.size(cards) - count, F.lit(0)) + 1, count)
 
 
 def origin_destination_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`trip_matrix` of the stored passages."""
+    """Count trips by where they start and end, the demand matrix of traffic planning.
+
+    One row per ``origin_card`` and ``destination_card`` of trips with at least two sightings. ``morning_trips``
+    are those that start before noon UTC.
+    """
     return trip_matrix(read_passages(spark, data_dir))
 
 
 def frequent_routes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred :func:`top_routes` of three, four and five checkpoints in the stored passages."""
+    """Find the most travelled sequences of three, four and five checkpoints: the network's main corridors.
+
+    The first hundred routes of each length, by the ``trips`` that contain them. A trip counts once per route,
+    and a checkpoint that is passed twice in a row counts as one stop.
+    """
     return top_routes(read_passages(spark, data_dir))

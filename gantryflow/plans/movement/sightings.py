@@ -19,9 +19,14 @@ TRIP_GAP = 30 * clock.MINUTE
 IMPOSSIBLE_SPEED = 250.0
 
 
+def reads(passages: DataFrame) -> DataFrame:
+    """``car``, ``time_s`` and ``card`` of the usable passages. A sighting may appear many times."""
+    return passages.where(usable.sighting()).select("car", "time_s", "card")
+
+
 def sightings(passages: DataFrame) -> DataFrame:
     """Distinct ``car``, ``time_s`` and ``card``."""
-    return passages.where(usable.sighting()).select("car", "time_s", "card").distinct()
+    return reads(passages).distinct()
 
 
 def with_previous_sighting(seen: DataFrame, within: int = TRIP_GAP) -> DataFrame:
@@ -29,11 +34,6 @@ def with_previous_sighting(seen: DataFrame, within: int = TRIP_GAP) -> DataFrame
     return with_previous(seen, ["car"], ["time_s", "card"], within)
 
 
-def is_hop() -> Column:
-    """The step from the ``previous`` sighting led to another checkpoint and took time."""
-    return (F.col("previous.card") != F.col("card")) & (F.col("previous.time_s") < F.col("time_s"))
-
-
 def step_columns() -> list[Column]:
     """Plate and both ends of the step from the ``previous`` sighting."""
     return [
@@ -50,13 +50,19 @@ def duration() -> Column:
     return F.col("to_time_s") - F.col("from_time_s")
 
 
+def hops_among(steps: DataFrame) -> DataFrame:
+    """Those steps of :func:`with_previous_sighting` that led to another checkpoint and took time."""
+    moved = (F.col("previous.card") != F.col("card")) & (F.col("previous.time_s") < F.col("time_s"))
+    return steps.where(moved).select(step_columns())
+
+
 def hops(passages: DataFrame) -> DataFrame:
     """``car``, ``from_time_s``, ``from_card``, ``to_time_s`` and ``to_card`` of every hop."""
-    return with_previous_sighting(sightings(passages)).where(is_hop()).select(step_columns())
+    return hops_among(with_previous_sighting(sightings(passages)))
 
 
 def trips(seen: DataFrame, measures: Mapping[str, Measure] | None = None) -> DataFrame:
-    """Plate, first and last sighting of every trip, and any further measures."""
+    """Plate, first and last sighting of every trip, and any further measures. ``seen`` may hold repeats."""
     step = F.struct("time_s", "card")
     ends = {"first": Measure(F.min(step), F.min), "last": Measure(F.max(step), F.max)}
     return sessions(seen, ["car"], "time_s", TRIP_GAP, {**ends, **(measures or {})}).select(

@@ -75,7 +75,9 @@ def outages(passages: DataFrame, longer_than: int = OUTAGE_SECONDS) -> DataFrame
     return silences.where(F.col("silent_to_s") - F.col("silent_from_s") > longer_than)
 
 
-def speed_bias(passages: DataFrame, min_readings: int = BIAS_MIN_READINGS, tolerance: float = BIAS_TOLERANCE) -> DataFrame:
+def speed_bias(
+    passages: DataFrame, min_readings: int = BIAS_MIN_READINGS, tolerance: float = BIAS_TOLERANCE
+) -> DataFrame:
     """Each camera's exact median speed against that of its whole checkpoint."""
     readings = passages.where(usable.known("card", "camera_id") & usable.speed())
     band = F.floor("value")
@@ -94,20 +96,37 @@ def speed_bias(passages: DataFrame, min_readings: int = BIAS_MIN_READINGS, toler
 
 
 def passage_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`fault_counts` of the stored passages."""
+    """Count missing, impossible and repeated values per checkpoint and day, to find devices that send bad data.
+
+    One row per ``arrival_day`` and ``card``, a null card included. ``copies`` are surplus rows of a passage.
+    The other counts are rows without plate or place, with an impossible time, with a time over a minute ahead
+    of its arrival, and with an impossible speed.
+    """
     return fault_counts(read_passages(spark, data_dir))
 
 
 def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`delay_profile` of the stored passages."""
+    """Measure how late each checkpoint's passages arrive, to choose how long results must stay open.
+
+    One row per ``card``, with exact percentiles and the maximum of the delay in seconds, and the passages that
+    took more than a minute and more than a day.
+    """
     return delay_profile(read_passages(spark, data_dir))
 
 
 def checkpoint_outages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`outages` of more than two hours in the stored passages."""
+    """Find the periods of more than two hours in which a checkpoint recorded nothing, for repair crews.
+
+    One row per silence, in epoch seconds of event time, so a delayed upload is none. An ``ongoing`` one ends at
+    the last arrival of the stored passages.
+    """
     return outages(read_passages(spark, data_dir))
 
 
 def camera_speed_bias(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`speed_bias` of the stored passages."""
+    """Compare each camera's median speed with its checkpoint's, to find those that need calibrating.
+
+    One row per ``card`` and ``camera_id`` with at least 20 readings. A camera is ``suspect`` if its median is
+    off by more than a quarter.
+    """
     return speed_bias(read_passages(spark, data_dir))

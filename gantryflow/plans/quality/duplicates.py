@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, usable
 from gantryflow.functions.plates import document_id
+from gantryflow.operators.repeats import split_off_repeats
 from gantryflow.operators.sessions import Measure, sessions
 from gantryflow.sources import schemas
 from gantryflow.sources.dataset import each_passage_once, read_passages
@@ -27,21 +28,18 @@ _OTHER_FIELDS = ("city_code", "county_code", "card", "camera_id", "orientation",
 
 
 def crossings(passages: DataFrame, gap: int = SAME_CROSSING_SECONDS) -> DataFrame:
-    """One row per real crossing of a checkpoint: its first read, and how many reads it had."""
-    reads = each_passage_once(passages.where(usable.sighting()), "car", "card", "time_s", "arrived_at", "camera_id", "speed")
-    measures = {
-        "first": Measure(F.min(F.struct("time_s", "arrived_at", "passage_id", "camera_id", "speed")), F.min),
-        "read_count": Measure(F.count("*"), F.sum),
-    }
-    return sessions(reads, ["car", "card"], "time_s", gap, measures).select(
-        "first.passage_id",
-        "car",
-        "card",
-        "first.camera_id",
-        "first.time_s",
-        "first.speed",
-        "read_count",
-        F.col("end_s").alias("last_time_s"),
+    """One row per real crossing of a checkpoint: its first read, and how many reads it had.
+
+    Nearly every crossing is read once. Those reads pass straight through, and only the others are sorted.
+    """
+    place, read = ["car", "card"], ["time_s", "arrived_at", "passage_id", "camera_id", "speed"]
+    single, repeated = split_off_repeats(passages.where(usable.sighting()).select(*place, *read), place, "time_s", gap)
+    measures = {"first": Measure(F.min(F.struct(*read)), F.min), "read_count": Measure(F.count("*"), F.sum)}
+    merged = sessions(repeated.distinct(), place, "time_s", gap, measures)
+    return (
+        single.withColumns({"read_count": F.lit(1), "last_time_s": F.col("time_s")})
+        .unionByName(merged.select(*place, "first.*", "read_count", F.col("end_s").alias("last_time_s")))
+        .select("passage_id", "car", "card", "camera_id", "time_s", "speed", "read_count", "last_time_s")
     )
 
 
@@ -58,15 +56,11 @@ def write_crossings(passages: DataFrame, output: str) -> Table:
 
 
 def id_collisions(passages: DataFrame) -> DataFrame:
-    """Document ids (plate and second) under which different records would overwrite each other.
-
-    A first pass over three narrow columns finds the few ids that have several passages at all.
-    """
+    """Document ids (plate and second) under which different records would overwrite each other."""
     key = ["car", "time_s"]
-    named = passages.where(usable.known(*key))
-    shared = named.groupBy(*key).agg((F.min("passage_id") != F.max("passage_id")).alias("shared")).where("shared")
+    _, repeated = split_off_repeats(passages.where(usable.known(*key)), ["car"], "time_s")
     variants = (
-        each_passage_once(named.join(shared, key, "left_semi"), "arrived_at", *key, *_OTHER_FIELDS)
+        each_passage_once(repeated, "arrived_at", *key, *_OTHER_FIELDS)
         .groupBy(*key, *_OTHER_FIELDS)
         .agg(F.count("*").alias("passages"), F.max(F.struct("arrived_at", "passage_id")).alias("last"))
     )
@@ -83,10 +77,18 @@ def id_collisions(passages: DataFrame) -> DataFrame:
 
 
 def double_read_cleanup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the stored passages with :func:`write_crossings` and return the clean table."""
+    """Collapse resent records and second-camera reads into one row per real crossing, for counts of true traffic.
+
+    Writes and returns the first read of each crossing, with its ``read_count`` and ``last_time_s``. Reads of a
+    plate at a checkpoint belong together while each follows the one before within five seconds.
+    """
     return write_crossings(read_passages(spark, data_dir), new_folder(spark, "crossings")).read().drop("day")
 
 
 def document_id_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`id_collisions` of the stored passages."""
+    """Show where the passage index, keyed by plate and second, lets one record overwrite a different one.
+
+    One row per such ``id``, with its ``passages``, their different ``variants`` and ``cards``, and the
+    ``kept_passage_id`` that arrived last. A record that was merely sent again is no collision.
+    """
     return id_collisions(read_passages(spark, data_dir))

@@ -14,7 +14,8 @@ FREQUENT_FROM = 10
 
 def misreads(passages: DataFrame, rare_up_to: int = RARE_UP_TO, frequent_from: int = FREQUENT_FROM) -> DataFrame:
     """Per rare plate, the most seen of the frequent plates that are one edit away and share a checkpoint."""
-    visits = materialize(each_passage_once(passages.where(usable.plate()), "car", "card").groupBy("car", "card").count())
+    distinct = each_passage_once(passages.where(usable.plate()), "car", "card")
+    visits = materialize(distinct.groupBy("car", "card").count())
     seen = visits.groupBy("car").agg(F.sum("count").alias("seen"))
     rare = seen.where(F.col("seen") <= rare_up_to).select("car")
     frequent = seen.where(F.col("seen") >= frequent_from).toDF("likely_car", "likely_passages")
@@ -33,5 +34,9 @@ def misreads(passages: DataFrame, rare_up_to: int = RARE_UP_TO, frequent_from: i
 
 
 def plate_misread_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`misreads` of the stored passages."""
+    """Link rarely seen plates to the plate they were probably misread from, as misreads inflate vehicle counts.
+
+    One row per plate with one or two passages that has ``candidates``: plates with ten or more, one character
+    away and seen at a common checkpoint. ``likely_car`` is the most seen of them.
+    """
     return misreads(read_passages(spark, data_dir))

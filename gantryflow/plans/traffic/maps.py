@@ -12,7 +12,7 @@ def heatmap(passages: DataFrame, checkpoints: DataFrame, cell_length: int = 6) -
     """Passages, checkpoints and mean speed per geohash cell and hour. Passages are summed before the lookup."""
     cells = located_cards(checkpoints).select("card", geo.geohash(F.col("position"), cell_length).alias("cell"))
     speed = F.when(usable.speed(), F.col("speed"))
-    hour = F.timestamp_seconds(clock.slot("time_s", clock.HOUR) * clock.HOUR).alias("hour_start")
+    hour = F.timestamp_seconds(clock.slot_start("time_s", clock.HOUR)).alias("hour_start")
     return (
         passages.where(usable.known("card") & usable.time())
         .groupBy("card", hour)
@@ -28,7 +28,13 @@ def heatmap(passages: DataFrame, checkpoints: DataFrame, cell_length: int = 6) -
 
 
 def vehicles_near(
-    passages: DataFrame, checkpoints: DataFrame, lon: float, lat: float, radius_km: float, first_hour: int, last_hour: int
+    passages: DataFrame,
+    checkpoints: DataFrame,
+    lon: float,
+    lat: float,
+    radius_km: float,
+    first_hour: int,
+    last_hour: int,
 ) -> DataFrame:
     """The plates seen within a radius of a spot during some UTC hours of any day.
 
@@ -52,7 +58,11 @@ def vehicles_near(
 
 
 def geo_grid_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`heatmap` of the stored passages."""
+    """Sum passages and speeds into map cells by hour, for a heat map.
+
+    One row per ``cell``, a six-character geohash, and ``hour_start`` with traffic. ``cards`` counts the
+    checkpoints involved, and ``avg_speed`` leaves out impossible speeds.
+    """
     return heatmap(read_passages(spark, data_dir), read_table(spark, data_dir, "checkpoints"))
 
 
@@ -65,6 +75,10 @@ def geo_radius_search(
     first_hour: int = 0,
     last_hour: int = 5,
 ) -> DataFrame:
-    """The :func:`vehicles_near` a spot in the stored passages; by default within three kilometres at night."""
+    """List the vehicles seen near a spot during certain UTC hours of any day, as an inquiry would ask.
+
+    One row per ``car``, with its ``passages`` there, the number of ``nights``, the first and last time, and how
+    near it came. By default it looks within three kilometres from midnight to six.
+    """
     checkpoints = read_table(spark, data_dir, "checkpoints")
     return vehicles_near(read_passages(spark, data_dir), checkpoints, lon, lat, radius_km, first_hour, last_hour)

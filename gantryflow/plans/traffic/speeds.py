@@ -26,7 +26,10 @@ def speed_profile(passages: DataFrame) -> DataFrame:
     Free flow is the road's 85th percentile at all hours. The congestion index divides it by the median.
     """
     readings = passages.where(usable.known("road_id") & usable.time() & usable.moving()).select(
-        "road_id", clock.is_weekend("time_s").alias("weekend"), clock.hour_of_day("time_s").alias("hour_of_day"), "speed"
+        "road_id",
+        clock.is_weekend("time_s").alias("weekend"),
+        clock.hour_of_day("time_s").alias("hour_of_day"),
+        "speed",
     )
 
     def percentiles(keys: list[str], **percents: int) -> DataFrame:
@@ -52,15 +55,28 @@ def speed_quantiles(passages: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> D
 
 
 def road_event_window_speed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`window_speeds` of the stored passages: ten minutes, every ten seconds."""
+    """Rebuild each road's sliding ten-minute mean speed by the cameras' time, as the corrected history.
+
+    One row per ``window_end``, every ten seconds, and road with stored passages in the ten minutes before.
+    Impossible speeds are left out, and ``sum_car`` counts the others.
+    """
     return window_speeds(read_passages(spark, data_dir))
 
 
 def road_speed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`speed_profile` of the stored passages."""
+    """Give each road's typical speeds by hour, on working days and weekends, to show when it is congested.
+
+    One row per ``road_id``, ``weekend`` and UTC ``hour_of_day``, with exact percentiles of moving traffic.
+    ``free_speed`` is the road's 85th percentile at all hours, and ``congestion_index`` divides it by the
+    median.
+    """
     return speed_profile(read_passages(spark, data_dir))
 
 
 def checkpoint_speed_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`speed_quantiles` of the stored passages."""
+    """Estimate the median, 85th and 99th percentile speed per checkpoint and day, as a basis for speed limits.
+
+    One row per ``day`` and ``card``. ``passages`` is exact, and each estimate is off by at most 0.05 % of the
+    ranks.
+    """
     return speed_quantiles(read_passages(spark, data_dir))

@@ -64,22 +64,36 @@ def road_overlaps(passages: DataFrame) -> DataFrame:
     shared = F.theta_sketch_estimate(F.theta_intersection("a", "b"))
     either = F.theta_sketch_estimate(F.theta_union("a", "b", _THETA_BITS + 1))
     return cells.join(roads.toDF("road_a", "a", "no_a"), "no_a").select(
-        "road_a", "road_b", shared.alias("shared_estimate"), F.least(shared / either, F.lit(1.0)).alias("jaccard_estimate")
+        "road_a",
+        "road_b",
+        shared.alias("shared_estimate"),
+        F.least(shared / either, F.lit(1.0)).alias("jaccard_estimate"),
     )
 
 
 def vehicle_sketch_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the daily sketches of the stored passages and derive :func:`weekly_vehicles` from them alone."""
+    """Estimate weekly vehicles per checkpoint and overall from small daily sketches, without rereading passages.
+
+    Writes one sketch per checkpoint and day, and returns one row per ``week_start``, a Monday, and ``area``,
+    which is a card or ``all``. ``card_days`` counts the sketches that went into it.
+    """
     table = DAY_SKETCHES.under(spark, new_folder(spark, "sketches"))
     add_day_sketches(read_passages(spark, data_dir), table)
     return weekly_vehicles(table.read())
 
 
 def most_seen_plates_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The hundred :func:`most_seen_plates` of the stored passages."""
+    """Rank the hundred plates with the most passages, which shows taxis, fleets and stuck readings.
+
+    One row per plate. ``passages_estimate`` counts all its rows and happens to be exact.
+    """
     return most_seen_plates(read_passages(spark, data_dir))
 
 
 def road_vehicle_overlap_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`road_overlaps` of the stored passages."""
+    """Estimate how many vehicles each two roads share, to see which roads serve the same traffic.
+
+    One row per ``road_a`` and larger ``road_b``. ``jaccard_estimate`` relates the shared vehicles to those of
+    either road.
+    """
     return road_overlaps(read_passages(spark, data_dir))

@@ -19,10 +19,9 @@ _AREA_LEVELS = {
 
 def area_rollup(passages: DataFrame) -> DataFrame:
     """Daily passages, exact vehicles and mean speed for checkpoints, counties, cities and the whole network."""
-    codes = (F.when(usable.blank(code), "unknown").otherwise(F.col(code)).alias(code) for code in _AREA_LEVELS["county"])
-    rows = passages.where(usable.time()).select(
-        clock.day_of("time_s").alias("day"), *codes, "card", "car", F.when(usable.speed(), F.col("speed")).alias("speed")
-    )
+    codes = {code: F.when(usable.blank(code), "unknown").otherwise(F.col(code)) for code in _AREA_LEVELS["county"]}
+    cleaned = {"day": clock.day_of("time_s"), "speed": F.when(usable.speed(), F.col("speed")), **codes}
+    rows = passages.where(usable.time()).withColumns(cleaned)
     area = _AREA_LEVELS["checkpoint"]
     level = F.lit(list(_AREA_LEVELS))[len(area) - F.bit_count(F.grouping_id())]
     return (
@@ -100,13 +99,14 @@ def rolling_vehicles(passages: DataFrame, days: int = 7) -> DataFrame:
     )
     rolling = F.sum(F.col("vehicles") - F.col("ended")).over(Window.partitionBy("road_id").orderBy("at"))
     day = F.date_from_unix_date(F.col("at").cast("int")).alias("day")
-    report = changes.select(day, "road_id", "vehicles", rolling.alias("week_vehicles"), "new_vehicles", "from_yesterday")
+    counts = "vehicles", rolling.alias("week_vehicles"), "new_vehicles", "from_yesterday"
+    report = changes.select(day, "road_id", *counts)
     return report.where(F.col("vehicles") > 0)
 
 
 def hourly_flow(passages: DataFrame) -> DataFrame:
     """``flux`` per ``card`` and ``hour_s``, the start of the hour of event time."""
-    hour = (clock.slot("time_s", clock.HOUR) * clock.HOUR).alias("hour_s")
+    hour = clock.slot_start("time_s", clock.HOUR).alias("hour_s")
     return passages.where(usable.known("card")).groupBy("card", hour).agg(F.count("*").alias("flux"))
 
 
@@ -115,11 +115,14 @@ def flow_anomalies(passages: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
 
     The score is the difference of two Poisson counts in standard deviations.
     """
-    midnight = clock.slot(clock.arrival_second(), clock.DAY) * clock.DAY
-    begin, end = (F.lit(bound).cast("long") for bound in passages.agg(F.min(midnight), F.max(midnight) + clock.DAY).first())
+    midnight = clock.slot_start(clock.arrival_second(), clock.DAY)
+    period = passages.agg(F.min(midnight), F.max(midnight) + clock.DAY).first()
+    begin, end = (F.lit(bound).cast("long") for bound in period)
     hours = hourly_flow(passages.where((F.col("time_s") >= begin) & (F.col("time_s") < end)))
     now = F.struct("hour_s", "flux", F.lit(0).alias("week_before"))
-    week_later = F.struct((F.col("hour_s") + clock.WEEK).alias("hour_s"), F.lit(0).alias("flux"), F.col("flux").alias("week_before"))
+    week_later = F.struct(
+        (F.col("hour_s") + clock.WEEK).alias("hour_s"), F.lit(0).alias("flux"), F.col("flux").alias("week_before")
+    )
     score = (F.col("flux") - F.col("week_before")) / F.sqrt(F.col("flux") + F.col("week_before"))
     return (
         hours.select("card", F.inline(F.array(now, week_later)))
@@ -131,20 +134,37 @@ def flow_anomalies(passages: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
 
 
 def region_flow_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`area_rollup` of the stored passages."""
+    """Report daily passages, vehicles and mean speed for checkpoints, counties, cities and the whole network.
+
+    One row per ``day`` and area. ``area_level`` is ``all``, ``city``, ``county`` or ``checkpoint``, and the
+    columns below it are null. Blank codes become ``unknown``. ``vehicles`` is exact, so it does not add up
+    across areas.
+    """
     return area_rollup(read_passages(spark, data_dir))
 
 
 def checkpoint_peak_hours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`peak_hours` of the stored passages."""
+    """Find each checkpoint's busiest hour of each day and its main direction, to time signals and tidal lanes.
+
+    One row per ``day`` and ``card``. ``peak_hour`` is in UTC. ``main_orientation`` is null if no passage of
+    that hour has one.
+    """
     return peak_hours(read_passages(spark, data_dir))
 
 
 def road_rolling_week_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`rolling_vehicles` of the stored passages over seven days."""
+    """Count each road's vehicles per day and over the last week, to tell regular users from new ones.
+
+    One row per ``day`` and ``road_id`` with traffic. All counts are exact distinct plates: of that day, of
+    seven days, never seen on the road before, and seen the day before too.
+    """
     return rolling_vehicles(read_passages(spark, data_dir))
 
 
 def checkpoint_flow_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`flow_anomalies` of the stored passages."""
+    """Flag the hours in which a checkpoint's flow surged or dropped against the same hour a week earlier.
+
+    One row per ``card`` and ``hour_start``, after the first week, with traffic then or a week before. The hour
+    is ``anomalous`` if its ``score`` lies beyond three standard deviations; a drop is negative.
+    """
     return flow_anomalies(read_passages(spark, data_dir))

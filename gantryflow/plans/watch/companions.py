@@ -1,11 +1,12 @@
 """The vehicles that are most often seen near a watched one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantryflow.operators.band_join import band_join
+from gantryflow.functions import clock
+from gantryflow.operators.band_join import interval_join
 from gantryflow.operators.ordering import top_per_key
-from gantryflow.plans.movement.sightings import sightings
+from gantryflow.plans.movement.sightings import reads, sightings
 from gantryflow.sources.dataset import read_passages, read_table
 
 COMPANY_SECONDS = 30
@@ -15,24 +16,59 @@ TOP_COMPANIONS = 5
 def companions(
     passages: DataFrame, watchlist: DataFrame, seconds: int = COMPANY_SECONDS, count: int = TOP_COMPANIONS
 ) -> DataFrame:
-    """Per watched plate, the plates that accompanied it at the most checkpoints, then the most often."""
-    seen = sightings(passages)
-    listed = seen.join(watchlist, "car", "left_semi").withColumnsRenamed({"car": "listed_car", "time_s": "listed_s"})
+    """Per watched plate, the plates that accompanied it at the most checkpoints, then the most often.
+
+    A watched plate's sightings at a checkpoint are first packed into one row per minute, with a bit for each
+    second. A plate that is read all the time thus meets each passing vehicle two or three times, not sixty.
+    """
+    reach = F.col("first_s") - seconds, F.col("last_s") + seconds
+    others = sightings(passages).withColumnRenamed("car", "companion_car")
+    offset = F.col("time_s") - F.col("minute_s")
+    accompanied = F.col("seen_in").bitwiseAND(_bits_of_minute(offset - seconds, offset + seconds))
     pair = ["listed_car", "companion_car"]
     tallies = (
-        band_join(listed, seen.withColumnRenamed("car", "companion_car"), ["card"], ("listed_s", "time_s"), seconds, seconds)
-        .where(F.col("listed_car") != F.col("companion_car"))
-        .select(*pair, "card", "listed_s")
+        interval_join(_watched_minutes(passages, watchlist), others, ["card"], reach, "time_s", width=2 * seconds + 1)
+        .where((F.col("listed_car") != F.col("companion_car")) & (accompanied != 0))
+        .select(*pair, "card", "minute_s", accompanied.alias("accompanied"))
         .repartition(*pair)
-        .distinct()
+        .groupBy(*pair, "card", "minute_s")
+        .agg(F.bit_count(F.bit_or("accompanied")).alias("together"))
         .groupBy(*pair)
-        .agg(F.count_distinct("card").alias("shared_cards"), F.count("*").alias("together"))
+        .agg(F.count_distinct("card").alias("shared_cards"), F.sum("together").alias("together"))
     )
     order = [F.desc("shared_cards"), F.desc("together"), F.col("companion_car")]
     ranked = top_per_key(tallies, ["listed_car"], order, count)
     return ranked.select("listed_car", "rank_no", "companion_car", "shared_cards", "together")
 
 
+def _watched_minutes(passages: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """Per ``listed_car``, ``card`` and ``minute_s``: the seconds it was ``seen_in``, and the first and last."""
+    second = F.col("time_s") % clock.MINUTE
+    return (
+        reads(passages)
+        .join(watchlist, "car", "left_semi")
+        .groupBy(F.col("car").alias("listed_car"), "card", clock.slot_start("time_s", clock.MINUTE).alias("minute_s"))
+        .agg(
+            F.bit_or(_bit(second)).alias("seen_in"),
+            F.min("time_s").alias("first_s"),
+            F.max("time_s").alias("last_s"),
+        )
+    )
+
+
+def _bits_of_minute(first: Column, last: Column) -> Column:
+    """A bit for each second of a minute from ``first`` to ``last``. The range may stick out at either end."""
+    return _bit(F.least(last + 1, F.lit(clock.MINUTE))) - _bit(F.greatest(first, F.lit(0)))
+
+
+def _bit(number: Column) -> Column:
+    return F.call_function("shiftleft", F.lit(1).cast("long"), number.cast("int"))
+
+
 def watchlist_companions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five closest :func:`companions` of each watched plate in the stored passages."""
+    """Name the five vehicles most often seen near each watched plate, as possible escorts or followers.
+
+    Near means at the same checkpoint within half a minute. ``together`` counts the watched plate's sightings
+    that the companion was near, and ``shared_cards`` their checkpoints, which rank first.
+    """
     return companions(read_passages(spark, data_dir), read_table(spark, data_dir, "watchlist"))

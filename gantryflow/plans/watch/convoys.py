@@ -6,6 +6,9 @@ part is therefore left out when pairs are formed, and is consulted only for the
 The result is exact.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +16,7 @@ from gantryflow.functions import clock, usable
 from gantryflow.operators.band_join import band_join
 from gantryflow.operators.graphs.components import connected_components
 from gantryflow.sources.dataset import read_passages, read_table
-from gantryflow.storage.workspace import materialize
+from gantryflow.storage.workspace import staged
 
 MEETING_SECONDS = 5
 MIN_CARDS = 3
@@ -21,20 +24,31 @@ MIN_DAYS = 2
 
 _CAMERA = ["card", "camera_id"]
 _PAIR = ["car_a", "car_b"]
+# Leaving out a day makes every remaining pair a candidate, so it must save this many times more than a checkpoint.
+_DAY_PENALTY = 10
+
+
+class _Crowd(NamedTuple):
+    """A checkpoint or day: whether it holds a read at some second, and at how many cards a convoy meets outside it."""
+
+    holds: Callable[[Column], Column]
+    cards_elsewhere: int
 
 
 def travelling_pairs(passages: DataFrame) -> DataFrame:
     """Pairs of plates whose meetings cover at least three checkpoints and two days."""
     reads = passages.where(usable.sighting() & usable.known("camera_id")).select(*_CAMERA, "car", "time_s")
-    crowded, cards_elsewhere = _most_crowded(reads)
-    found = _summary(_all_meetings(reads.where(~crowded).distinct()))
-    found = materialize(found.where(F.size("met.cards") >= cards_elsewhere))
-    more = _summary(_meetings_of(found.select(*_PAIR), reads.where(crowded).distinct())).withColumnRenamed("met", "more")
+    crowd = _most_crowded(reads)
+    # A meeting belongs where its earlier read lies. The later one may be just across the border of a day.
+    inside, just_after = crowd.holds(F.col("time_s")), crowd.holds(F.col("time_s") - MEETING_SECONDS)
+    found = _summary(_all_meetings(reads.where(~inside), followers=reads.where(~inside | ~just_after)))
+    found = staged(found.where(F.size("met.cards") >= crowd.cards_elsewhere))
+    more = _summary(_meetings_of(found.select(*_PAIR), reads.where(inside | just_after)))
 
     def count_of(field: str) -> Column:
         return F.size(F.coalesce(F.array_union(f"met.{field}", f"more.{field}"), f"met.{field}")).cast("long")
 
-    pairs = found.join(more, _PAIR, "left").select(
+    pairs = found.join(more.withColumnRenamed("met", "more"), _PAIR, "left").select(
         *_PAIR,
         count_of("cards").alias("shared_cards"),
         count_of("days").alias("shared_days"),
@@ -43,25 +57,33 @@ def travelling_pairs(passages: DataFrame) -> DataFrame:
     return pairs.where((F.col("shared_cards") >= MIN_CARDS) & (F.col("shared_days") >= MIN_DAYS))
 
 
-def _most_crowded(reads: DataFrame) -> tuple[Column, int]:
-    """The checkpoint or day with the most chance meetings, and at how many cards a convoy must meet outside it."""
-    day = clock.slot("time_s", clock.DAY)
-    minutes = reads.groupBy("card", day.alias("day"), clock.slot("time_s", clock.MINUTE)).count()
-    crowding = F.sum(F.col("count").cast("double") * (F.col("count") - 1)).alias("crowding")
-    worst = minutes.groupingSets([["card"], ["day"]], "card", "day").agg(crowding).orderBy(F.desc("crowding")).first()
-    if worst is None:
-        return F.lit(False), MIN_CARDS
-    return (day == worst.day, 1) if worst.card is None else (F.col("card") == worst.card, MIN_CARDS - 1)
-
-
-def _all_meetings(reads: DataFrame) -> DataFrame:
-    followers = reads.withColumnsRenamed({"car": "other", "time_s": "other_s"})
-    met = band_join(reads, followers, _CAMERA, ("time_s", "other_s"), 0, MEETING_SECONDS)
+def _most_crowded(reads: DataFrame) -> _Crowd:
+    """The checkpoint or day that is best left out when pairs are formed."""
+    day = clock.slot("time_s", clock.DAY).alias("day")
+    hours = reads.groupBy("card", day, clock.slot("time_s", clock.HOUR)).count()
+    chance_meetings = F.sum(F.col("count").cast("double") * (F.col("count") - 1)).alias("meetings")
+    parts = hours.groupingSets([["card"], ["day"]], "card", "day").agg(chance_meetings)
+    worst_card, worst_day, total = parts.agg(
+        *(F.max(F.when(usable.known(part), F.struct("meetings", part))) for part in ("card", "day")),
+        F.sum(F.when(usable.known("card"), F.col("meetings"))),
+    ).first()
+    if total is None:
+        return _Crowd(lambda _: F.lit(False), MIN_CARDS)
+    if (total - worst_day.meetings) * _DAY_PENALTY < total - worst_card.meetings:
+        return _Crowd(lambda second: clock.slot(second, clock.DAY) == worst_day.day, 1)
+    return _Crowd(lambda _: F.col("card") == worst_card.card, MIN_CARDS - 1)
+
+
+def _all_meetings(leaders: DataFrame, followers: DataFrame) -> DataFrame:
+    others = followers.distinct().withColumnsRenamed({"car": "other", "time_s": "other_s"})
+    met = band_join(leaders.distinct(), others, _CAMERA, ("time_s", "other_s"), 0, MEETING_SECONDS)
     return met.where(F.col("car") != F.col("other"))
 
 
 def _meetings_of(pairs: DataFrame, reads: DataFrame) -> DataFrame:
     """Meetings of given pairs only: each read of the less seen plate looks for a read of the other."""
+    plates = pairs.select(F.explode(F.array(*_PAIR)).alias("car")).distinct()
+    reads = reads.join(plates, "car", "left_semi").distinct()
     seen = reads.groupBy("car").count()
     sized = pairs.join(seen.toDF("car_a", "seen_a"), "car_a").join(seen.toDF("car_b", "seen_b"), "car_b")
     ordered = F.when(F.col("seen_a") <= F.col("seen_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
@@ -95,10 +117,18 @@ def travelling_groups(passages: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def convoy_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`travelling_pairs` of the stored passages."""
+    """Find pairs of vehicles that keep travelling together.
+
+    One row per ``car_a`` and ``car_b`` that passed the same camera within five seconds of each other, at three
+    or more checkpoints and on two or more days. ``first_time_s`` is when they first did.
+    """
     return travelling_pairs(read_passages(spark, data_dir))
 
 
 def convoy_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`travelling_groups` of the stored passages."""
+    """Join vehicles that keep travelling together into whole groups, and show which hold a watched plate.
+
+    One row per ``car`` of :func:`convoy_pairs`. A group is named by its smallest plate, ``group_car``, and
+    ``listed_cars`` counts its watched members.
+    """
     return travelling_groups(read_passages(spark, data_dir), read_table(spark, data_dir, "watchlist"))

@@ -37,7 +37,7 @@ def _as_lists(hits: DataFrame, *keys: str) -> DataFrame:
     return (
         hits.groupBy(*keys)
         .agg(F.count("*").alias("hits"), entries.alias("entries"))
-        .select(*keys, "hits", F.col("entries.passage_id").alias("passage_ids"), F.col("entries.record").alias("history"))
+        .selectExpr(*keys, "hits", "entries.passage_id AS passage_ids", "entries.record AS history")
     )
 
 
@@ -52,7 +52,8 @@ def history_lists(passages: DataFrame, watchlist: DataFrame) -> DataFrame:
 def history_pages(passages: DataFrame, watchlist: DataFrame, page_size: int = PAGE_SIZE) -> DataFrame:
     """The same histories, whole, in numbered pages of bounded size. Page 1 holds the newest passages."""
     page = clock.slot(F.col("history_position") - 1, page_size) + 1
-    return _as_lists(newest_first(_hits(passages, watchlist), "passage_id").withColumn("page_no", page), "car", "page_no")
+    numbered = newest_first(_hits(passages, watchlist), "passage_id")
+    return _as_lists(numbered.withColumn("page_no", page), "car", "page_no")
 
 
 def day_tracks(passages: DataFrame, watchlist: DataFrame, checkpoints: DataFrame) -> DataFrame:
@@ -61,7 +62,9 @@ def day_tracks(passages: DataFrame, watchlist: DataFrame, checkpoints: DataFrame
     days = seen.groupBy("car", clock.day_of("time_s").alias("day")).agg(
         F.sort_array(F.collect_list(F.struct("time_s", "card", "position"))).alias("track")
     )
-    legs = F.transform("track", lambda stop, index: geo.distance_km(F.get("track", index - 1)["position"], stop["position"]))
+    legs = F.transform(
+        "track", lambda stop, index: geo.distance_km(F.get("track", index - 1)["position"], stop["position"])
+    )
     return days.select(
         "car",
         "day",
@@ -89,21 +92,37 @@ def near_matches(passages: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def watchlist_history_lists(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`history_lists` of the stored passages."""
+    """Search the stored passages for watched plates, so that a newly listed one has its history at once.
+
+    One row per watched plate that occurs. ``passage_ids`` and ``history``, their records as JSON, list all its
+    ``hits``, the latest arrival first. For very long histories use :func:`watchlist_history_pages`.
+    """
     return history_lists(read_passages(spark, data_dir), read_table(spark, data_dir, "watchlist"))
 
 
 def watchlist_history_pages(spark: SparkSession, data_dir: str, page_size: int = PAGE_SIZE) -> DataFrame:
-    """The :func:`history_pages` of the stored passages."""
+    """Give each watched plate's whole history in pages, for plates with too many passages for one row.
+
+    Like :func:`watchlist_history_lists`, with one row per plate and ``page_no``. Page 1 holds the newest
+    passages.
+    """
     return history_pages(read_passages(spark, data_dir), read_table(spark, data_dir, "watchlist"), page_size)
 
 
 def watchlist_day_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`day_tracks` of the stored passages."""
+    """Draw each watched plate's day as a track of map points.
+
+    One row per ``car`` and UTC ``day``. ``times_s``, ``cards`` and ``points``, each ``[lon, lat]``, list its
+    sightings at checkpoints with coordinates in order. ``distance_km`` sums the straight lines between them.
+    """
     watchlist, checkpoints = (read_table(spark, data_dir, name) for name in ("watchlist", "checkpoints"))
     return day_tracks(read_passages(spark, data_dir), watchlist, checkpoints)
 
 
 def watchlist_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`near_matches` in the stored passages."""
+    """Find the sightings that the watch list misses because a plate was typed or read slightly differently.
+
+    One row per ``listed_car`` and other ``seen_car``. ``distance`` is 0 if they differ only in case, character
+    width or separators, and 1 if one further character is wrong, lost or added.
+    """
     return near_matches(read_passages(spark, data_dir), read_table(spark, data_dir, "watchlist"))

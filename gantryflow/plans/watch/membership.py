@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gantryflow.functions import clock
 from gantryflow.operators.temporal import as_of, versions
 from gantryflow.sources.dataset import each_passage_once, read_passages, read_table
-from gantryflow.storage.workspace import materialize
+from gantryflow.storage.workspace import staged
 
 
 def listing_states(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
@@ -26,7 +26,9 @@ def listed_at(rows: DataFrame, watchlist: DataFrame, changes: DataFrame, instant
     return as_of(candidates, listing_states(watchlist, changes), ["car"], instant).where("state").select(*rows.columns)
 
 
-def watched_messages(messages: DataFrame, watchlist: DataFrame, changes: DataFrame, batch_seconds: int = 5) -> DataFrame:
+def watched_messages(
+    messages: DataFrame, watchlist: DataFrame, changes: DataFrame, batch_seconds: int = 5
+) -> DataFrame:
     """The messages whose plate is listed when their live batch ends, by all edits made before that moment."""
     batch_end = (clock.slot(clock.arrival_second(), batch_seconds) + 1) * batch_seconds
     return listed_at(messages, watchlist, changes, F.timestamp_micros(batch_end * clock.MICROS - 1))
@@ -34,11 +36,13 @@ def watched_messages(messages: DataFrame, watchlist: DataFrame, changes: DataFra
 
 def listing_periods(watchlist: DataFrame, changes: DataFrame, passages: DataFrame) -> DataFrame:
     """Each period in which a plate was listed, with the number of its passages that arrived in it."""
-    turns = materialize(versions(listing_states(watchlist, changes), ["car"]))
+    turns = staged(versions(listing_states(watchlist, changes), ["car"]))
     periods = turns.where("state")
-    watched = each_passage_once(passages.join(periods.select("car").distinct(), "car", "left_semi"), "car", "arrived_at")
+    ever_listed = periods.select("car").distinct()
+    watched = each_passage_once(passages.join(ever_listed, "car", "left_semi"), "car", "arrived_at")
     numbered = turns.select("car", "valid_from", F.col("version_no").alias("state"))
-    hits = as_of(watched, numbered, ["car"], F.col("arrived_at")).groupBy("car", F.col("state").alias("version_no")).count()
+    placed = as_of(watched, numbered, ["car"], F.col("arrived_at"))
+    hits = placed.groupBy("car", F.col("state").alias("version_no")).count()
     # Listed and unlisted versions alternate, so every second one is a period.
     return periods.join(hits, ["car", "version_no"], "left").select(
         "car",
@@ -50,6 +54,10 @@ def listing_periods(watchlist: DataFrame, changes: DataFrame, passages: DataFram
 
 
 def watchlist_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`listing_periods` of the stored watch list and its changes."""
+    """Audit when each plate was on the watch list, and how many of its passages fell into each period.
+
+    One row per ``car`` and ``period_no``. ``listed_from`` is null if it was listed from the beginning, and
+    ``listed_to`` if it still is. ``hits`` go by arrival.
+    """
     watchlist, changes = (read_table(spark, data_dir, name) for name in ("watchlist", "watchlist_changes"))
     return listing_periods(watchlist, changes, read_passages(spark, data_dir))

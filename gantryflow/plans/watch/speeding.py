@@ -42,10 +42,19 @@ def section_violations(passages: DataFrame, checkpoints: DataFrame, limit: float
 
 
 def speeder_ranking(spark: SparkSession, data_dir: str, limit: float = SPEED_LIMIT) -> DataFrame:
-    """The :func:`speeders` of the stored passages."""
+    """Rank vehicles by how often the cameras caught them speeding, as candidates for the watch list.
+
+    One row per ``car`` measured above ``limit`` km/h. Readings at one checkpoint in one minute are one offence.
+    ``rank_no`` goes by ``offences``, then ``top_speed``, and ``listed`` tells whether the plate is watched
+    already.
+    """
     return speeders(read_passages(spark, data_dir), read_table(spark, data_dir, "watchlist"), limit)
 
 
 def section_speed_violations(spark: SparkSession, data_dir: str, limit: float = SPEED_LIMIT) -> DataFrame:
-    """The :func:`section_violations` of the stored passages."""
+    """Catch vehicles that speed between checkpoints and brake for the cameras, from the time they take.
+
+    One row per hop of at least a kilometre whose straight-line ``section_speed`` is above ``limit`` km/h. Hops
+    above 250 km/h are left out, since they point to a cloned plate.
+    """
     return section_violations(read_passages(spark, data_dir), read_table(spark, data_dir, "checkpoints"), limit)

@@ -23,6 +23,7 @@ DESCRIPTIONS = {
     "time.zone": "the zone in which days begin and window ends are spelled",
     "batch.seconds": "how often a batch starts",
     "batch.files": "how many files a batch reads; by default it is sized by bytes",
+    "plates.memory.days": "for how many days the exact vehicle counts remember plates; by default for good",
     "index.strict": "true to fail on a passage without plate or coordinates",
     "index.preview.rows": "how many documents of each batch to print",
     "replay.source": "the stored lines to publish again",
@@ -59,6 +60,8 @@ class Settings:
     @classmethod
     def load(cls, spark: SparkSession, path: str | None, overrides: Iterable[str] = ()) -> "Settings":
         """The ``name=value`` lines of a file on any file system, followed by further such lines."""
+        if path and not Location(spark, path).is_file():
+            raise SettingsError(f"no properties file at {path}")
         from_file = parse_properties(Location(spark, path).read_text()) if path else {}
         return cls({**from_file, **parse_properties("\n".join(overrides))})
 

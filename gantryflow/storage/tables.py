@@ -2,8 +2,8 @@
 
 Every write is one folder, renamed into place when it is complete, so a failed write leaves the table
 as it was. The folder's name records the stream batch it came from, so a replayed batch is skipped.
-An upsert writes only the keys that changed, and reading keeps the newest row of each key. Folders of
-similar age are merged from time to time, which keeps their number logarithmic.
+An upsert writes only the keys that changed, and reading keeps the newest row of each key. Small folders
+of similar age are merged from time to time, so that five-second batches do not leave millions of files.
 
 A table takes one writer at a time. Jobs use nothing but the methods of :class:`Table`, so a site with
 a table format that offers ``MERGE`` can swap this one class.
@@ -26,6 +26,8 @@ from gantryflow.storage.workspace import cached
 
 # This many folders of equal span are merged into one.
 MERGE_WIDTH = 8
+# A merge holds up its stream, so a growing table merges no more than one wave of tasks can rewrite.
+MERGE_BYTES_PER_CORE = 128 * 2**20
 
 _NO_BATCH = -1
 _FOLDER = re.compile(r"commit=(\d+)_(\d+)_(-?\d+)")
@@ -57,6 +59,10 @@ class Layout:
         """The table of this layout in a job's output folder."""
         return Table(spark, f"{output}/{self.name}", self)
 
+    def read(self, spark: SparkSession, output: str) -> DataFrame:
+        """The present rows of that table."""
+        return self.under(spark, output).read()
+
 
 class _Commit(NamedTuple):
     """A folder that holds the writes numbered ``first`` to ``last``, and the batches up to ``batch``."""
@@ -69,6 +75,10 @@ class _Commit(NamedTuple):
     def folder(self) -> str:
         return f"commit={self.first:012d}_{self.last:012d}_{self.batch}"
 
+    @property
+    def span(self) -> int:
+        return self.last - self.first + 1
+
 
 class Table:
     """A result table, created by its first write.
@@ -134,9 +144,9 @@ class Table:
             self.upsert(partials, batch)
             return
         key = list(self.layout.key)
-        with cached(partials):
-            nearby = self.read(same_times(partials, self.layout.time) if self.layout.time else None)
-            both = nearby.join(partials.select(*key), key, "left_semi").unionByName(partials)
+        with cached(partials.selectExpr(*self._typed_columns())) as added:
+            nearby = self.read(same_times(added, self.layout.time) if self.layout.time else None)
+            both = nearby.join(added.select(*key), key, "left_semi").unionByName(added)
             self.upsert(both.groupBy(*key).agg(*(total.alias(name) for name, total in combine.items())), batch)
 
     def purge(self, condition: Column) -> None:
@@ -148,6 +158,9 @@ class Table:
             self._publish(kept, rewritten)
             self._discard_all_but([*commits, rewritten])
 
+    def _typed_columns(self) -> list[str]:
+        return [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self._schema]
+
     def _has(self, batch: int | None) -> bool:
         return batch is not None and batch <= self.last_batch()
 
@@ -187,9 +200,18 @@ class Table:
             self._merge_small_folders(commits, retain)
         self._publish(rows, _Commit(newest.last + 1, newest.last + 1, newest.batch if batch is None else batch))
 
+    def _worth_merging(self, run: list[_Commit]) -> bool:
+        if len(run) < MERGE_WIDTH or run[0].span > run[-1].span:
+            return False
+        if self.layout.key and not self.layout.time:
+            # Such keys are written again and again, and only merging lets go of their old rows.
+            return True
+        size = sum((self._root / commit.folder).size() for commit in run)
+        return size <= MERGE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
+
     def _merge_small_folders(self, commits: list[_Commit], retain: Column | None) -> None:
         before = commits
-        while len(run := commits[-MERGE_WIDTH:]) == MERGE_WIDTH and _span(run[0]) <= _span(run[-1]):
+        while self._worth_merging(run := commits[-MERGE_WIDTH:]):
             rows = self._newest(run, retain)
             if self.layout.key and run[0].first == 0:
                 rows = rows.where(~F.col("_deleted"))
@@ -209,8 +231,7 @@ class Table:
 
     def _publish(self, rows: DataFrame, commit: _Commit) -> None:
         staging = self._root / f"_writing-{uuid.uuid4().hex}"
-        columns = [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self._schema]
-        writer = rows.selectExpr(*columns, *(["_deleted"] if self.layout.key else [])).write
+        writer = rows.selectExpr(*self._typed_columns(), *(["_deleted"] if self.layout.key else [])).write
         try:
             writer.parquet(staging.path, partitionBy=self.layout.time if self.layout.partitioned else None)
             staging.publish_as(self._root / commit.folder)
@@ -218,7 +239,3 @@ class Table:
             staging.discard()
             raise
         self._written_here.add(commit)
-
-
-def _span(commit: _Commit) -> int:
-    return commit.last - commit.first + 1

@@ -36,6 +36,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but as Parquet, whose true size Spark then uses to plan joins.
+
+    A checkpoint only inherits the estimated size of its plan. That rules out broadcasting a result that turned
+    out small, and in a loop of self-joins the estimate grows until computing it stalls the planner.
+    """
+    folder = new_folder(rows.sparkSession, "staged")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows at hand for the several actions of a block. Lost parts are computed again."""

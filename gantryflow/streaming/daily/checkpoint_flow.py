@@ -8,13 +8,14 @@ from gantryflow.functions import clock, usable
 from gantryflow.plans.feed.metrics import day_flow
 from gantryflow.sources.dataset import read_passages
 from gantryflow.storage.tables import Layout
-from gantryflow.streaming.runner import Job, start_feed_batches, start_feed_updates
+from gantryflow.streaming.runner import Job, start_feed_batches
 
-DAY_FLOW = Layout("day_flow", "day string, card bigint, flux bigint, expires_at timestamp", key=("day", "card"), time="day")
+_KEY = ("day", "card")
+DAY_FLOW = Layout("day_flow", "day string, card bigint, flux bigint, expires_at timestamp", key=_KEY, time="day")
 TOTAL_FLOW = Layout(
     "total_flow",
     "day date, card bigint, flux_before bigint, flux_added bigint, flux_after bigint",
-    key=("day", "card"),
+    key=_KEY,
     time="day",
 )
 
@@ -22,11 +23,16 @@ TOTAL_FLOW = Layout(
 def start_day_flow(spark: SparkSession, job: Job) -> StreamingQuery:
     """Count the feed's messages per checkpoint and event day, into ``DAY_FLOW``.
 
-    A late message counts in its own day, however late, and each update renews the row's expiry. The
-    totals live in the state store, one small row per key, so the table is only ever told absolute values.
+    Each batch's counts are added to the stored ones, which renews their expiry. The table is the only state,
+    so a late message counts in its own day, however late, while past days cost nothing until one comes.
     """
     table = DAY_FLOW.under(spark, job.output)
-    return start_feed_updates(spark, job, "day_flow", lambda messages: day_flow(messages, job.time_zone), table.upsert)
+    totals = {"flux": F.sum("flux"), "expires_at": F.max("expires_at")}
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        table.accumulate(day_flow(messages, job.time_zone), totals, batch_id)
+
+    return start_feed_batches(spark, job, "day_flow", write, ["card", "time", "arrived_at"])
 
 
 def start_backfilled_flow(spark: SparkSession, job: Job, passages: DataFrame) -> StreamingQuery:
@@ -35,7 +41,8 @@ def start_backfilled_flow(spark: SparkSession, job: Job, passages: DataFrame) ->
     parts = ("flux_before", "flux_added")
 
     def counts(rows: DataFrame, second: str, part: str) -> DataFrame:
-        totals = rows.groupBy(clock.day_of(second, job.time_zone).alias("day"), "card").agg(F.count("*").alias("flux_after"))
+        day = clock.day_of(second, job.time_zone).alias("day")
+        totals = rows.groupBy(day, "card").agg(F.count("*").alias("flux_after"))
         return totals.withColumns({name: F.col("flux_after") if name == part else F.lit(0) for name in parts})
 
     def write(messages: DataFrame, batch_id: int) -> None:
@@ -48,14 +55,23 @@ def start_backfilled_flow(spark: SparkSession, job: Job, passages: DataFrame) ->
 
 
 def checkpoint_day_flow_job(spark: SparkSession, data_dir: str, time_zone: str = clock.UTC) -> DataFrame:
-    """Run :func:`start_day_flow` over the stored feed and return its table."""
+    """Keep a running count of passages per checkpoint and day, the basic figure of the daily traffic board.
+
+    Streams the stored feed through :func:`start_day_flow`. One row per ``day`` of the cameras' time and
+    ``card``. ``flux`` counts valid messages, repeated ones and those without a plate too. ``expires_at`` lies
+    24 hours after the last arrival; expired rows are still returned.
+    """
     job = Job.over(spark, data_dir, "passage_feed", time_zone)
     start_day_flow(spark, job).awaitTermination()
-    return DAY_FLOW.under(spark, job.output).read()
+    return DAY_FLOW.read(spark, job.output)
 
 
 def day_flow_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_backfilled_flow` over the stored passages and feed and return its table."""
+    """Start the daily checkpoint counts from the stored passages, and let the live feed carry them on.
+
+    One row per ``day`` and ``card``: ``flux_before`` from the stored passages, ``flux_added`` from the feed,
+    and their sum ``flux_after``. Nothing is deduplicated, and late messages raise past days.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     start_backfilled_flow(spark, job, read_passages(spark, data_dir)).awaitTermination()
-    return TOTAL_FLOW.under(spark, job.output).read()
+    return TOTAL_FLOW.read(spark, job.output)

@@ -10,7 +10,9 @@ from gantryflow.streaming.progress import ARRIVALS, note_arrivals
 from gantryflow.streaming.runner import Job, start_batches
 
 _KEY = ("day", "card")
-LIVE_COUNTERS = Layout("live_counters", "day date, card bigint, flux bigint, lost_flux bigint, expires_at timestamp", key=_KEY)
+LIVE_COUNTERS = Layout(
+    "live_counters", "day date, card bigint, flux bigint, lost_flux bigint, expires_at timestamp", key=_KEY
+)
 # A counter cannot expire between two arrivals of one lifetime-long slice, so a slice's ends are all that matters.
 SLICES = Layout(
     "counter_slices",
@@ -52,17 +54,26 @@ def start_expiring_counters(spark: SparkSession, job: Job) -> StreamingQuery:
         fresh = (
             batch.where(usable.known("card") & usable.time())
             .groupBy(day.alias("day"), "card", piece.alias("slice"))
-            .agg(F.count("*").alias("flux"), F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"))
+            .agg(
+                F.count("*").alias("flux"),
+                F.min("arrived_at").alias("first_at"),
+                F.max("arrived_at").alias("last_at"),
+            )
         )
         slices.accumulate(fresh, totals, batch_id)
         counters.upsert(_counters(slices.groups_touched_by(batch_id, _KEY)), batch_id)
         counters.purge(F.unix_micros("expires_at") <= span.last_us)
 
-    return start_batches(job.source.stream(spark).select("card", "time_s", "arrived_at"), job, "expiring_counters", write)
+    passages = job.source.stream(spark).select("card", "time_s", "arrived_at")
+    return start_batches(passages, job, "expiring_counters", write)
 
 
 def expiring_day_counters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_expiring_counters` over the stored passages and return the counters still alive."""
+    """Show the daily counters that a store with a 24-hour expiry still holds, and what expiring has cost them.
+
+    One row per ``day`` and ``card`` whose counter is alive at the last arrival of the stored passages. ``flux``
+    is its value, and ``lost_flux`` counts the passages from before it last expired and started again.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_expiring_counters(spark, job).awaitTermination()
-    return LIVE_COUNTERS.under(spark, job.output).read()
+    return LIVE_COUNTERS.read(spark, job.output)

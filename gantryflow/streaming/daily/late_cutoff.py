@@ -11,7 +11,10 @@ from gantryflow.streaming.progress import ARRIVALS, note_arrivals
 from gantryflow.streaming.runner import Job, start_batches
 
 CLOSING_FLOW = Layout(
-    "closing_flow", "day date, card bigint, flux bigint, too_late bigint, closed boolean", key=("day", "card"), time="day"
+    "closing_flow",
+    "day date, card bigint, flux bigint, too_late bigint, closed boolean",
+    key=("day", "card"),
+    time="day",
 )
 LATE_PASSAGES = Layout("late_passages", f"{schemas.PASSAGES}, day date", time="day")
 
@@ -31,28 +34,37 @@ def start_closing_flow(spark: SparkSession, job: Job, grace: int = clock.DAY) ->
     counts, late, arrivals = (layout.under(spark, job.output) for layout in (CLOSING_FLOW, LATE_PASSAGES, ARRIVALS))
     closing = _closing_second(grace, job.time_zone)
     too_late = clock.arrival_second() >= closing
+    totals = {"flux": F.sum("flux"), "too_late": F.sum("too_late"), "closed": F.max("closed")}
 
     def write(batch: DataFrame, batch_id: int) -> None:
         span = note_arrivals(arrivals, batch, batch_id)
         if span is None:
             return
+        late.append(batch.where(too_late).select("late_passage.*"), batch_id)
         closed = closing <= span.last_us // clock.MICROS
-        rows = batch.where(usable.known("card") & usable.time()).withColumn("day", clock.day_of("time_s", job.time_zone))
-        late.append(rows.where(too_late), batch_id)
         closing_now = counts.read().where(closed & ~F.col("closed")).select("day", "card")
         partials = (
-            rows.unionByName(closing_now, allowMissingColumns=True)
+            batch.where(usable.known("day"))
+            .unionByName(closing_now, allowMissingColumns=True)
             .groupBy("day", "card")
             .agg(F.count_if(~too_late).alias("flux"), F.count_if(too_late).alias("too_late"))
             .withColumn("closed", closed)
         )
-        counts.accumulate(partials, {"flux": F.sum("flux"), "too_late": F.sum("too_late"), "closed": F.max("closed")}, batch_id)
+        counts.accumulate(partials, totals, batch_id)
 
-    return start_batches(job.source.stream(spark), job, "closing_flow", write)
+    # A passage that cannot be counted has no day, but its arrival still moves the clock on.
+    day = F.when(usable.known("card") & usable.time(), clock.day_of("time_s", job.time_zone))
+    passages = job.source.stream(spark).withColumn("day", day)
+    needed = passages.select("day", "card", "arrived_at", F.when(too_late, F.struct("*")).alias("late_passage"))
+    return start_batches(needed, job, "closing_flow", write)
 
 
 def day_flow_with_late_cutoff(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_closing_flow` over the stored passages and return its counts."""
+    """Make each day's checkpoint counts final one day after its end, so that they can be published.
+
+    One row per ``day`` and ``card`` of the stored passages. ``flux`` counts those that arrived before the day
+    closed and ``too_late`` the others, which go to a side table. ``closed`` tells whether ``flux`` is final.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_closing_flow(spark, job).awaitTermination()
-    return CLOSING_FLOW.under(spark, job.output).read()
+    return CLOSING_FLOW.read(spark, job.output)

@@ -10,7 +10,9 @@ from gantryflow.streaming import members
 from gantryflow.streaming.runner import Job, start_updates
 
 _KEY = ("local_day", "card")
-LOCAL_FLOW = Layout("local_flow", "local_day date, card bigint, flux bigint, vehicles bigint", key=_KEY, time="local_day")
+LOCAL_FLOW = Layout(
+    "local_flow", "local_day date, card bigint, flux bigint, vehicles bigint", key=_KEY, time="local_day"
+)
 
 
 def start_local_flow(spark: SparkSession, job: Job) -> StreamingQuery:
@@ -36,7 +38,11 @@ def start_local_flow(spark: SparkSession, job: Job) -> StreamingQuery:
 
 
 def local_day_flow(spark: SparkSession, data_dir: str, time_zone: str = "Asia/Shanghai") -> DataFrame:
-    """Run :func:`start_local_flow` over the stored passages and return its table."""
+    """Count passages and vehicles per checkpoint by the calendar of a given time zone, whatever the session's is.
+
+    One row per ``local_day`` and ``card`` of the stored passages. ``flux`` counts rows and ``vehicles`` their
+    distinct plates, exactly.
+    """
     job = Job.over(spark, data_dir, "passages", time_zone)
     start_local_flow(spark, job).awaitTermination()
-    return LOCAL_FLOW.under(spark, job.output).read()
+    return LOCAL_FLOW.read(spark, job.output)

@@ -47,5 +47,10 @@ def restart_drill(feed: DataFrame) -> DataFrame:
 
 
 def day_counts_after_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The :func:`restart_drill` over the stored feed."""
+    """Crash and restart both daily counting jobs halfway through the feed, to prove that they recover.
+
+    One row per ``metric`` (``checkpoint_passages`` or ``road_vehicles``), ``day`` and ``place_id``, which is
+    the card or the road. ``flux_at_stop`` is the stored count at the crash. ``flux_final`` must equal that of
+    an unbroken run.
+    """
     return restart_drill(read_table(spark, data_dir, "passage_feed"))

@@ -8,71 +8,102 @@ from gantryflow.functions import clock, sketches, usable
 from gantryflow.plans.feed.metrics import road_visits
 from gantryflow.storage.tables import Layout
 from gantryflow.streaming import members
-from gantryflow.streaming.runner import Job, start_feed_updates, start_updates
+from gantryflow.streaming.runner import Job, start_feed_batches, start_feed_updates, start_updates
 
 _KEY = ("day", "road_id")
-DAY_VEHICLES = Layout("day_vehicles", "day string, road_id bigint, flux bigint, expires_at timestamp", key=_KEY, time="day")
+_MEMBER = ("road_id", "car")
+DAY_VEHICLES = Layout(
+    "day_vehicles", "day string, road_id bigint, flux bigint, expires_at timestamp", key=_KEY, time="day"
+)
 VEHICLE_SETS = Layout("vehicle_sets", "day date, road_id bigint, car string", time="day")
 VEHICLE_ESTIMATES = Layout(
-    "vehicle_estimates", "day date, road_id bigint, messages bigint, vehicles_estimate bigint", key=_KEY, time="day"
+    "vehicle_estimates",
+    "day date, road_id bigint, messages bigint, vehicles_estimate bigint, sketch binary",
+    key=_KEY,
+    time="day",
 )
 
 
-def start_day_vehicles(spark: SparkSession, job: Job) -> StreamingQuery:
+def start_day_vehicles(spark: SparkSession, job: Job, memory_days: int | None = None) -> StreamingQuery:
     """Count the feed's distinct plates per road and event day exactly, into ``DAY_VEHICLES``.
 
     The state store holds one row per plate, road and day, so the busiest road is spread over all
     partitions and a batch costs the same at midnight as in the morning. Plates seen for the first time
-    raise the stored count; every message renews its expiry.
+    raise the stored count; every message renews its expiry. See :func:`members.daily_members` for ``memory_days``.
     """
     table = DAY_VEHICLES.under(spark, job.output)
 
     def plates(messages: DataFrame) -> DataFrame:
-        visits = members.stamped(road_visits(messages, job.time_zone))
-        return visits.groupBy(*_KEY, "car").agg(members.is_new(), F.max("arrived_at").alias("arrived_at"))
+        return members.daily_members(road_visits(messages, job.time_zone), _MEMBER, memory_days)
 
     def write(seen: DataFrame, batch_id: int) -> None:
-        gains = seen.groupBy(*_KEY).agg(F.count_if("is_new").alias("flux"), clock.expiry(F.max("arrived_at")).alias("expires_at"))
+        expires_at = clock.expiry(F.max("arrived_at")).alias("expires_at")
+        gains = seen.groupBy(*_KEY).agg(F.count_if("is_new").alias("flux"), expires_at)
         table.accumulate(gains, {"flux": F.sum("flux"), "expires_at": F.max("expires_at")}, batch_id)
 
     return start_feed_updates(spark, job, "day_vehicles", plates, write)
 
 
-def start_vehicle_sets(spark: SparkSession, job: Job) -> StreamingQuery:
+def start_vehicle_sets(spark: SparkSession, job: Job, memory_days: int | None = None) -> StreamingQuery:
     """Append each plate of a stream of passages to ``VEHICLE_SETS``, once per road and event day."""
     table = VEHICLE_SETS.under(spark, job.output)
-    visits = members.stamped(job.source.stream(spark).where(usable.known("car", "road_id") & usable.time()))
-    plates = visits.groupBy(clock.day_of("time_s", job.time_zone).alias("day"), "road_id", "car").agg(members.is_new())
-    return start_updates(plates.where("is_new"), job, "vehicle_sets", table.append)
+    passages = job.source.stream(spark).where(usable.known(*_MEMBER) & usable.time())
+    visits = passages.withColumn("day", clock.day_of("time_s", job.time_zone))
+    plates = members.daily_members(visits, _MEMBER, memory_days)
+    return start_updates(plates.where("is_new").select("day", *_MEMBER), job, "vehicle_sets", table.append)
 
 
 def start_vehicle_estimates(spark: SparkSession, job: Job) -> StreamingQuery:
     """Estimate the feed's distinct plates per road and event day from one sketch each, into ``VEHICLE_ESTIMATES``."""
     table = VEHICLE_ESTIMATES.under(spark, job.output)
+    merged = F.hll_union_agg("sketch")
+    totals = {"messages": F.sum("messages"), "vehicles_estimate": sketches.estimate(merged), "sketch": merged}
+
+    def write(messages: DataFrame, batch_id: int) -> None:
+        partials = (
+            road_visits(messages, job.time_zone)
+            .groupBy(*_KEY)
+            .agg(F.count("*").alias("messages"), sketches.plate_sketch().alias("sketch"))
+            .withColumn("vehicles_estimate", sketches.estimate(F.col("sketch")))
+        )
+        table.accumulate(partials, totals, batch_id)
+
+    return start_feed_batches(spark, job, "vehicle_estimates", write, ["road_id", "car", "time", "arrived_at"])
 
-    def estimates(messages: DataFrame) -> DataFrame:
-        vehicles = sketches.estimate(sketches.plate_sketch()).alias("vehicles_estimate")
-        return road_visits(messages, job.time_zone).groupBy(*_KEY).agg(F.count("*").alias("messages"), vehicles)
 
-    return start_feed_updates(spark, job, "vehicle_estimates", estimates, table.upsert)
+def read_vehicle_estimates(spark: SparkSession, output: str) -> DataFrame:
+    """The result of :func:`start_vehicle_estimates`."""
+    return VEHICLE_ESTIMATES.read(spark, output).drop("sketch")
 
 
 def road_day_vehicles_job(spark: SparkSession, data_dir: str, time_zone: str = clock.UTC) -> DataFrame:
-    """Run :func:`start_day_vehicles` over the stored feed and return its table."""
+    """Keep an exact running count of the different vehicles that used each road each day.
+
+    Streams the stored feed through :func:`start_day_vehicles`. One row per ``day`` and ``road_id``. ``flux``
+    counts distinct plates, compared as exact text; messages without a plate are skipped. ``expires_at`` lies 24
+    hours after the last arrival.
+    """
     job = Job.over(spark, data_dir, "passage_feed", time_zone)
     start_day_vehicles(spark, job).awaitTermination()
-    return DAY_VEHICLES.under(spark, job.output).read()
+    return DAY_VEHICLES.read(spark, job.output)
 
 
 def road_day_vehicle_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_vehicle_sets` over the stored passages and return its table."""
+    """List the plates behind each road's daily vehicle count, so that a figure can be traced.
+
+    One row per ``day``, ``road_id`` and ``car`` of the stored passages, however often or late it was seen.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_vehicle_sets(spark, job).awaitTermination()
-    return VEHICLE_SETS.under(spark, job.output).read()
+    return VEHICLE_SETS.read(spark, job.output)
 
 
 def road_day_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_vehicle_estimates` over the stored feed and return its table."""
+    """Estimate each road's daily vehicles from a few kilobytes of state, where exact counting costs too much.
+
+    One row per ``day`` and ``road_id`` of the feed's messages with a plate. ``messages`` is exact.
+    ``vehicles_estimate`` has a standard error of about 1.2 % and is not moved by repeated messages.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     start_vehicle_estimates(spark, job).awaitTermination()
-    return VEHICLE_ESTIMATES.under(spark, job.output).read()
+    return read_vehicle_estimates(spark, job.output)

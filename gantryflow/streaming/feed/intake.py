@@ -31,7 +31,7 @@ def start_archive(spark: SparkSession, job: Job) -> StreamingQuery:
 
 def read_archive_days(spark: SparkSession, output: str) -> DataFrame:
     """What each day of the archive holds."""
-    days = ARCHIVE.under(spark, output).read().groupBy("day")
+    days = ARCHIVE.read(spark, output).groupBy("day")
     return days.agg(
         F.count("*").alias("messages"),
         F.count_distinct("car").alias("vehicles"),
@@ -41,14 +41,22 @@ def read_archive_days(spark: SparkSession, output: str) -> DataFrame:
 
 
 def feed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_quarantine` over the stored feed and return its table."""
+    """Keep the messages that cannot be decoded, with their position, so that the sender can mend and resend them.
+
+    One row per bad message, with its unchanged ``payload``. ``reason`` is ``empty`` for null or blank text,
+    ``malformed`` for anything but one strict JSON object, and ``bad_field`` for a value of the wrong kind.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     start_quarantine(spark, job).awaitTermination()
-    return QUARANTINE.under(spark, job.output).read()
+    return QUARANTINE.read(spark, job.output)
 
 
 def feed_archive_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_archive` over the stored feed and report on the archive."""
+    """Land the decoded feed in a table partitioned by event day, as the base for batch work.
+
+    Returns one row per ``day`` of the written table: its ``messages``, their distinct ``vehicles``, and the
+    first and last event time in epoch seconds.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     start_archive(spark, job).awaitTermination()
     return read_archive_days(spark, job.output)

@@ -89,13 +89,13 @@ def retry_held(checkpoints: DataFrame, output: str) -> DataFrame:
     tried = materialize(_placed(held.read().where(usable.known("car")), checkpoints))
     documents.upsert(_documents(tried))
     held.delete(tried.where(F.col("reason").isNull()))
-    identifier, recovered = document_id(F.col("car"), F.col("time")), F.col("reason").isNull()
-    return tried.select("msg_id", identifier.alias("id"), "card", recovered.alias("recovered"), "position.lon", "position.lat")
+    outcome = {"id": document_id(F.col("car"), F.col("time")), "recovered": F.col("reason").isNull()}
+    return tried.withColumns(outcome).select("msg_id", "id", "card", "recovered", "position.lon", "position.lat")
 
 
 def read_documents(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_passage_index`."""
-    return DOCUMENTS.under(spark, output).read().drop(*DOCUMENTS.newest_by)
+    return DOCUMENTS.read(spark, output).drop(*DOCUMENTS.newest_by)
 
 
 def _index_stored_feed(spark: SparkSession, data_dir: str) -> str:
@@ -105,11 +105,21 @@ def _index_stored_feed(spark: SparkSession, data_dir: str) -> str:
 
 
 def passage_index_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_passage_index` over the stored feed and checkpoints and return the documents."""
+    """Keep every passage as a document with its checkpoint's coordinates, for search and maps.
+
+    Streams the stored feed through :func:`start_passage_index`. One row per ``id``, made of plate and second;
+    the last message to arrive wins. ``location`` is ``[lon, lat]`` and ``_timestamp`` the event time in
+    milliseconds. Messages without plate or coordinates are held back.
+    """
     return read_documents(spark, _index_stored_feed(spark, data_dir))
 
 
 def quarantine_retry_after_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Index the stored feed, load the checkpoint deliveries, and :func:`retry_held`."""
+    """Index the messages that were held back for lack of coordinates, once a checkpoint load has supplied them.
+
+    Indexes the stored feed, loads the deliveries and calls :func:`retry_held`. One row per held message with a
+    plate. ``recovered`` tells whether it is a document now; if not, ``lon`` and ``lat`` are null and it stays
+    held.
+    """
     output = _index_stored_feed(spark, data_dir)
     return retry_held(checkpoint_load_job(spark, data_dir), output)

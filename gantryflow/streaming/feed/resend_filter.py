@@ -39,14 +39,17 @@ def _runs(messages: DataFrame, memory: int) -> DataFrame:
     first = F.min(F.struct("arrived_at", "msg_id"))
     return (
         messages.groupBy(*schemas.RECORD_FIELDS, clock.slot(clock.arrival_second(), memory).alias("slot"))
-        .agg(first["msg_id"].alias("msg_id"), first["arrived_at"].alias("arrived_at"), F.max("arrived_at").alias("last"))
-        .withColumns({"fingerprint": _fingerprint(), "last_us": F.unix_micros("last"), "last_s": F.unix_seconds("last")})
+        .agg(first.alias("first"), F.max("arrived_at").alias("last"))
+        .select("*", "first.*", _fingerprint().alias("fingerprint"))
+        .withColumns({"last_us": F.unix_micros("last"), "last_s": F.unix_seconds("last")})
+        .drop("slot", "first", "last")
     )
 
 
 def _decide(runs: DataFrame, remembered: DataFrame, memory: int) -> DataFrame:
     """New and remembered runs with ``passed``. The remembered ones keep their old verdict as ``had_passed``."""
-    earlier = Window.partitionBy("fingerprint").orderBy("arrived_at", "msg_id").rowsBetween(Window.unboundedPreceding, -1)
+    timeline = Window.partitionBy("fingerprint").orderBy("arrived_at", "msg_id")
+    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
     pause = F.unix_micros("arrived_at") - F.max("last_us").over(earlier)
     both = runs.unionByName(remembered.withColumnRenamed("passed", "had_passed"), allowMissingColumns=True)
     return both.withColumn("passed", F.coalesce(pause >= memory * clock.MICROS, F.lit(True)))
@@ -71,14 +74,19 @@ def start_resend_filter(
         remembered = recent.read(near.hold("last_s")).join(runs, "fingerprint", "left_semi")
         with cached(_decide(runs, remembered, memory)) as decided:
             new = decided.where(F.col("had_passed").isNull())
-            passed.upsert(new.where("passed"), batch_id, instead_of=decided.where(F.col("had_passed") & ~F.col("passed")))
+            displaced = decided.where(F.col("had_passed") & ~F.col("passed"))
+            passed.upsert(new.where("passed"), batch_id, instead_of=displaced)
             recent.append(new, batch_id, retain=F.col("last_s") >= near.ranges[0][0] - disorder)
 
     return start_feed_batches(spark, job, "resend_filter", write)
 
 
 def feed_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_resend_filter` over the stored feed and return the messages that passed."""
+    """Drop records that the sender repeats within a day under a new id, so that consumers see each once.
+
+    One row per message that passes, decoded. Two messages hold the same record if their nine fields are equal,
+    however the JSON is spelled. A repeat passes only after 24 hours without any copy.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     start_resend_filter(spark, job).awaitTermination()
-    return PASSED.under(spark, job.output).read()
+    return PASSED.read(spark, job.output)

@@ -29,7 +29,7 @@ def start_throughput(spark: SparkSession, job: Job) -> StreamingQuery:
     bursts = (F.count_if(F.col("burst") == number) for number in range(clock.MINUTE // BURST_SECONDS))
     minutes = (
         check_messages(job.source.stream(spark))
-        .withColumns({"minute_s": clock.slot(second, clock.MINUTE) * clock.MINUTE, "burst": burst})
+        .withColumns({"minute_s": clock.slot_start(second, clock.MINUTE), "burst": burst})
         .groupBy(*_KEY)
         .agg(
             F.count("*").alias("messages"),
@@ -43,15 +43,21 @@ def start_throughput(spark: SparkSession, job: Job) -> StreamingQuery:
 
 def read_throughput(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_throughput`, with zeros for the silent minutes between a topic's first and last."""
-    stored = THROUGHPUT.under(spark, output).read()
+    stored = THROUGHPUT.read(spark, output)
     spans = stored.groupBy("topic").agg(F.min("minute_s").alias("first"), F.max("minute_s").alias("last"))
     minutes = each_between(spans, clock.slot("first", clock.MINUTE), clock.slot("last", clock.MINUTE), "no")
-    filled = minutes.select("topic", (F.col("no") * clock.MINUTE).alias("minute_s")).join(stored, list(_KEY), "left").fillna(0)
+    calendar = minutes.select("topic", (F.col("no") * clock.MINUTE).alias("minute_s"))
+    filled = calendar.join(stored, list(_KEY), "left").fillna(0)
     return filled.withColumn("minute_s", F.timestamp_seconds("minute_s")).withColumnRenamed("minute_s", "minute_start")
 
 
 def feed_throughput_by_minute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_throughput` over all topics of the stored feed."""
+    """Track each topic's load and rejects per minute, to spot stalls and bursts.
+
+    One row per ``topic`` and ``minute_start`` from its first arrival to its last, with zeros for silent
+    minutes. ``messages`` and ``payload_bytes`` include the ``rejected`` ones. ``peak_batch`` is the count of
+    the minute's fullest five seconds.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     start_throughput(spark, job).awaitTermination()
     return read_throughput(spark, job.output)

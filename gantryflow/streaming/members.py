@@ -1,8 +1,12 @@
 """Exact sets across batches, with one state row per member and never a whole set in one place."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gantryflow.functions import clock
+
 
 def stamped(rows: DataFrame) -> DataFrame:
     """Add the batch's start time. Spark logs it, so a batch that is repeated gets the same one."""
@@ -16,3 +20,18 @@ def is_new() -> Column:
     is read millions of times reaches the state store once per task.
     """
     return (F.min("_batch_at") == F.max("_batch_at")).alias("is_new")
+
+
+def daily_members(rows: DataFrame, member: Sequence[str], memory_days: int | None = None) -> DataFrame:
+    """For update mode: each ``day`` and member that a batch holds, whether it ``is_new``, and its last arrival.
+
+    By default members are remembered for good, so a row counts however late it comes and the state keeps
+    growing. ``memory_days`` bounds the state instead: a row counts only if its day is at most that far from
+    the UTC day of its arrival, and older days are forgotten.
+    """
+    dated = stamped(rows).withColumn("_midnight", F.timestamp_seconds(clock.day_start("day")))
+    if memory_days is not None:
+        days_off = F.abs(F.datediff("day", clock.day_of(clock.arrival_second())))
+        # The delay is doubled, so that a clock which runs ahead cannot push the watermark past a late row.
+        dated = dated.where(days_off <= memory_days).withWatermark("_midnight", f"{2 * memory_days + 1} days")
+    return dated.groupBy("_midnight", "day", *member).agg(is_new(), F.max("arrived_at").alias("arrived_at"))

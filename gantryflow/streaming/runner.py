@@ -27,8 +27,11 @@ from gantryflow.storage.workspace import cached, new_folder
 
 BatchWriter = Callable[[DataFrame, int], None]
 
-# State is kept off the heap, and each batch uploads only its changes.
-_STATE_SETTINGS = {
+# Defaults for each query, where the site has not chosen otherwise.
+_QUERY_SETTINGS = {
+    # Few panes make many windows, so even a small shuffle is worth spreading over the cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # State is kept off the heap, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -76,7 +79,7 @@ def start_batches(rows: DataFrame, job: Job, name: str, write: BatchWriter, reus
     return _start(rows, job, name, write_cached if reused else write, "append")
 
 
-def start_updates(aggregate: DataFrame, job: Job, name: str, write: BatchWriter, mode: str = "update") -> StreamingQuery:
+def start_updates(aggregate: DataFrame, job: Job, name: str, write: BatchWriter) -> StreamingQuery:
     """Keep an aggregate in Spark's state store and hand the rows that each batch changes to ``write``."""
 
     def write_cached(batch: DataFrame, batch_id: int) -> None:
@@ -85,7 +88,7 @@ def start_updates(aggregate: DataFrame, job: Job, name: str, write: BatchWriter,
             batch.write.format("noop").mode("append").save()
             write(batch, batch_id)
 
-    return _start(aggregate, job, name, write_cached, mode)
+    return _start(aggregate, job, name, write_cached, "update")
 
 
 def start_feed_batches(
@@ -101,7 +104,8 @@ def start_feed_updates(
 ) -> StreamingQuery:
     """Like :func:`start_updates` for an aggregate of the valid messages; the others are quarantined.
 
-    Both go through one query, so they share one read position.
+    Both go through one query, so they share one read position. A stream cannot fork, so the feed is scanned
+    a second time for the rejects; that scan decodes only the payloads that are not plainly valid.
     """
     feed = job.source.stream(spark)
     rejects = decode.find_rejects(feed).select(F.struct("*").alias("_reject"))
@@ -142,7 +146,7 @@ def _start(rows: DataFrame, job: Job, name: str, write: BatchWriter, mode: str)
         .trigger(**trigger)
         .foreachBatch(write)
     )
-    settings = dict(_STATE_SETTINGS)
+    settings = dict(_QUERY_SETTINGS)
     if is_local(spark):
         settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     with default_settings(spark, settings):

@@ -40,10 +40,13 @@ def _open_to_change(new: DataFrame, hits: Table, alerts: Table, quiet_seconds: i
     still_quiet = F.unix_micros("since") - F.unix_micros("arrived_at") < quiet_seconds * clock.MICROS
     stale = alerts.read(recent).join(earliest, "car").where(still_quiet).drop("since")
     restart = earliest.union(stale.select("car", "arrived_at")).groupBy("car").agg(F.min("since").alias("since"))
-    return stale, hits.read(recent).join(restart, "car").where(F.col("arrived_at") >= F.col("since")).drop("since").distinct()
+    pending = hits.read(recent).join(restart, "car").where(F.col("arrived_at") >= F.col("since"))
+    return stale, pending.drop("since").distinct()
 
 
-def start_watch_alerts(spark: SparkSession, job: Job, watchlist: str, quiet_seconds: int = QUIET_SECONDS) -> StreamingQuery:
+def start_watch_alerts(
+    spark: SparkSession, job: Job, watchlist: str, quiet_seconds: int = QUIET_SECONDS
+) -> StreamingQuery:
     """Keep at most one alert per watched plate and quiet time in ``ALERTS``. The list is read anew for every batch.
 
     Alerts are keyed by their passage, so a restart raises none twice; later hits only update its count.
@@ -64,11 +67,15 @@ def start_watch_alerts(spark: SparkSession, job: Job, watchlist: str, quiet_seco
 
 def read_watch_alerts(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_watch_alerts`."""
-    return ALERTS.under(spark, output).read().drop("arrived_s")
+    return ALERTS.read(spark, output).drop("arrived_s")
 
 
 def watchlist_alert_throttle(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_watch_alerts` over the stored passages and watch list."""
+    """Alert on each watched plate at most once in ten minutes, so that operators are not flooded.
+
+    One row per alert, with the passage that raised it. ``suppressed`` counts the plate's further passages that
+    arrived within the next ten minutes; they do not prolong the quiet time.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_watch_alerts(spark, job, table_path(data_dir, "watchlist")).awaitTermination()
     return read_watch_alerts(spark, job.output)

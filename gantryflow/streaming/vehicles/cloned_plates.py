@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gantryflow.functions import clock, geo, usable
+from gantryflow.functions import clock, geo
 from gantryflow.plans.checkpoints.load import current_checkpoints
 from gantryflow.plans.checkpoints.locations import located_cards, with_distance
-from gantryflow.plans.movement.sightings import IMPOSSIBLE_SPEED, duration, step_columns, with_previous_sighting
+from gantryflow.plans.movement.sightings import IMPOSSIBLE_SPEED, duration, reads, step_columns, with_previous_sighting
 from gantryflow.sources.dataset import table_path
 from gantryflow.storage.tables import Layout
 from gantryflow.streaming.runner import Job, start_batches
@@ -65,12 +65,15 @@ def start_clone_alerts(spark: SparkSession, job: Job, checkpoint_table: str) ->
         found = affected.keep(impossible_steps(context, located, reach), "from_time_s", "from_time_s")
         alerts.upsert(found, batch_id, instead_of=affected.read(alerts, "from_time_s", "from_time_s"))
 
-    passages = job.source.stream(spark).where(usable.sighting()).select("car", "time_s", "card")
-    return start_batches(passages, job, "clone_alerts", write, reused=False)
+    return start_batches(reads(job.source.stream(spark)), job, "clone_alerts", write, reused=False)
 
 
 def cloned_plate_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_clone_alerts` over the stored passages and return the alerts."""
+    """Flag plates that must be on two vehicles, because they turn up too far apart in too little time.
+
+    One row per two consecutive sightings of a plate, among those at checkpoints with coordinates, that lie at
+    least 5 km apart and would need more than 250 km/h.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_clone_alerts(spark, job, table_path(data_dir, "checkpoints")).awaitTermination()
-    return CLONE_ALERTS.under(spark, job.output).read()
+    return CLONE_ALERTS.read(spark, job.output)

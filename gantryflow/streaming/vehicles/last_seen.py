@@ -42,11 +42,15 @@ def start_last_seen(spark: SparkSession, job: Job, checkpoint_table: str) -> Str
 
 def read_last_seen(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_last_seen`."""
-    return LAST_SEEN.under(spark, output).read().drop("arrived_at")
+    return LAST_SEEN.read(spark, output).drop("arrived_at")
 
 
 def vehicle_last_seen(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_last_seen` over the stored passages and return its table."""
+    """Keep each vehicle's last known place, so that a newly watched plate can be found at once.
+
+    One row per ``car``, from its passage with the latest event time. Times more than a minute ahead of their
+    arrival are not believed. ``lon`` and ``lat`` are null if the checkpoint has no coordinates.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_last_seen(spark, job, table_path(data_dir, "checkpoints")).awaitTermination()
     return read_last_seen(spark, job.output)

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gantryflow.functions import usable
 from gantryflow.operators.sessions import Measure
-from gantryflow.plans.movement.sightings import TRIP_GAP, trips
+from gantryflow.plans.movement.sightings import TRIP_GAP, reads, trips
 from gantryflow.storage.tables import Layout
 from gantryflow.storage.workspace import cached
 from gantryflow.streaming.runner import Job, start_batches
@@ -23,9 +22,12 @@ TRIPS = Layout(
 
 def _trips_with_routes(seen: DataFrame) -> DataFrame:
     """A route is one row by definition. It is built in pieces and has at most one entry per second and card."""
-    stops = Measure(F.collect_list(F.struct("time_s", "card")), lambda pieces: F.flatten(F.collect_list(pieces)))
-    ordered = trips(seen.distinct(), {"stops": stops}).withColumn("stops", F.sort_array("stops"))
-    return ordered.withColumns({"sightings": F.size("stops"), "route": F.col("stops.card"), "times_s": F.col("stops.time_s")})
+    stops = Measure(F.collect_set(F.struct("time_s", "card")), lambda pieces: F.flatten(F.collect_list(pieces)))
+    return (
+        trips(seen, {"stops": stops})
+        .withColumn("stops", F.sort_array("stops"))
+        .withColumns({"sightings": F.size("stops"), "route": F.col("stops.card"), "times_s": F.col("stops.time_s")})
+    )
 
 
 def start_trips(spark: SparkSession, job: Job) -> StreamingQuery:
@@ -44,16 +46,20 @@ def start_trips(spark: SparkSession, job: Job) -> StreamingQuery:
             earlier = stale.select("car", F.inline(F.arrays_zip("times_s", "route")))
             table.upsert(_trips_with_routes(seen.union(earlier)), batch_id, instead_of=stale)
 
-    return start_batches(job.source.stream(spark).where(usable.sighting()).select("car", "time_s", "card"), job, "trips", write)
+    return start_batches(reads(job.source.stream(spark)), job, "trips", write)
 
 
 def read_trips(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_trips`."""
-    return TRIPS.under(spark, output).read().drop("times_s")
+    return TRIPS.read(spark, output).drop("times_s")
 
 
 def vehicle_trips(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_trips` over the stored passages and return the trips."""
+    """Group each vehicle's sightings into trips, the unit of all travel analysis.
+
+    One row per trip, open ones and single sightings included. More than half an hour without a sighting ends a
+    trip. ``route`` lists the checkpoints of all its ``sightings`` in order.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_trips(spark, job).awaitTermination()
     return read_trips(spark, job.output)

@@ -14,7 +14,9 @@ from gantryflow.streaming.runner import Job, start_feed_batches
 HISTORY = Layout("watch_history", "car string, msg_id bigint, arrived_at timestamp, record string")
 
 
-def start_watchlist_monitor(spark: SparkSession, job: Job, watchlist: str, changes: str | None = None) -> StreamingQuery:
+def start_watchlist_monitor(
+    spark: SparkSession, job: Job, watchlist: str, changes: str | None = None
+) -> StreamingQuery:
     """Append each message of a listed plate to ``HISTORY`` as JSON. Hits never expire or change.
 
     The list at ``watchlist`` and the log of edits at ``changes`` are read anew for every batch. With a
@@ -35,12 +37,18 @@ def start_watchlist_monitor(spark: SparkSession, job: Job, watchlist: str, chang
 
 def read_watch_history(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_watchlist_monitor`, decoded, with each plate's hits numbered newest first."""
-    hits = newest_first(HISTORY.under(spark, output).read(), "msg_id")
-    return hits.withColumn("record", F.from_json("record", schemas.RECORD)).select("msg_id", "record.*", "history_position")
+    hits = newest_first(HISTORY.read(spark, output), "msg_id")
+    decoded = hits.withColumn("record", F.from_json("record", schemas.RECORD))
+    return decoded.select("msg_id", "record.*", "history_position")
 
 
 def watchlist_monitor_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_watchlist_monitor` over the stored feed, watch list and changes."""
+    """Record every passage of a watched plate in its history, following the list as it is edited.
+
+    Streams the stored feed through :func:`start_watchlist_monitor`. One row per message whose plate was listed
+    at the end of its five-second batch; later edits change nothing. ``history_position`` is 1 for a plate's
+    newest hit.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     watchlist, changes = (table_path(data_dir, name) for name in ("watchlist", "watchlist_changes"))
     start_watchlist_monitor(spark, job, watchlist, changes).awaitTermination()

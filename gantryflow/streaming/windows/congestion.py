@@ -72,14 +72,14 @@ def start_congestion(spark: SparkSession, job: Job) -> StreamingQuery:
             rebuilt = _episodes(slots.read(same_times(wanted, "slot_s")).join(wanted, key, "left_semi"))
             episodes.upsert(rebuilt, batch_id, instead_of=stale)
 
-    slot = (clock.slot("time_s", SLOT_SECONDS) * SLOT_SECONDS).alias("slot_s")
+    slot = clock.slot_start("time_s", SLOT_SECONDS).alias("slot_s")
     readings = job.source.stream(spark).where(usable.known("road_id") & usable.time() & usable.moving())
     return start_batches(readings.select("road_id", slot, "speed"), job, "congestion", write, reused=False)
 
 
 def read_congestion(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_congestion`."""
-    stored = EPISODES.under(spark, output).read()
+    stored = EPISODES.read(spark, output)
     return stored.select(
         "road_id",
         F.timestamp_seconds("start_s").alias("started_at"),
@@ -91,7 +91,11 @@ def read_congestion(spark: SparkSession, output: str) -> DataFrame:
 
 
 def road_congestion_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_congestion` over the stored passages and return the episodes."""
+    """Turn road speeds into congestion episodes, to report when each jam began, ended and how bad it got.
+
+    One row per road and unbroken run of congested ten-minute slots: those with at least two readings, most of
+    them below 20 km/h. ``avg_speed`` covers the whole run and ``worst_speed`` its slowest slot.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_congestion(spark, job).awaitTermination()
     return read_congestion(spark, job.output)

@@ -41,18 +41,22 @@ def start_county_vehicles(spark: SparkSession, job: Job, windows: Sliding = ACTI
         )
         table.accumulate(partials, totals, batch_id)
 
-    pane_start = (clock.slot(clock.arrival_second(), windows.step) * windows.step).alias("pane_s")
+    pane_start = clock.slot_start(clock.arrival_second(), windows.step).alias("pane_s")
     passages = job.source.stream(spark).where(usable.known("car") & (F.col("county_code") != ""))
     return start_batches(passages.select("county_code", "car", pane_start), job, "county_vehicles", write, reused=False)
 
 
 def read_county_vehicles(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_county_vehicles`."""
-    return COUNTY_VEHICLES.under(spark, output).read().select(window_end(), "county_code", "passages", "vehicles_estimate")
+    return COUNTY_VEHICLES.read(spark, output).select(window_end(), "county_code", "passages", "vehicles_estimate")
 
 
 def county_window_vehicles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_county_vehicles` over the stored passages: one hour, every five minutes."""
+    """Estimate every five minutes how many different vehicles were on the move in each county in the last hour.
+
+    One row per ``window_end`` of arrival time and ``county_code`` with traffic. ``passages`` is exact, and
+    ``vehicles_estimate`` has a standard error of about 1.2 %.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_county_vehicles(spark, job).awaitTermination()
     return read_county_vehicles(spark, job.output)

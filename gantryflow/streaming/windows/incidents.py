@@ -6,7 +6,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.functions import clock, usable
 from gantryflow.operators.ordering import each_between
-from gantryflow.plans.models.normal_traffic import PLACE_AND_TIME, WINDOW_SECONDS, judge_windows, learn_normal, window_start
+from gantryflow.plans.models.normal_traffic import (
+    PLACE_AND_TIME,
+    WINDOW_SECONDS,
+    judge_windows,
+    learn_normal,
+    window_start,
+)
 from gantryflow.sources.dataset import read_passages
 from gantryflow.storage.tables import Layout
 from gantryflow.streaming.progress import ARRIVALS, Arrivals, newly_covered, note_arrivals
@@ -38,7 +44,7 @@ def _elapsed(normal: DataFrame, span: Arrivals) -> DataFrame:
     """Per known road, the range of the windows that lie wholly within the time the job has watched."""
     width = WINDOW_SECONDS * clock.MICROS
     first, last = -(-span.first_us // width), span.last_us // width - 1
-    bounds = {"first_s": F.lit(first * WINDOW_SECONDS).cast("long"), "last_s": F.lit(last * WINDOW_SECONDS).cast("long")}
+    bounds = {name: F.lit(no * WINDOW_SECONDS).cast("long") for name, no in (("first_s", first), ("last_s", last))}
     return normal.select("road_id").distinct().withColumns(bounds).where(F.col("first_s") <= F.col("last_s"))
 
 
@@ -88,13 +94,19 @@ def start_incident_watch(spark: SparkSession, job: Job, passages: DataFrame) ->
 
 def read_verdicts(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_incident_watch`: all judged windows, with ``flagged`` for the incidents."""
-    stored = VERDICTS.under(spark, output).read()
-    start, flagged = F.timestamp_seconds("window_s").alias("window_start"), F.col("incident").isNotNull().alias("flagged")
+    stored = VERDICTS.read(spark, output)
+    start = F.timestamp_seconds("window_s").alias("window_start")
+    flagged = usable.known("incident").alias("flagged")
     return stored.select("road_id", start, *(name for name in stored.columns if name not in _KEY), flagged)
 
 
 def road_incident_detection(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn from the stored passages and run :func:`start_incident_watch` over the stored feed."""
+    """Flag live traffic that looks like an accident or a closure, as opposed to the usual rush hour.
+
+    Learns what is normal from the stored passages and judges the stored feed. One row per road and ten minutes,
+    with its flow and speed, the usual ones, and the differences in standard errors. ``incident`` is
+    ``slowdown``, ``blockage`` or null.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     start_incident_watch(spark, job, read_passages(spark, data_dir)).awaitTermination()
     return read_verdicts(spark, job.output)

@@ -42,11 +42,16 @@ def start_window_speed(spark: SparkSession, job: Job, windows: Sliding = SPEED_W
 
 def read_window_speed(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_window_speed`, expired rows included."""
-    return WINDOW_SPEED.under(spark, output).read().select("window_end", "road_id", "avg_speed", "sum_car")
+    return WINDOW_SPEED.read(spark, output).select("window_end", "road_id", "avg_speed", "sum_car")
 
 
 def road_window_speed_job(spark: SparkSession, data_dir: str, time_zone: str = clock.UTC) -> DataFrame:
-    """Run :func:`start_window_speed` over the stored feed: ten minutes, every ten seconds."""
+    """Store every ten seconds each road's mean speed over the last ten minutes, to show congestion as it forms.
+
+    Streams the stored feed through :func:`start_window_speed`. One row per ``window_end`` of arrival time,
+    spelled ``yyyy-MM-dd:HH:mm:ss``, and road with traffic. ``sum_car`` counts messages, and ``avg_speed`` takes
+    their speeds as they come, impossible ones too.
+    """
     job = Job.over(spark, data_dir, "passage_feed", time_zone)
     start_window_speed(spark, job).awaitTermination()
     return read_window_speed(spark, job.output)

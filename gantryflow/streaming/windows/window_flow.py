@@ -12,16 +12,17 @@ from pyspark.sql.streaming import StreamingQuery
 from gantryflow.functions import clock, usable
 from gantryflow.operators.ordering import top_per_key
 from gantryflow.operators.sliding import Sliding, window_end
-from gantryflow.plans.feed.metrics import FLOW_WINDOWS, quiet_windows, reported_windows, window_flow
+from gantryflow.plans.feed.metrics import FLOW_WINDOWS, reported_windows, window_flow
 from gantryflow.storage.tables import Layout
-from gantryflow.storage.workspace import cached
 from gantryflow.streaming.progress import newly_covered
 from gantryflow.streaming.runner import Job, start_batches, start_feed_batches
 
 BOARD_SIZE = 10
 
 _KEY = ("window_end_s", "card")
-WINDOW_FLOW = Layout("window_flow", "window_end_s bigint, window_end string, card bigint, flux bigint", key=_KEY, time="window_end_s")
+WINDOW_FLOW = Layout(
+    "window_flow", "window_end_s bigint, window_end string, card bigint, flux bigint", key=_KEY, time="window_end_s"
+)
 WINDOW_COUNTS = Layout("window_counts", "window_end_s bigint, card bigint, flux bigint", key=_KEY, time="window_end_s")
 BOARD = Layout(
     "busiest_checkpoints",
@@ -40,15 +41,15 @@ def start_window_flow(spark: SparkSession, job: Job, windows: Sliding = FLOW_WIN
     can tell a dead camera from a missing result. The rows do not expire.
     """
     flow, covered = WINDOW_FLOW.under(spark, job.output), _COVERED.under(spark, job.output)
-    totals = {"window_end": clock.minute_label("window_end_s", job.time_zone), "flux": F.sum("flux")}
+    label = {"window_end": clock.minute_label("window_end_s", job.time_zone)}
 
     def write(messages: DataFrame, batch_id: int) -> None:
         before = covered.read()
-        with cached(reported_windows(messages, windows, before)) as wanted:
-            zeros = quiet_windows(newly_covered(wanted, before, "card", windows.step), windows)
-            rows = window_flow(messages, clock.arrival_second(), windows).unionByName(zeros)
-            flow.accumulate(rows.groupBy(*_KEY).agg(*(total.alias(name) for name, total in totals.items())), totals, batch_id)
-            covered.upsert(wanted, batch_id)
+        wanted = reported_windows(messages, windows, before)
+        unreported = newly_covered(wanted, before, "card", windows.step)
+        counts = window_flow(messages, clock.arrival_second(), windows, zeros_in=unreported)
+        flow.accumulate(counts.withColumns(label), {**label, "flux": F.sum("flux")}, batch_id)
+        covered.upsert(wanted, batch_id)
 
     return start_feed_batches(spark, job, "window_flow", write, ["card", "arrived_at"])
 
@@ -64,7 +65,9 @@ def start_event_window_flow(spark: SparkSession, job: Job, windows: Sliding = FL
     return start_batches(passages, job, "event_window_flow", write, reused=False)
 
 
-def start_busiest_board(spark: SparkSession, job: Job, windows: Sliding = FLOW_WINDOWS, size: int = BOARD_SIZE) -> StreamingQuery:
+def start_busiest_board(
+    spark: SparkSession, job: Job, windows: Sliding = FLOW_WINDOWS, size: int = BOARD_SIZE
+) -> StreamingQuery:
     """Rank the checkpoints with the most messages in each window of arrival time, into ``BOARD``."""
     counts, board = WINDOW_COUNTS.under(spark, job.output), BOARD.under(spark, job.output)
 
@@ -78,35 +81,48 @@ def start_busiest_board(spark: SparkSession, job: Job, windows: Sliding = FLOW_W
 
 def read_window_flow(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_window_flow`."""
-    return WINDOW_FLOW.under(spark, output).read().drop("window_end_s")
+    return WINDOW_FLOW.read(spark, output).drop("window_end_s")
 
 
 def read_event_window_flow(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_event_window_flow`."""
-    return WINDOW_COUNTS.under(spark, output).read().select(window_end(), "card", "flux")
+    return WINDOW_COUNTS.read(spark, output).select(window_end(), "card", "flux")
 
 
 def read_busiest_board(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_busiest_board`."""
-    return BOARD.under(spark, output).read().select(window_end(), "rank_no", "card", "flux")
+    return BOARD.read(spark, output).select(window_end(), "rank_no", "card", "flux")
 
 
 def checkpoint_window_flow_job(spark: SparkSession, data_dir: str, time_zone: str = clock.UTC) -> DataFrame:
-    """Run :func:`start_window_flow` over the stored feed: five minutes, every minute."""
+    """Store every minute each checkpoint's passages of the last five minutes, with zeros for those gone quiet.
+
+    Streams the stored feed through :func:`start_window_flow`. One row per ``window_end`` of arrival time,
+    spelled ``yyyy-MM-dd:HH:mm``, and ``card``, from the checkpoint's first window to the last window of the
+    feed.
+    """
     job = Job.over(spark, data_dir, "passage_feed", time_zone)
     start_window_flow(spark, job).awaitTermination()
     return read_window_flow(spark, job.output)
 
 
 def checkpoint_event_window_flow(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_event_window_flow` over the stored passages: five minutes, every minute."""
+    """Count five-minute checkpoint flow by the cameras' time, so that delayed uploads land where they belong.
+
+    One row per ``window_end``, on every whole minute, and ``card`` with stored passages in the five minutes
+    before. There are no rows of zeros.
+    """
     job = Job.over(spark, data_dir, "passages")
     start_event_window_flow(spark, job).awaitTermination()
     return read_event_window_flow(spark, job.output)
 
 
 def busiest_checkpoints_per_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run :func:`start_busiest_board` over the stored feed: the top ten of five minutes, every minute."""
+    """Rank every minute the ten checkpoints with the most passages in the last five, for a live board.
+
+    Up to ten rows per ``window_end`` of arrival time. ``rank_no`` goes by ``flux``, and on a tie the smaller
+    card comes first.
+    """
     job = Job.over(spark, data_dir, "passage_feed")
     start_busiest_board(spark, job).awaitTermination()
     return read_busiest_board(spark, job.output)

@@ -65,11 +65,14 @@ def at(second: float) -> datetime:
     return datetime(1970, 1, 1, tzinfo=UTC) + timedelta(seconds=second)
 
 
-def passage(passage_id: int, car: str | None = "A", card: int | None = 1, time_s: int | None = MONDAY, **fields) -> dict:
+def passage(
+    passage_id: int, car: str | None = "A", card: int | None = 1, time_s: int | None = MONDAY, **fields
+) -> dict:
     """A stored passage that arrives a second after its time."""
-    usual = {"city_code": "01", "county_code": "0101", "camera_id": "north", "orientation": "N", "road_id": 1, "speed": 50.0}
+    place = {"city_code": "01", "county_code": "0101", "camera_id": "north", "orientation": "N", "road_id": 1}
     arrival = {} if "arrived_at" in fields else {"arrived_at": at(time_s + 1)}
-    return {"passage_id": passage_id, "car": car, "card": card, "time_s": time_s, **usual, **arrival, **fields}
+    event = {"passage_id": passage_id, "car": car, "card": card, "time_s": time_s, "speed": 50.0}
+    return {**event, **place, **arrival, **fields}
 
 
 def raw_message(msg_id: int, arrived_s: float, payload: str | None, topic: str = "main", partition_no: int = 0) -> dict:
@@ -113,13 +116,14 @@ def awkward_tables(seed: int = 7) -> dict[str, list[dict]]:
     chance = random.Random(seed)
     passages = _awkward_passages(chance)
     feed = _awkward_feed(chance, passages)
-    moments = [row["arrived_at"] for row in chance.sample(passages, 30) + chance.sample(feed, 30)]
+    arrivals = chance.sample(passages, 30) + chance.sample(feed, 30)
+    moments = [row["arrived_at"].replace(microsecond=0) for row in arrivals]
     changes = [
         {
             "change_id": number,
             "car": chance.choice(["AB123", "TAXI", "汀A1", "", "NEVER"]),
             "change_kind": chance.choice(["add", "add", "remove", "remove", "note"]),
-            "changed_at": chance.choice(moments).replace(microsecond=0) + timedelta(seconds=chance.choice([0, 0, 0, 4, 5])),
+            "changed_at": chance.choice(moments) + timedelta(seconds=chance.choice([0, 0, 0, 4, 5])),
         }
         for number in chance.sample(range(1000), 200)
     ]
@@ -145,7 +149,8 @@ def _awkward_passages(chance: random.Random) -> list[dict]:
             events.append((car, chance.choice([1, 1, 1, 2, 2, 3, 4, 5, 6, 7, 8, 9, -1, None]), second, None))
             second += chance.choice(_PAUSES)
     for day, card in [(1, 1), (2, 2), (2, 3), (7, 4)]:
-        events += [(car, card, MONDAY + day * DAY + 100 * (card - 2) + 5 * place - 3, "north") for place, car in enumerate(_CONVOY)]
+        lead_second = MONDAY + day * DAY + 100 * (card - 2) - 3
+        events += [(car, card, lead_second + 5 * place, "north") for place, car in enumerate(_CONVOY)]
     events += [("ENDLESS", 1 if 20 < step < 60 else step * step % 5, MONDAY + 1500 * step, None) for step in range(90)]
     events += [(car, 1, MONDAY + 77, None) for car in _MISREAD]
 
@@ -162,7 +167,8 @@ def _awkward_passages(chance: random.Random) -> list[dict]:
             "road_id": chance.choice([1, 1, 1, 2, 0, None]),
             "speed": chance.choice(_SPEEDS),
         }
-        rows.append(passage(number, car, card, wrong_time if not camera and chance.random() < 0.04 else second, **fields))
+        time_s = wrong_time if not camera and chance.random() < 0.04 else second
+        rows.append(passage(number, car, card, time_s, **fields))
     resent = [{**row, "passage_id": 10**6 + number} for number, row in enumerate(chance.sample(rows, 30))]
     rows += resent + chance.choices(rows, k=60)
     chance.shuffle(rows)
@@ -174,12 +180,14 @@ def _awkward_feed(chance: random.Random, passages: list[dict]) -> list[dict]:
     for row in chance.choices(chance.sample(passages, 150), k=450):
         record = {name: row["time_s" if name == "time" else name] for name in RECORD_FIELDS}
         record["camera_id"] = chance.choice([record["camera_id"]] * 3 + ["spare"])
-        payloads.append(json.dumps(record, ensure_ascii=chance.random() < 0.2, separators=chance.choice([(",", ":"), None])))
+        spelling = {"ensure_ascii": chance.random() < 0.2, "separators": chance.choice([(",", ":"), None])}
+        payloads.append(json.dumps(record, **spelling))
     chance.shuffle(payloads)
+    begin = MONDAY + 5 * DAY + 16 * HOUR
     return [
         raw_message(
             26_900 + number,
-            MONDAY + 5 * DAY + 16 * HOUR + chance.choice([0, 10 * HOUR, DAY, DAY]) + chance.choice([*_PAUSES, 0.5, 4.75]),
+            begin + chance.choice([0, 10 * HOUR, DAY, DAY]) + chance.choice([*_PAUSES, 0.5, 4.75]),
             payload,
             chance.choice(["main", "main", "spare"]),
             chance.randrange(2),
@@ -189,11 +197,13 @@ def _awkward_feed(chance: random.Random, passages: list[dict]) -> list[dict]:
 
 
 def _awkward_lines(chance: random.Random) -> list[dict]:
-    texts = ["", ",", ",,,", "1,2", "1,2,,", "1,2,,note", ",1,2", "card,lon,lat", '"1","2","3"', "1;2;3", "+1,2,3", "-0,2,3"]
+    texts = ["", ",", ",,,", "1,2", "1,2,,", "1,2,,note", ",1,2", "card,lon,lat"]
+    texts += ['"1","2","3"', "1;2;3", "+1,2,3", "-0,2,3"]
     texts += ["9223372036854775808,1,1", "east,179.9997,10", "west,-179.9997,10", "pole,0,89.9997", "other,180,89.9997"]
     texts += [f"near{step},{10 + step * 0.00085:.5f},0" for step in range(12)]
+    places = ["120.1,30.1", "120.1,30.1", "120.10,30.1", " 121 , 31 ,x", "30,120", "1e,5", "Infinity,1"]
     for _ in range(90):
-        place = chance.choice(["120.1,30.1", "120.1,30.1", "120.10,30.1", " 121 , 31 ,x", "30,120", "1e,5", "Infinity,1"])
+        place = chance.choice(places)
         texts.append(f"{chance.choice(['1', '2', '3', '7', '8', '9', '01', ' 1'])},{place}")
     deliveries = [MONDAY + offset for offset in (0, 5, 1800, DAY, DAY + 6 * HOUR, 7 * DAY, 9 * DAY)]
     return [

@@ -15,10 +15,7 @@ from gantryflow.plans.feed.decode import QUARANTINE
 from gantryflow.settings import Settings
 from gantryflow.sources.dataset import read_table, table_path
 from gantryflow.storage.files import Location
-from gantryflow.streaming.daily import checkpoint_flow, expiring_counters, late_cutoff, local_flow, road_vehicles
-from gantryflow.streaming.feed import intake, passage_index, resend_filter, throughput
-from gantryflow.streaming.vehicles import alerts, cloned_plates, last_seen, trips, watchlist_monitor
-from gantryflow.streaming.windows import congestion, county_vehicles, incidents, road_speed, window_flow
+from gantryflow.streaming.registry import FEED_JOBS, STREAMING_JOBS
 from tests import made_up
 from tests.compare import assert_same_table, stated
 
@@ -26,41 +23,6 @@ BATCHES = 4
 CRASHING_BATCH = 2
 
 
-def _whole(layout):
-    return lambda spark, output: layout.under(spark, output).read()
-
-
-FEED_JOBS = {
-    "checkpoint_day_flow_job": _whole(checkpoint_flow.DAY_FLOW),
-    "road_day_vehicles_job": _whole(road_vehicles.DAY_VEHICLES),
-    "checkpoint_window_flow_job": window_flow.read_window_flow,
-    "road_window_speed_job": road_speed.read_window_speed,
-    "watchlist_monitor_job": watchlist_monitor.read_watch_history,
-    "passage_index_job": passage_index.read_documents,
-    "feed_quarantine": _whole(QUARANTINE),
-    "feed_archive_by_day": intake.read_archive_days,
-    "feed_resend_filter": _whole(resend_filter.PASSED),
-    "feed_throughput_by_minute": throughput.read_throughput,
-    "busiest_checkpoints_per_window": window_flow.read_busiest_board,
-    "road_day_vehicles_approx": _whole(road_vehicles.VEHICLE_ESTIMATES),
-    "day_flow_incremental_merge": _whole(checkpoint_flow.TOTAL_FLOW),
-    "road_incident_detection": incidents.read_verdicts,
-}
-PASSAGE_JOBS = {
-    "road_day_vehicle_sets": _whole(road_vehicles.VEHICLE_SETS),
-    "local_day_flow": _whole(local_flow.LOCAL_FLOW),
-    "day_flow_with_late_cutoff": _whole(late_cutoff.CLOSING_FLOW),
-    "expiring_day_counters": _whole(expiring_counters.LIVE_COUNTERS),
-    "checkpoint_event_window_flow": window_flow.read_event_window_flow,
-    "county_window_vehicles_approx": county_vehicles.read_county_vehicles,
-    "road_congestion_episodes": congestion.read_congestion,
-    "vehicle_trips": trips.read_trips,
-    "vehicle_last_seen": last_seen.read_last_seen,
-    "cloned_plate_alerts": _whole(cloned_plates.CLONE_ALERTS),
-    "watchlist_alert_throttle": alerts.read_watch_alerts,
-}
-
-
 @pytest.fixture(scope="module", autouse=True)
 def crash_after_each_write():
     """In one batch, every write to a table is the last thing that the job does before it dies."""
@@ -114,11 +76,11 @@ def _check_job(spark, data_dir, base, name):
     assert _run_through_crashes(site, name) >= 1
 
     expected = stated(data_dir, name) if name in plain_sql.names() else REPORTS[name](spark, data_dir).toArrow()
-    assert_same_table((FEED_JOBS | PASSAGE_JOBS)[name](spark, site.output(name)), expected)
+    assert_same_table(site.result(name), expected)
     if name in FEED_JOBS and name != "feed_throughput_by_minute":
         assert_same_table(site.table(name, QUARANTINE).read(), stated(data_dir, "feed_quarantine"))
 
 
-@pytest.mark.parametrize("name", [*FEED_JOBS, *PASSAGE_JOBS])
+@pytest.mark.parametrize("name", STREAMING_JOBS)
 def test_shuffled_batches_with_crashes(spark, awkward_dir, tmp_path, side_by_side, request, name):
     side_by_side(request, partial(_check_job, spark, awkward_dir, tmp_path / "crashing"))

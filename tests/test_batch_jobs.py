@@ -61,8 +61,12 @@ def test_deliveries_are_loaded_from_csv_files(spark, tmp_path, fail_once_before)
 
 
 def test_any_line_survives_a_line_log(spark, tmp_path):
-    texts = ["", " ", '"', '""', "\\", '\\"', "a\r\nb", "a\n", "\r", "\x00", "﻿1,2,3", "#1,2,3", " 1, 2 ,3 ", "x" * 50_000]
-    rows = [{"line_id": no, "delivered_at": made_up.at(no + 0.000001), "line_text": text} for no, text in enumerate(texts)]
+    # Made-up lines that would break careless quoting.
+    texts = ["", " ", '"', '""', "\\", '\\"', "a\r\nb", "a\n", "\r", "\x00", "﻿1,2,3", "#1,2,3"]
+    texts += [" 1, 2 ,3 ", "x" * 50_000]
+    rows = [
+        {"line_id": no, "delivered_at": made_up.at(no + 0.000001), "line_text": text} for no, text in enumerate(texts)
+    ]
     lines = read_table(spark, made_up.write_tables(tmp_path, checkpoint_lines=rows), "checkpoint_lines")
     lines.write.options(**LINE_LOG_OPTIONS).csv(str(tmp_path / "log"))
     assert_same_rows(read_line_log(spark, str(tmp_path / "log")).collect(), lines.collect())

@@ -4,12 +4,14 @@ from pathlib import Path
 
 import pytest
 
+from gantryflow import catalog
 from gantryflow.cli import main
 from gantryflow.deployment import CORE_JOBS, JOBS, Deployment
 from gantryflow.settings import Settings, SettingsError, parse_properties
 from tests.compare import assert_same_table, stated
 
-EXAMPLE = Path(__file__).parent.parent / "conf" / "example.properties"
+ROOT = Path(__file__).parent.parent
+EXAMPLE = ROOT / "conf" / "example.properties"
 
 
 @pytest.fixture
@@ -48,6 +50,9 @@ def test_all_core_jobs_run_and_a_second_run_changes_nothing(spark, awkward_dir,
     assert {folder.name for folder in (tmp_path / "state").iterdir()} == set(CORE_JOBS) - {"checkpoint_load_job"}
     assert spark.streams.active == []
 
+    main(["result", "road_window_speed_job", "--config", config, "--output", str(tmp_path / "speeds")])
+    assert_same_table(spark.read.parquet(str(tmp_path / "speeds")), stated(awkward_dir, "road_window_speed_job"))
+
     main(["run", "quarantine_retry_after_load", "result_key_export", "--config", config])
     keys = spark.read.parquet(f"{site.output('result_key_export')}/day_keys").collect()
     expected = stated(awkward_dir, "result_key_export").to_pylist()
@@ -65,6 +70,7 @@ def test_all_core_jobs_run_and_a_second_run_changes_nothing(spark, awkward_dir,
         ("batch.seconds=soon", "whole number"),
         ("time.zone=Mars/Olympus", "no known zone"),
         ("index.strict=maybe", "one of"),
+        ("plates.memory.days=0", "whole number from 1"),
     ],
 )
 def test_nothing_starts_with_a_missing_or_wrong_setting(spark, tmp_path, config, capsys, override, complaint):
@@ -76,7 +82,8 @@ def test_nothing_starts_with_a_missing_or_wrong_setting(spark, tmp_path, config,
 
 def test_a_json_lines_file_is_replayed_from_a_position(spark, tmp_path):
     (tmp_path / "cars.json").write_text("".join(f'{{"card":{number}}}\n' for number in range(1, 6)))
-    settings = [f"replay.source={tmp_path}/cars.json", "replay.format=json", "replay.resume.after=3", f"output.dir={tmp_path}"]
+    settings = [f"replay.source={tmp_path}/cars.json", "replay.format=json", "replay.resume.after=3"]
+    settings.append(f"output.dir={tmp_path}")
     main(["run", "feed_replay_job", *(f"--set={setting}" for setting in settings)])
     lines = spark.read.parquet(f"{tmp_path}/feed_replay_job/lines").select("send_no", "payload")
     assert sorted(map(tuple, lines.collect())) == [(1, '{"card":4}'), (2, '{"card":5}')]
@@ -94,10 +101,27 @@ def test_a_report_takes_parameters_and_writes_its_result(spark, awkward_dir, tmp
 
 def test_the_example_settings_suffice_for_the_core_jobs(spark):
     site = Deployment(spark, Settings.load(spark, str(EXAMPLE)))
-    assert all(callable(JOBS[name](site, name)) for name in CORE_JOBS)
+    assert all(callable(site.prepare(name)) for name in CORE_JOBS)
 
 
 def test_the_list_names_jobs_settings_and_reports(capsys):
     main(["list"])
     listing = capsys.readouterr().out
     assert all(word in listing for word in ("feed_replay_job", "state.dir", "geo_radius_search lon=123.3"))
+
+
+def test_a_missing_properties_file_is_named(spark, tmp_path, capsys):
+    with pytest.raises(SystemExit):
+        main(["run", "all", "--config", str(tmp_path / "absent.properties")])
+    assert "no properties file" in capsys.readouterr().err
+
+
+def test_every_job_can_be_described(capsys):
+    for name in JOBS:
+        main(["describe", name])
+        assert capsys.readouterr().out.startswith(catalog.purpose(catalog.REPORTS[name]))
+
+
+def test_the_list_of_reports_in_the_documentation_is_up_to_date():
+    listed = (ROOT / "docs" / "reports.md").read_text(encoding="utf-8")
+    assert [name for name, report in catalog.REPORTS.items() if catalog.purpose(report) not in listed] == []

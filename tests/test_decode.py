@@ -23,7 +23,8 @@ _VALUES = [
     *"3999999999 4102444799 4102444800 true false null [] {} [1,[2,{}]]".split(),
     "1" + "0" * 1200,
     "7." + "0" * 1200,
-    *('"' + text + '"' for text in ["", "7", "7.0", "07", "+7", "7 ", "7\\n", "1e2", "null", "s", "Infinity", "0x1p3", "7d"]),
+    *('"' + text + '"' for text in ["", "7", "7.0", "07", "+7", "7 ", "7\\n", "1e2", "null", "s"]),
+    *('"' + text + '"' for text in ["Infinity", "0x1p3", "7d"]),
     *('"' + text + '"' for text in ["汀A1", "😀", "\\ud83d\\ude00", "\\u0037", '\\"', "\\\\", "\\u0000", ":1,", "$1", " "]),
     '{"car":"inner","end":""}',
 ]
@@ -78,7 +79,8 @@ def _payloads():
     usual = {name: '"x"' if kind == "string" else "12" for name, kind in RECORD_TYPES.items()}
     objects = [list({**usual, name: value}.items()) for name in RECORD_FIELDS for value in _VALUES]
     objects += [[entry for entry in usual.items() if chance.random() < 0.7] for _ in range(300)]
-    objects += [[(chance.choice(_NAMES), chance.choice(_VALUES)) for _ in range(chance.randrange(4))] for _ in range(1500)]
+    for _ in range(1500):
+        objects.append([(chance.choice(_NAMES), chance.choice(_VALUES)) for _ in range(chance.randrange(4))])
     whole = []
     for fields in objects:
         space = chance.choice(["", "", " ", "\r\n\t"])
@@ -94,7 +96,8 @@ def _payloads():
 @pytest.fixture(scope="module")
 def feed(spark, tmp_path_factory):
     messages = [made_up.raw_message(number, made_up.MONDAY, payload) for number, payload in enumerate(_payloads())]
-    return read_table(spark, made_up.write_tables(tmp_path_factory.mktemp("feed"), passage_feed=messages), "passage_feed")
+    folder = made_up.write_tables(tmp_path_factory.mktemp("feed"), passage_feed=messages)
+    return read_table(spark, folder, "passage_feed")
 
 
 def test_every_payload_is_decoded_or_rejected_for_the_right_reason(feed):
@@ -112,5 +115,6 @@ def test_the_search_for_rejects_alone_finds_the_same_ones(feed):
 
 def test_the_field_profile_tells_all_json_types_apart(feed):
     types = {str: "string", _Written: "number", bool: "boolean", type(None): "null", list: "array", dict: "object"}
-    expected = Counter((name, types[type(value)]) for text in _payloads() for name, value in (_read(text) or {}).items())
+    objects = (_read(text) or {} for text in _payloads())
+    expected = Counter((name, types[type(value)]) for fields in objects for name, value in fields.items())
     assert {(row.field_name, row.json_type): row.messages for row in field_profile(feed).collect()} == expected

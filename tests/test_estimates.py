@@ -86,7 +86,8 @@ def test_road_overlaps(spark, data_dir):
 
 def test_road_overlaps_of_sets_much_larger_than_their_sketches(spark):
     plates = {1: range(100_000), 2: range(60_000, 200_000), 3: range(100_000), 4: range(500_000, 500_010)}
-    spans = spark.createDataFrame([(road, ids[0], ids[-1]) for road, ids in plates.items()], "road_id long, a long, b long")
+    ends = [(road, ids[0], ids[-1]) for road, ids in plates.items()]
+    spans = spark.createDataFrame(ends, "road_id long, a long, b long")
     passages = spans.select("road_id", F.explode(F.sequence("a", "b").cast("array<string>")).alias("car"))
     rows = vehicle_estimates.road_overlaps(passages).collect()
     _assert_overlaps(rows, {road: set(ids) for road, ids in plates.items()})

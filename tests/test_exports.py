@@ -35,7 +35,8 @@ def _entries(row, first_position):
 
 
 def test_history_lists_hold_every_passage_newest_first(spark, data_dir):
-    entries = [entry for row in history.watchlist_history_lists(spark, data_dir).collect() for entry in _entries(row, 1)]
+    lists = history.watchlist_history_lists(spark, data_dir).collect()
+    entries = [entry for row in lists for entry in _entries(row, 1)]
     assert_same_rows(entries, rows_of(query(data_dir, WATCHED_PASSAGES)))
 
 
@@ -62,7 +63,8 @@ def test_window_keys(spark, awkward_dir):
     for end, road, speed, count in rows_of(stated(awkward_dir, "road_window_speed_job")):
         age = (now - datetime.strptime(end, "%Y-%m-%d:%H:%M:%S")).total_seconds()
         ttl = min(max(86400 - int(age), 0), 86400)
-        expected += [(f"SumReadAvgSpeed|{end}|{road}", *field, ttl) for field in (("avgSpeed", speed), ("sumCar", float(count)))]
+        key = f"SumReadAvgSpeed|{end}|{road}"
+        expected += [(key, "avgSpeed", speed, ttl), (key, "sumCar", float(count), ttl)]
     exported = key_values.window_key_export(spark, awkward_dir, separator="|").collect()
     assert_same_rows([(key, field, float(value), ttl) for key, field, value, ttl in exported], expected)
 

@@ -36,12 +36,14 @@ def test_labels_follow_the_given_zone_and_not_the_sessions(evaluate):
 def test_geohashes_of_known_points_and_borders(evaluate):
     just_below = math.nextafter(0.0, -1)
     places = [(10.40744, 57.64911), (0.0, 0.0), (just_below, just_below), (180.0, 90.0), (-180.0, -90.0)]
-    assert evaluate(*(geo.geohash(_point(*place)) for place in places)) == ("u4pruy", "s00000", "7zzzzz", "zzzzzz", "000000")
+    cells = evaluate(*(geo.geohash(_point(*place)) for place in places))
+    assert cells == ("u4pruy", "s00000", "7zzzzz", "zzzzzz", "000000")
     assert evaluate(geo.geohash(_point(*places[0]), 11)) == ("u4pruydqqvj",)
 
 
 def test_distances_across_the_date_line_and_to_the_antipode(evaluate):
-    found = evaluate(geo.distance_km(_point(179.5, 0.0), _point(-179.5, 0.0)), geo.distance_km(_point(0.0, 8.0), _point(180.0, -8.0)))
+    pairs = [((179.5, 0.0), (-179.5, 0.0)), ((0.0, 8.0), (180.0, -8.0))]
+    found = evaluate(*(geo.distance_km(_point(*a), _point(*b)) for a, b in pairs))
     assert found == pytest.approx((6371 * math.pi / 180, 6371 * math.pi))
 
 

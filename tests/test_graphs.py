@@ -85,7 +85,8 @@ def test_shortest_paths_break_ties_by_links(spark, limit):
         if all(link in cost for link in itertools.pairwise(nodes)):
             way = (sum(cost[link] for link in itertools.pairwise(nodes)), len(nodes) - 1, list(nodes[1:]))
             best[nodes[0], nodes[-1]] = min(way, best.get((nodes[0], nodes[-1]), way))
-    graph = spark.createDataFrame([(*pair, price) for pair, price in cost.items()], "source bigint, target bigint, cost bigint")
+    edges = [(*pair, price) for pair, price in cost.items()]
+    graph = spark.createDataFrame(edges, "source bigint, target bigint, cost bigint")
     assert_same_rows(shortest_paths(graph, limit).collect(), [(*ends, *way) for ends, way in best.items()])
 
 
@@ -100,7 +101,8 @@ def test_communities_of_a_ring_of_cliques(spark, limit):
 
 def _kilometres(a, b):
     (lon_a, lat_a), (lon_b, lat_b) = map(math.radians, a), map(math.radians, b)
-    haversine = math.sin((lat_b - lat_a) / 2) ** 2 + math.cos(lat_a) * math.cos(lat_b) * math.sin((lon_b - lon_a) / 2) ** 2
+    north, east = math.sin((lat_b - lat_a) / 2) ** 2, math.sin((lon_b - lon_a) / 2) ** 2
+    haversine = north + math.cos(lat_a) * math.cos(lat_b) * east
     return 2 * 6371 * math.asin(math.sqrt(min(1.0, haversine)))
 
 
@@ -121,7 +123,7 @@ def test_proximity_clusters_in_clumps_at_the_pole_and_on_the_date_line(spark):
 def test_checkpoint_importance_is_the_walkers_long_run_share(spark, data_dir):
     edges = _hop_counts(data_dir)
     expected = [
-        (card, sum(edge[2] for edge in edges if edge[1] == card), sum(edge[2] for edge in edges if edge[0] == card), score)
+        (card, *(sum(edge[2] for edge in edges if edge[end] == card) for end in (1, 0)), score)
         for card, score in _stationary(edges, 0.85).items()
     ]
     assert_same_rows(checkpoint_importance(spark, data_dir).collect(), expected)

@@ -11,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from gantryflow.plans.checkpoints.load import current_checkpoints, load_checkpoints
 from gantryflow.sources import schemas
 from gantryflow.sources.streams import KafkaSource, ParquetSource, feed_from_kafka
-from gantryflow.streaming.daily import checkpoint_flow, expiring_counters, late_cutoff
+from gantryflow.streaming.daily import checkpoint_flow, expiring_counters, late_cutoff, road_vehicles
 from gantryflow.streaming.feed import intake, passage_index, resend_filter
 from gantryflow.streaming.runner import Job
 from gantryflow.streaming.vehicles import trips, watchlist_monitor
@@ -75,7 +75,9 @@ def test_a_running_index_follows_the_checkpoint_table_and_a_retry_catches_up(spa
     cards = feed.deliver("2025-03-01.csv", "1,10,20\n3,east,north\n")
     job = dataclasses.replace(feed.job, drain=False, batch_seconds=1)
     query = passage_index.start_passage_index(spark, job, cards, preview_rows=5)
-    feed.send(message(1, card=2), message(2, card=1), message(3, car="B", card=2), message(4, car=None), message(5, card=3))
+    feed.send(
+        message(1, card=2), message(2, card=1), message(3, car="B", card=2), message(4, car=None), message(5, card=3)
+    )
     query.processAllAvailable()
     feed.deliver("2025-03-02.csv", "2,30,40\n")
     feed.send(message(6, car="C", card=2))
@@ -115,6 +117,22 @@ def test_local_days_late_messages_and_renewed_expiry(feed):
     ]
 
 
+@pytest.mark.parametrize(("memory_days", "monday_vehicles", "forgotten"), [(None, 3, 0), (1, 2, 3)])
+def test_plates_are_remembered_for_good_unless_a_memory_is_set(spark, feed, memory_days, monday_vehicles, forgotten):
+    tuesday, much_later = MONDAY + DAY, MONDAY + 30 * DAY
+    batches = [
+        [message(1, MONDAY), message(2, tuesday, time=tuesday + DAY), message(3, tuesday, time=4_000_000_000)],
+        [message(4, tuesday, time=MONDAY), message(5, tuesday, car="B", time=MONDAY)],
+        [message(6, much_later), message(7, much_later, car="C", time=MONDAY)],
+    ]
+    for batch in batches:
+        feed.send(*batch)
+        query = road_vehicles.start_day_vehicles(spark, feed.job, memory_days)
+        query.awaitTermination()
+    assert feed.rows(road_vehicles.DAY_VEHICLES, "day", "flux")[0] == ("2025-03-03", monday_vehicles)
+    assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == forgotten
+
+
 def test_a_quiet_checkpoint_gets_zeros_across_a_restart(feed):
     feed.run(window_flow.start_window_flow, message(1, MONDAY, card=1))
     feed.run(window_flow.start_window_flow, message(2, MONDAY + 120, card=2))
@@ -126,7 +144,8 @@ def test_a_quiet_checkpoint_gets_zeros_across_a_restart(feed):
 def test_road_speeds_expire_a_day_after_their_window(feed):
     feed.run(road_speed.start_window_speed, message(1, speed=10.0))
     feed.run(road_speed.start_window_speed, message(2, speed=20.0))
-    assert feed.rows(road_speed.WINDOW_SPEED, "avg_speed", "unix_seconds(expires_at) - window_end_s") == [(15.0, DAY)] * 60
+    lifetime = "unix_seconds(expires_at) - window_end_s"
+    assert feed.rows(road_speed.WINDOW_SPEED, "avg_speed", lifetime) == [(15.0, DAY)] * 60
 
 
 def test_each_repeat_prolongs_the_memory_of_a_record(feed):
@@ -139,7 +158,8 @@ def test_a_day_closes_and_later_rows_go_to_the_side_table(stored):
     stored.run(late_cutoff.start_closing_flow, passage(1))
     assert stored.rows(late_cutoff.CLOSING_FLOW, "card", "closed") == [(1, False)]
     stored.run(late_cutoff.start_closing_flow, passage(2, card=2, arrived_at=at(MONDAY + 2 * DAY)))
-    assert stored.rows(late_cutoff.CLOSING_FLOW, "card", "flux", "too_late", "closed") == [(1, 1, 0, True), (2, 0, 1, True)]
+    counts = stored.rows(late_cutoff.CLOSING_FLOW, "card", "flux", "too_late", "closed")
+    assert counts == [(1, 1, 0, True), (2, 0, 1, True)]
     assert stored.rows(late_cutoff.LATE_PASSAGES, "passage_id") == [(2,)]
 
 

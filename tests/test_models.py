@@ -71,7 +71,8 @@ def test_flow_forecast(spark, data_dir, sample_dir):
     rows = _answers(forecasts.checkpoint_flow_forecast(spark, data_dir), data_dir, FLOW_ROWS)
     assert (rows.predicted_flux >= 0).all()
     if data_dir == sample_dir:
-        model, baseline = (((rows[guess] - rows.actual_flux) ** 2).sum() for guess in ("predicted_flux", "baseline_flux"))
+        errors = (rows[guess] - rows.actual_flux for guess in ("predicted_flux", "baseline_flux"))
+        model, baseline = (error @ error for error in errors)
         assert model <= 0.5 * baseline
 
 
@@ -122,13 +123,15 @@ def test_usage_clusters(spark, data_dir):
     assert (distances.argmin(axis=1) == own).mean() >= 0.98
     assert ((points - means[own]) ** 2).sum() <= 0.6 * ((points - points.mean(axis=0)) ** 2).sum()
 
-    again = usage_clusters.cluster_profiles(usage_clusters.usage_profiles(read_passages(spark, data_dir)).repartition(5))
+    profiles = usage_clusters.usage_profiles(read_passages(spark, data_dir))
+    again = usage_clusters.cluster_profiles(profiles.repartition(5))
     assert dict(again.select("car", "cluster_no").collect()) == dict(zip(rows.car, own))
 
 
 def test_fewer_profiles_than_clusters(spark):
     profiles = spark.createDataFrame([("A", [1.0, 0.0]), ("B", [0.0, 1.0]), ("C", [1.0, 0.0])], ["car", "profile"])
-    assert dict(usage_clusters.cluster_profiles(profiles).select("car", "cluster_no").collect()) == {"A": 1, "B": 0, "C": 1}
+    clustered = usage_clusters.cluster_profiles(profiles)
+    assert dict(clustered.select("car", "cluster_no").collect()) == {"A": 1, "B": 0, "C": 1}
 
 
 def test_gap_filling_keeps_every_sighting_in_its_trip(spark, data_dir):
@@ -151,7 +154,8 @@ def test_incidents_are_flagged_and_the_rush_hour_is_not(spark, tmp_path):
         for second in range(MONDAY + day * DAY + 7 * HOUR, MONDAY + day * DAY + 12 * HOUR, 15):
             yield second, (25.0 if second % DAY // HOUR == 8 else 80.0) + second % 7
 
-    history = [made_up.passage(second, time_s=second, speed=speed) for day in range(3) for second, speed in traffic(day)]
+    past = [reading for day in range(3) for reading in traffic(day)]
+    history = [made_up.passage(second, time_s=second, speed=speed) for second, speed in past]
     jam, closure = MONDAY + 3 * DAY + 10 * HOUR, MONDAY + 3 * DAY + 11 * HOUR
     live = [
         made_up.message(second, second, speed=25.0 if jam <= second < jam + 600 else speed)

@@ -12,6 +12,7 @@ from gantryflow.operators.band_join import band_join
 from gantryflow.operators.edit_distance import within_one_edit
 from gantryflow.operators.ordering import STRETCH_SECONDS, each_between, number_all, number_within, with_previous
 from gantryflow.operators.percentiles import exact_percentiles, histogram
+from gantryflow.operators.repeats import split_off_repeats
 from gantryflow.operators.sessions import Measure, sessions, with_session_start
 from gantryflow.operators.sliding import Sliding, sliding_sums
 from gantryflow.operators.temporal import as_of, versions
@@ -59,14 +60,26 @@ def test_previous_rows_are_found_across_stretches(events, within):
     assert_same_rows(found.collect(), expected)
 
 
-def test_sessions_are_joined_up_across_stretches(events):
+def test_sessions_are_joined_up_from_their_pieces(events):
     expected = [(key, run[0], run[-1], len(run)) for key, seconds in TIMELINES.items() for run in _runs(seconds)]
-    assert_same_rows(sessions(events, ["key"], "second", GAP, {"size": Measure(F.count("*"), F.sum)}).collect(), expected)
+    found = sessions(events, ["key"], "second", GAP, {"size": Measure(F.count("*"), F.sum)})
+    assert_same_rows(found.collect(), expected)
 
 
 def test_each_row_learns_the_start_of_its_session(events):
     expected = [(key, second, run[0]) for key, seconds in TIMELINES.items() for run in _runs(seconds) for second in run]
-    assert_same_rows(with_session_start(events, ["key"], "second", GAP).select("key", "second", "start_s").collect(), expected)
+    assert_same_rows(with_session_start(events, ["key"], "second", GAP).collect(), expected)
+
+
+@pytest.mark.parametrize("gap", [0, 1, 7])
+def test_no_row_with_a_close_neighbour_passes_for_a_single_one(spark, gap):
+    rows = EVENTS + EVENTS[:5]
+    parts = split_off_repeats(spark.createDataFrame(rows, "key string, second bigint"), ["key"], "second", gap)
+    single, repeated = (part.collect() for part in parts)
+    assert_same_rows(single + repeated, rows)
+    assert len(single) > len(rows) / 4
+    for key, second in single:
+        assert sum(other == key and abs(at - second) <= gap for other, at in rows) == 1
 
 
 def test_rows_are_numbered_within_their_key(events):
@@ -84,7 +97,8 @@ def test_all_rows_are_numbered_across_partitions(spark):
 
 def test_ranges_are_produced_whole_in_chunks(spark):
     ranges = [(-3, 9), (4, 4), (5, 4), (0, 7)]
-    produced = each_between(spark.createDataFrame(ranges, "low bigint, high bigint"), F.col("low"), F.col("high"), "n", chunk=4)
+    rows = spark.createDataFrame(ranges, "low bigint, high bigint")
+    produced = each_between(rows, F.col("low"), F.col("high"), "n", chunk=4)
     assert_same_rows(produced.collect(), [(low, high, n) for low, high in ranges for n in range(low, high + 1)])
 
 
@@ -97,6 +111,13 @@ def test_sliding_sums_equal_one_copy_per_window(events, windows):
     assert_same_rows(sums.collect(), [(*window, len(held), sum(held)) for window, held in expected.items()])
 
 
+def test_empty_windows_get_zeros_only_within_the_given_ranges(spark):
+    rows = spark.createDataFrame([(1, 5)], "key int, second bigint")
+    ranges = spark.createDataFrame([(1, 20, 2000), (2, 30, 30), (3, 40, 30)], "key int, first_s bigint, last_s bigint")
+    sums = sliding_sums(rows, ["key"], F.col("second"), Sliding(20, 10), {"size": F.count("*")}, ranges)
+    assert_same_rows(sums.collect(), [(end, 1, int(end <= 20)) for end in range(10, 2001, 10)] + [(30, 2, 0)])
+
+
 def test_a_huge_value_does_not_blur_later_windows(spark):
     rows = spark.createDataFrame([(1, 0, 1e300), (1, 10, 0.25)], "key int, second bigint, value double")
     sums = sliding_sums(rows, ["key"], F.col("second"), Sliding(20, 10), {"total": F.sum("value")})
@@ -109,8 +130,9 @@ def test_a_window_must_be_a_multiple_of_its_step():
 
 
 def test_band_join_finds_exactly_the_close_pairs(events):
-    expected = [(key, a, b) for key, seconds in TIMELINES.items() for a in seconds for b in seconds if -7 <= b - a <= 900]
-    assert_same_rows(band_join(events, events.toDF("key", "other"), ["key"], ("second", "other"), 7, 900).collect(), expected)
+    expected = [(key, a, b) for key, a in EVENTS for b in TIMELINES[key] if -7 <= b - a <= 900]
+    found = band_join(events, events.toDF("key", "other"), ["key"], ("second", "other"), 7, 900)
+    assert_same_rows(found.collect(), expected)
 
 
 @pytest.mark.parametrize("banded", [False, True])
@@ -119,14 +141,16 @@ def test_percentiles_are_exact(spark, banded):
     values = {size: sorted(round(chance.gauss(0, 3), 1) for _ in range(size)) for size in (1, 2, 20, 100, 701)}
     percents = {f"p{percent}": percent for percent in (1, 15, 50, 95, 100)}
     rows = spark.createDataFrame([(key, value) for key in values for value in values[key]], "key int, x double")
-    found = exact_percentiles(histogram(rows, ["key"], F.col("x")), ["key"], percents, F.floor("value") if banded else None)
+    band = F.floor("value") if banded else None
+    found = exact_percentiles(histogram(rows, ["key"], F.col("x")), ["key"], percents, band)
     expected = [(n, n, *(values[n][math.ceil(percent * n / 100) - 1] for percent in percents.values())) for n in values]
     assert_same_rows(found.collect(), expected)
 
 
 def test_versions_and_as_of_follow_each_timeline(spark, events):
     chance = random.Random(4)
-    changes = [("busy", None, 0)] + [(key, second + chance.randrange(2), chance.randrange(2)) for key, second in EVENTS[1::2]]
+    changes = [("busy", None, 0)]
+    changes += [(key, second + chance.randrange(2), chance.randrange(2)) for key, second in EVENTS[1::2]]
     states = spark.createDataFrame(changes, "key string, since bigint, state int")
     states = states.select("key", F.timestamp_seconds("since").alias("valid_from"), "state")
 
@@ -140,7 +164,8 @@ def test_versions_and_as_of_follow_each_timeline(spark, events):
     assert_same_rows(versions(states, ["key"]).select("key", "version_no", "state", *bounds).collect(), expected)
 
     def in_force(key, second):
-        return [None, *(state for own, since, state in changes if own == key and (since is None or since <= second))][-1]
+        begun = [state for own, since, state in changes if own == key and (since is None or since <= second)]
+        return begun[-1] if begun else None
 
     found = as_of(events, states, ["key"], F.timestamp_seconds("second"))
     assert_same_rows(found.collect(), [(*event, in_force(*event)) for event in EVENTS])

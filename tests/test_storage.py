@@ -1,5 +1,6 @@
 """Result tables, pruning and the shared work folder."""
 
+import dataclasses
 import itertools
 import random
 from datetime import date
@@ -21,9 +22,11 @@ PLAIN = Layout("plain", "key bigint, value bigint")
 
 @pytest.fixture
 def rows(spark):
-    return lambda *pairs: spark.range(1).select(F.inline(F.array(*(F.struct(*map(F.lit, pair)) for pair in pairs)))).selectExpr(
-        "bigint(col1) AS key", "bigint(col2) AS value"
-    )
+    def of(*pairs):
+        literals = F.array(*(F.struct(*map(F.lit, pair)) for pair in pairs))
+        return spark.range(1).select(F.inline(literals)).selectExpr("bigint(col1) AS key", "bigint(col2) AS value")
+
+    return of
 
 
 def test_a_new_table_is_empty_and_has_its_schema(spark, tmp_path):
@@ -71,6 +74,17 @@ def test_merging_keeps_upserts_and_deletions_and_bounds_the_folders(spark, tmp_p
     assert len(list(Path(table.path).iterdir())) <= 12
 
 
+@pytest.mark.parametrize(("layout", "folders"), [(PLAIN, 3), (KEYED, 3), (dataclasses.replace(KEYED, time=None), 2)])
+def test_large_folders_are_merged_only_where_keys_come_back(spark, tmp_path, rows, monkeypatch, layout, folders):
+    monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
+    monkeypatch.setattr(tables, "MERGE_BYTES_PER_CORE", 1)
+    table = layout.under(spark, str(tmp_path))
+    for batch in range(3):
+        table.upsert(rows((batch, 0)), batch)
+    assert_same_rows(table.read().collect(), [(0, 0), (1, 0), (2, 0)])
+    assert len({Path(file).parent for file in table.read().inputFiles()}) == folders
+
+
 def test_a_writer_removes_no_folder_that_another_one_made(spark, tmp_path, rows):
     KEYED.under(spark, str(tmp_path)).upsert(rows((1, 1), (2, 2), (3, 3), (4, None)))
     table = KEYED.under(spark, str(tmp_path))
