@@ -24,6 +24,7 @@ from gantryflow.storage.files import Location
 from gantryflow.storage.tables import Layout, Table
 from gantryflow.storage.workspace import new_folder
 from gantryflow.streaming.daily import checkpoint_flow, road_vehicles
+from gantryflow.streaming.decoded import DecodedSource
 from gantryflow.streaming.feed import passage_index
 from gantryflow.streaming.registry import FEED_JOBS, STREAMING_JOBS
 from gantryflow.streaming.runner import Job, await_all
@@ -107,7 +108,9 @@ class Deployment:
         return KafkaSource(source.removeprefix("kafka:"), topics)
 
     def passages(self) -> Source:
-        """The decoded passages."""
+        """The decoded passages: those of their own folder if there is one, or else those of the feed."""
+        if self.settings.get("passages.source") is None:
+            return DecodedSource(self.feed())
         files = self.settings.integer("batch.files", 1)
         return ParquetSource(self.settings["passages.source"], schemas.PASSAGES, files_per_batch=files)
 

@@ -8,7 +8,7 @@ read as the first element of a list whose second is an end sign. The sign's key
 payload can forge it, and it is reached only if the payload was exactly one object.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,6 +22,11 @@ _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "col
 _TYPE_BY_INITIAL = {_MARK: "string", "t": "boolean", "f": "boolean", "n": "null", "[": "array", "{": "object"}
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, without computing the value anew wherever ``use`` mentions it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _read_object(payload: Column, element_type: str) -> Column:
     marked = F.regexp_replace(payload, f'"({_STRING_BODY}"?)', f'"{_MARK}$1')
     quoted = F.regexp_replace(marked, f'"({_STRING_BODY})"?|{_BARE_VALUE}', '"$1$2"')
@@ -32,8 +37,7 @@ def _read_object(payload: Column, element_type: str) -> Column:
         ended = (F.size(read["list"]) == 2) & F.get(read["list"], 1)[_END_KEY].isNotNull()
         return F.when(read["broken"].isNull() & ended, F.get(read["list"], 0))
 
-    # Passing the result through transform() names it, so that the payload is read only once.
-    return F.transform(F.array(parsed), sole_object)[0]
+    return computed_once(parsed, sole_object)
 
 
 def named_tokens(payload: Column, names: Sequence[str]) -> Column:
@@ -58,11 +62,6 @@ def json_type(token: Column) -> Column:
     return F.coalesce(F.try_element_at(types, F.substring(token, 1, 1)), F.lit("number"))
 
 
-def is_missing(token: Column) -> Column:
-    """The field is absent or null."""
-    return token.isNull() | (token == "null")
-
-
 def is_nested(token: Column) -> Column:
     """The field is a list or an object."""
     return token.isNotNull() & (token.startswith("[") | token.startswith("{"))

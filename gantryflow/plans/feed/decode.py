@@ -33,6 +33,8 @@ _USUAL_FIELDS = "".join(
 )
 _USUAL = rf"\A\{{{_USUAL_FIELDS}(\}})\z"
 
+_NUMBER_READERS = {"bigint": json_values.whole_number, "double": json_values.finite_number}
+
 
 def _lift_values(payload: Column) -> Column:
     """The nine values as texts and then the closing brace, which is missing for an unusual payload."""
@@ -53,18 +55,25 @@ def _usual_record(values: Column) -> Column:
 
 def _careful_record(tokens: Column) -> Column:
     """The fields of any JSON object. A number that is not of its kind comes out null."""
-    fields, nested = [], []
-    for name, kind in RECORD_TYPES.items():
-        token = json_values.token_of(tokens, name)
-        value = json_values.as_text(token)
-        if kind == "string":
-            nested.append(json_values.is_nested(token))
-        else:
-            convert = json_values.whole_number if kind == "bigint" else json_values.finite_number
-            value = F.when(json_values.is_missing(token), 0).otherwise(convert(value))
-        fields.append(value.alias(name))
-    reason = F.when(tokens.isNull(), "malformed").when(reduce(or_, nested), "bad_field")
-    return F.struct(*fields, reason.alias("reason"))
+    token = {name: json_values.token_of(tokens, name) for name in RECORD_FIELDS}
+    texts = {name: json_values.as_text(token[name]) for name in _fields_of("string")}
+    nested = reduce(or_, (json_values.is_nested(token[name]) for name in texts))
+    reason = F.when(tokens.isNull(), "malformed").when(nested, "bad_field")
+
+    def numbers_of(kind: str) -> Column:
+        written = F.array(*(token[name] for name in _fields_of(kind)))
+        zero_filled = F.transform(written, lambda number: F.coalesce(json_values.as_text(number), F.lit("0")))
+        return F.transform(zero_filled, _NUMBER_READERS[kind]).alias(kind)
+
+    def record(numbers: Column) -> Column:
+        read = {name: numbers[kind][index] for kind in _NUMBER_READERS for index, name in enumerate(_fields_of(kind))}
+        return F.struct(*((texts | read)[name].alias(name) for name in RECORD_FIELDS), reason.alias("reason"))
+
+    return json_values.computed_once(F.struct(*map(numbers_of, _NUMBER_READERS)), record)
+
+
+def _fields_of(kind: str) -> list[str]:
+    return [name for name in RECORD_FIELDS if RECORD_TYPES[name] == kind]
 
 
 @cache

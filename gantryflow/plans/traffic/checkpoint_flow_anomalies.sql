@@ -1,9 +1,9 @@
 WITH span AS (
-    SELECT epoch_us(min(arrived_at)) // 86400000000 * 24 AS first_hour,
-           epoch_us(max(arrived_at)) // 86400000000 * 24 + 23 AS last_hour
+    SELECT floor(epoch(min(arrived_at)) / 86400)::BIGINT * 24 AS first_hour,
+           floor(epoch(max(arrived_at)) / 86400)::BIGINT * 24 + 23 AS last_hour
     FROM passages
 ), hours AS (
-    SELECT card, time_s // 3600 AS hour_no, count(*) AS n FROM passages WHERE card IS NOT NULL GROUP BY ALL
+    SELECT card, floor(time_s / 3600)::BIGINT AS hour_no, count(*) AS n FROM passages WHERE card IS NOT NULL GROUP BY ALL
 )
 SELECT card, make_timestamp(hour_no * 3600000000) AS hour_start,
        coalesce(this.n, 0) AS flux, coalesce(earlier.n, 0) AS week_before,

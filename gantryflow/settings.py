@@ -10,7 +10,7 @@ from gantryflow.storage.files import Location
 DESCRIPTIONS = {
     "feed.topics": "the topics to read, separated by commas; * for all topics of a folder",
     "feed.source": "a folder of raw messages as Parquet, or kafka:HOST:PORT[,HOST:PORT]",
-    "passages.source": "a folder of decoded passages as Parquet",
+    "passages.source": "a folder of decoded passages as Parquet; without it, streams decode the feed",
     "state.dir": "the shared folder in which each job keeps its read position and state",
     "output.dir": "the shared folder in which each job keeps its result tables",
     "key.separator": "what joins the parts of an exported key",

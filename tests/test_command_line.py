@@ -80,6 +80,13 @@ def test_nothing_starts_with_a_missing_or_wrong_setting(spark, tmp_path, config,
     assert not (tmp_path / "output").exists()
 
 
+def test_a_job_that_reads_passages_can_run_off_the_feed(spark, awkward_dir, config):
+    site = Deployment(spark, Settings.load(spark, config), drain=True)
+    site.run(["local_day_flow"])
+    counts = site.result("local_day_flow").selectExpr("string(local_day) AS day", "card", "flux")
+    assert_same_table(counts, stated(awkward_dir, "checkpoint_day_flow_job").drop_columns("expires_at"))
+
+
 def test_a_json_lines_file_is_replayed_from_a_position(spark, tmp_path):
     (tmp_path / "cars.json").write_text("".join(f'{{"card":{number}}}\n' for number in range(1, 6)))
     settings = [f"replay.source={tmp_path}/cars.json", "replay.format=json", "replay.resume.after=3"]
