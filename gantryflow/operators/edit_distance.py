@@ -1,20 +1,15 @@
 """Joins texts that are at most one edit apart, without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-
-def _with_variants(rows: DataFrame, column: str) -> DataFrame:
-    """One row per hash of the text itself and of the text with one code point left out."""
-    text = F.col(column)
-    variants = F.transform(
-        F.sequence(F.lit(1), F.length(text) + 1),
-        lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, F.lit(1))),
-    )
-    return rows.withColumn("_variant", F.explode(F.array_distinct(variants)))
+# Hashing every deletion costs the square of a text's length, so longer texts are keyed by their halves.
+LONG_TEXT = 512
 
 
-def within_one_edit(left: DataFrame, left_text: str, right: DataFrame, right_text: str) -> DataFrame:
+def within_one_edit(
+    left: DataFrame, left_text: str, right: DataFrame, right_text: str, long_text: int = LONG_TEXT
+) -> DataFrame:
     """All pairs of rows whose texts are equal or differ by one code point, with their ``distance``.
 
     Two such texts become equal when at most one code point is deleted from each, so an equi-join on
@@ -22,10 +17,37 @@ def within_one_edit(left: DataFrame, left_text: str, right: DataFrame, right_tex
     alphabet's size. The inputs must have distinct rows and no column name in common.
     """
     return (
-        _with_variants(left, left_text)
-        .join(_with_variants(right, right_text), "_variant")
+        _with_variants(left, left_text, long_text)
+        .join(_with_variants(right, right_text, long_text), "_variant")
         .drop("_variant")
-        .withColumn("distance", F.levenshtein(left_text, right_text))
-        .where(F.col("distance") <= 1)
+        .where(_at_most_one_edit(F.col(left_text), F.col(right_text)))
         .distinct()
+        .withColumn("distance", (F.col(left_text) != F.col(right_text)).cast("int"))
     )
+
+
+def _at_most_one_edit(a: Column, b: Column) -> Column:
+    """All after the first difference is equal. Unlike ``levenshtein``, this takes linear time."""
+    first_difference = F.array_position(F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y)), False)
+    rest = F.greatest(F.length(a), F.length(b)) - first_difference
+    return (F.abs(F.length(a) - F.length(b)) <= 1) & (F.right(a, rest) == F.right(b, rest))
+
+
+def _with_variants(rows: DataFrame, column: str, long_text: int) -> DataFrame:
+    """One row per join key. A text of just the limit's length gets both kinds, to meet its neighbours on each side."""
+    text = F.col(column)
+    deletions = F.when(F.length(text) <= long_text, _deletions(text)).otherwise(F.array())
+    halves = F.when(F.length(text) >= long_text, _halves(text)).otherwise(F.array())
+    return rows.withColumn("_variant", F.explode(F.array_union(deletions, halves)))
+
+
+def _deletions(text: Column) -> Column:
+    """Hashes of the text itself and of the text with one code point left out."""
+    places = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.transform(places, lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, F.lit(1))))
+
+
+def _halves(text: Column) -> Column:
+    """Hashes of both ends, each half as long as the shorter text of a pair. One edit spares at least one of them."""
+    sizes = F.shiftright(F.length(text), 1), F.shiftright(F.length(text) - 1, 1)
+    return F.array(*(F.xxhash64(end(text, size)) for size in sizes for end in (F.left, F.right)))

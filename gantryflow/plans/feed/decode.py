@@ -18,28 +18,42 @@ QUARANTINE = Layout(
     "quarantine", "msg_id bigint, topic string, partition_no int, offset_no bigint, reason string, payload string"
 )
 
-# Nearly all payloads list their fields in the usual order, with plain values. One pattern proves such a
-# payload valid and lifts out its values, several times faster than the careful reading the others get.
-# A text is captured with its opening quote, which tells an empty text from a missing one.
-_USUAL_VALUE = {
-    "string": r'("[^"\\\x00-\x1f]*+)"',
-    "bigint": r'(0|[1-9][0-9]{0,17}+)(?:\.0)?+',
-    "double": r"(-?+(?:0|[1-9][0-9]{0,17}+)(?:\.[0-9]++)?+)",
-}
-_USUAL_TIME = r"(0|[1-3][0-9]{0,9}+)(?:\.0)?+"
-_USUAL_FIELDS = "".join(
-    rf'(?:"{name}": ?+(?:{_USUAL_TIME if name == "time" else _USUAL_VALUE[kind]}|null)(?:, ?+(?=")|(?=\}})))?+'
-    for name, kind in RECORD_TYPES.items()
-)
-_USUAL = rf"\A\{{{_USUAL_FIELDS}(\}})\z"
+# Nearly all payloads list their fields in the usual order, with plain values and any unknown fields last. One
+# pattern proves such a payload valid and lifts out its values, several times faster than the careful reading
+# that the others get.
+_PLAIN_TEXT = r'[^"\\\x00-\x1f]*+'
+_PLAIN_INTEGER = r"(?:0|[1-9][0-9]{0,17}+)"
+_PLAIN_DECIMAL = rf"-?+{_PLAIN_INTEGER}(?:\.[0-9]++)?+"
+_PLAIN_TIME = r"(?:0|[1-3][0-9]{0,9}+)"
+_FIELD_END = r'(?:, ?+(?=")|(?=\}))'
+
+
+def _usual_field(name: str) -> str:
+    """A field that may be absent, as a pattern with two groups that together spell its value.
+
+    A text keeps its opening quote, which tells an empty text from a missing one. A number may be quoted.
+    """
+    if RECORD_TYPES[name] == "string":
+        value = rf'(")({_PLAIN_TEXT})"'
+    else:
+        whole = rf"({_PLAIN_TIME if name == 'time' else _PLAIN_INTEGER})(?:\.0)?+"
+        number = whole if RECORD_TYPES[name] == "bigint" else f"({_PLAIN_DECIMAL})"
+        value = f'{number}|"{number}"'
+    return f'(?:"{name}": ?+(?:{value}|null){_FIELD_END})?+'
+
+
+_UNKNOWN_NAME = f'"(?!(?:{"|".join(RECORD_FIELDS)})"){_PLAIN_TEXT}"'
+_UNKNOWN_FIELD = f'{_UNKNOWN_NAME}: ?+(?:"{_PLAIN_TEXT}"|{_PLAIN_DECIMAL}|true|false|null){_FIELD_END}'
+_USUAL = rf"\A *+\{{{''.join(map(_usual_field, RECORD_FIELDS))}(?:{_UNKNOWN_FIELD})*+(\}})[ \r\n]*+\z"
 
 _NUMBER_READERS = {"bigint": json_values.whole_number, "double": json_values.finite_number}
 
 
 def _lift_values(payload: Column) -> Column:
     """The nine values as texts and then the closing brace, which is missing for an unusual payload."""
-    groups = "\n".join(f"${number}" for number in range(1, len(RECORD_FIELDS) + 2))
-    return F.split(F.regexp_replace(payload, rf"{_USUAL}|\A(?s:.*+)", groups), "\n")
+    brace = 2 * len(RECORD_FIELDS) + 1
+    lines = "".join(f"${group}${group + 1}\n" for group in range(1, brace, 2)) + f"${brace}"
+    return F.split(F.regexp_replace(payload, rf"{_USUAL}|\A(?s:.*)", lines), "\n")
 
 
 def _usual_record(values: Column) -> Column:
@@ -91,7 +105,7 @@ def check_messages(feed: DataFrame) -> DataFrame:
     Number fields take numbers, quoted or not, and are 0 when absent or null. Unknown fields are
     ignored, and of a repeated name the last counts. The reasons for rejection are ``empty``,
     ``malformed`` and ``bad_field``; the fields of a rejected message mean nothing. No payload can make
-    the job fail.
+    the job fail. Half of an escaped surrogate pair, which UTF-8 cannot hold, becomes a question mark.
     """
     payload = F.col("payload")
     records = feed.withColumn("_values", _lift_values(payload)).withColumn("_record", _record())

@@ -46,7 +46,7 @@ class ParquetSource:
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
-            reader = reader.option("maxBytesPerTrigger", 2 * BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+            reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         rows = reader.parquet(_pattern_for(self.path) if Location(spark, self.path).is_file() else self.path)
         if self.topics:
             rows = rows.where(F.col("topic").isin(*self.topics))

@@ -31,6 +31,8 @@ BatchWriter = Callable[[DataFrame, int], None]
 _QUERY_SETTINGS = {
     # Few panes make many windows, so even a small shuffle is worth spreading over the cores.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    # A batch is cached for a few seconds only, which does not repay compressing it.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
     # State is kept off the heap, and each batch uploads only its changes.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

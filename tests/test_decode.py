@@ -52,7 +52,7 @@ def _field(value, kind):
     if value is None:
         return None if kind == "string" else 0
     if kind == "string" and isinstance(value, (str, bool)):
-        return json.dumps(value) if isinstance(value, bool) else str(value)
+        return json.dumps(value) if isinstance(value, bool) else value.encode(errors="replace").decode()
     if kind == "string" or not isinstance(value, str) or not _NUMBER.fullmatch(value):
         raise ValueError(value)
     if kind == "double" and math.isfinite(float(value)):
@@ -79,6 +79,7 @@ def _payloads():
     usual = {name: '"x"' if kind == "string" else "12" for name, kind in RECORD_TYPES.items()}
     objects = [list({**usual, name: value}.items()) for name in RECORD_FIELDS for value in _VALUES]
     objects += [[entry for entry in usual.items() if chance.random() < 0.7] for _ in range(300)]
+    objects += [[*usual.items(), ("lane", "1"), (name, value)] for name in _NAMES for value in _VALUES]
     for _ in range(1500):
         objects.append([(chance.choice(_NAMES), chance.choice(_VALUES)) for _ in range(chance.randrange(4))])
     whole = []

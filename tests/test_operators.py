@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gantryflow.operators.band_join import band_join
-from gantryflow.operators.edit_distance import within_one_edit
+from gantryflow.operators.edit_distance import LONG_TEXT, within_one_edit
 from gantryflow.operators.ordering import STRETCH_SECONDS, each_between, number_all, number_within, with_previous
 from gantryflow.operators.percentiles import exact_percentiles, histogram
 from gantryflow.operators.repeats import split_off_repeats
@@ -187,8 +187,17 @@ def _edits(a, b):
     return min(_edits(a[1:], b) + 1, _edits(a, b[1:]) + 1, _edits(a[1:], b[1:]) + (a[0] != b[0]))
 
 
-def test_texts_within_one_edit_are_all_found(spark):
+@pytest.mark.parametrize("long_text", [0, 2, LONG_TEXT])
+def test_texts_within_one_edit_are_all_found(spark, long_text):
     texts = ["".join(letters) for size in range(4) for letters in itertools.product("a汀汁😀", repeat=size)]
     rows = spark.createDataFrame([(text,) for text in texts], "a string")
     expected = [(a, b, _edits(a, b)) for a in texts for b in texts if _edits(a, b) <= 1]
-    assert_same_rows(within_one_edit(rows, "a", rows.toDF("b"), "b").collect(), expected)
+    assert_same_rows(within_one_edit(rows, "a", rows.toDF("b"), "b", long_text).collect(), expected)
+
+
+def test_very_long_texts_are_compared_whole(spark):
+    text = "".join(random.Random(3).choices("ab汀", k=100_001))
+    near = [text[:at] + new + text[at + cut :] for at in (0, 50_000, 100_000) for new, cut in (("x", 0), ("", 1))]
+    others = spark.createDataFrame([(other,) for other in [*near, text[:-2] + "xx"]], "b string")
+    found = within_one_edit(spark.createDataFrame([(text,)], "a string"), "a", others, "b")
+    assert_same_rows(found.select("b", "distance").collect(), [(other, 1) for other in near])
