@@ -1,14 +1,17 @@
--- uses: vehicle_trips
-WITH paths AS (
-    SELECT car, start_time_s, [route[i] FOR i IN range(1, sightings + 1) IF i = 1 OR route[i] <> route[i - 1]] AS path
-    FROM vehicle_trips
-), tallies AS (
-    SELECT route_length, path[i:i + route_length - 1] AS route,
-           count(DISTINCT (car, start_time_s)) AS trips, count(DISTINCT car) AS vehicles
-    FROM paths, unnest([3, 4, 5]) AS lengths(route_length), unnest(range(1, len(path) - route_length + 2)) AS starts(i)
+-- uses: sightings
+WITH stops AS (
+    SELECT car, trip,
+           list(card) OVER (PARTITION BY car, trip ORDER BY time_s, card ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS ahead
+    FROM sightings
+    WHERE card IS DISTINCT FROM from_card OR time_s - from_time_s > 1800
+), routes AS (
+    SELECT n::INT AS route_length, ahead[1:n] AS route, count(DISTINCT (car, trip)) AS trips,
+           count(DISTINCT car) AS vehicles
+    FROM stops, range(3, 6) AS lengths(n)
+    WHERE len(ahead) >= n
     GROUP BY ALL
 )
-SELECT route_length, (row_number() OVER (PARTITION BY route_length ORDER BY trips DESC, route))::INT AS rank_no,
+SELECT route_length, row_number() OVER (PARTITION BY route_length ORDER BY trips DESC, route)::INT AS rank_no,
        route, trips, vehicles
-FROM tallies
+FROM routes
 QUALIFY rank_no <= 100
