@@ -43,9 +43,13 @@ class Location:
 
     def create_text(self, text: str) -> None:
         """Write a small UTF-8 file. Fails if it exists."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
+        """Write a small file. Fails if it exists."""
         stream = self._system.create(self._path, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
 
