@@ -15,6 +15,10 @@ class Location:
     def __truediv__(self, name: str) -> "Location":
         return Location(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme and host, as other libraries need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         """Whether anything lies here."""
         return self._system.exists(self._path)
