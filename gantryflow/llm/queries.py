@@ -3,7 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantryflow.llm.corpus import read_embeddings
+from gantryflow.llm.corpus import read_documents, read_embeddings
+from gantryflow.llm.dedup.jaccard_join import jaccard_classes
+from gantryflow.llm.dedup.repeats import repeated_spans
+from gantryflow.llm.language_model.model import train_and_score
 from gantryflow.llm.search.no_random_access import exact_top_k
 from gantryflow.llm.search.projections import approximate_neighbours
 
@@ -18,3 +21,33 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every 20th vector, the 20 others with the largest inner product that the projected index finds."""
     vectors = read_embeddings(spark, data_dir)
     return approximate_neighbours(vectors.where(F.col("vec_id") % 20 == 0), vectors, k=20)
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model of nine tenths of them.
+
+    A document is ``held_out`` if the CRC-32 of its id's digits is divisible by 10. One without an id is scored, but
+    not learned from, and its ``held_out`` is null.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
+    model, scores = train_and_score(read_documents(spark, data_dir), ~held_out, order=3)
+    train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
+    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+
+
+def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's class, where documents link whose three-word shingles are at least 90 % similar."""
+    classes = jaccard_classes(read_documents(spark, data_dir), words=3, threshold=0.9)
+    return classes.select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document lies in 200 bytes that also stand elsewhere, and a digest of the rest."""
+    found = repeated_spans(read_documents(spark, data_dir), min_bytes=200, keep_first=False)
+    return found.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
