@@ -1,14 +1,21 @@
 """Each operator applied to its whole table of a corpus folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gantryflow.llm.corpus import read_documents, read_embeddings
+from gantryflow.llm.corpus import read_documents, read_embeddings, read_labels
 from gantryflow.llm.dedup.jaccard_join import jaccard_classes
 from gantryflow.llm.dedup.repeats import repeated_spans
 from gantryflow.llm.language_model.model import train_and_score
+from gantryflow.llm.licenses.scan import scan_licenses
+from gantryflow.llm.mixing.mixture import mix_sources, repeating
+from gantryflow.llm.quality.hierarchy import score_quality
 from gantryflow.llm.search.no_random_access import exact_top_k
 from gantryflow.llm.search.projections import approximate_neighbours
+from gantryflow.llm.tokens.encoding import encode
+from gantryflow.llm.tokens.tokenizer import installed_tokenizer
+
+BASE_LICENSE_PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
 
 
 def top_inner_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,3 +58,43 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's probability of being good. They have no URL, so the source is the host and the language the path."""
+    scores = score_quality(read_documents(spark, data_dir), read_labels(spark, data_dir), F.col("source"), F.col("lang"))
+    return scores.select("doc_id", "score", "keep", "evidence", "host_prior", "path_prior")
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words a mix of 150 % takes of every document, if the sources weigh 5, 2, 1 in turn and repeat once at most."""
+    return mix_sources(read_documents(spark, data_dir), repeating(5, 2, 1), share=1.5, max_epochs=2).usage()
+
+
+def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of tokens, and digests of its ids and of what they decode to."""
+    encoded = encode(read_documents(spark, data_dir), installed_tokenizer("word_bpe_49k.json"), with_decoded=True)
+    return encoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document where the three base phrases stand, their labels, and those together with the rules' own."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    return scan_licenses(read_documents(spark, data_dir), BASE_LICENSE_PHRASES).select(
+        "doc_id",
+        "n_words",
+        F.size("phrases").cast("long").alias("n_base"),
+        F.array_min("phrases.first_word").alias("first_word"),
+        F.array_max("phrases.first_word").alias("last_word"),
+        listed(F.col("phrases.label")).alias("base_labels"),
+        listed(F.concat("phrases.label", "detections.label")).alias("labels"),
+        "score",
+    )
