@@ -1,6 +1,4 @@
 """Algorithms on edge lists with the columns ``source`` and ``target``.
 
-They work with joins, pass by pass, and keep each pass's result in the shared folder. A road network of a few
-thousand links would spend all that time on scheduling. Ranks, paths and communities therefore count the edges
-first, and iterate inside tasks on a graph that is within their stated limit or has shrunk to it.
+They work with joins at every size, pass by pass, and keep each pass's result in the shared folder.
 """

@@ -1,108 +1,94 @@
-"""Communities of high modularity, by coarsening and the Louvain method (Blondel et al., 2008)."""
+"""Communities of high modularity, by a parallel Louvain method (Blondel et al., 2008) with refinement.
 
-from collections import Counter, defaultdict
+Nodes move to the neighbouring community where they gain the most, and then whole communities do, as the nodes of a
+coarser graph. At the end the original nodes may move once more. All gains are exact integers and all choices go by
+hash, so the result is the same on every run and under any partitioning.
+"""
+
+from itertools import count
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.operators.graphs.components import expand, relabel
-from gantryflow.session import ship_with_tasks
-from gantryflow.storage.workspace import materialize, staged
+from gantryflow.operators.graphs.components import expand
+from gantryflow.storage.workspace import staged
+
+# Nodes stop moving once all their moves together promise less modularity than this.
+LEAST_GAIN = 0.004
+
+
+def communities(edges: DataFrame, least_gain: float = LEAST_GAIN) -> DataFrame:
+    """``node`` and ``community`` for undirected edges with a whole ``weight``."""
+    both_ways = edges.select("source", "target", "weight").union(edges.select("target", "source", "weight"))
+    finest = ties = _summed(both_ways.toDF("node", "other", "weight"))
+    (volume,) = ties.agg(F.coalesce(F.sum("weight"), F.lit(0))).first()
 
-ship_with_tasks(__name__)
+    def alone(ties: DataFrame) -> DataFrame:
+        return ties.groupBy("node").agg(F.sum("weight").alias("degree"), F.col("node").alias("community"))
 
-# The most edges that one task finishes by itself.
-TASK_EDGES = 200_000
+    levels = []
+    while (moved := _move_nodes(ties, alone(ties), volume, least_gain)) is not None:
+        levels.append(moved.select("node", F.col("community").alias("leader")))
+        for end in ("node", "other"):
+            ties = ties.join(levels[-1].toDF(end, "leader"), end).drop(end).withColumnRenamed("leader", end)
+        ties = _summed(ties)
 
+    labels = expand(alone(ties).drop("degree"), levels, "community")
+    refined = _move_nodes(finest, alone(finest).drop("community").join(labels, "node"), volume, least_gain)
+    return labels if refined is None else refined.drop("degree")
 
-def communities(edges: DataFrame, task_edges: int = TASK_EDGES) -> DataFrame:
-    """``node`` and ``community`` for undirected edges with a whole ``weight``; the same on every run.
 
-    While the graph is large, half of its nodes stay put and the others join the neighbour among them
-    with whom they gain the most modularity.
+def _summed(ties: DataFrame) -> DataFrame:
+    return staged(ties.groupBy("node", "other").agg(F.sum("weight").alias("weight")))
+
+
+def _move_nodes(ties: DataFrame, nodes: DataFrame, volume: int, least_gain: float) -> DataFrame | None:
+    """``node``, ``degree`` and a better ``community`` than they have; None if no node can gain.
+
+    Moves made at the same time can spoil each other. So only a share of the nodes moves in each pass, and a pass that
+    does not raise the modularity is tried again with half as many. The best single move is always among them.
     """
-    ends = {"source": F.least("source", "target"), "target": F.greatest("source", "target")}
-    edges = _summed(edges.withColumns(ends))
-    total = edges.agg(F.sum("weight")).first()[0]
-    contractions = []
-    while edges.count() > task_edges:
-        degrees = _degrees(edges)
-        gains = materialize(_gains(edges, degrees, total))
-        contractions.append(staged(_leaders(degrees, gains, seed=len(contractions))))
-        edges = edges.limit(0) if gains.isEmpty() else _summed(relabel(edges, contractions[-1]))
-    labels = edges.groupBy().applyInPandas(lambda rows: _louvain(rows, total), "node bigint, community bigint")
-    return expand(materialize(labels), contractions, "community")
-
-
-def _summed(edges: DataFrame) -> DataFrame:
-    return materialize(edges.groupBy("source", "target").agg(F.sum("weight").alias("weight")))
-
-
-def _degrees(edges: DataFrame) -> DataFrame:
-    ends = edges.select(F.explode(F.array("source", "target")).alias("node"), "weight")
-    return ends.groupBy("node").agg(F.sum("weight").cast("double").alias("degree"))
-
-
-def _gains(edges: DataFrame, degrees: DataFrame, total: int) -> DataFrame:
-    """The edges, in both directions, that are heavier than chance would make them."""
-    between = edges.where(F.col("source") != F.col("target"))
-    for end in ("source", "target"):
-        between = between.join(degrees.toDF(end, f"{end}_degree"), end)
-    gain = F.col("weight") - F.col("source_degree") * F.col("target_degree") / (2 * total)
-    gaining = between.select("source", "target", gain.alias("gain")).where(F.col("gain") > 0)
-    return gaining.union(gaining.select("target", "source", "gain"))
-
-
-def _leaders(degrees: DataFrame, gains: DataFrame, seed: int) -> DataFrame:
-    def stays(end: str) -> Column:
-        return F.xxhash64(end, F.lit(seed)) >= 0
-
-    choices = (
-        gains.where(~stays("source") & stays("target"))
-        .groupBy(F.col("source").alias("node"))
-        .agg(F.max(F.struct("gain", "target"))["target"].alias("leader"))
+    judged, (quality, promised, best_node) = _judge(ties, nodes, volume)
+    if not promised:
+        return None
+    share = 0.6
+    for attempt in count():
+        is_drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(2**30)) < share * 2**30
+        destination = F.when(is_drawn | (F.col("node") == best_node), F.col("best")).otherwise(F.col("community"))
+        nodes = judged.select("node", "degree", destination.alias("community"))
+        tried, outcome = _judge(ties, nodes, volume)
+        if outcome[0] <= quality:
+            share /= 2
+            continue
+        judged, (quality, promised, best_node) = tried, outcome
+        if 2 * promised <= least_gain * volume**2:
+            return judged.select("node", "degree", "community")
+
+
+def _judge(ties: DataFrame, nodes: DataFrame, volume: int) -> tuple[DataFrame, tuple]:
+    """Each node's ``best`` community; and a figure that rises with modularity, all gains, and who gains most."""
+
+    def exact(name: str) -> Column:
+        return F.col(name).cast("decimal(18,0)")
+
+    # A loop goes wherever its node does, so it pulls towards no community.
+    toward = ties.join(nodes.select(F.col("node").alias("other"), F.col("community").alias("option")), "other")
+    pulls = toward.select("node", "option", F.when(F.col("node") != F.col("other"), F.col("weight")).otherwise(0))
+    options = (
+        nodes.select("node", F.col("community").alias("option"), F.lit(0).alias("pull"))
+        .union(pulls)
+        .groupBy("node", "option")
+        .agg(F.sum("pull").alias("pull"))
+        .join(nodes.groupBy(F.col("community").alias("option")).agg(F.sum("degree").alias("size")), "option")
+        .join(nodes, "node")
+    )
+    is_home = F.col("option") == F.col("community")
+    options = options.withColumn("others", F.col("size") - F.when(is_home, F.col("degree")).otherwise(0))
+    worth = (exact("pull") * F.lit(volume).cast("decimal(18,0)") - exact("degree") * exact("others")).alias("worth")
+    best, present = F.max(F.struct(worth, is_home, "option")), F.max(F.when(is_home, worth))
+    judged = staged(
+        options.groupBy("node", "degree", "community").agg(
+            best["option"].alias("best"), present.alias("worth"), (best["worth"] - present).alias("gain")
+        )
     )
-    return degrees.join(choices, "node", "left").select("node", F.coalesce("leader", "node").alias("leader"))
-
-
-def _louvain(edges: pd.DataFrame, total: int) -> pd.DataFrame:
-    """Move single nodes, then whole communities, and repeat until neither helps."""
-    listed = sorted(edges[["source", "target", "weight"]].itertuples(index=False, name=None))
-    alone = {node: node for edge in listed for node in edge[:2]}
-    community = alone
-    while True:
-        refined = _move_groups(listed, total, alone, community)
-        merged = _move_groups(listed, total, refined, refined)
-        if merged == community:
-            return pd.DataFrame({"node": list(community), "community": list(community.values())})
-        community = merged
-
-
-def _move_groups(edges: list[tuple], total: int, group: dict[int, int], community: dict[int, int]) -> dict[int, int]:
-    """Move each group of nodes to the community where it gains most, until none gains. Gains are exact."""
-    degree, ties = Counter(), defaultdict(Counter)
-    for source, target, weight in edges:
-        for near, far in ((group[source], group[target]), (group[target], group[source])):
-            degree[near] += weight
-            if near != far:
-                ties[near][far] += weight
-    home = {group[node]: community[node] for node in group}
-    volume = Counter()
-    for member, place in home.items():
-        volume[place] += degree[member]
-
-    moved = True
-    while moved:
-        moved = False
-        for member in sorted(home):
-            volume[home[member]] -= degree[member]
-            pull = Counter({home[member]: 0})
-            for other, weight in ties[member].items():
-                pull[home[other]] += weight
-            gain = {place: 2 * total * weight - degree[member] * volume[place] for place, weight in pull.items()}
-            best = max(gain, key=gain.get)
-            moved |= best != home[member]
-            home[member] = best
-            volume[best] += degree[member]
-    return {node: home[group[node]] for node in group}
+    return judged, judged.agg(F.sum("worth"), F.sum("gain"), F.max(F.struct("gain", "node"))["node"]).first()

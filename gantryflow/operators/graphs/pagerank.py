@@ -1,24 +1,15 @@
 """Weighted PageRank, run until it has converged."""
 
-import math
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.session import ship_with_tasks
-from gantryflow.storage.workspace import materialize
-
-ship_with_tasks(__name__)
+from gantryflow.storage.workspace import staged
 
-# The most edges that one task iterates over by itself.
-TASK_EDGES = 1_000_000
+# These many steps run as one plan, between two looks at the residual.
+_STEPS_PER_PASS = 8
 
 
-def pagerank(
-    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-13, task_edges: int = TASK_EDGES
-) -> DataFrame:
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-11) -> DataFrame:
     """``node`` and ``score`` for directed edges with a ``weight``. The scores sum to 1.
 
     One walker starts at every node and goes on with probability ``damping``. A node's score is its
@@ -27,34 +18,21 @@ def pagerank(
     ``edges`` is read several times.
     """
     leaving = edges.groupBy("source").agg(F.sum("weight").alias("leaving"))
-    chance = (damping * F.col("weight") / F.col("leaving")).alias("chance")
-    moves = edges.join(leaving, "source").select("source", "target", chance)
-    steps = math.ceil(math.log(tolerance * (1 - damping), damping))
-    if edges.count() <= task_edges:
-        kind = edges.schema["source"].dataType.simpleString()
-        visits = moves.groupBy().applyInPandas(lambda rows: _visits_in_task(rows, steps), f"node {kind}, visits double")
-        visits = materialize(visits)
-    else:
-        visits = _visits_by_joins(materialize(moves), steps)
-    return visits.select("node", (F.col("visits") / visits.agg(F.sum("visits")).scalar()).alias("score"))
-
-
-def _visits_by_joins(moves: DataFrame, steps: int) -> DataFrame:
-    nodes = moves.select(F.explode(F.array("source", "target")).alias("node")).distinct()
-    starts = visits = materialize(nodes.withColumn("visits", F.lit(1.0)))
-    for _ in range(steps):
-        carried = moves.join(visits.withColumnRenamed("node", "source"), "source").select(
-            F.col("target").alias("node"), (F.col("visits") * F.col("chance")).alias("visits")
-        )
-        visits = materialize(starts.unionByName(carried).groupBy("node").agg(F.sum("visits").alias("visits")))
-    return visits
-
-
-def _visits_in_task(moves: pd.DataFrame, steps: int) -> pd.DataFrame:
-    moves = moves.sort_values(["source", "target"])
-    codes, nodes = pd.factorize(pd.concat([moves["source"], moves["target"]]))
-    source, target = np.split(codes, 2)
-    chance, visits = moves["chance"].to_numpy(), np.ones(len(nodes))
-    for _ in range(steps):
-        visits = 1 + np.bincount(target, visits[source] * chance, len(nodes))
-    return pd.DataFrame({"node": nodes, "visits": visits})
+    onward = edges.join(leaving, "source").select("source", "target", damping * F.col("weight") / F.col("leaving"))
+    nodes = edges.select(F.explode(F.array("source", "target")).alias("node")).distinct()
+    # A move that nobody takes keeps each node in the result of a step.
+    moves = staged(onward.union(nodes.select("node", "node", F.lit(0.0))).toDF("node", "target", "chance"))
+
+    # The error shrinks by at least this factor in a pass, so the last change bounds what is left of it.
+    shrinking = damping**_STEPS_PER_PASS
+    visits = staged(nodes.withColumn("visits", F.lit(1 / (1 - damping))))
+    while True:
+        before = visits.withColumnRenamed("visits", "before")
+        for _ in range(_STEPS_PER_PASS):
+            arriving = moves.join(visits, "node").groupBy(F.col("target").alias("node"))
+            visits = arriving.agg((1 + F.sum(F.col("visits") * F.col("chance"))).alias("visits"))
+        visits = staged(visits)
+        difference = F.abs(F.col("visits") - F.col("before"))
+        change, total = visits.join(before, "node").agg(F.sum(difference), F.sum("visits")).first()
+        if total is None or change * shrinking <= tolerance * total * (1 - shrinking):
+            return visits.select("node", (F.col("visits") / F.lit(total)).alias("score"))

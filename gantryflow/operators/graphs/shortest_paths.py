@@ -1,83 +1,45 @@
 """Cheapest paths between all nodes that can reach each other."""
 
-import heapq
-from collections import defaultdict
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.session import ship_with_tasks
-from gantryflow.storage.workspace import materialize
-
-ship_with_tasks(__name__)
+from gantryflow.storage.workspace import staged
 
-# The most edges that are broadcast to all tasks.
-BROADCAST_EDGES = 200_000
-# A task is worth starting for about this many edge visits.
-_WORK_PER_TASK = 200_000
+# These many steps run as one plan, between two looks at whether any path still grows.
+_STEPS_PER_PASS = 4
 
-_PATHS = "source bigint, target bigint, cost bigint, links int, path array<bigint>"
 
-
-def shortest_paths(edges: DataFrame, broadcast_edges: int = BROADCAST_EDGES) -> DataFrame:
+def shortest_paths(edges: DataFrame) -> DataFrame:
     """``source``, ``target``, ``cost``, ``links`` and ``path`` for directed edges with a positive whole ``cost``.
 
     ``path`` lists the nodes after the source. Of equally cheap paths the one with the fewest links wins,
-    then the smallest. A small graph is broadcast, and the tasks share out the sources among them.
+    then the smallest. Step n extends the best paths of n links by one edge, until none of them is best any more.
     """
-    edges = materialize(edges.select("source", "target", "cost").where(F.col("source") != F.col("target")))
-    return _from_each_source(edges) if edges.count() <= broadcast_edges else _by_relaxation(edges)
-
-
-def _from_each_source(edges: DataFrame) -> DataFrame:
-    context = edges.sparkSession.sparkContext
-    listed = edges.collect()
-    leaving = defaultdict(list)
-    for source, target, cost in listed:
-        leaving[source].append((target, cost))
-    graph = context.broadcast(dict(leaving))
-
-    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for source in batch["source"].tolist():
-                yield pd.DataFrame(_dijkstra(graph.value, source))
-
-    tasks = min(4 * context.defaultParallelism, 1 + len(leaving) * len(listed) // _WORK_PER_TASK)
-    return edges.select("source").distinct().repartition(tasks, "source").mapInPandas(search, _PATHS)
-
-
-def _dijkstra(leaving: dict[int, list[tuple[int, int]]], source: int) -> Iterator[tuple]:
-    settled = {source}
-    frontier = sorted((cost, 1, [target]) for target, cost in leaving[source])
-    while frontier:
-        cost, links, path = heapq.heappop(frontier)
-        if path[-1] not in settled:
-            settled.add(path[-1])
-            yield source, path[-1], cost, links, path
-            for target, step in leaving.get(path[-1], ()):
-                if target not in settled:
-                    heapq.heappush(frontier, (cost + step, links + 1, [*path, target]))
-
-
-def _by_relaxation(edges: DataFrame) -> DataFrame:
-    """Pass n extends the best paths of n links by one edge, until none of them is best any more."""
-
-    def best_of(paths: DataFrame) -> DataFrame:
-        best = paths.groupBy("source", "target").agg(F.min(F.struct("cost", "links", "path")).alias("best"))
-        return materialize(best.select("source", "target", "best.*"))
-
-    onward = edges.toDF("target", "beyond", "step")
-    best, links = best_of(edges.withColumns({"links": F.lit(1), "path": F.array("target")})), 1
-    while not (frontier := best.where(F.col("links") == links)).isEmpty():
-        links += 1
-        longer = frontier.join(onward, "target").select(
-            "source",
-            F.col("beyond").alias("target"),
-            (F.col("cost") + F.col("step")).alias("cost"),
-            F.lit(links).alias("links"),
-            F.concat("path", F.array("beyond")).alias("path"),
-        )
-        best = best_of(best.unionByName(longer.where(F.col("source") != F.col("target"))))
-    return best
+    edges = staged(edges.select("source", "target", "cost").where(F.col("source") != F.col("target")))
+    onward = edges.toDF("end", "beyond", "step")
+    best, links = _best_of(edges.withColumns({"links": F.lit(1), "path": F.array("target")})), 1
+    while True:
+        for links in range(links, links + _STEPS_PER_PASS):
+            best = _best_of(_with_extensions(best, onward, links))
+        best, links = staged(best), links + 1
+        if best.where(F.col("links") == links).isEmpty():
+            return best
+
+
+def _with_extensions(paths: DataFrame, onward: DataFrame, links: int) -> DataFrame:
+    """The paths, and those of so many links made one longer. They are read once, so that plans do not double."""
+    kept = F.struct("target", "cost", "links", "path")
+    longer = F.struct(
+        F.col("beyond").alias("target"),
+        (F.col("cost") + F.col("step")).alias("cost"),
+        F.lit(links + 1).alias("links"),
+        F.array_append("path", F.col("beyond")).alias("path"),
+    )
+    continues = (F.col("target") == F.col("end")) & (F.col("links") == links) & (F.col("beyond") != F.col("source"))
+    both = F.when(F.col("beyond").isNull(), F.array(kept)).otherwise(F.array(kept, longer))
+    return paths.join(onward, continues, "left").select("source", F.inline(both))
+
+
+def _best_of(paths: DataFrame) -> DataFrame:
+    best = paths.groupBy("source", "target").agg(F.min(F.struct("cost", "links", "path")).alias("best"))
+    return best.select("source", "target", "best.*")

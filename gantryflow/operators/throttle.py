@@ -1,60 +1,24 @@
 """Lets an event through only if the last one let through lies far enough back.
 
-Each decision depends on the one before, which no window function expresses. A key with a bounded
-number of events is folded as one array. A busier key is resolved by pointer doubling, in which no
-task holds more than a share of its events.
+Each decision depends on the one before, which no window function expresses. So each event gets a pointer to the one
+that would pass after it, and the pointers are followed by doubling. Every long silence starts a chain of its own, so
+the passes grow only with the logarithm of the longest burst, and no task holds more than three pauses of a key.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
-from gantryflow.operators.temporal import as_of
 from gantryflow.storage.workspace import staged
 
-# The most events of one key that are gathered in one array: 8 MB of instants.
-FOLD_LIMIT = 1_000_000
 
-
-def throttle(events: DataFrame, key: str, pause: int, fold_limit: int = FOLD_LIMIT) -> DataFrame:
+def throttle(events: DataFrame, key: str, pause: int) -> DataFrame:
     """Of distinct (``key``, ``at``) rows, each key's first and then each first at least ``pause`` later.
 
-    ``at`` and ``pause`` are microseconds. ``events`` is read several times.
+    Every pass doubles both the length of the pointers and the known part of the chains. Events that no
+    pointer leads to cannot be on the rest of a chain and drop out.
     """
-    busy = events.groupBy(key).count().where(F.col("count") > fold_limit).select(key)
-    if busy.isEmpty():
-        return _by_folding(events, key, pause)
-    calm = _by_folding(events.join(busy, key, "left_anti"), key, pause)
-    return calm.unionByName(_by_doubling(events.join(busy, key, "left_semi"), key, pause))
-
-
-def _by_folding(events: DataFrame, key: str, pause: int) -> DataFrame:
-    """Go through a key's slots of one pause's length in order. At most one event of each can pass."""
-
-    def step(passed: Column, slot: Column) -> Column:
-        earliest = F.try_element_at(passed, F.lit(-1)) + pause
-        allowed = F.filter(slot, lambda at: earliest.isNull() | (at >= earliest))
-        return F.concat(passed, F.slice(allowed, 1, 1))
-
-    slots = events.groupBy(key, clock.slot("at", pause)).agg(F.sort_array(F.collect_list("at")).alias("slot"))
-    passed = F.aggregate(F.sort_array(F.collect_list("slot")), F.array().cast("array<bigint>"), step)
-    return slots.groupBy(key).agg(passed.alias("passed")).select(key, F.explode("passed").alias("at"))
-
-
-def _by_doubling(events: DataFrame, key: str, pause: int) -> DataFrame:
-    """Give each event a pointer ``to`` the one that would pass after it, and follow them from the first.
-
-    Every pass doubles both the length of the pointers and the known part of the chain. Events that no
-    pointer leads to cannot be on the rest of the chain and drop out.
-    """
-    # With time reversed, "the first event at or after" is an as-of lookup.
-    backwards = events.select(key, F.timestamp_micros(-F.col("at")).alias("valid_from"), F.col("at").alias("state"))
-    looked_up = as_of(events.select(key, "at"), backwards, [key], F.timestamp_micros(-F.col("at") - pause))
-    firsts = events.groupBy(key).agg(F.min("at").alias("first"))
-    is_first = (F.col("at") == F.col("first")).alias("on_chain")
-    pointers = staged(looked_up.join(firsts, key).select(key, "at", F.col("state").alias("to"), is_first))
-
-    on_chain = F.col("on_chain")
+    pointers, on_chain = staged(_pointers(events, key, pause)), F.col("on_chain")
     while not pointers.where(on_chain & F.col("to").isNotNull()).isEmpty():
         led_to = pointers.groupBy(key, F.col("to").alias("at")).agg(F.max(on_chain).alias("reached"))
         onward = pointers.select(key, F.col("at").alias("to"), F.col("to").alias("beyond"))
@@ -65,3 +29,25 @@ def _by_doubling(events: DataFrame, key: str, pause: int) -> DataFrame:
             .select(key, "at", F.col("beyond").alias("to"), (on_chain | F.col("reached")).alias("on_chain"))
         )
     return pointers.where(on_chain).select(key, "at")
+
+
+def _pointers(events: DataFrame, key: str, pause: int) -> DataFrame:
+    """Each event with the one it leads ``to``, and whether it is surely ``on_chain``: the first after an empty slot.
+
+    Time is cut into slots of one pause. An event's pause ends in the next slot, which also sees the events of the slot
+    after it. If neither has an event to offer, the next one follows an empty slot and needs no pointer.
+    """
+
+    def mark(slots_on: int, role: str) -> Column:
+        place = F.col("at") + (pause if role == "end_of_pause" else 0)
+        slot = clock.slot("at", pause) + slots_on
+        return F.struct(slot.alias("slot"), place.alias("place"), F.lit(role).alias("role"))
+
+    marks = events.select(key, "at", F.inline(F.array(mark(0, "event"), mark(-1, "lent"), mark(1, "end_of_pause"))))
+    is_end = F.col("role") == "end_of_pause"
+    backwards = Window.partitionBy(key, "slot").orderBy(F.desc("place"), is_end)
+    so_far, whole = (backwards.rowsBetween(Window.unboundedPreceding, end) for end in (0, Window.unboundedFollowing))
+    to = F.when(is_end, F.min(F.when(~is_end, F.col("at"))).over(so_far))
+    starts = (F.col("role") == "event") & F.lead("at").over(backwards).isNull() & ~F.max(is_end).over(whole)
+    found = marks.withColumns({"to": to, "on_chain": starts})
+    return found.groupBy(key, "at").agg(F.min("to").alias("to"), F.max("on_chain").alias("on_chain"))

@@ -26,11 +26,12 @@ FASTEST_PACE = 0.4
 _COST_UNITS = 1000
 
 
-def likely_ways(links: DataFrame, miss_chance: float = MISS_CHANCE) -> DataFrame:
-    """For pairs whose likeliest way is indirect: its ``usual_s``, and its ``stops`` with their usual seconds."""
+def likely_ways(links: DataFrame, hops: DataFrame, miss_chance: float = MISS_CHANCE) -> DataFrame:
+    """For hops whose likeliest way is indirect: its ``usual_s``, and its ``stops`` with their usual seconds."""
     cost = F.ceil((-F.log("turn_share") - math.log(miss_chance)) * _COST_UNITS)
     paths = shortest_paths(links.withColumn("cost", cost)).where(F.col("links") > 1)
-    legs = paths.select(
+    travelled = hops.select(F.col("from_card").alias("source"), F.col("to_card").alias("target")).distinct()
+    legs = paths.join(travelled, ["source", "target"], "left_semi").select(
         F.col("source").alias("from_card"),
         F.col("target").alias("to_card"),
         F.concat(F.array("source"), "path").alias("cards"),
@@ -50,7 +51,7 @@ def with_inferred_sightings(passages: DataFrame, miss_chance: float = MISS_CHANC
     """``car``, ``time_s`` and ``card`` of every sighting, and of the ``inferred`` ones between them."""
     steps = materialize(with_previous_sighting(sightings(passages)))
     links = neighbour_links(hops_among(steps))
-    ways = staged(likely_ways(links, miss_chance))
+    ways = staged(likely_ways(links, hops_among(steps), miss_chance))
     pace = duration() / F.col("usual_s")
     passed_at = F.col("from_time_s") + F.round(F.col("stop.after_s") * pace).cast("long")
     unseen = (

@@ -1,9 +1,10 @@
-"""The graph algorithms against brute force, both inside tasks and by joins."""
+"""The graph algorithms against brute force."""
 
 import itertools
 import math
 import random
 from collections import Counter, defaultdict
+from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pytest
@@ -18,8 +19,6 @@ from gantryflow.operators.proximity import proximity_clusters
 from gantryflow.plans.movement.network import checkpoint_importance, traffic_zones
 from tests.compare import assert_same_rows, stated
 
-IN_TASKS, BY_JOINS = 10**6, 5
-
 
 def _groups(labelled):
     groups = defaultdict(set)
@@ -60,7 +59,7 @@ def _hop_counts(data_dir):
     return [(*link, count) for link, count in Counter((hop["from_card"], hop["to_card"]) for hop in hops).items()]
 
 
-@pytest.mark.parametrize("limit", [IN_TASKS, BY_JOINS])
+@pytest.mark.parametrize("limit", [10**6, 5])
 def test_components_of_a_chain_a_star_and_pairs(spark, limit):
     pairs = [(f"c{n:03}", f"c{n + 1:03}") for n in range(80)] + [("hub", f"s{n}") for n in range(40)]
     pairs += [("x", "y"), ("y", "x"), ("alone", "alone")]
@@ -68,16 +67,14 @@ def test_components_of_a_chain_a_star_and_pairs(spark, limit):
     assert _groups(labels.collect()) == _components(pairs)
 
 
-@pytest.mark.parametrize("limit", [IN_TASKS, BY_JOINS])
-def test_pagerank_with_a_dead_end(spark, limit):
+def test_pagerank_with_a_dead_end(spark):
     edges = [(1, 2, 3), (1, 3, 1), (2, 1, 1), (2, 4, 5), (3, 2, 2), (5, 1, 1)]
     graph = spark.createDataFrame(edges, "source bigint, target bigint, weight bigint")
-    scores = dict(pagerank(graph, damping=0.4, tolerance=1e-6, task_edges=limit).collect())
-    assert scores == pytest.approx(_stationary(edges, 0.4), abs=2e-6)
+    scores = dict(pagerank(graph, damping=0.85, tolerance=1e-6).collect())
+    assert scores == pytest.approx(_stationary(edges, 0.85), abs=2e-6)
 
 
-@pytest.mark.parametrize("limit", [IN_TASKS, BY_JOINS])
-def test_shortest_paths_break_ties_by_links(spark, limit):
+def test_shortest_paths_break_ties_by_links(spark):
     chance = random.Random(8)
     cost = {pair: chance.randint(1, 3) for pair in chance.sample(list(itertools.permutations(range(7), 2)), 13)}
     best = {}
@@ -87,15 +84,14 @@ def test_shortest_paths_break_ties_by_links(spark, limit):
             best[nodes[0], nodes[-1]] = min(way, best.get((nodes[0], nodes[-1]), way))
     edges = [(*pair, price) for pair, price in cost.items()]
     graph = spark.createDataFrame(edges, "source bigint, target bigint, cost bigint")
-    assert_same_rows(shortest_paths(graph, limit).collect(), [(*ends, *way) for ends, way in best.items()])
+    assert_same_rows(shortest_paths(graph).collect(), [(*ends, *way) for ends, way in best.items()])
 
 
-@pytest.mark.parametrize("limit", [IN_TASKS, 40, BY_JOINS])
-def test_communities_of_a_ring_of_cliques(spark, limit):
+def test_communities_of_a_ring_of_cliques(spark):
     cliques = [range(start, start + 6) for start in range(0, 24, 6)]
     edges = [(a, b, 5) for clique in cliques for a, b in itertools.combinations(clique, 2)]
     edges += [(clique[-1], (clique[-1] + 1) % 24, 1) for clique in cliques]
-    labels = communities(spark.createDataFrame(edges, "source bigint, target bigint, weight bigint"), limit)
+    labels = communities(spark.createDataFrame(edges, "source bigint, target bigint, weight bigint"))
     assert _groups(labels.collect()) == {frozenset(clique) for clique in cliques}
 
 
@@ -120,19 +116,27 @@ def test_proximity_clusters_in_clumps_at_the_pole_and_on_the_date_line(spark):
     assert _groups(clustered.select("no", "cluster").collect()) == _components(close)
 
 
-def test_checkpoint_importance_is_the_walkers_long_run_share(spark, data_dir):
-    edges = _hop_counts(data_dir)
-    expected = [
-        (card, *(sum(edge[2] for edge in edges if edge[end] == card) for end in (1, 0)), score)
-        for card, score in _stationary(edges, 0.85).items()
-    ]
-    assert_same_rows(checkpoint_importance(spark, data_dir).collect(), expected)
-
-
-def test_traffic_stays_inside_the_zones(spark, data_dir, sample_dir):
-    edges, zones = _hop_counts(data_dir), traffic_zones(spark, data_dir).collect()
-    label = {row.card: row.zone_card for row in zones}
-    assert _modularity(edges, label) >= (0.55 if data_dir == sample_dir else 0.0)
-    assert all(label[card] == min(zone) for zone in _groups(label.items()) for card in zone)
-    assert all(row.hops == sum(edge[2] for edge in edges if row.card in edge[:2]) for row in zones)
-    assert_same_rows(traffic_zones(spark, data_dir).collect(), zones)
+@pytest.mark.parametrize("folder", ["awkward", "sample"])
+def test_importance_is_the_walkers_long_run_share(spark, awkward_dir, sample_dir, side_by_side, request, folder):
+    def case(folder):
+        data_dir = {"awkward": awkward_dir, "sample": sample_dir}[folder]
+        edges = _hop_counts(data_dir)
+        expected = [
+            (card, *(sum(edge[2] for edge in edges if edge[end] == card) for end in (1, 0)), score)
+            for card, score in _stationary(edges, 0.85).items()
+        ]
+        assert_same_rows(checkpoint_importance(spark, data_dir).collect(), expected)
+
+    side_by_side(request, case)
+
+
+def test_traffic_stays_inside_the_zones_which_are_the_same_on_every_run(spark, awkward_dir, sample_dir):
+    bars = {awkward_dir: 0.0, sample_dir: 0.58}
+    with ThreadPoolExecutor() as pool:
+        runs = list(pool.map(lambda data_dir: traffic_zones(spark, data_dir).collect(), [*bars, *bars]))
+    for data_dir, zones, again in zip(bars, runs, runs[len(bars) :]):
+        edges, label = _hop_counts(data_dir), {row.card: row.zone_card for row in zones}
+        assert _modularity(edges, label) >= bars[data_dir]
+        assert all(label[card] == min(zone) for zone in _groups(label.items()) for card in zone)
+        assert all(row.hops == sum(edge[2] for edge in edges if row.card in edge[:2]) for row in zones)
+        assert_same_rows(again, zones)
