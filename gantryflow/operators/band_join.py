@@ -6,29 +6,55 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
+from gantryflow.storage.workspace import staged
+
+# A good size for the parts of a slot in which every row meets every other.
+CROWD_ROWS = 1000
 
 
 def interval_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], interval: tuple[Column, Column], second: str, width: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    interval: tuple[Column, Column],
+    second: str,
+    width: int,
+    crowd: int | None = None,
 ) -> DataFrame:
     """Pairs with equal keys in which the right row's ``second`` lies in the left row's closed interval.
 
     A row is compared only with the rows of the ``width``-wide slots that its interval touches, so a busy key
     is spread over as many join keys as it has slots. The width should be near that of the intervals.
+
+    With ``crowd``, the right rows are counted first, and a slot with more is salted into parts of that size. Spark's
+    own skew handling would miss such a slot, which is small until its pairs are formed.
     """
     low, high = interval
+    place = [*keys, "_slot"]
     reaching = left.withColumn("_slot", F.explode(F.sequence(clock.slot(low, width), clock.slot(high, width))))
     placed = right.withColumn("_slot", clock.slot(second, width))
-    return reaching.join(placed, [*keys, "_slot"]).where(F.col(second).between(low, high)).drop("_slot")
+    if crowd is not None:
+        sizes = placed.groupBy(*place).agg(F.ceil(F.count("*") / crowd).alias("_parts"))
+        crowded, parts = staged(sizes.where(F.col("_parts") > 1)), F.coalesce("_parts", F.lit(1))
+        reaching = reaching.join(crowded, place, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+        placed = placed.join(crowded, place, "left").withColumn("_salt", F.pmod(F.xxhash64(*right.columns), parts))
+        reaching, placed, place = reaching.drop("_parts"), placed.drop("_parts"), [*place, "_salt"]
+    return reaching.join(placed, place).where(F.col(second).between(low, high)).drop("_slot", "_salt")
 
 
 def band_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], seconds: tuple[str, str], before: int, after: int
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    seconds: tuple[str, str],
+    before: int,
+    after: int,
+    crowd: int | None = None,
 ) -> DataFrame:
     """Pairs with equal keys whose right row is from ``before`` seconds earlier to ``after`` seconds later.
 
-    ``seconds`` names the left and the right time column.
+    ``seconds`` names the left and the right time column. See :func:`interval_join` for ``crowd``.
     """
     left_second, right_second = seconds
     band = F.col(left_second) - before, F.col(left_second) + after
-    return interval_join(left, right, keys, band, right_second, width=2 * (before + after + 1))
+    return interval_join(left, right, keys, band, right_second, 2 * (before + after + 1), crowd)

@@ -1,48 +1,83 @@
 """The vehicles that are most often seen near a watched one."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
-from gantryflow.operators.band_join import interval_join
+from gantryflow.operators.band_join import CROWD_ROWS, interval_join
 from gantryflow.operators.ordering import top_per_key
 from gantryflow.plans.movement.sightings import reads, sightings
 from gantryflow.sources.dataset import read_passages, read_table
+from gantryflow.storage.workspace import staged
 
 COMPANY_SECONDS = 30
 TOP_COMPANIONS = 5
 
+_PAIR = ["listed_car", "companion_car"]
+# A plate's ranking is narrowed down once its last place takes so many checkpoints, which chance meetings never reach.
+_DECIDING_CARDS = 3
+
 
 def companions(
-    passages: DataFrame, watchlist: DataFrame, seconds: int = COMPANY_SECONDS, count: int = TOP_COMPANIONS
+    passages: DataFrame,
+    watchlist: DataFrame,
+    seconds: int = COMPANY_SECONDS,
+    count: int = TOP_COMPANIONS,
+    crowd: int = CROWD_ROWS,
 ) -> DataFrame:
     """Per watched plate, the plates that accompanied it at the most checkpoints, then the most often.
 
-    A watched plate's sightings at a checkpoint are first packed into one row per minute, with a bit for each
-    second. A plate that is read all the time thus meets each passing vehicle two or three times, not sixty.
+    Most chance meetings happen at the most crowded checkpoint, which can add only one to a pair's checkpoints. So the
+    others are tallied first. Where they leave few contenders, only those are looked up there; the result is exact.
     """
-    reach = F.col("first_s") - seconds, F.col("last_s") + seconds
+    minutes = staged(_watched_minutes(passages, watchlist))
     others = sightings(passages).withColumnRenamed("car", "companion_car")
+    traffic = reads(passages).groupBy("card", clock.slot_start("time_s", clock.MINUTE).alias("minute_s")).count()
+    meetings = minutes.join(traffic, ["card", "minute_s"]).groupBy("card").agg(F.sum("count").alias("meetings"))
+    is_crowded = F.col("card") == F.lit(meetings.agg(F.max_by("card", "meetings")).first()[0])
+
+    def tally(watched: DataFrame, where: Column, keys: list[str], crowd: int | None) -> DataFrame:
+        reach = F.col("first_s") - seconds, F.col("last_s") + seconds
+        near = interval_join(watched.where(where), others.where(where), keys, reach, "time_s", 2 * seconds + 1, crowd)
+        return _tallies(near, seconds)
+
+    order = [F.desc("shared_cards"), F.desc("together"), F.col("companion_car")]
+    elsewhere = staged(tally(minutes, ~is_crowded, ["card"], crowd))
+    regulars = top_per_key(elsewhere.where(F.col("shared_cards") >= _DECIDING_CARDS), ["listed_car"], order, count)
+    bars = staged(regulars.where(F.col("rank_no") == count).select("listed_car", F.col("shared_cards").alias("bar")))
+    contenders = elsewhere.join(bars, "listed_car").where(F.col("shared_cards") + 1 >= F.col("bar")).drop("bar")
+
+    parts = (
+        contenders,
+        tally(minutes.join(contenders.select(*_PAIR), "listed_car"), is_crowded, ["card", "companion_car"], None),
+        elsewhere.join(bars, "listed_car", "left_anti"),
+        tally(minutes.join(bars, "listed_car", "left_anti"), is_crowded, ["card"], crowd),
+    )
+    sums = (F.sum(name).alias(name) for name in ("shared_cards", "together"))
+    ranked = top_per_key(reduce(DataFrame.unionByName, parts).groupBy(*_PAIR).agg(*sums), ["listed_car"], order, count)
+    return ranked.select("listed_car", "rank_no", "companion_car", "shared_cards", "together")
+
+
+def _tallies(near: DataFrame, seconds: int) -> DataFrame:
+    """``shared_cards`` and ``together`` of each pair. Every step combines its rows before it shuffles them."""
     offset = F.col("time_s") - F.col("minute_s")
     accompanied = F.col("seen_in").bitwiseAND(_bits_of_minute(offset - seconds, offset + seconds))
-    pair = ["listed_car", "companion_car"]
-    tallies = (
-        interval_join(_watched_minutes(passages, watchlist), others, ["card"], reach, "time_s", width=2 * seconds + 1)
-        .where((F.col("listed_car") != F.col("companion_car")) & (accompanied != 0))
-        .select(*pair, "card", "minute_s", accompanied.alias("accompanied"))
-        .repartition(*pair)
-        .groupBy(*pair, "card", "minute_s")
-        .agg(F.bit_count(F.bit_or("accompanied")).alias("together"))
-        .groupBy(*pair)
-        .agg(F.count_distinct("card").alias("shared_cards"), F.sum("together").alias("together"))
+    return (
+        near.where((F.col("listed_car") != F.col("companion_car")) & (accompanied != 0))
+        .groupBy(*_PAIR, "card", "minute_s")
+        .agg(F.bit_count(F.bit_or(accompanied)).alias("together"))
+        .groupBy(*_PAIR)
+        .agg(F.size(F.collect_set("card")).alias("shared_cards"), F.sum("together").alias("together"))
     )
-    order = [F.desc("shared_cards"), F.desc("together"), F.col("companion_car")]
-    ranked = top_per_key(tallies, ["listed_car"], order, count)
-    return ranked.select("listed_car", "rank_no", "companion_car", "shared_cards", "together")
 
 
 def _watched_minutes(passages: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """Per ``listed_car``, ``card`` and ``minute_s``: the seconds it was ``seen_in``, and the first and last."""
+    """Per ``listed_car``, ``card`` and ``minute_s``: the seconds it was ``seen_in``, and the first and last.
+
+    With a bit for each second, a plate that is read all the time meets each vehicle two or three times, not sixty.
+    """
     second = F.col("time_s") % clock.MINUTE
     return (
         reads(passages)

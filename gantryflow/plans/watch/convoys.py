@@ -1,19 +1,19 @@
 """Vehicles that travel together: they pass the same cameras within seconds, at several places and on several days.
 
-The number of chance meetings grows with the square of a camera's traffic, so most of them happen at the
-most crowded checkpoint, or on one day if clocks are stuck. A convoy must meet elsewhere too. The crowded
-part is therefore left out when pairs are formed, and is consulted only for the pairs found without it.
-The result is exact.
+The number of chance meetings grows with the square of a camera's traffic, so most of them happen at crowded
+checkpoints, or on one day if clocks are stuck. A convoy must meet elsewhere too. Each plate's most crowded checkpoints,
+or its most crowded day, are therefore left out when pairs are formed, and are consulted only for the pairs found
+without them. The least crowded of a convoy's meetings is left out for neither plate, so the result is exact.
 """
 
-from collections.abc import Callable
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, usable
-from gantryflow.operators.band_join import band_join
+from gantryflow.operators.band_join import CROWD_ROWS, band_join
 from gantryflow.operators.graphs.components import connected_components
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.storage.workspace import staged
@@ -24,84 +24,112 @@ MIN_DAYS = 2
 
 _CAMERA = ["card", "camera_id"]
 _PAIR = ["car_a", "car_b"]
-# Leaving out a day makes every remaining pair a candidate, so it must save this many times more than a checkpoint.
-_DAY_PENALTY = 10
+# Where a single meeting makes a pair a candidate, each meeting costs about this many times as much.
+_SINGLE_MEETING_COST = 10
 
 
-class _Crowd(NamedTuple):
-    """A checkpoint or day: whether it holds a read at some second, and at how many cards a convoy meets outside it."""
+class Sparing(NamedTuple):
+    """How many of each plate's most crowded cards or days are left out, and whether a convoy still has two cards."""
 
-    holds: Callable[[Column], Column]
-    cards_elsewhere: int
+    part: str
+    count: int
+    leaves_two_cards: bool
 
 
-def travelling_pairs(passages: DataFrame) -> DataFrame:
-    """Pairs of plates whose meetings cover at least three checkpoints and two days."""
+SPARINGS = (
+    Sparing("card", MIN_CARDS - 2, leaves_two_cards=True),
+    Sparing("card", MIN_CARDS - 1, leaves_two_cards=False),
+    Sparing("day", MIN_DAYS - 1, leaves_two_cards=False),
+)
+
+
+def travelling_pairs(passages: DataFrame, sparings: Sequence[Sparing] = SPARINGS, crowd: int = CROWD_ROWS) -> DataFrame:
+    """Pairs of plates whose meetings cover at least three checkpoints and two days.
+
+    All ``sparings`` give the same pairs; the one that leaves the fewest chance meetings is used.
+    """
     reads = passages.where(usable.sighting() & usable.known("camera_id")).select(*_CAMERA, "car", "time_s")
-    crowd = _most_crowded(reads)
-    # A meeting belongs where its earlier read lies. The later one may be just across the border of a day.
-    inside, just_after = crowd.holds(F.col("time_s")), crowd.holds(F.col("time_s") - MEETING_SECONDS)
-    found = _summary(_all_meetings(reads.where(~inside), followers=reads.where(~inside | ~just_after)))
-    found = staged(found.where(F.size("met.cards") >= crowd.cards_elsewhere))
-    more = _summary(_meetings_of(found.select(*_PAIR), reads.where(inside | just_after)))
-
-    def count_of(field: str) -> Column:
-        return F.size(F.coalesce(F.array_union(f"met.{field}", f"more.{field}"), f"met.{field}")).cast("long")
-
-    pairs = found.join(more.withColumnRenamed("met", "more"), _PAIR, "left").select(
-        *_PAIR,
-        count_of("cards").alias("shared_cards"),
-        count_of("days").alias("shared_days"),
-        F.least("met.first", "more.first").alias("first_time_s"),
+    sparing, plates = _eligible_plates(reads, sparings)
+    reads = staged(reads.distinct().join(plates, "car"))
+
+    def is_open(second: Column) -> Column:
+        return ~F.array_contains("spared", _part(sparing, second))
+
+    # A meeting belongs to the day of its earlier read. The later one may be just across midnight.
+    leaders = reads.where(is_open(F.col("time_s")))
+    followers = _as_other(reads.where(is_open(F.col("time_s")) | is_open(F.col("time_s") - MEETING_SECONDS)))
+    met = _meetings(band_join(leaders, followers, _CAMERA, ("time_s", "other_s"), 0, MEETING_SECONDS, crowd))
+    tallies = met.groupBy(*_PAIR).agg((F.min("card") < F.max("card")).alias("at_two_cards"))
+    candidates = staged(tallies.where(F.col("at_two_cards") | (not sparing.leaves_two_cards)).select(*_PAIR))
+
+    all_met = met.join(candidates, _PAIR, "left_semi").unionByName(_spared_meetings(candidates, plates, reads, sparing))
+    pairs = all_met.groupBy(*_PAIR).agg(
+        F.size(F.collect_set("card")).cast("long").alias("shared_cards"),
+        F.size(F.collect_set(clock.slot("time_s", clock.DAY))).cast("long").alias("shared_days"),
+        F.min("time_s").alias("first_time_s"),
     )
     return pairs.where((F.col("shared_cards") >= MIN_CARDS) & (F.col("shared_days") >= MIN_DAYS))
 
 
-def _most_crowded(reads: DataFrame) -> _Crowd:
-    """The checkpoint or day that is best left out when pairs are formed."""
-    day = clock.slot("time_s", clock.DAY).alias("day")
-    hours = reads.groupBy("card", day, clock.slot("time_s", clock.HOUR)).count()
-    chance_meetings = F.sum(F.col("count").cast("double") * (F.col("count") - 1)).alias("meetings")
-    parts = hours.groupingSets([["card"], ["day"]], "card", "day").agg(chance_meetings)
-    worst_card, worst_day, total = parts.agg(
-        *(F.max(F.when(usable.known(part), F.struct("meetings", part))) for part in ("card", "day")),
-        F.sum(F.when(usable.known("card"), F.col("meetings"))),
-    ).first()
-    if total is None:
-        return _Crowd(lambda _: F.lit(False), MIN_CARDS)
-    if (total - worst_day.meetings) * _DAY_PENALTY < total - worst_card.meetings:
-        return _Crowd(lambda second: clock.slot(second, clock.DAY) == worst_day.day, 1)
-    return _Crowd(lambda _: F.col("card") == worst_card.card, MIN_CARDS - 1)
-
-
-def _all_meetings(leaders: DataFrame, followers: DataFrame) -> DataFrame:
-    others = followers.distinct().withColumnsRenamed({"car": "other", "time_s": "other_s"})
-    met = band_join(leaders.distinct(), others, _CAMERA, ("time_s", "other_s"), 0, MEETING_SECONDS)
-    return met.where(F.col("car") != F.col("other"))
-
-
-def _meetings_of(pairs: DataFrame, reads: DataFrame) -> DataFrame:
-    """Meetings of given pairs only: each read of the less seen plate looks for a read of the other."""
-    plates = pairs.select(F.explode(F.array(*_PAIR)).alias("car")).distinct()
-    reads = reads.join(plates, "car", "left_semi").distinct()
-    seen = reads.groupBy("car").count()
-    sized = pairs.join(seen.toDF("car_a", "seen_a"), "car_a").join(seen.toDF("car_b", "seen_b"), "car_b")
-    ordered = F.when(F.col("seen_a") <= F.col("seen_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
-    probes = sized.select(ordered[0].alias("car"), ordered[1].alias("other")).join(reads, "car")
-    others = reads.withColumnsRenamed({"car": "other", "time_s": "other_s"})
-    return band_join(probes, others, [*_CAMERA, "other"], ("time_s", "other_s"), MEETING_SECONDS, MEETING_SECONDS)
-
-
-def _summary(meetings: DataFrame) -> DataFrame:
-    """Per pair, ``met``: its distinct cards and days, which the network and the calendar bound, and its first time."""
-    earlier = F.least("time_s", "other_s")
-    met = F.struct(
-        F.collect_set("card").alias("cards"),
-        F.collect_set(clock.slot(earlier, clock.DAY)).alias("days"),
-        F.min(earlier).alias("first"),
+def _eligible_plates(reads: DataFrame, sparings: Sequence[Sparing]) -> tuple[Sparing, DataFrame]:
+    """The cheapest sparing, and the plates with enough cards and days: how often ``seen``, and what is ``spared``."""
+    dated = reads.withColumn("day", clock.slot("time_s", clock.DAY))
+    minutes = dated.groupBy("card", "day", clock.slot("time_s", clock.MINUTE)).count()
+    crowding = minutes.groupBy("card", "day").agg((F.sum(F.col("count") ** 2) / F.sum("count")).alias("company"))
+    crowding = staged(crowding)
+    measures = F.count("*").alias("seen"), F.min("time_s").alias("first_s")
+    visits = staged(dated.groupBy("car", "card", "day").agg(*measures))
+    visits = visits.join(crowding, ["card", "day"])
+    for part in ("card", "day"):
+        visits = visits.join(crowding.groupBy(part).agg(F.max("company").alias(f"{part}_company")), part)
+
+    # The network and the calendar bound what a plate gathers here.
+    gathered = {part: F.collect_set(F.struct(f"{part}_company", part)) for part in ("card", "day")}
+    ranked = {part: F.sort_array(parts, asc=False)[part] for part, parts in gathered.items()}
+    plates = visits.groupBy("car").agg(
+        *(parts.alias(f"{part}s") for part, parts in ranked.items()),
+        F.sum("seen").alias("seen"),
+        (F.max("day") - clock.slot(F.min("first_s") - MEETING_SECONDS, clock.DAY) + 1).alias("days_spanned"),
     )
+    plates = staged(plates.where((F.size("cards") >= MIN_CARDS) & (F.col("days_spanned") >= MIN_DAYS)))
+
+    def spared(sparing: Sparing) -> Column:
+        return F.slice(f"{sparing.part}s", 1, sparing.count).alias("spared")
+
+    def cost(sparing: Sparing) -> Column:
+        meetings = F.when(~F.array_contains(spared(sparing), F.col(sparing.part)), F.col("seen") * F.col("company"))
+        return F.coalesce(F.sum(meetings), F.lit(0)) * (1 if sparing.leaves_two_cards else _SINGLE_MEETING_COST)
+
+    _, cheapest = min(zip(visits.join(plates.drop("seen"), "car").agg(*map(cost, sparings)).first(), sparings))
+    return cheapest, plates.select("car", "seen", spared(cheapest))
+
+
+def _spared_meetings(pairs: DataFrame, plates: DataFrame, reads: DataFrame, sparing: Sparing) -> DataFrame:
+    """The meetings of given pairs where either plate was left out. The less seen plate looks for the other."""
+    for side in "ab":
+        pairs = pairs.join(plates.toDF(*(f"{name}_{side}" for name in plates.columns)), f"car_{side}")
+    ordered = F.when(F.col("seen_a") <= F.col("seen_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
+    part = F.explode(F.array_union("spared_a", "spared_b")).alias("part")
+    wanted = pairs.select(ordered[0].alias("car"), ordered[1].alias("other"), part)
+    parts = F.sequence(*(_part(sparing, F.col("time_s") - earlier) for earlier in (MEETING_SECONDS, 0)))
+    probes = wanted.join(reads.withColumn("part", F.explode(parts)), ["car", "part"])
+    keys, seconds = [*_CAMERA, "other"], ("time_s", "other_s")
+    return _meetings(band_join(probes, _as_other(reads), keys, seconds, MEETING_SECONDS, MEETING_SECONDS))
+
+
+def _part(sparing: Sparing, second: Column) -> Column:
+    return F.col("card") if sparing.part == "card" else clock.slot(second, clock.DAY)
+
+
+def _as_other(reads: DataFrame) -> DataFrame:
+    return reads.select(*_CAMERA, F.col("car").alias("other"), F.col("time_s").alias("other_s"))
+
+
+def _meetings(close_reads: DataFrame) -> DataFrame:
+    """The pair, ``card`` and earlier ``time_s`` of each two close reads of different plates."""
     pair = F.least("car", "other").alias("car_a"), F.greatest("car", "other").alias("car_b")
-    return meetings.groupBy(*pair).agg(met.alias("met"))
+    earlier = F.least("time_s", "other_s").alias("time_s")
+    return close_reads.where(F.col("car") != F.col("other")).select(*pair, "card", earlier)
 
 
 def travelling_groups(passages: DataFrame, watchlist: DataFrame) -> DataFrame:

@@ -5,6 +5,9 @@ import random
 import pytest
 
 from gantryflow.catalog import REPORTS
+from gantryflow.plans.watch.companions import companions
+from gantryflow.plans.watch.convoys import SPARINGS, travelling_pairs
+from gantryflow.sources.dataset import read_passages, read_table
 from tests import made_up
 from tests.compare import assert_same_table, stated
 from tests.made_up import DAY, MONDAY
@@ -45,3 +48,30 @@ def test_with_half_of_the_rows_on_one_key(spark, crowded_dirs, side_by_side, req
         assert_same_table(REPORTS[name](spark, crowded_dirs[kind]), stated(crowded_dirs[kind], name))
 
     side_by_side(request, case)
+
+
+@pytest.fixture(scope="module")
+def jammed_dir(tmp_path_factory):
+    """Made-up traffic with two crowded checkpoints, a camera whose clock is stuck, and meetings around midnights."""
+    chance, plates = random.Random(3), [f"CAR{number}" for number in range(40)]
+    crowds = [(card, MONDAY + day * DAY) for card in (1, 2) for day in (1, 3)]
+    places = [(card, midnight + chance.randint(-40, 40)) for card, midnight in crowds for _ in range(60)]
+    places += [(3, MONDAY)] * 25 + [(chance.randint(4, 9), MONDAY + DAY + chance.randint(-50, 50)) for _ in range(90)]
+    passages = [made_up.passage(number, chance.choice(plates), *place) for number, place in enumerate(places)]
+    watchlist = [{"car": car} for car in plates]
+    return made_up.write_tables(tmp_path_factory.mktemp("jammed"), passages=passages, watchlist=watchlist)
+
+
+@pytest.mark.parametrize("sparing", SPARINGS)
+def test_convoys_are_exact_whatever_is_spared_and_salted(spark, jammed_dir, side_by_side, request, sparing):
+    def case(sparing):
+        expected = stated(jammed_dir, "convoy_pairs")
+        assert expected.num_rows > 30
+        assert_same_table(travelling_pairs(read_passages(spark, jammed_dir), [sparing], crowd=4), expected)
+
+    side_by_side(request, case)
+
+
+def test_companions_are_exact_when_crowded_slots_are_salted(spark, jammed_dir):
+    found = companions(read_passages(spark, jammed_dir), read_table(spark, jammed_dir, "watchlist"), crowd=4)
+    assert_same_table(found, stated(jammed_dir, "watchlist_companions"))

@@ -129,9 +129,10 @@ def test_a_window_must_be_a_multiple_of_its_step():
         Sliding(90, 60)
 
 
-def test_band_join_finds_exactly_the_close_pairs(events):
+@pytest.mark.parametrize("crowd", [None, 2])
+def test_band_join_finds_exactly_the_close_pairs(events, crowd):
     expected = [(key, a, b) for key, a in EVENTS for b in TIMELINES[key] if -7 <= b - a <= 900]
-    found = band_join(events, events.toDF("key", "other"), ["key"], ("second", "other"), 7, 900)
+    found = band_join(events, events.toDF("key", "other"), ["key"], ("second", "other"), 7, 900, crowd)
     assert_same_rows(found.collect(), expected)
 
 
@@ -171,14 +172,14 @@ def test_versions_and_as_of_follow_each_timeline(spark, events):
     assert_same_rows(found.collect(), [(*event, in_force(*event)) for event in EVENTS])
 
 
-@pytest.mark.parametrize("fold_limit", [100, 1000])
-def test_throttling_by_folding_and_by_pointer_doubling(events, fold_limit):
+@pytest.mark.parametrize("pause", [7, GAP, 5 * GAP])
+def test_throttling_equals_going_through_the_events_one_by_one(events, pause):
     expected = []
     for key, second in EVENTS:
-        if not expected or expected[-1][0] != key or second * 10**6 >= expected[-1][1] + GAP * 10**6:
+        if not expected or expected[-1][0] != key or second * 10**6 >= expected[-1][1] + pause * 10**6:
             expected.append((key, second * 10**6))
     instants = events.select("key", (F.col("second") * 10**6).alias("at"))
-    assert_same_rows(throttle(instants, "key", GAP * 10**6, fold_limit).collect(), expected)
+    assert_same_rows(throttle(instants, "key", pause * 10**6).collect(), expected)
 
 
 def _edits(a, b):
