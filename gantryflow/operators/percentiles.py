@@ -13,6 +13,11 @@ def histogram(rows: DataFrame, keys: Sequence[Column | str], value: Column) -> D
     return rows.groupBy(*keys, value.alias("value")).count()
 
 
+def coarsened(counts: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A :func:`histogram` by fewer keys, without going back to the rows."""
+    return counts.groupBy(*keys, "value").agg(F.sum("count").alias("count"))
+
+
 def exact_percentiles(
     counts: DataFrame, keys: Sequence[str], percents: Mapping[str, int], band: Column | None = None
 ) -> DataFrame:

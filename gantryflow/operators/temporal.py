@@ -1,8 +1,8 @@
 """States that change over time: their periods of validity, and the state in force at an instant.
 
-Both operators take *states*: rows of the keys, ``valid_from`` and a non-null ``state``, at most one per
-key and instant. A null ``valid_from`` means "from the beginning". Both work per key and hour, and pass
-only one summary per hour along a key's timeline.
+The operators take *states*: rows of the keys, ``valid_from`` and a non-null ``state``, at most one per
+key and instant. A null ``valid_from`` means "from the beginning". A key's timeline is cut into minutes, which
+different tasks sort, and only one summary per minute is passed along it.
 """
 
 from collections.abc import Sequence
@@ -11,33 +11,35 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
+from gantryflow.storage.workspace import staged
 
-_BEFORE_ALL_HOURS = -(2**62)
+_BEFORE_ALL_MINUTES = -(2**62)
+_END_OF_TIME = 2**62
 
 
-def _hour(instant: Column | str) -> Column:
-    return F.coalesce(clock.slot(F.unix_seconds(instant), clock.HOUR), F.lit(_BEFORE_ALL_HOURS))
+def _minute(instant: Column | str) -> Column:
+    return F.coalesce(clock.slot(F.unix_seconds(instant), clock.MINUTE), F.lit(_BEFORE_ALL_MINUTES))
 
 
 def versions(states: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The states that differ from the one before, with ``version_no`` and ``valid_to``."""
-    piece = [*keys, "_hour"]
-    in_hour = Window.partitionBy(*piece).orderBy("valid_from")
+    piece = [*keys, "_minute"]
+    in_minute = Window.partitionBy(*piece).orderBy("valid_from")
     local = (
-        states.withColumn("_hour", _hour("valid_from"))
-        .withColumn("_same", F.col("state").eqNullSafe(F.lag("state").over(in_hour)))
+        states.withColumn("_minute", _minute("valid_from"))
+        .withColumn("_same", F.col("state").eqNullSafe(F.lag("state").over(in_minute)))
         .where(~F.col("_same"))
-        .withColumns({"_no": F.row_number().over(in_hour), "_next": F.lead("valid_from").over(in_hour)})
+        .withColumns({"_no": F.row_number().over(in_minute), "_next": F.lead("valid_from").over(in_minute)})
     )
-    hours = local.groupBy(*piece).agg(
+    minutes = local.groupBy(*piece).agg(
         F.min_by(F.struct("state", "valid_from", "_next"), "_no").alias("first"),
         F.max_by("state", "_no").alias("last"),
         F.count("*").alias("size"),
     )
-    forwards = Window.partitionBy(*keys).orderBy("_hour")
-    later = Window.partitionBy(*keys).orderBy(F.desc("_hour")).rowsBetween(Window.unboundedPreceding, -1)
+    forwards = Window.partitionBy(*keys).orderBy("_minute")
+    later = Window.partitionBy(*keys).orderBy(F.desc("_minute")).rowsBetween(Window.unboundedPreceding, -1)
     first_change = F.when(F.col("_repeats") == 1, F.col("first._next")).otherwise(F.col("first.valid_from"))
-    links = hours.withColumn(
+    links = minutes.withColumn(
         "_repeats", F.col("first.state").eqNullSafe(F.lag("last").over(forwards)).cast("int")
     ).select(
         *piece,
@@ -64,19 +66,18 @@ def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], instant: Colu
     Rows and states are sorted together, not joined, so the cost stays near their sum even for a key
     that has very many of both.
     """
-    piece = [*keys, "_hour"]
-    asked = rows.withColumns({"_at": instant, "_hour": _hour(instant), "_turn": F.lit(2)})
-    changes = states.select(
-        *keys, "state", F.col("valid_from").alias("_at"), _hour("valid_from").alias("_hour"), F.lit(1).alias("_turn")
-    )
+    piece = [*keys, "_minute"]
+    asked = rows.withColumns({"_at": instant, "_minute": _minute(instant), "_turn": F.lit(2)})
+    changes = states.select(*keys, "state", F.col("valid_from").alias("_at"))
+    changes = changes.withColumns({"_minute": _minute("_at"), "_turn": F.lit(1)})
     closing = (
         changes.unionByName(asked.select(*piece).distinct(), allowMissingColumns=True)
         .groupBy(*piece)
         .agg(F.max_by("state", F.struct("_turn", "_at")).alias("state"))
     )
-    earlier_hours = Window.partitionBy(*keys).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_minutes = Window.partitionBy(*keys).orderBy("_minute").rowsBetween(Window.unboundedPreceding, -1)
     opening = closing.select(
-        *piece, F.last("state", ignorenulls=True).over(earlier_hours).alias("state"), F.lit(0).alias("_turn")
+        *piece, F.last("state", ignorenulls=True).over(earlier_minutes).alias("state"), F.lit(0).alias("_turn")
     )
     so_far = Window.partitionBy(*piece).orderBy("_at", "_turn").rowsBetween(Window.unboundedPreceding, 0)
     return (
@@ -86,3 +87,27 @@ def as_of(rows: DataFrame, states: DataFrame, keys: Sequence[str], instant: Colu
         .where(F.col("_turn") == 2)
         .select(*rows.columns, "state")
     )
+
+
+def by_period(rows: DataFrame, states: DataFrame, keys: Sequence[str], instant: Column) -> DataFrame:
+    """The same as :func:`as_of`, for states that are few beside the rows and change on a schedule.
+
+    The rows are read once and never sorted. They join the states' periods, which Spark broadcasts while their written
+    size allows it. Time is cut into about as many slots as a key has states, so a row meets only a period or two.
+    """
+    since, timeline = F.unix_micros("valid_from"), Window.partitionBy(*keys).orderBy("valid_from")
+    periods = states.select(*keys, "state", since.alias("_since"), F.lead(since).over(timeline).alias("_until"))
+    periods = staged(periods.fillna({"_until": _END_OF_TIME}))
+    per_key = F.try_divide(F.count("*"), F.count_if(F.col("_until") == _END_OF_TIME))
+    extent = periods.agg(F.min("_since"), F.max("_since"), F.ceil(per_key)).first()
+    first, last, slots = (value or 1 for value in extent)
+
+    def slot(micros: Column | str) -> Column:
+        return clock.slot(F.least(F.greatest(micros, F.lit(first)), F.lit(last)) - first, (last - first) // slots + 1)
+
+    at = F.unix_micros(instant)
+    slotted = periods.withColumn("_slot", F.explode(F.sequence(slot("_since"), slot("_until"))))
+    meets = [*(F.col(key) == F.col(f"_{key}") for key in keys), F.col("_slot") == slot(at)]
+    holds = [F.coalesce(F.col("_since") <= at, F.lit(True)), at < F.col("_until")]
+    joined = rows.join(slotted.withColumnsRenamed({key: f"_{key}" for key in keys}), meets + holds, "left")
+    return joined.select(*rows.columns, "state")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gantryflow.functions import usable
 from gantryflow.operators.ordering import first_per_key
-from gantryflow.operators.temporal import as_of, versions
+from gantryflow.operators.temporal import by_period, versions
 from gantryflow.plans.checkpoints.load import all_entries
 from gantryflow.plans.checkpoints.locations import card_number, lookup_status, stored_position
 from gantryflow.sources.dataset import each_passage_once, read_passages, read_table
@@ -35,7 +35,7 @@ def coordinates_at_arrival(passages: DataFrame, stored: DataFrame, lines: DataFr
     entry = F.struct(stored_position(), "source_line_id").alias("state")
     states = _entries_in_force(stored, lines).select(card_number(F.col("card")).alias("card"), "valid_from", entry)
     asked = each_passage_once(passages, "card", "arrived_at")
-    return as_of(asked, states.where(usable.known("card")), ["card"], F.col("arrived_at")).select(
+    return by_period(asked, states.where(usable.known("card")), ["card"], F.col("arrived_at")).select(
         "passage_id",
         "card",
         lookup_status(F.col("state"), F.col("state.position")).alias("status"),

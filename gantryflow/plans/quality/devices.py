@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, usable
-from gantryflow.operators.percentiles import exact_percentiles, histogram
+from gantryflow.operators.percentiles import coarsened, exact_percentiles, histogram
 from gantryflow.sources.dataset import read_passages
+from gantryflow.storage.workspace import staged
 
 OUTAGE_SECONDS = 2 * clock.HOUR
 # A camera is judged from this many readings on, and is suspect when its median is off by this share.
@@ -80,17 +81,14 @@ def speed_bias(
 ) -> DataFrame:
     """Each camera's exact median speed against that of its whole checkpoint."""
     readings = passages.where(usable.known("card", "camera_id") & usable.speed())
-    band = F.floor("value")
-
-    def medians(keys: list[str], name: str) -> DataFrame:
-        return exact_percentiles(histogram(readings, keys, F.col("speed")), keys, {name: 50}, band)
-
+    counts, band = staged(histogram(readings, ["card", "camera_id"], F.col("speed"))), F.floor("value")
+    cards = exact_percentiles(coarsened(counts, ["card"]), ["card"], {"card_median": 50}, band)
     camera, card = F.col("camera_median"), F.col("card_median")
     return (
-        medians(["card", "camera_id"], "camera_median")
+        exact_percentiles(counts, ["card", "camera_id"], {"camera_median": 50}, band)
         .withColumnRenamed("total", "passages")
         .where(F.col("passages") >= min_readings)
-        .join(medians(["card"], "card_median").drop("total"), "card")
+        .join(cards.drop("total"), "card")
         .withColumns({"ratio": F.try_divide(camera, card), "suspect": F.abs(camera - card) > card * tolerance})
     )
 

@@ -4,10 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, usable
-from gantryflow.operators.percentiles import exact_percentiles, histogram
+from gantryflow.operators.percentiles import coarsened, exact_percentiles, histogram
 from gantryflow.operators.sliding import Sliding, window_end
 from gantryflow.plans.feed.metrics import SPEED_WINDOWS, mean_speed, window_speed_sums
 from gantryflow.sources.dataset import read_passages
+from gantryflow.storage.workspace import staged
 
 # An estimated quantile is off by at most one in this many positions.
 QUANTILE_ACCURACY = 2000
@@ -31,14 +32,13 @@ def speed_profile(passages: DataFrame) -> DataFrame:
         clock.hour_of_day("time_s").alias("hour_of_day"),
         "speed",
     )
-
-    def percentiles(keys: list[str], **percents: int) -> DataFrame:
-        return exact_percentiles(histogram(readings, keys, F.col("speed")), keys, percents, F.floor("value"))
-
+    hourly, band = ["road_id", "weekend", "hour_of_day"], F.floor("value")
+    counts = staged(histogram(readings, hourly, F.col("speed")))
+    free_flow = exact_percentiles(coarsened(counts, ["road_id"]), ["road_id"], {"free_speed": 85}, band)
     return (
-        percentiles(["road_id", "weekend", "hour_of_day"], p15_speed=15, p50_speed=50, p85_speed=85)
+        exact_percentiles(counts, hourly, {"p15_speed": 15, "p50_speed": 50, "p85_speed": 85}, band)
         .withColumnRenamed("total", "passages")
-        .join(percentiles(["road_id"], free_speed=85).drop("total"), "road_id")
+        .join(free_flow.drop("total"), "road_id")
         .withColumn("congestion_index", F.col("free_speed") / F.col("p50_speed"))
     )
 

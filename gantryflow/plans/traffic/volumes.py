@@ -1,5 +1,8 @@
 """How much traffic there is, by region, hour and week."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,19 +21,35 @@ _AREA_LEVELS = {
 
 
 def area_rollup(passages: DataFrame) -> DataFrame:
-    """Daily passages, exact vehicles and mean speed for checkpoints, counties, cities and the whole network."""
+    """Daily passages, exact vehicles and mean speed for checkpoints, counties, cities and the whole network.
+
+    The rows are reduced to one per day, plate and checkpoint. A plate then counts for an area at the first of its
+    checkpoints there, which makes vehicles add up like passages, and only the checkpoints' totals are rolled up.
+    """
     codes = {code: F.when(usable.blank(code), "unknown").otherwise(F.col(code)) for code in _AREA_LEVELS["county"]}
     cleaned = {"day": clock.day_of("time_s"), "speed": F.when(usable.speed(), F.col("speed")), **codes}
     rows = passages.where(usable.time()).withColumns(cleaned)
     area = _AREA_LEVELS["checkpoint"]
-    level = F.lit(list(_AREA_LEVELS))[len(area) - F.bit_count(F.grouping_id())]
+    speeds = F.sum("speed").alias("sum_speed"), F.count("speed").alias("speeds")
+    visits = rows.groupBy("day", "car", *area).agg(F.count("*").alias("flux"), *speeds)
+    visits = visits.withColumn("before", F.lag(F.struct(*area)).over(Window.partitionBy("day", "car").orderBy(*area)))
+
+    def first_visits(columns: list[str]) -> Column:
+        is_first = reduce(or_, (~F.col("before")[name].eqNullSafe(F.col(name)) for name in columns), F.isnull("before"))
+        return F.count_if(usable.known("car") & is_first)
+
+    checkpoints = visits.groupBy("day", *area).agg(
+        *(F.sum(name).alias(name) for name in ("flux", "sum_speed", "speeds")),
+        *(first_visits(columns).alias(f"new_to_{level}") for level, columns in _AREA_LEVELS.items()),
+    )
+    depth = len(area) - F.bit_count(F.grouping_id())
     return (
-        rows.groupingSets([["day", *columns] for columns in _AREA_LEVELS.values()], "day", *area)
+        checkpoints.groupingSets([["day", *columns] for columns in _AREA_LEVELS.values()], "day", *area)
         .agg(
-            level.alias("area_level"),
-            F.count("*").alias("flux"),
-            F.count_distinct("car").alias("vehicles"),
-            F.avg("speed").alias("avg_speed"),
+            F.lit(list(_AREA_LEVELS))[depth].alias("area_level"),
+            F.sum("flux").alias("flux"),
+            F.array(*(F.sum(f"new_to_{level}") for level in _AREA_LEVELS))[depth].alias("vehicles"),
+            F.try_divide(F.sum("sum_speed"), F.sum("speeds")).alias("avg_speed"),
         )
         .select("day", "area_level", *area, "flux", "vehicles", "avg_speed")
     )

@@ -1,6 +1,7 @@
 """Properties of the physical plans on which the cost at scale depends."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -11,11 +12,10 @@ from gantryflow.plans.feed.decode import feed_decode
 BUDGETS = {
     "origin_destination_matrix": ({"car", "card", "time_s"}, 4),
     "section_speed_violations": ({"car", "card", "time_s"}, 2),
-    "watchlist_companions": ({"car", "card", "time_s"}, 6),
     "road_event_window_speed": ({"road_id", "time_s", "speed"}, 2),
     "checkpoint_speed_quantiles_approx": ({"card", "time_s", "speed"}, 1),
     "geo_grid_heatmap": ({"card", "time_s", "speed"}, 2),
-    "region_flow_rollup": ({"car", "city_code", "county_code", "card", "time_s", "speed"}, 2),
+    "region_flow_rollup": ({"car", "city_code", "county_code", "card", "time_s", "speed"}, 4),
 }
 
 
@@ -45,3 +45,27 @@ def test_filtering_decoded_messages_does_not_decode_them_again(spark, sample_dir
     plan = plan_of(feed_decode(spark, sample_dir).where("card > 0 AND car <> ''"))
     assert plan.count("from_json(") == 1
     assert "EvalPython" not in plan
+
+
+def test_coordinates_at_arrival_read_and_shuffle_the_passages_once_and_never_sort_them(spark, sample_dir, plan_of):
+    plan = plan_of(REPORTS["enrich_as_of_arrival"](spark, sample_dir))
+    assert plan.count("passages.parquet") == len(re.findall(r"\(\d+\) Exchange", plan)) == 1
+    assert "Sort" not in plan
+
+
+def test_regions_are_rolled_up_from_the_totals_of_their_checkpoints(spark, sample_dir, plan_of):
+    steps = re.findall(r"^\(\d+\) (Expand|Exchange)", plan_of(REPORTS["region_flow_rollup"](spark, sample_dir)), re.M)
+    assert steps == ["Exchange", "Exchange", "Exchange", "Expand", "Exchange"]
+
+
+@pytest.mark.parametrize("name", ["road_speed_profile", "camera_speed_bias"])
+def test_both_levels_of_percentiles_come_from_one_written_histogram(spark, sample_dir, name):
+    folders = {Path(file).parent for file in REPORTS[name](spark, sample_dir).inputFiles()}
+    assert len(folders) == 1 and folders.pop().name != Path(sample_dir).name
+
+
+def test_companions_are_combined_before_every_shuffle_and_scans_are_pruned(spark, sample_dir, plan_of):
+    plan = plan_of(REPORTS["watchlist_companions"](spark, sample_dir))
+    scans = re.findall(r"passages\.parquet\]\nPushedFilters: (.*)\nReadSchema: struct<(.*)>", plan)
+    assert scans and all("EqualTo(card," in filters and schema.count(":") == 3 for filters, schema in scans)
+    assert not re.search("REPARTITION|CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
