@@ -13,7 +13,6 @@ from gantryflow.plans.traffic.volumes import hourly_flow
 from gantryflow.sources.dataset import read_passages
 from gantryflow.storage.workspace import materialize
 
-FLOW_HISTORY = 4 * clock.WEEK
 # The network's rhythm weighs as much as these many rows of the place itself.
 FLOW_PRIOR_ROWS = 30.0
 SPEED_PRIOR_ROWS = 3.0
@@ -21,8 +20,7 @@ SPEED_PRIOR_ROWS = 3.0
 
 def forecast_flow(passages: DataFrame, cut: int) -> DataFrame:
     """Passages per hour from ``cut`` on, for the checkpoints active in the week before; with the actual ones."""
-    in_range = F.col("time_s").between(cut - FLOW_HISTORY, cut + HORIZON - 1)
-    hours = materialize(hourly_flow(passages.where(usable.time() & in_range)))
+    hours = materialize(hourly_flow(passages.where(usable.time() & (F.col("time_s") < cut + HORIZON))))
     last_week = F.when(F.col("hour_s") >= cut - clock.WEEK, F.col("flux")).otherwise(0)
     past = hours.where(F.col("hour_s") < cut).withColumns({**calendar_of("hour_s"), "recent": last_week})
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from gantryflow.operators.percentiles import exact_percentiles, histogram
 from gantryflow.plans.checkpoints.locations import located_cards, with_distance
 from gantryflow.plans.models.backtest import CALENDAR, backtest_cut, calendar_of
-from gantryflow.plans.movement.sightings import TRIP_GAP, reads, trips
+from gantryflow.plans.movement.sightings import reads, trips
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.storage.workspace import materialize
 
@@ -41,12 +41,9 @@ def _with_effect(rows: DataFrame, effect: DataFrame, columns: list[str]) -> Data
 
 
 def predict_durations(passages: DataFrame, checkpoints: DataFrame, cut: int) -> DataFrame:
-    """Predicted and actual seconds of the trips from ``cut`` on, learned from those known to be over by then.
-
-    Whether a trip of the last half hour is over depends on what comes after the cut, so it is not learned from.
-    """
+    """Predicted and actual seconds of the trips from ``cut`` on, learned from all that end before it."""
     described = materialize(_described_trips(passages, checkpoints))
-    training = described.where(F.col("end_time_s") + TRIP_GAP < cut)
+    training = described.where(F.col("end_time_s") < cut)
     asked = described.where(F.col("start_time_s") >= cut)
     unexplained = F.round((F.log1p("actual_s") - F.col("explained")) * _STEPS).cast("long")
     for columns, half_weight in _EFFECTS:

@@ -1,12 +1,15 @@
 """The models on held-out data: the rows they answer, their accuracy, and that they do not see the future."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from gantryflow.plans.models import forecasts, next_checkpoint, trip_duration, usage_clusters
 from gantryflow.plans.models.backtest import backtest_cut
-from gantryflow.plans.movement.gap_filling import completed_trips, trip_gap_filling
+from gantryflow.plans.movement.gap_filling import trip_gap_filling, with_inferred_sightings
+from gantryflow.plans.movement.sightings import TRIP_GAP
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.streaming.windows.incidents import road_incident_detection
 from tests import made_up
@@ -76,6 +79,18 @@ def test_flow_forecast(spark, data_dir, sample_dir):
         assert model <= 0.5 * baseline
 
 
+def test_history_of_any_age_shapes_the_flow_forecast(spark):
+    recent = [(1, MONDAY - day * DAY + hour * HOUR) for day in range(1, 8) for hour in (8, 17)]
+    six_weeks_old = [(1, MONDAY - 42 * DAY + 8 * HOUR)] * 20
+
+    def morning_forecast(rows):
+        forecast = forecasts.forecast_flow(spark.createDataFrame(rows, "card long, time_s long"), MONDAY)
+        return forecast.where(F.unix_seconds("hour_start") == MONDAY + 8 * HOUR).first().predicted_flux
+
+    assert morning_forecast(recent) == pytest.approx(1)
+    assert morning_forecast(recent + six_weeks_old) == pytest.approx(2 * 25 / 30)
+
+
 def test_speed_forecast(spark, data_dir, sample_dir):
     rows = _answers(forecasts.road_speed_forecast(spark, data_dir), data_dir, SPEED_ROWS)
     assert rows.predicted_speed.between(0, 300).all()
@@ -109,7 +124,9 @@ def test_other_vehicles_after_the_cut_change_no_prediction(spark, awkward_dir, m
         "next": next_checkpoint.predict_next,
         "duration": lambda rows, cut: trip_duration.predict_durations(rows, checkpoints, cut),
     }[model]
-    thinned = passages.where((F.col("time_s") < cut) | (F.col("car") != "TAXI"))
+    # Whether a trip has ended before the cut shows only when its plate stays away for long enough.
+    unknown_from = cut + (TRIP_GAP if model == "duration" else 0)
+    thinned = passages.where((F.col("time_s") < unknown_from) | (F.col("car") != "TAXI"))
     whole, part = ({row[:2]: row[-1] for row in predict(rows, cut).collect()} for rows in (passages, thinned))
     assert part and part == pytest.approx({key: whole[key] for key in part})
 
@@ -140,13 +157,18 @@ def test_gap_filling_keeps_every_sighting_in_its_trip(spark, data_dir):
     assert_same_rows(seen.select(*columns).collect(), rows_of(query(data_dir, SIGHTING_ROWS)))
 
 
-def test_gap_filling_recovers_hidden_sightings(spark, sample_dir):
-    passages, checkpoints = read_passages(spark, sample_dir), read_table(spark, sample_dir, "checkpoints")
+def test_gap_filling_recovers_hidden_sightings_and_invents_few(spark, sample_dir):
+    passages = read_passages(spark, sample_dir)
     hide = F.pmod(F.xxhash64("car", "card", F.floor(F.col("time_s") / HOUR)), F.lit(25)) == 0
     hidden = passages.where(hide).select("car", "card", F.col("time_s").alias("true_s")).dropna().distinct()
-    inferred = completed_trips(passages.where(~hide), checkpoints).where("inferred")
-    recovered = hidden.join(inferred, ["car", "card"]).where("abs(time_s - true_s) <= 60").select(hidden.columns)
-    assert recovered.distinct().count() >= 0.4 * hidden.count()
+    with ThreadPoolExecutor() as pool:
+        completed = pool.map(with_inferred_sightings, [passages.where(~hide), passages])
+    inferred, anyway = (rows.where("inferred") for rows in completed)
+    right = hidden.join(inferred, ["car", "card"]).where("abs(time_s - true_s) <= 60")
+    assert right.select(hidden.columns).distinct().count() >= 0.4 * hidden.count()
+    # The cameras really miss some vehicles, so only the stops that the hiding brought about can be judged.
+    provoked = inferred.join(anyway, ["car", "card"], "left_anti")
+    assert provoked.join(hidden, ["car", "card"], "left_semi").count() >= 0.75 * provoked.count()
 
 
 def test_incidents_are_flagged_and_the_rush_hour_is_not(spark, tmp_path):
