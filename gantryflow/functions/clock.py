@@ -78,3 +78,8 @@ def minute_label(seconds: Column | str, zone: str = UTC) -> Column:
 def expiry(updated_at: Column | str) -> Column:
     """When a result that was last updated at a timestamp expires."""
     return F.timestamp_micros(F.unix_micros(updated_at) + RESULT_TTL * MICROS)
+
+
+def is_expired(now: Column) -> Column:
+    """Whether a result's ``expires_at`` has been reached."""
+    return F.col("expires_at") <= now

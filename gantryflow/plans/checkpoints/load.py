@@ -13,12 +13,14 @@ from gantryflow.storage.workspace import new_folder
 
 CHECKPOINTS = Layout(
     "checkpoints",
-    f"{schemas.CHECKPOINTS}, source_line_id bigint, delivered_at timestamp",
+    f"{schemas.CHECKPOINTS}, source_line_id bigint, delivered_at timestamp, file_name string",
     key=("card",),
-    newest_by=("delivered_at", "source_line_id"),
+    newest_by=("delivered_at", "file_name", "source_line_id"),
 )
 REJECTED_LINES = Layout(
-    "_rejected_lines", f"{schemas.CHECKPOINT_LINES}, reason string", key=("delivered_at", "line_id")
+    "_rejected_lines",
+    f"{schemas.CHECKPOINT_LINES}, reason string, file_name string",
+    key=("delivered_at", "file_name", "line_id"),
 )
 
 LINE_READERS = {
@@ -35,7 +37,10 @@ def split_lines(lines: DataFrame) -> DataFrame:
     """Add the first three fields as unchanged text, and the ``reason`` (``short``, ``no_key``) to reject a line.
 
     Every comma separates; quotes are ordinary characters, and a header is a line like any other.
+    Lines that did not come from a delivered file get a null ``file_name``.
     """
+    if "file_name" not in lines.columns:
+        lines = lines.withColumn("file_name", F.lit(None).cast("string"))
     fields = F.split("line_text", ",", 4)
     reason = F.when(~F.col("line_text").rlike(_HAS_THREE_FIELDS), "short").when(F.get(fields, 0) == "", "no_key")
     values = {name: F.get(fields, index) for index, name in enumerate(("card", "lon", "lat"))}
@@ -45,7 +50,7 @@ def split_lines(lines: DataFrame) -> DataFrame:
 def accepted_entries(lines: DataFrame) -> DataFrame:
     """The accepted lines in the shape of the checkpoint table."""
     accepted = split_lines(lines).where(F.col("reason").isNull())
-    return accepted.select("card", "lon", "lat", F.col("line_id").alias("source_line_id"), "delivered_at")
+    return accepted.select("card", "lon", "lat", F.col("line_id").alias("source_line_id"), "delivered_at", "file_name")
 
 
 def all_entries(stored: DataFrame, lines: DataFrame) -> DataFrame:
@@ -62,7 +67,8 @@ def load_lines(lines: DataFrame, path: str, starting_from: DataFrame | None = No
     """Upsert lines into the checkpoint table at ``path``, in one atomic write, and quarantine the rejected ones.
 
     A card keeps its latest delivery whatever the order of loading, so a load can be repeated and an
-    old delivery can be loaded late. ``starting_from`` fills a table that does not exist yet.
+    old delivery can be loaded late. Of files with the same time, the one whose name sorts last is the latest.
+    ``starting_from`` fills a table that does not exist yet.
     """
     spark = lines.sparkSession
     table = Table(spark, path, CHECKPOINTS)
@@ -125,7 +131,7 @@ def checkpoint_load_job(
     if deliveries is None:
         deliveries, file_format = table_path(data_dir, "checkpoint_lines"), "parquet"
     target, stored = f"{new_folder(spark, 'load')}/checkpoints", read_table(spark, data_dir, "checkpoints")
-    return load_checkpoints(spark, deliveries, target, stored, file_format).read().drop("delivered_at")
+    return load_checkpoints(spark, deliveries, target, stored, file_format).read().drop("delivered_at", "file_name")
 
 
 def checkpoint_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,9 @@ def check_messages(feed: DataFrame) -> DataFrame:
     ignored, and of a repeated name the last counts. The reasons for rejection are ``empty``,
     ``malformed`` and ``bad_field``; the fields of a rejected message mean nothing. No payload can make
     the job fail. Half of an escaped surrogate pair, which UTF-8 cannot hold, becomes a question mark.
+
+    Spark's JSON parser refuses nesting of about 1,000 levels and names of about 50,000 characters. Such a payload
+    counts as ``malformed`` and is kept whole in the quarantine.
     """
     payload = F.col("payload")
     records = feed.withColumn("_values", _lift_values(payload)).withColumn("_record", _record())

@@ -1,5 +1,7 @@
 """The feed's core figures as functions of decoded messages, shared by streaming jobs and batch exports."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -9,6 +11,10 @@ from gantryflow.operators.sliding import Sliding, sliding_sums
 FLOW_WINDOWS = Sliding(length=5 * clock.MINUTE, step=clock.MINUTE)
 SPEED_WINDOWS = Sliding(length=10 * clock.MINUTE, step=10)
 
+# Speeds beyond this could make a sum overflow. They are summed apart, in units of a power of two.
+_HUGE_SPEED, _HUGE_UNIT = 1e280, 2.0**64
+SPEED_SUMS = ("sum_car", "sum_speed", "sum_huge")
+
 
 def day_flow(messages: DataFrame, zone: str = clock.UTC) -> DataFrame:
     """Messages per event day and checkpoint, with the count's expiry."""
@@ -55,10 +61,13 @@ def reported_windows(
 
 
 def window_speed_sums(rows: DataFrame, second: Column, windows: Sliding = SPEED_WINDOWS) -> DataFrame:
-    """Number of rows and sum of speeds per road and sliding window of ``second``."""
-    return sliding_sums(rows, ["road_id"], second, windows, {"sum_car": F.count("*"), "sum_speed": F.sum("speed")})
+    """The ``SPEED_SUMS`` per road and sliding window of ``second``: of rows, of speeds, and of huge speeds."""
+    speed, is_huge = F.col("speed"), F.abs("speed") > _HUGE_SPEED
+    sums = F.count("*"), F.sum(F.when(~is_huge, speed)), F.sum(F.when(is_huge, speed / _HUGE_UNIT))
+    return sliding_sums(rows, ["road_id"], second, windows, dict(zip(SPEED_SUMS, sums)))
 
 
-def mean_speed() -> Column:
-    """``avg_speed`` of :func:`window_speed_sums`."""
-    return (F.col("sum_speed") / F.col("sum_car")).alias("avg_speed")
+def mean_speed(total: Callable[[str], Column] = F.col) -> Column:
+    """``avg_speed`` of :func:`window_speed_sums`, or with ``F.sum`` that of several such rows."""
+    rows, speeds, huge_speeds = map(total, SPEED_SUMS)
+    return (speeds / rows + huge_speeds / rows * _HUGE_UNIT).alias("avg_speed")

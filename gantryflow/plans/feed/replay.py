@@ -1,7 +1,8 @@
 """Publishes stored lines again from a resume position, so that consumers can catch up after a stop.
 
 Each topic and partition is one sequence. The lines go to ``<output>/lines``, which a
-:class:`~gantryflow.sources.streams.ParquetSource` can follow while the replay is running.
+:class:`~gantryflow.sources.streams.ParquetSource` can follow while the replay is running. Each file holds one range
+of sequences and offsets, and a stream meets the files in the order of those ranges.
 """
 
 import time
@@ -13,7 +14,7 @@ from gantryflow.operators.ordering import number_within
 from gantryflow.sources import schemas
 from gantryflow.sources.dataset import read_table
 from gantryflow.storage.tables import Layout, Table
-from gantryflow.storage.workspace import new_folder
+from gantryflow.storage.workspace import new_folder, staged
 
 # The last line that was sent before the replay existed.
 RESUME_AFTER = 27133
@@ -24,6 +25,9 @@ POSITIONS = Layout("positions", "topic string, partition_no int, offset_no bigin
 
 # One task numbers the lines of 2 ** 16 consecutive offsets.
 _BUCKET_BITS = 16
+# The positions of so many of the longest sequences are pushed into the scan. A join applies them all.
+_PUSHED_POSITIONS = 64
+_LAST_OFFSET = 2**63 - 1
 
 
 def replay(
@@ -48,7 +52,7 @@ def replay(
     if restamp:
         feed = feed.withColumn("arrived_at", F.current_timestamp())
     _record_positions(lines, positions)
-    while not (pending := _pending(feed, positions.read(), resume_after)).isEmpty():
+    while not (pending := pending_lines(feed, positions.read(), resume_after)).isEmpty():
         step = pending if offsets_per_step is None else _next_step(pending, offsets_per_step)
         lines.append(_in_sending_order(step), lines.last_batch() + 1)
         _record_positions(lines, positions)
@@ -57,22 +61,30 @@ def replay(
         time.sleep(pause_seconds)
 
 
-def _pending(feed: DataFrame, positions: DataFrame, resume_after: int) -> DataFrame:
-    recorded = positions.select(*SEQUENCE, F.col("offset_no").alias("_position"), F.col("send_no").alias("_sent"))
-    position = F.coalesce("_position", F.lit(resume_after))
-    return feed.join(recorded, SEQUENCE, "left").where(F.col("offset_no") > position)
+def pending_lines(feed: DataFrame, positions: DataFrame, resume_after: int) -> DataFrame:
+    """The lines above the position of their sequence, each with the number of those ``_sent`` before."""
+    offset = F.col("offset_no")
+    (lowest,) = positions.agg(F.least(F.min(offset), F.lit(resume_after))).first()
+    unsent = feed.where(offset > lowest)
+    for sent in positions.orderBy(F.desc("send_no")).take(_PUSHED_POSITIONS):
+        is_other = (F.col("topic") != sent.topic) | (F.col("partition_no") != sent.partition_no)
+        unsent = unsent.where(is_other | (offset > sent.offset_no))
+    recorded = positions.select(*SEQUENCE, offset.alias("_position"), F.col("send_no").alias("_sent"))
+    return unsent.join(recorded, SEQUENCE, "left").where(offset > F.coalesce("_position", F.lit(resume_after)))
 
 
 def _next_step(pending: DataFrame, offsets: int) -> DataFrame:
-    heads = pending.groupBy(*SEQUENCE).agg(F.min("offset_no").alias("_head"))
-    return pending.join(heads, SEQUENCE).where(F.col("offset_no") - F.col("_head") < offsets)
+    heads = staged(pending.groupBy(*SEQUENCE).agg(F.min("offset_no").alias("_head")))
+    (furthest,) = heads.agg(F.max("_head")).first()
+    nearby = pending.where(F.col("offset_no") <= min(furthest + offsets, _LAST_OFFSET))
+    return nearby.join(heads, SEQUENCE).where(F.col("offset_no") - F.col("_head") < offsets)
 
 
 def _in_sending_order(step: DataFrame) -> DataFrame:
     bucket = F.shiftright("offset_no", _BUCKET_BITS)
     numbered = number_within(step, SEQUENCE, bucket, [F.col("offset_no"), F.col("msg_id")], "send_no")
     continued = numbered.withColumn("send_no", F.col("send_no") + F.coalesce("_sent", F.lit(0)))
-    return continued.sortWithinPartitions(*SEQUENCE, "send_no")
+    return continued.orderBy(*SEQUENCE, "send_no")
 
 
 def _record_positions(lines: Table, positions: Table) -> None:

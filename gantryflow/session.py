@@ -2,13 +2,16 @@
 
 import sys
 import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark import cloudpickle
 from pyspark.sql import SparkSession
 
-_SETTINGS_LOCK = threading.RLock()
+_SETTINGS_LOCK = threading.Lock()
+# How many blocks, in any thread, rely on a default of a session just now.
+_OPEN_BLOCKS = Counter()
 
 
 def open_session(name: str) -> SparkSession:
@@ -26,14 +29,19 @@ def is_local(spark: SparkSession) -> bool:
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply settings for the length of a block, except those that the site has chosen itself."""
     with _SETTINGS_LOCK:
-        unset = [name for name in settings if spark.conf.get(name, None) is None]
-        for name in unset:
+        applied = [name for name in settings if _OPEN_BLOCKS[spark, name] or spark.conf.get(name, None) is None]
+        for name in applied:
             spark.conf.set(name, settings[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+            _OPEN_BLOCKS[spark, name] += 1
+    try:
+        yield
+    finally:
+        with _SETTINGS_LOCK:
+            for name in applied:
+                _OPEN_BLOCKS[spark, name] -= 1
+                if not _OPEN_BLOCKS[spark, name]:
+                    del _OPEN_BLOCKS[spark, name]
+                    spark.conf.unset(name)
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -6,18 +6,17 @@ from pyspark.sql import functions as F
 from gantryflow.operators.ordering import number_within
 from gantryflow.sources import schemas
 
-# How a line log quotes its fields, so that any text survives it.
-LINE_LOG_OPTIONS = {
+# How a line log quotes its fields and spells line breaks, so that any text survives it and its files can be split.
+_LINE_LOG_OPTIONS = {
     "header": "false",
     "escape": '"',
-    "lineSep": "\n",
-    "multiLine": "true",
     "quoteAll": "true",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX",
     "mode": "FAILFAST",
 }
+_LINE_LOG_ESCAPES = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D"), ("\0", "%00")]
 
 
 def _file_time() -> Column:
@@ -27,11 +26,12 @@ def _file_time() -> Column:
 
 
 def _numbered_lines(spark: SparkSession, path: str, sequence: Column) -> DataFrame:
-    """``text``, ``file_time`` and ``line_no``, which counts through each sequence by file name and position."""
+    """``text``, ``file_time``, ``file_name`` and ``line_no``, which counts through each sequence by path and place."""
     lines = spark.read.schema("text string").text(path, recursiveFileLookup=True)
     placed = lines.select(
         "text",
         _file_time().alias("file_time"),
+        "_metadata.file_name",
         sequence.alias("_sequence"),
         F.struct("_metadata.file_path", "_metadata.file_block_start").alias("_split"),
         F.monotonically_increasing_id().alias("_position"),
@@ -40,19 +40,30 @@ def _numbered_lines(spark: SparkSession, path: str, sequence: Column) -> DataFra
 
 
 def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """The lines of headerless ``card,lon,lat`` files. Files of the same time form one delivery.
+    """The lines of headerless ``card,lon,lat`` files, numbered within their ``file_name``.
 
     Lines are read whole and split later. They have no quoting and any number of fields, and rejected
     ones, blank ones included, must reach the quarantine as they came.
     """
-    lines = _numbered_lines(spark, folder, _file_time())
-    return lines.selectExpr("line_no AS line_id", "file_time AS delivered_at", "text AS line_text")
+    lines = _numbered_lines(spark, folder, F.struct(_file_time(), "_metadata.file_name"))
+    return lines.selectExpr("line_no AS line_id", "file_time AS delivered_at", "text AS line_text", "file_name")
+
+
+def write_line_log(lines: DataFrame, folder: str) -> None:
+    """Write delivery lines with their order: headerless CSV of line id, delivery time and quoted line."""
+    text = F.col("line_text")
+    for plain, escaped in _LINE_LOG_ESCAPES:
+        text = F.replace(text, F.lit(plain), F.lit(escaped))
+    lines.select("line_id", "delivered_at", text).write.options(**_LINE_LOG_OPTIONS).csv(folder)
 
 
 def read_line_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivery lines that bring their own order: headerless CSV of line id, delivery time and quoted line."""
-    lines = spark.read.schema(schemas.CHECKPOINT_LINES).options(**LINE_LOG_OPTIONS).csv(folder)
-    return lines.fillna({"line_text": ""})
+    """The lines that :func:`write_line_log` was given."""
+    text = F.coalesce("line_text", F.lit(""))
+    for plain, escaped in reversed(_LINE_LOG_ESCAPES):
+        text = F.replace(text, F.lit(escaped), F.lit(plain))
+    lines = spark.read.schema(schemas.CHECKPOINT_LINES).options(**_LINE_LOG_OPTIONS).csv(folder)
+    return lines.withColumn("line_text", text)
 
 
 def read_json_lines(spark: SparkSession, path: str, topic: str) -> DataFrame:

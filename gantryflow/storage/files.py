@@ -31,11 +31,28 @@ class Location:
         """Bytes in this file, or in all files below this folder."""
         return self._system.getContentSummary(self._path).getLength()
 
+    def changed_at(self) -> float:
+        """When this was last changed, in epoch seconds."""
+        return self._system.getFileStatus(self._path).getModificationTime() / 1000
+
+    def date_files_by_name(self) -> None:
+        """Date this folder's files in the order of their names, so that a stream reads them in that order."""
+        files = {status.getPath().getName(): status for status in self._system.listStatus(self._path)}
+        previous = 0
+        times = sorted(status.getModificationTime() for status in files.values())
+        for name, millisecond in zip(sorted(files, key=lambda name: (len(name), name)), times):
+            previous = max(millisecond, previous + 1)
+            self._system.setTimes(files[name].getPath(), previous, -1)
+
     def names(self) -> list[str]:
         """Names of the entries directly in this folder; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._system.listStatus(self._path)]
+        # All paths cross from the JVM as one text, since a call for each would slow every batch of a stream.
+        jvm = self._spark._jvm
+        paths = getattr(jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(self._system.listStatus(self._path))
+        listed = getattr(jvm, "scala.Predef").genericWrapArray(paths).mkString("\n")
+        return [path.rpartition("/")[2] for path in listed.split("\n") if path]
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -1,7 +1,7 @@
 """Limits the read of a growing table to the stretches of time that a batch touches.
 
 Late rows and wrong clocks make a batch's overall time span useless for that, so the span is taken per
-day. At most one row per calendar day is collected, however large the batch is.
+quarter of an hour. At most one row per calendar day is collected, however large the batch is.
 """
 
 from dataclasses import dataclass
@@ -17,6 +17,7 @@ from gantryflow.functions import clock
 
 # Beyond this many stretches the narrowest gaps are closed, which only widens the read.
 _MOST_STRETCHES = 32
+_SPAN_SECONDS = 15 * clock.MINUTE
 
 
 @dataclass(frozen=True)
@@ -28,8 +29,10 @@ class Stretches:
     @classmethod
     def of(cls, rows: DataFrame, start: Column, end: Column) -> "Stretches":
         """Ranges that cover ``start`` to ``end`` of every row."""
-        per_day = rows.groupBy(clock.slot(start, clock.DAY)).agg(F.min(start).alias("low"), F.max(end).alias("high"))
-        return cls.covering([(row.low, row.high) for row in per_day.collect()])
+        low, beyond = clock.slot_start(start, _SPAN_SECONDS), clock.slot_start(end, _SPAN_SECONDS) + _SPAN_SECONDS
+        spans = F.collect_set(F.struct(low, beyond - 1)).alias("spans")
+        per_day = rows.groupBy(clock.slot(start, clock.DAY)).agg(spans)
+        return cls.covering([span for row in per_day.collect() for span in row.spans])
 
     @classmethod
     def covering(cls, spans: list[tuple[int, int]]) -> "Stretches":

@@ -2,7 +2,7 @@
 
 Every write is one folder, renamed into place when it is complete, so a failed write leaves the table
 as it was. The folder's name records the stream batch it came from, so a replayed batch is skipped.
-An upsert writes only the keys that changed, and reading keeps the newest row of each key. Small folders
+An upsert writes only the keys that changed, and reading keeps the newest row of each key. Folders
 of similar age are merged from time to time, so that five-second batches do not leave millions of files.
 
 A table takes one writer at a time. Jobs use nothing but the methods of :class:`Table`, so a site with
@@ -10,7 +10,9 @@ a table format that offers ``MERGE`` can swap this one class.
 """
 
 import re
+import time
 import uuid
+from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -26,8 +28,8 @@ from gantryflow.storage.workspace import cached
 
 # This many folders of equal span are merged into one.
 MERGE_WIDTH = 8
-# A merge holds up its stream, so a growing table merges no more than one wave of tasks can rewrite.
-MERGE_BYTES_PER_CORE = 128 * 2**20
+# Folders that a merge or purge has replaced stay for this long, so that reads which began before can finish.
+REPLACED_FOLDER_SECONDS = 3600
 
 _NO_BATCH = -1
 _FOLDER = re.compile(r"commit=(\d+)_(\d+)_(-?\d+)")
@@ -43,8 +45,8 @@ class Layout:
         key: what identifies a row. A table without a key is only appended to.
         newest_by: columns whose largest values win among the rows of a key; otherwise the last write wins.
         time: the column of days or epoch seconds by which merged files are sorted and reads are pruned.
-        partitioned: whether each value of ``time`` has a folder of its own.
-        followed: whether streams or other tools read the folder directly. Its files are then never merged.
+        partitioned: whether each value of ``time`` has a folder of its own. A key must then imply its value.
+        followed: whether streams read the folder directly. They meet its files in order, and none is ever merged.
     """
 
     name: str
@@ -93,15 +95,27 @@ class Table:
         self.layout = layout
         self._schema = StructType.fromDDL(layout.columns)
         self._root = Location(spark, path)
-        self._written_here: set[_Commit] = set()
+        self._written_here: dict[_Commit, float] = {}
 
-    def read(self, where: Column | None = None) -> DataFrame:
-        """The table as it stands now. Later writes do not change the returned rows.
+    def read(self, where: Column | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The table as it stands now. Later writes do not change the rows, which stay readable for an hour.
 
-        ``where`` is applied before older rows of a key are dropped, so that it prunes files. If it holds
-        for a row, it must also hold for the newer rows of that key.
+        Both filters apply before older rows of a key are dropped, so that what they exclude is never shuffled. If one
+        holds for a row, it must also hold for the newer rows of that key.
+
+        Args:
+            where: a condition, which also prunes files.
+            matching: keeps the rows that agree with one of these in all of their columns, null with null.
         """
-        return self._current(self._commits(), where)
+        return self._current(self._commits(), where, matching)
+
+    def version(self) -> int:
+        """A number that rises with every write."""
+        return max((commit.last for commit in self._commits()), default=-1)
+
+    def changed_since(self, version: int) -> DataFrame:
+        """The rows written after a :meth:`version`, and any older ones that have been merged with them."""
+        return self._current([commit for commit in self._commits() if commit.last > version])
 
     def written_by(self, batch: int) -> DataFrame:
         """The rows that the newest batch wrote."""
@@ -112,7 +126,7 @@ class Table:
         written = self.written_by(batch)
         if len(self._commits()) <= 1:
             return written
-        return self.read(same_times(written, self.layout.time)).join(written, list(group), "left_semi")
+        return self.read(same_times(written, self.layout.time), written.select(*group))
 
     def is_new(self) -> bool:
         """Whether nothing was written yet."""
@@ -122,9 +136,9 @@ class Table:
         """The newest batch written, or -1."""
         return max((commit.batch for commit in self._commits()), default=_NO_BATCH)
 
-    def append(self, rows: DataFrame, batch: int | None = None, retain: Column | None = None) -> None:
-        """Add rows. Stored rows that fail ``retain`` are let go whenever their folders are merged."""
-        self._write(rows, batch, retain)
+    def append(self, rows: DataFrame, batch: int | None = None) -> None:
+        """Add rows."""
+        self._write(rows, batch)
 
     def upsert(self, rows: DataFrame, batch: int | None = None, instead_of: DataFrame | None = None) -> None:
         """Store rows with distinct keys. Keys of ``instead_of`` that are not among them are deleted."""
@@ -145,18 +159,19 @@ class Table:
             return
         key = list(self.layout.key)
         with cached(partials.selectExpr(*self._typed_columns())) as added:
-            nearby = self.read(same_times(added, self.layout.time) if self.layout.time else None)
-            both = nearby.join(added.select(*key), key, "left_semi").unionByName(added)
+            nearby = same_times(added, self.layout.time) if self.layout.time else None
+            both = self.read(nearby, added.select(*key)).unionByName(added)
             self.upsert(both.groupBy(*key).agg(*(total.alias(name) for name, total in combine.items())), batch)
 
     def purge(self, condition: Column) -> None:
         """Write the table anew without the rows for which a condition holds, if there are any."""
-        commits = self._commits()
-        if not self._current(commits).where(condition).isEmpty():
-            kept = self._current(commits).where(~condition.eqNullSafe(True)).withColumn("_deleted", F.lit(False))
-            rewritten = _Commit(0, commits[-1].last + 1, commits[-1].batch)
-            self._publish(kept, rewritten)
-            self._discard_all_but([*commits, rewritten])
+        if not self.read().where(condition).isEmpty():
+            self.replace_with(self.read().where(~condition.eqNullSafe(True)))
+
+    def replace_with(self, rows: DataFrame) -> None:
+        """Let the table hold just these rows, which may have been read from it."""
+        self._publish(rows.withColumn("_deleted", F.lit(False)), _Commit(0, self.version() + 1, self.last_batch()))
+        self._discard_own_obsolete()
 
     def _typed_columns(self) -> list[str]:
         return [f"CAST(`{field.name}` AS {field.dataType.simpleString()})" for field in self._schema]
@@ -165,77 +180,96 @@ class Table:
         return batch is not None and batch <= self.last_batch()
 
     def _commits(self) -> list[_Commit]:
-        """The folders in force, oldest first. A merged folder hides those that went into it."""
-        matches = (_FOLDER.fullmatch(name) for name in self._root.names())
-        found = [_Commit(*map(int, match.groups())) for match in matches if match]
-        live: list[_Commit] = []
-        for commit in sorted(found, key=lambda commit: (commit.first, -commit.last)):
-            if not live or commit.first > live[-1].last:
-                live.append(commit)
-        return live
-
-    def _newest(self, commits: list[_Commit], where: Column | None) -> DataFrame:
+        return _in_force(_commits_in(self._root))
+
+    def _newest(
+        self, commits: list[_Commit], where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         """The newest row of each key in some folders, deletion marks included."""
         reader = self.spark.read.schema(f"{self.layout.columns}, _deleted boolean, commit string")
         rows = reader.option("basePath", self.path).parquet(*(f"{self.path}/{commit.folder}" for commit in commits))
         if where is not None:
             rows = rows.where(where)
-        if self.layout.key and len(commits) > 1:
-            rows = first_per_key(rows, self.layout.key, [F.desc(name) for name in (*self.layout.newest_by, "commit")])
-        return rows
-
-    def _current(self, commits: list[_Commit], where: Column | None = None) -> DataFrame:
+        if matching is not None:
+            agrees = [F.col(name).eqNullSafe(F.col(f"_wanted_{name}")) for name in matching.columns]
+            rows = rows.join(matching.toDF(*(f"_wanted_{name}" for name in matching.columns)), agrees, "left_semi")
+        if not self.layout.key or len(commits) == 1:
+            return rows
+        newest_first = [F.desc(name) for name in (*self.layout.newest_by, "commit")]
+        if not self.layout.partitioned:
+            return first_per_key(rows, self.layout.key, newest_first)
+        # Only a day that lies in several folders can hold a key twice.
+        folders = Counter(name for commit in commits for name in (self._root / commit.folder).names() if "=" in name)
+        unsettled = F.col(self.layout.time).isin([name.split("=")[1] for name, count in folders.items() if count > 1])
+        return first_per_key(rows.where(unsettled), self.layout.key, newest_first).union(rows.where(~unsettled))
+
+    def _current(
+        self, commits: list[_Commit], where: Column | None = None, matching: DataFrame | None = None
+    ) -> DataFrame:
         if not commits:
             nothing = (F.lit(None).cast(field.dataType).alias(field.name) for field in self._schema)
             return self.spark.range(0).select(*nothing).limit(0)
-        rows = self._newest(commits, where)
+        rows = self._newest(commits, where, matching)
         return (rows.where(~F.col("_deleted")) if self.layout.key else rows).select(*self._schema.names)
 
-    def _write(self, rows: DataFrame, batch: int | None, retain: Column | None = None) -> None:
+    def _write(self, rows: DataFrame, batch: int | None) -> None:
         commits = self._commits()
         newest = commits[-1] if commits else _Commit(-1, -1, _NO_BATCH)
         if batch is not None and batch <= newest.batch:
             return
         if not self.layout.followed:
-            self._merge_small_folders(commits, retain)
+            self._merge_folders(commits)
         self._publish(rows, _Commit(newest.last + 1, newest.last + 1, newest.batch if batch is None else batch))
 
-    def _worth_merging(self, run: list[_Commit]) -> bool:
-        if len(run) < MERGE_WIDTH or run[0].span > run[-1].span:
-            return False
-        if self.layout.key and not self.layout.time:
-            # Such keys are written again and again, and only merging lets go of their old rows.
-            return True
-        size = sum((self._root / commit.folder).size() for commit in run)
-        return size <= MERGE_BYTES_PER_CORE * self.spark.sparkContext.defaultParallelism
-
-    def _merge_small_folders(self, commits: list[_Commit], retain: Column | None) -> None:
-        before = commits
-        while self._worth_merging(run := commits[-MERGE_WIDTH:]):
-            rows = self._newest(run, retain)
+    def _merge_folders(self, commits: list[_Commit]) -> None:
+        while len(run := commits[-MERGE_WIDTH:]) == MERGE_WIDTH and run[0].span <= run[-1].span:
+            rows = self._newest(run)
             if self.layout.key and run[0].first == 0:
                 rows = rows.where(~F.col("_deleted"))
             by_time = [self.layout.time] if self.layout.time else []
             rows = rows.hint("rebalance", *(by_time if self.layout.partitioned else []))
             merged = _Commit(run[0].first, run[-1].last, run[-1].batch)
             self._publish(rows.sortWithinPartitions(*by_time) if by_time else rows, merged)
+            self._discard_own_obsolete()
             commits = [*commits[:-MERGE_WIDTH], merged]
-        if commits != before:
-            self._discard_all_but([*before, *commits])
 
-    def _discard_all_but(self, needed: list[_Commit]) -> None:
-        """Remove this writer's folders that an earlier rewrite hid. The delay lets running reads finish."""
-        for commit in self._written_here - set(needed):
+    def _discard_own_obsolete(self) -> None:
+        due = time.monotonic() - REPLACED_FOLDER_SECONDS
+        settled = [commit for commit, written_at in self._written_here.items() if written_at <= due]
+        for commit in set(settled).difference(_in_force(settled)):
             (self._root / commit.folder).discard()
-            self._written_here.remove(commit)
+            del self._written_here[commit]
 
     def _publish(self, rows: DataFrame, commit: _Commit) -> None:
         staging = self._root / f"_writing-{uuid.uuid4().hex}"
         writer = rows.selectExpr(*self._typed_columns(), *(["_deleted"] if self.layout.key else [])).write
         try:
             writer.parquet(staging.path, partitionBy=self.layout.time if self.layout.partitioned else None)
+            if self.layout.followed:
+                staging.date_files_by_name()
             staging.publish_as(self._root / commit.folder)
         except Exception:
             staging.discard()
             raise
-        self._written_here.add(commit)
+        self._written_here[commit] = time.monotonic()
+
+
+def obsolete_folders(table: Location) -> list[str]:
+    """A table's folders that nothing reads any more. A writer removes only its own, so restarts leave some behind."""
+    due = time.time() - REPLACED_FOLDER_SECONDS
+    settled = [commit for commit in _commits_in(table) if (table / commit.folder).changed_at() <= due]
+    return [f"{table.path}/{commit.folder}" for commit in sorted(set(settled).difference(_in_force(settled)))]
+
+
+def _commits_in(table: Location) -> list[_Commit]:
+    matches = (_FOLDER.fullmatch(name) for name in table.names())
+    return [_Commit(*map(int, match.groups())) for match in matches if match]
+
+
+def _in_force(commits: list[_Commit]) -> list[_Commit]:
+    """Oldest first. A merged folder hides those that went into it."""
+    live: list[_Commit] = []
+    for commit in sorted(commits, key=lambda commit: (commit.first, -commit.last)):
+        if not live or commit.first > live[-1].last:
+            live.append(commit)
+    return live

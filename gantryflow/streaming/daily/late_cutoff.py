@@ -42,7 +42,9 @@ def start_closing_flow(spark: SparkSession, job: Job, grace: int = clock.DAY) ->
             return
         late.append(batch.where(too_late).select("late_passage.*"), batch_id)
         closed = closing <= span.last_us // clock.MICROS
-        closing_now = counts.read().where(closed & ~F.col("closed")).select("day", "card")
+        # Earlier days were closed by earlier batches, in whatever time zone.
+        first_open_day = clock.day_of(F.lit((span.before_us or 0) // clock.MICROS - grace - 2 * clock.DAY))
+        closing_now = counts.read(F.col("day") >= first_open_day).where(closed & ~F.col("closed")).select("day", "card")
         partials = (
             batch.where(usable.known("day"))
             .unionByName(closing_now, allowMissingColumns=True)

@@ -7,34 +7,28 @@ from pyspark.sql.streaming import StreamingQuery
 from gantryflow.functions import clock, usable
 from gantryflow.storage.tables import Layout
 from gantryflow.streaming import members
-from gantryflow.streaming.runner import Job, start_updates
+from gantryflow.streaming.runner import Job, start_batches
 
 _KEY = ("local_day", "card")
 LOCAL_FLOW = Layout(
     "local_flow", "local_day date, card bigint, flux bigint, vehicles bigint", key=_KEY, time="local_day"
 )
+_PLATES = Layout("local_plates", "local_day date, card bigint, car string", time="local_day", partitioned=True)
 
 
 def start_local_flow(spark: SparkSession, job: Job) -> StreamingQuery:
-    """Count a stream of passages, and their distinct plates, per day of the job's time zone, into ``LOCAL_FLOW``.
+    """Count a stream of passages, and their distinct plates, per day of the job's time zone, into ``LOCAL_FLOW``."""
+    counts, plates = LOCAL_FLOW.under(spark, job.output), _PLATES.under(spark, job.output)
+
+    def write(visits: DataFrame, batch_id: int) -> None:
+        new_plates = members.admit(plates, visits.where(usable.known("car")), batch_id)
+        both = new_plates.unionByName(visits.drop("car"), allowMissingColumns=True)
+        gains = both.groupBy(*_KEY).agg((F.count("*") - F.count("car")).alias("flux"), F.count("car").alias("vehicles"))
+        counts.accumulate(gains, {"flux": F.sum("flux"), "vehicles": F.sum("vehicles")}, batch_id)
 
-    One aggregation keeps both kinds of state: a running total per checkpoint and day, and a row per plate.
-    """
-    table = LOCAL_FLOW.under(spark, job.output)
     passages = job.source.stream(spark).where(usable.known("card") & usable.time())
-    changes = (
-        members.stamped(passages.withColumn("local_day", clock.day_of("time_s", job.time_zone)))
-        .groupingSets([[*_KEY], [*_KEY, "car"]], *_KEY, "car")
-        .agg(F.count("*").alias("flux"), members.is_new())
-        .select(*_KEY, "flux", (F.col("is_new") & usable.known("car")).alias("new_plate"))
-    )
-
-    def write(changed: DataFrame, batch_id: int) -> None:
-        # A running total is never below the count of one of its plates, nor below its own earlier values.
-        gains = changed.groupBy(*_KEY).agg(F.max("flux").alias("flux"), F.count_if("new_plate").alias("vehicles"))
-        table.accumulate(gains, {"flux": F.max("flux"), "vehicles": F.sum("vehicles")}, batch_id)
-
-    return start_updates(changes, job, "local_flow", write)
+    visits = passages.select(clock.day_of("time_s", job.time_zone).alias("local_day"), "card", "car")
+    return start_batches(visits, job, "local_flow", write)
 
 
 def local_day_flow(spark: SparkSession, data_dir: str, time_zone: str = "Asia/Shanghai") -> DataFrame:

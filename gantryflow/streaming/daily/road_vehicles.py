@@ -1,21 +1,24 @@
 """Distinct vehicles per road and event day: counted exactly, listed, or estimated in fixed state."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.functions import clock, sketches, usable
 from gantryflow.plans.feed.metrics import road_visits
+from gantryflow.storage.pruning import same_times
 from gantryflow.storage.tables import Layout
 from gantryflow.streaming import members
-from gantryflow.streaming.runner import Job, start_feed_batches, start_feed_updates, start_updates
+from gantryflow.streaming.runner import Job, start_batches, start_feed_batches
 
 _KEY = ("day", "road_id")
 _MEMBER = ("road_id", "car")
 DAY_VEHICLES = Layout(
     "day_vehicles", "day string, road_id bigint, flux bigint, expires_at timestamp", key=_KEY, time="day"
 )
-VEHICLE_SETS = Layout("vehicle_sets", "day date, road_id bigint, car string", time="day")
+VEHICLE_SETS = Layout("vehicle_sets", "day date, road_id bigint, car string", time="day", partitioned=True)
 VEHICLE_ESTIMATES = Layout(
     "vehicle_estimates",
     "day date, road_id bigint, messages bigint, vehicles_estimate bigint, sketch binary",
@@ -24,33 +27,38 @@ VEHICLE_ESTIMATES = Layout(
 )
 
 
-def start_day_vehicles(spark: SparkSession, job: Job, memory_days: int | None = None) -> StreamingQuery:
+def start_day_vehicles(spark: SparkSession, job: Job) -> StreamingQuery:
     """Count the feed's distinct plates per road and event day exactly, into ``DAY_VEHICLES``.
 
-    The state store holds one row per plate, road and day, so the busiest road is spread over all
-    partitions and a batch costs the same at midnight as in the morning. Plates seen for the first time
-    raise the stored count; every message renews its expiry. See :func:`members.daily_members` for ``memory_days``.
+    ``VEHICLE_SETS`` holds one row per plate, road and day, so the busiest road is spread over all tasks.
+    Plates seen for the first time raise the stored count; every message renews its expiry.
     """
-    table = DAY_VEHICLES.under(spark, job.output)
-
-    def plates(messages: DataFrame) -> DataFrame:
-        return members.daily_members(road_visits(messages, job.time_zone), _MEMBER, memory_days)
+    counts, sets = DAY_VEHICLES.under(spark, job.output), VEHICLE_SETS.under(spark, job.output)
 
-    def write(seen: DataFrame, batch_id: int) -> None:
+    def write(messages: DataFrame, batch_id: int) -> None:
+        visits = road_visits(messages, job.time_zone)
+        new_plates = members.admit(sets, visits.select("day", *_MEMBER), batch_id)
+        both = new_plates.unionByName(visits.drop("car"), allowMissingColumns=True)
         expires_at = clock.expiry(F.max("arrived_at")).alias("expires_at")
-        gains = seen.groupBy(*_KEY).agg(F.count_if("is_new").alias("flux"), expires_at)
-        table.accumulate(gains, {"flux": F.sum("flux"), "expires_at": F.max("expires_at")}, batch_id)
+        gains = both.groupBy(*_KEY).agg(F.count("car").alias("flux"), expires_at)
+        counts.accumulate(gains, {"flux": F.sum("flux"), "expires_at": F.max("expires_at")}, batch_id)
+
+    return start_feed_batches(spark, job, "day_vehicles", write, ["road_id", "car", "time", "arrived_at"])
+
 
-    return start_feed_updates(spark, job, "day_vehicles", plates, write)
+def purge_day_vehicles(spark: SparkSession, output: str, now: Column) -> None:
+    """Remove the expired counts of :func:`start_day_vehicles`, and then the plates that no count stands for."""
+    counts, sets = DAY_VEHICLES.under(spark, output), VEHICLE_SETS.under(spark, output)
+    counts.purge(clock.is_expired(now))
+    sets.replace_with(sets.read(same_times(counts.read(), "day"), matching=counts.read().select(*_KEY)))
 
 
-def start_vehicle_sets(spark: SparkSession, job: Job, memory_days: int | None = None) -> StreamingQuery:
+def start_vehicle_sets(spark: SparkSession, job: Job) -> StreamingQuery:
     """Append each plate of a stream of passages to ``VEHICLE_SETS``, once per road and event day."""
-    table = VEHICLE_SETS.under(spark, job.output)
+    sets = VEHICLE_SETS.under(spark, job.output)
     passages = job.source.stream(spark).where(usable.known(*_MEMBER) & usable.time())
-    visits = passages.withColumn("day", clock.day_of("time_s", job.time_zone))
-    plates = members.daily_members(visits, _MEMBER, memory_days)
-    return start_updates(plates.where("is_new").select("day", *_MEMBER), job, "vehicle_sets", table.append)
+    visits = passages.select(clock.day_of("time_s", job.time_zone).alias("day"), *_MEMBER)
+    return start_batches(visits, job, "vehicle_sets", partial(members.admit, sets))
 
 
 def start_vehicle_estimates(spark: SparkSession, job: Job) -> StreamingQuery:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gantryflow.functions import usable
+from gantryflow.functions import clock, usable
 from gantryflow.functions.plates import document_id
 from gantryflow.operators.ordering import first_per_key
 from gantryflow.plans.checkpoints.load import checkpoint_load_job, current_checkpoints
@@ -19,10 +19,11 @@ DOCUMENTS = Layout(
     "documents",
     "car string, camera_id string, time bigint, speed double, road_id bigint, card bigint, orientation string, "
     "county_code string, city_code string, lon double, lat double, id string, location array<double>, "
-    "_timestamp bigint, arrived_at timestamp, msg_id bigint",
+    "_timestamp bigint, arrived_at timestamp, msg_id bigint, day date",
     key=("id",),
     newest_by=("arrived_at", "msg_id"),
-    time="time",
+    time="day",
+    partitioned=True,
 )
 HELD = Layout("held_messages", f"{schemas.MESSAGES}, reason string", key=("msg_id",), time="time")
 
@@ -47,6 +48,7 @@ def _documents(placed: DataFrame) -> DataFrame:
             "id": document_id(F.col("car"), F.col("time")),
             "location": F.array("position.lon", "position.lat"),
             "_timestamp": F.col("time") * 1000,
+            "day": clock.day_of("time"),
         }
     )
     return first_per_key(documents, DOCUMENTS.key, [F.desc(name) for name in DOCUMENTS.newest_by])
@@ -95,7 +97,7 @@ def retry_held(checkpoints: DataFrame, output: str) -> DataFrame:
 
 def read_documents(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_passage_index`."""
-    return DOCUMENTS.read(spark, output).drop(*DOCUMENTS.newest_by)
+    return DOCUMENTS.read(spark, output).drop("day", *DOCUMENTS.newest_by)
 
 
 def _index_stored_feed(spark: SparkSession, data_dir: str) -> str:

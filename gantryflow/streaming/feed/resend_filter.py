@@ -4,83 +4,77 @@
 keeps an arbitrary message of a batch, and loses messages from a partition that lags behind the others.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.functions import clock
 from gantryflow.sources import schemas
-from gantryflow.storage.pruning import Stretches
+from gantryflow.storage.pruning import Stretches, same_times
 from gantryflow.storage.tables import Layout
 from gantryflow.storage.workspace import cached
 from gantryflow.streaming.runner import Job, start_feed_batches
 
 MEMORY_SECONDS = clock.DAY
-# How far batches may be out of arrival order. Beyond it a repeat may pass, but no message is ever lost.
-DISORDER_SECONDS = 2 * clock.DAY
 
-PASSED = Layout("passed_messages", schemas.MESSAGES, key=("msg_id",))
-# Fingerprints of recent records: per batch and day of arrival, a record's first message and last arrival.
-RECENT = Layout(
-    "recent_records",
-    "fingerprint binary, msg_id bigint, arrived_at timestamp, last_us bigint, last_s bigint, passed boolean",
-    time="last_s",
-)
-
-
-def _fingerprint() -> Column:
-    """SHA-256 of the nine decoded fields. Adding zero turns a speed of -0.0 into 0.0."""
-    fields = ((F.col(name) + 0.0).alias(name) if name == "speed" else name for name in schemas.RECORD_FIELDS)
-    return F.unhex(F.sha2(F.to_json(F.struct(*fields)), 256))
+_DATED = f"{schemas.MESSAGES}, arrival_day date"
+PASSED = Layout("passed_messages", _DATED, key=("msg_id",), time="arrival_day", partitioned=True)
+# Accounts for what was filtered out: so many copies of a record, between the named message and ``last_at``.
+DROPPED = Layout("dropped_repeats", f"{_DATED}, last_at timestamp, copies bigint", time="arrival_day", partitioned=True)
 
 
 def _runs(messages: DataFrame, memory: int) -> DataFrame:
     """Per record and memory-long slot of arrival time: its first message, the only one that could pass."""
     first = F.min(F.struct("arrived_at", "msg_id"))
     return (
-        messages.groupBy(*schemas.RECORD_FIELDS, clock.slot(clock.arrival_second(), memory).alias("slot"))
-        .agg(first.alias("first"), F.max("arrived_at").alias("last"))
-        .select("*", "first.*", _fingerprint().alias("fingerprint"))
-        .withColumns({"last_us": F.unix_micros("last"), "last_s": F.unix_seconds("last")})
-        .drop("slot", "first", "last")
+        messages.groupBy(*schemas.RECORD_FIELDS, clock.slot(clock.arrival_second(), memory))
+        .agg(first.alias("first"), F.max("arrived_at").alias("last_at"), F.count("*").alias("copies"))
+        .select(*schemas.RECORD_FIELDS, "first.*", "last_at", "copies")
+        .withColumn("arrival_day", clock.day_of(clock.arrival_second()))
     )
 
 
-def _decide(runs: DataFrame, remembered: DataFrame, memory: int) -> DataFrame:
-    """New and remembered runs with ``passed``. The remembered ones keep their old verdict as ``had_passed``."""
-    timeline = Window.partitionBy("fingerprint").orderBy("arrived_at", "msg_id")
-    earlier = timeline.rowsBetween(Window.unboundedPreceding, -1)
-    pause = F.unix_micros("arrived_at") - F.max("last_us").over(earlier)
-    both = runs.unionByName(remembered.withColumnRenamed("passed", "had_passed"), allowMissingColumns=True)
-    return both.withColumn("passed", F.coalesce(pause >= memory * clock.MICROS, F.lit(True)))
+def _decide(runs: DataFrame, passed: DataFrame, dropped: DataFrame, memory: int) -> DataFrame:
+    """New and stored rows with whether they ``pass`` now. ``had_passed`` is null for the new ones."""
+    passed = passed.withColumns({"last_at": F.col("arrived_at"), "copies": F.lit(1), "had_passed": F.lit(True)})
+    stored = passed.unionByName(dropped.withColumn("had_passed", F.lit(False)))
+    order = "arrived_at", "msg_id", F.desc_nulls_first("had_passed")
+    earlier = Window.partitionBy(*schemas.RECORD_FIELDS).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    pause = F.unix_micros("arrived_at") - F.unix_micros(F.max("last_at").over(earlier))
+    both = runs.unionByName(stored, allowMissingColumns=True)
+    return both.withColumn("pass", F.coalesce(pause >= memory * clock.MICROS, F.lit(True)))
 
 
-def start_resend_filter(
-    spark: SparkSession, job: Job, memory: int = MEMORY_SECONDS, disorder: int = DISORDER_SECONDS
-) -> StreamingQuery:
+def start_resend_filter(spark: SparkSession, job: Job, memory: int = MEMORY_SECONDS) -> StreamingQuery:
     """Add to ``PASSED`` each message whose record did not arrive in the ``memory`` seconds before it.
 
-    A batch consults only the fingerprints of that time; older ones are forgotten as the table is
-    compacted. While batches come in arrival order, the table is only appended to. If an earlier copy
-    turns up after a later one has passed, it takes that one's place.
+    The job keeps no state besides its two results. A batch looks into them only as far as ``memory`` reaches from its
+    own arrivals, so a record is forgotten after that time, and yet a batch may lag by any time. While batches come in
+    arrival order, both are only appended to. An earlier copy that turns up after a later one takes that one's place.
     """
-    passed, recent = PASSED.under(spark, job.output), RECENT.under(spark, job.output)
+    passed, dropped = PASSED.under(spark, job.output), DROPPED.under(spark, job.output)
 
     def write(messages: DataFrame, batch_id: int) -> None:
-        near = Stretches.of(messages, clock.arrival_second() - memory, clock.arrival_second() + 2 * memory)
-        if not near.ranges:
-            return
-        runs = _runs(messages, memory)
-        remembered = recent.read(near.hold("last_s")).join(runs, "fingerprint", "left_semi")
-        with cached(_decide(runs, remembered, memory)) as decided:
-            new = decided.where(F.col("had_passed").isNull())
-            displaced = decided.where(F.col("had_passed") & ~F.col("passed"))
-            passed.upsert(new.where("passed"), batch_id, instead_of=displaced)
-            recent.append(new, batch_id, retain=F.col("last_s") >= near.ranges[0][0] - disorder)
+        slot_before = clock.slot_start(clock.arrival_second(), memory) - memory
+        in_reach = Stretches.of(messages, slot_before, clock.arrival_second() + memory).touch_day("arrival_day")
+        # All copies of a record bear the same event time, which narrows the days to a few stretches.
+        near, records = in_reach & same_times(messages, "time"), messages.select(*schemas.RECORD_FIELDS)
+        stored = passed.read(near, records), dropped.read(near, records)
+        with cached(_decide(_runs(messages, memory), *stored, memory)) as decided:
+            is_new, is_displaced = F.col("had_passed").isNull(), F.col("had_passed") & ~F.col("pass")
+            copies = F.col("copies") - F.col("pass").cast("int")
+            lost = decided.where(is_new | is_displaced).withColumn("copies", copies)
+            dropped.append(lost.where(F.col("copies") > 0), batch_id)
+            passed.upsert(decided.where(is_new & F.col("pass")), batch_id, instead_of=decided.where(is_displaced))
 
     return start_feed_batches(spark, job, "resend_filter", write)
 
 
+def read_passed(spark: SparkSession, output: str) -> DataFrame:
+    """The result of :func:`start_resend_filter`."""
+    return PASSED.read(spark, output).drop("arrival_day")
+
+
 def feed_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Drop records that the sender repeats within a day under a new id, so that consumers see each once.
 
@@ -89,4 +83,4 @@ def feed_resend_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     job = Job.over(spark, data_dir, "passage_feed")
     start_resend_filter(spark, job).awaitTermination()
-    return PASSED.read(spark, job.output)
+    return read_passed(spark, job.output)

@@ -1,37 +1,24 @@
-"""Exact sets across batches, with one state row per member and never a whole set in one place."""
+"""Exact sets across batches, as a table with one row per member and one folder per day.
 
-from collections.abc import Sequence
+A batch looks only into the days that it touches. Past days thus cost nothing until a late row comes, no state grows
+with time, and a row counts once however late it is.
+"""
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from gantryflow.functions import clock
+from gantryflow.storage.pruning import same_times
+from gantryflow.storage.tables import Table
 
 
-def stamped(rows: DataFrame) -> DataFrame:
-    """Add the batch's start time. Spark logs it, so a batch that is repeated gets the same one."""
-    return rows.withColumn("_batch_at", F.current_timestamp())
+def admit(table: Table, candidates: DataFrame, batch_id: int) -> DataFrame:
+    """Append the candidates that a table lacks, once each, and return them; the same ones if the batch is repeated.
 
-
-def is_new() -> Column:
-    """Aggregate of :func:`stamped` rows, for update mode: no earlier batch held a row of this group.
-
-    Unlike ``dropDuplicates``, an aggregation combines equal rows before the shuffle, so a plate that
-    is read millions of times reaches the state store once per task.
-    """
-    return (F.min("_batch_at") == F.max("_batch_at")).alias("is_new")
-
-
-def daily_members(rows: DataFrame, member: Sequence[str], memory_days: int | None = None) -> DataFrame:
-    """For update mode: each ``day`` and member that a batch holds, whether it ``is_new``, and its last arrival.
-
-    By default members are remembered for good, so a row counts however late it comes and the state keeps
-    growing. ``memory_days`` bounds the state instead: a row counts only if its day is at most that far from
-    the UTC day of its arrival, and older days are forgotten.
+    ``candidates`` has the table's columns without nulls, and is read several times. The stored members are scanned
+    against them, so that a small batch shuffles only those that it meets again.
     """
-    dated = stamped(rows).withColumn("_midnight", F.timestamp_seconds(clock.day_start("day")))
-    if memory_days is not None:
-        days_off = F.abs(F.datediff("day", clock.day_of(clock.arrival_second())))
-        # The delay is doubled, so that a clock which runs ahead cannot push the watermark past a late row.
-        dated = dated.where(days_off <= memory_days).withWatermark("_midnight", f"{2 * memory_days + 1} days")
-    return dated.groupBy("_midnight", "day", *member).agg(is_new(), F.max("arrived_at").alias("arrived_at"))
+    new = candidates.distinct()
+    if not table.is_new():
+        known = table.read(same_times(candidates, table.layout.time), matching=candidates)
+        new = new.join(known, candidates.columns, "left_anti")
+    table.append(new, batch_id)
+    return table.written_by(batch_id)

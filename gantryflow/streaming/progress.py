@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from gantryflow.storage.tables import Layout, Table
 
-ARRIVALS = Layout("arrivals", "scope string, first_us bigint, last_us bigint", key=("scope",))
+ARRIVALS = Layout("arrivals", "scope string, first_us bigint, last_us bigint, before_us bigint", key=("scope",))
 
 
 class Arrivals(NamedTuple):
-    """The earliest and the latest arrival so far, in epoch microseconds."""
+    """The earliest and the latest arrival so far, and the latest before this batch, in epoch microseconds."""
 
     first_us: int
     last_us: int
+    before_us: int | None
 
 
 def note_arrivals(table: Table, batch: DataFrame, batch_id: int) -> Arrivals | None:
@@ -22,14 +23,17 @@ def note_arrivals(table: Table, batch: DataFrame, batch_id: int) -> Arrivals | N
 
     The latest arrival is a job's "now". Unlike the wall clock it gives a backfill the results of a live run.
     """
+    stored = table.read().select(*Arrivals._fields)
+    if batch_id <= table.last_batch():
+        return Arrivals(*stored.first())
     arrival = F.unix_micros("arrived_at")
-    both = table.read().select("first_us", "last_us").union(batch.select(arrival, arrival))
-    first, last = both.agg(F.min("first_us"), F.max("last_us")).first()
-    if last is None:
+    both = stored.withColumn("before_us", F.col("last_us")).union(batch.select(arrival, arrival, F.lit(None)))
+    span = Arrivals(*both.agg(F.min("first_us"), F.max("last_us"), F.max("before_us")).first())
+    if span.last_us is None:
         return None
-    row = {"scope": F.lit("job"), "first_us": F.lit(first), "last_us": F.lit(last)}
+    row = {name: F.lit(value) for name, value in {"scope": "job", **span._asdict()}.items()}
     table.upsert(table.spark.range(1, numPartitions=1).withColumns(row), batch_id)
-    return Arrivals(first, last)
+    return span
 
 
 def newly_covered(wanted: DataFrame, covered: DataFrame, key: str, step: int) -> DataFrame:

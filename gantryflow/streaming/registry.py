@@ -29,9 +29,7 @@ class StreamingJob(NamedTuple):
 
 FEED_JOBS = {
     "checkpoint_day_flow_job": StreamingJob(checkpoint_flow.start_day_flow, checkpoint_flow.DAY_FLOW.read),
-    "road_day_vehicles_job": StreamingJob(
-        road_vehicles.start_day_vehicles, road_vehicles.DAY_VEHICLES.read, ("memory_days",)
-    ),
+    "road_day_vehicles_job": StreamingJob(road_vehicles.start_day_vehicles, road_vehicles.DAY_VEHICLES.read),
     "checkpoint_window_flow_job": StreamingJob(window_flow.start_window_flow, window_flow.read_window_flow),
     "road_window_speed_job": StreamingJob(road_speed.start_window_speed, road_speed.read_window_speed),
     "watchlist_monitor_job": StreamingJob(
@@ -42,7 +40,7 @@ FEED_JOBS = {
     ),
     "feed_quarantine": StreamingJob(intake.start_quarantine, QUARANTINE.read),
     "feed_archive_by_day": StreamingJob(intake.start_archive, intake.read_archive_days),
-    "feed_resend_filter": StreamingJob(resend_filter.start_resend_filter, resend_filter.PASSED.read),
+    "feed_resend_filter": StreamingJob(resend_filter.start_resend_filter, resend_filter.read_passed),
     "feed_throughput_by_minute": StreamingJob(throughput.start_throughput, throughput.read_throughput),
     "busiest_checkpoints_per_window": StreamingJob(window_flow.start_busiest_board, window_flow.read_busiest_board),
     "road_day_vehicles_approx": StreamingJob(
@@ -55,9 +53,7 @@ FEED_JOBS = {
 }
 
 PASSAGE_JOBS = {
-    "road_day_vehicle_sets": StreamingJob(
-        road_vehicles.start_vehicle_sets, road_vehicles.VEHICLE_SETS.read, ("memory_days",)
-    ),
+    "road_day_vehicle_sets": StreamingJob(road_vehicles.start_vehicle_sets, road_vehicles.VEHICLE_SETS.read),
     "local_day_flow": StreamingJob(local_flow.start_local_flow, local_flow.LOCAL_FLOW.read),
     "day_flow_with_late_cutoff": StreamingJob(late_cutoff.start_closing_flow, late_cutoff.CLOSING_FLOW.read),
     "expiring_day_counters": StreamingJob(

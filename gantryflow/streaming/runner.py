@@ -3,7 +3,7 @@
 Spark keeps a job's read position and state in its state folder and repeats an unfinished batch after a
 stop. Result tables skip a batch that they have already. Together that counts every message once.
 
-No job sets a watermark by default. A camera can upload days late and a clock can run hours ahead, and
+No job sets a watermark. A camera can upload days late and a clock can run hours ahead, and
 either would make a watermark drop good rows.
 """
 
@@ -13,7 +13,6 @@ from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.functions import clock
@@ -101,21 +100,6 @@ def start_feed_batches(
     return start_batches(rows, job, name, _quarantining(spark, job, write))
 
 
-def start_feed_updates(
-    spark: SparkSession, job: Job, name: str, aggregate: Callable[[DataFrame], DataFrame], write: BatchWriter
-) -> StreamingQuery:
-    """Like :func:`start_updates` for an aggregate of the valid messages; the others are quarantined.
-
-    Both go through one query, so they share one read position. A stream cannot fork, so the feed is scanned
-    a second time for the rejects; that scan decodes only the payloads that are not plainly valid.
-    """
-    feed = job.source.stream(spark)
-    rejects = decode.find_rejects(feed).select(F.struct("*").alias("_reject"))
-    updates = aggregate(decode.valid_messages(decode.check_messages(feed)))
-    rows = updates.unionByName(rejects, allowMissingColumns=True)
-    return start_updates(rows, job, name, _quarantining(spark, job, write))
-
-
 def await_all(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, even to start, or the wait is interrupted, stop the others."""
     with ExitStack() as stoppers:
@@ -132,8 +116,9 @@ def _quarantining(spark: SparkSession, job: Job, write_valid: BatchWriter) -> Ba
 
     def write(batch: DataFrame, batch_id: int) -> None:
         valid, rejects = decode.split_rejects(batch)
-        quarantine.append(rejects, batch_id)
         write_valid(valid, batch_id)
+        if not rejects.isEmpty():
+            quarantine.append(rejects, batch_id)
 
     return write
 

@@ -12,6 +12,7 @@ class Scope:
     """The plates of a batch, each from ``before`` seconds ahead of its sightings to ``after`` seconds past them."""
 
     def __init__(self, sightings: DataFrame, before: int, after: int):
+        self._plates = sightings.select("car")
         self._spans = sightings.groupBy(F.col("car").alias("_car"), clock.slot("time_s", clock.DAY)).agg(
             (F.min("time_s") - before).alias("_low"), (F.max("time_s") + after).alias("_high")
         )
@@ -22,6 +23,6 @@ class Scope:
         return rows.join(self._spans, overlaps, "left_semi")
 
     def read(self, table: Table, start: str, end: str) -> DataFrame:
-        """:meth:`keep` for a table, of which only the stretches of time in the scope are read."""
+        """:meth:`keep` for a table, of which only the scope's times are read and only its plates shuffled."""
         stretches = Stretches.of(self._spans, F.col("_low"), F.col("_high"))
-        return self.keep(table.read(stretches.meet(start, end)), start, end)
+        return self.keep(table.read(stretches.meet(start, end), self._plates), start, end)

@@ -29,7 +29,7 @@ def start_watchlist_monitor(
         if changes is None:
             hits = messages.join(listed, "car", "left_semi")
         else:
-            hits = watched_messages(messages, listed, read_path(spark, changes, "watchlist_changes"), job.batch_seconds)
+            hits = watched_messages(messages, listed, read_path(spark, changes, "watchlist_changes"))
         history.append(hits.withColumn("record", record_json()), batch_id)
 
     return start_feed_batches(spark, job, "watchlist_monitor", write)

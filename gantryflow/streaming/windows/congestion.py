@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.functions import clock, usable
 from gantryflow.operators.sessions import Measure, sessions
-from gantryflow.storage.pruning import same_times
+from gantryflow.storage.pruning import Stretches, same_times
 from gantryflow.storage.tables import Layout
 from gantryflow.storage.workspace import cached
 from gantryflow.streaming.runner import Job, start_batches
@@ -66,7 +66,10 @@ def start_congestion(spark: SparkSession, job: Job) -> StreamingQuery:
         if episodes.is_new():
             episodes.upsert(_episodes(changed), batch_id)
             return
-        bordering = _slots_of(episodes.read(), SLOT_SECONDS).join(changed, key, "left_semi").drop("slot_s")
+        # An episode may since have shrunk, so those that reach the slots are read once more by their starts.
+        reached = Stretches.of(changed, F.col("slot_s") - SLOT_SECONDS, F.col("slot_s") + SLOT_SECONDS)
+        nearby = episodes.read(same_times(episodes.read(reached.meet("start_s", "end_s")), "start_s"))
+        bordering = _slots_of(nearby, SLOT_SECONDS).join(changed, key, "left_semi").drop("slot_s")
         with cached(bordering.distinct()) as stale:
             wanted = _slots_of(stale).select(*key).union(changed.select(*key))
             rebuilt = _episodes(slots.read(same_times(wanted, "slot_s")).join(wanted, key, "left_semi"))

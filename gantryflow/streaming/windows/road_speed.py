@@ -6,17 +6,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.functions import clock
 from gantryflow.operators.sliding import Sliding
-from gantryflow.plans.feed.metrics import SPEED_WINDOWS, mean_speed, window_speed_sums
+from gantryflow.plans.feed.metrics import SPEED_SUMS, SPEED_WINDOWS, mean_speed, window_speed_sums
 from gantryflow.storage.tables import Layout
 from gantryflow.streaming.runner import Job, start_feed_batches
 
 WINDOW_SPEED = Layout(
     "window_speed",
     "window_end_s bigint, window_end string, road_id bigint, avg_speed double, sum_car bigint, "
-    "sum_speed double, expires_at timestamp",
+    "sum_speed double, sum_huge double, expires_at timestamp",
     key=("window_end_s", "road_id"),
     time="window_end_s",
 )
+RESULT_COLUMNS = ("window_end", "road_id", "avg_speed", "sum_car")
 
 
 def start_window_speed(spark: SparkSession, job: Job, windows: Sliding = SPEED_WINDOWS) -> StreamingQuery:
@@ -30,8 +31,7 @@ def start_window_speed(spark: SparkSession, job: Job, windows: Sliding = SPEED_W
         "window_end": clock.second_label("window_end_s", job.time_zone),
         "expires_at": clock.expiry(F.timestamp_seconds("window_end_s")),
     }
-    totals = {"sum_car": F.sum("sum_car"), "sum_speed": F.sum("sum_speed")}
-    totals["avg_speed"] = totals["sum_speed"] / totals["sum_car"]
+    totals = {name: F.sum(name) for name in SPEED_SUMS} | {"avg_speed": mean_speed(F.sum)}
 
     def write(messages: DataFrame, batch_id: int) -> None:
         sums = window_speed_sums(messages, clock.arrival_second(), windows)
@@ -42,7 +42,7 @@ def start_window_speed(spark: SparkSession, job: Job, windows: Sliding = SPEED_W
 
 def read_window_speed(spark: SparkSession, output: str) -> DataFrame:
     """The result of :func:`start_window_speed`, expired rows included."""
-    return WINDOW_SPEED.read(spark, output).select("window_end", "road_id", "avg_speed", "sum_car")
+    return WINDOW_SPEED.read(spark, output).select(*RESULT_COLUMNS)
 
 
 def road_window_speed_job(spark: SparkSession, data_dir: str, time_zone: str = clock.UTC) -> DataFrame:

@@ -31,7 +31,7 @@ BOARD = Layout(
     time="window_end_s",
 )
 # The range of windows for which each checkpoint has its rows.
-_COVERED = Layout("covered_windows", "card bigint, first_s bigint, last_s bigint", key=("card",))
+COVERED = Layout("covered_windows", "card bigint, first_s bigint, last_s bigint", key=("card",))
 
 
 def start_window_flow(spark: SparkSession, job: Job, windows: Sliding = FLOW_WINDOWS) -> StreamingQuery:
@@ -40,7 +40,7 @@ def start_window_flow(spark: SparkSession, job: Job, windows: Sliding = FLOW_WIN
     Once a checkpoint has been seen it gets a row in every window, 0 if it was quiet, so that a reader
     can tell a dead camera from a missing result. The rows do not expire.
     """
-    flow, covered = WINDOW_FLOW.under(spark, job.output), _COVERED.under(spark, job.output)
+    flow, covered = WINDOW_FLOW.under(spark, job.output), COVERED.under(spark, job.output)
     label = {"window_end": clock.minute_label("window_end_s", job.time_zone)}
 
     def write(messages: DataFrame, batch_id: int) -> None:

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from gantryflow.plans.checkpoints import load
 from gantryflow.plans.feed import archive_merge, replay
@@ -13,10 +14,10 @@ from gantryflow.plans.quality import duplicates
 from gantryflow.session import default_settings
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.sources.streams import ParquetSource
-from gantryflow.sources.text_files import LINE_LOG_OPTIONS, read_json_lines, read_line_log
+from gantryflow.sources.text_files import read_json_lines, read_line_log, write_line_log
 from gantryflow.storage.files import Location
 from gantryflow.streaming.daily.checkpoint_flow import DAY_FLOW, start_day_flow
-from gantryflow.streaming.runner import Job
+from gantryflow.streaming.runner import Job, start_batches
 from tests import made_up
 from tests.compare import assert_same_rows, assert_same_table, stated
 
@@ -55,20 +56,30 @@ def test_deliveries_are_loaded_from_csv_files(spark, tmp_path, fail_once_before)
         load.load_checkpoints(spark, str(folder), table, stored)
     for path in (folder, folder, folder / "b-2025-03-01.csv"):
         loaded = load.load_checkpoints(spark, str(path), table, stored)
-        assert_same_rows(loaded.read().drop("delivered_at").collect(), expected)
+        assert_same_rows(loaded.read().drop("delivered_at", "file_name").collect(), expected)
     rejected = load.rejected_lines(spark, table).read().select("line_text", "reason")
     assert_same_rows(rejected.collect(), [("", "short"), ("3,30", "short"), (",5,5", "no_key")])
 
 
+def test_a_correction_of_the_same_day_wins_and_both_files_keep_their_rejects(spark, tmp_path):
+    (tmp_path / "2025-03-01-a.csv").write_text("first reject\n2,20,20\n1,10,10\n")
+    (tmp_path / "2025-03-01-b.csv").write_text("second reject\n1,11,11\n")
+    for name in "abba":
+        table = load.load_checkpoints(spark, str(tmp_path / f"2025-03-01-{name}.csv"), str(tmp_path / "cards"))
+    assert_same_rows(table.read().select("card", "lon").collect(), [("1", "11"), ("2", "20")])
+    rejected = load.rejected_lines(spark, table.path).read().select("line_text")
+    assert_same_rows(rejected.collect(), [("first reject",), ("second reject",)])
+
+
 def test_any_line_survives_a_line_log(spark, tmp_path):
     # Made-up lines that would break careless quoting.
     texts = ["", " ", '"', '""', "\\", '\\"', "a\r\nb", "a\n", "\r", "\x00", "﻿1,2,3", "#1,2,3"]
-    texts += [" 1, 2 ,3 ", "x" * 50_000]
+    texts += [" 1, 2 ,3 ", "%0A", "%250D%", "x" * 50_000]
     rows = [
         {"line_id": no, "delivered_at": made_up.at(no + 0.000001), "line_text": text} for no, text in enumerate(texts)
     ]
     lines = read_table(spark, made_up.write_tables(tmp_path, checkpoint_lines=rows), "checkpoint_lines")
-    lines.write.options(**LINE_LOG_OPTIONS).csv(str(tmp_path / "log"))
+    write_line_log(lines, str(tmp_path / "log"))
     assert_same_rows(read_line_log(spark, str(tmp_path / "log")).collect(), lines.collect())
 
 
@@ -101,6 +112,29 @@ def test_an_interrupted_replay_resumes_and_feeds_a_streaming_job(spark, awkward_
     assert counted + QUARANTINE.under(spark, job.output).read().count() == expected.num_rows
 
 
+def test_a_consumer_that_takes_one_file_at_a_time_gets_a_long_sequence_in_order(spark, tmp_path):
+    feed = spark.range(600_000).selectExpr("id AS msg_id", "'main' AS topic", "0 AS partition_no", "id AS offset_no")
+    feed = feed.withColumns({"arrived_at": F.current_timestamp(), "payload": F.lit("{}")})
+    replay.replay(feed, str(tmp_path), resume_after=-1, offsets_per_step=400_000)
+    source = ParquetSource(replay.LINES.under(spark, str(tmp_path)).path, files_per_batch=1)
+    job, batches = Job(source, str(tmp_path / "output"), str(tmp_path / "state"), drain=True), []
+
+    def note(batch, _):
+        batches.append(batch.agg(F.min("offset_no"), F.max("offset_no") + 1).first())
+
+    start_batches(source.stream(spark), job, "consumer", note, reused=False).awaitTermination()
+    starts, stops = zip(*batches)
+    assert len(batches) > 2
+    assert (0, *stops) == (*starts, 600_000)
+
+
+def test_the_replay_pushes_its_positions_into_the_scan(spark, sample_dir, capsys):
+    positions = spark.createDataFrame([("main", 0, 31_234, 7)], replay.POSITIONS.columns)
+    replay.pending_lines(read_table(spark, sample_dir, "passage_feed"), positions, 27_133).explain("formatted")
+    pushed = next(line for line in capsys.readouterr().out.splitlines() if line.startswith("PushedFilters"))
+    assert "GreaterThan(offset_no,27133)" in pushed and "GreaterThan(offset_no,31234)" in pushed
+
+
 def test_merging_a_feed_again_inserts_nothing_and_rewrites_nothing(spark, awkward_dir, tmp_path, fail_once_before):
     feed, archive = read_table(spark, awkward_dir, "passage_feed"), archive_merge.RECORDS.under(spark, str(tmp_path))
     archive.append(archive_merge.stored_records(read_passages(spark, awkward_dir)))

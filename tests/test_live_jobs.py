@@ -4,6 +4,7 @@ import dataclasses
 import itertools
 import json
 from datetime import datetime
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -117,20 +118,46 @@ def test_local_days_late_messages_and_renewed_expiry(feed):
     ]
 
 
-@pytest.mark.parametrize(("memory_days", "monday_vehicles", "forgotten"), [(None, 3, 0), (1, 2, 3)])
-def test_plates_are_remembered_for_good_unless_a_memory_is_set(spark, feed, memory_days, monday_vehicles, forgotten):
-    tuesday, much_later = MONDAY + DAY, MONDAY + 30 * DAY
-    batches = [
-        [message(1, MONDAY), message(2, tuesday, time=tuesday + DAY), message(3, tuesday, time=4_000_000_000)],
-        [message(4, tuesday, time=MONDAY), message(5, tuesday, car="B", time=MONDAY)],
-        [message(6, much_later), message(7, much_later, car="C", time=MONDAY)],
-    ]
-    for batch in batches:
-        feed.send(*batch)
-        query = road_vehicles.start_day_vehicles(spark, feed.job, memory_days)
-        query.awaitTermination()
-    assert feed.rows(road_vehicles.DAY_VEHICLES, "day", "flux")[0] == ("2025-03-03", monday_vehicles)
-    assert sum(progress.stateOperators[0].numRowsRemoved for progress in query.recentProgress) == forgotten
+def test_a_plate_that_is_a_month_late_counts_once_without_any_growing_state(feed):
+    much_later = MONDAY + 30 * DAY
+    feed.run(road_vehicles.start_day_vehicles, message(1, MONDAY), message(2, MONDAY, time=4_000_000_000))
+    feed.run(road_vehicles.start_day_vehicles, message(3, much_later))
+    late = (message(4 + number, much_later, car=car, time=MONDAY) for number, car in enumerate("ABB"))
+    feed.run(road_vehicles.start_day_vehicles, *late)
+    expected = [("2025-03-03", 2), ("2025-04-02", 1), ("2096-10-02", 1)]
+    assert feed.rows(road_vehicles.DAY_VEHICLES, "day", "flux") == expected
+    assert not (feed.folder / "state" / "state").exists()
+
+
+@pytest.mark.parametrize("batch_seconds", [1, 5, 60])
+def test_hits_do_not_depend_on_the_length_of_a_batch(feed, batch_seconds):
+    edits = [("A", "remove", 30), ("B", "remove", 3), ("C", "add", 4), ("D", "add", 5)]
+    columns = "change_id", "car", "change_kind", "changed_at"
+    changes = [dict(zip(columns, (number, *edit, at(MONDAY + second)))) for number, (*edit, second) in enumerate(edits)]
+    write_rows(feed.folder / "list.parquet", "watchlist", [{"car": "A"}, {"car": "B"}])
+    write_rows(feed.folder / "changes.parquet", "watchlist_changes", changes)
+    lists = {"watchlist": str(feed.folder / "list.parquet"), "changes": str(feed.folder / "changes.parquet")}
+    feed.job = dataclasses.replace(feed.job, batch_seconds=batch_seconds)
+    messages = (message(number, MONDAY + 1, car=car) for number, car in enumerate("ABCD"))
+    feed.run(partial(watchlist_monitor.start_watchlist_monitor, **lists), *messages)
+    assert feed.rows(watchlist_monitor.HISTORY, "car") == [("A",), ("C",)]
+
+
+def test_huge_speeds_have_a_finite_mean(feed):
+    feed.run(road_speed.start_window_speed, message(1, speed=1e308), message(2, speed=1e308))
+    feed.run(road_speed.start_window_speed, message(3, speed=1e308), message(4, speed=50.0))
+    assert_same_rows(feed.rows(road_speed.WINDOW_SPEED, "avg_speed"), [(0.75e308,)] * 60)
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 10])
+def test_a_repeat_is_dropped_even_if_it_is_read_days_after_newer_traffic(feed, files_per_batch):
+    source = dataclasses.replace(feed.job.source, files_per_batch=files_per_batch)
+    feed.job = dataclasses.replace(feed.job, source=source)
+    for number in range(9):
+        feed.send(message(number, MONDAY + number * 15 * HOUR))
+    feed.run(resend_filter.start_resend_filter, *(message(number, MONDAY + 60, time=MONDAY) for number in (9, 10)))
+    assert feed.rows(resend_filter.PASSED, "msg_id") == [(number,) for number in range(9)]
+    assert feed.rows(resend_filter.DROPPED, "copies") == [(2,)]
 
 
 def test_a_quiet_checkpoint_gets_zeros_across_a_restart(feed):

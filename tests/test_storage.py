@@ -1,6 +1,5 @@
 """Result tables, pruning and the shared work folder."""
 
-import dataclasses
 import itertools
 import random
 from datetime import date
@@ -11,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gantryflow.storage import tables
+from gantryflow.storage.files import Location
 from gantryflow.storage.pruning import Stretches, same_times
 from gantryflow.storage.tables import Layout
 from gantryflow.storage.workspace import shared_folder
@@ -63,6 +63,7 @@ def test_the_newest_version_wins_whatever_the_order_of_writing(spark, tmp_path,
 
 def test_merging_keeps_upserts_and_deletions_and_bounds_the_folders(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
+    monkeypatch.setattr(tables, "REPLACED_FOLDER_SECONDS", 0)
     table, chance, expected = KEYED.under(spark, str(tmp_path)), random.Random(1), {}
     for batch in range(18):
         written, dropped = chance.randrange(6), chance.randrange(6)
@@ -71,21 +72,44 @@ def test_merging_keeps_upserts_and_deletions_and_bounds_the_folders(spark, tmp_p
         expected[written] = batch
         assert dict(table.read().collect()) == expected
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 4
-    assert len(list(Path(table.path).iterdir())) <= 12
+    assert len(list(Path(table.path).iterdir())) <= 4
 
 
-@pytest.mark.parametrize(("layout", "folders"), [(PLAIN, 3), (KEYED, 3), (dataclasses.replace(KEYED, time=None), 2)])
-def test_large_folders_are_merged_only_where_keys_come_back(spark, tmp_path, rows, monkeypatch, layout, folders):
-    monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
-    monkeypatch.setattr(tables, "MERGE_BYTES_PER_CORE", 1)
+def test_a_read_survives_a_hundred_further_batches(spark, tmp_path, rows):
+    table = PLAIN.under(spark, str(tmp_path))
+    table.append(rows((1, 1)), 0)
+    early = table.read()
+    for batch in range(1, 101):
+        table.append(early, batch)
+    assert early.collect() == [(1, 1)]
+    assert table.read().count() == 101
+    assert len({Path(file).parent for file in table.read().inputFiles()}) <= 12
+
+
+def test_folders_that_earlier_runs_left_behind_are_named_once_no_read_can_need_them(spark, tmp_path, rows, monkeypatch):
+    for batch in range(18):
+        KEYED.under(spark, str(tmp_path)).upsert(rows((1, batch)), batch)
+    table = KEYED.under(spark, str(tmp_path))
+    assert tables.obsolete_folders(Location(spark, table.path)) == []
+    monkeypatch.setattr(tables, "REPLACED_FOLDER_SECONDS", 0)
+    needed = set(Path(table.path).iterdir()) - set(map(Path, tables.obsolete_folders(Location(spark, table.path))))
+    assert {folder.name for folder in needed} == {Path(file).parent.name for file in table.read().inputFiles()}
+    assert len(needed) == 4
+
+
+def test_only_days_that_were_written_again_are_shuffled(spark, tmp_path, rows, capsys):
+    layout = Layout("daily", "key bigint, value bigint, day date", key=("key",), time="day", partitioned=True)
     table = layout.under(spark, str(tmp_path))
-    for batch in range(3):
-        table.upsert(rows((batch, 0)), batch)
-    assert_same_rows(table.read().collect(), [(0, 0), (1, 0), (2, 0)])
-    assert len({Path(file).parent for file in table.read().inputFiles()}) == folders
+    for pairs in ([(0, 1), (1, 1)], [(1, 2), (2, 2)]):
+        table.upsert(rows(*pairs).withColumn("day", F.date_from_unix_date(F.col("key").cast("int"))))
+    assert_same_rows(table.read().drop("day").collect(), [(0, 1), (1, 2), (2, 2)])
+    table.read().explain("formatted")
+    shuffled, settled = (line for line in capsys.readouterr().out.splitlines() if line.startswith("PartitionFilters"))
+    assert "= 1970-01-02" in shuffled and "NOT" not in shuffled and "NOT" in settled
 
 
-def test_a_writer_removes_no_folder_that_another_one_made(spark, tmp_path, rows):
+def test_a_writer_removes_no_folder_that_another_one_made(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(tables, "REPLACED_FOLDER_SECONDS", 0)
     KEYED.under(spark, str(tmp_path)).upsert(rows((1, 1), (2, 2), (3, 3), (4, None)))
     table = KEYED.under(spark, str(tmp_path))
     (foreign,), before = Path(table.path).iterdir(), table.read()
@@ -95,14 +119,6 @@ def test_a_writer_removes_no_folder_that_another_one_made(spark, tmp_path, rows)
     assert foreign.exists() and before.count() == 4
 
 
-def test_rows_past_their_retention_go_when_folders_are_merged(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(tables, "MERGE_WIDTH", 2)
-    table = PLAIN.under(spark, str(tmp_path))
-    for batch in range(3):
-        table.append(rows((batch, 0)), batch, retain=F.col("key") >= batch - 1)
-    assert_same_rows(table.read().collect(), [(1, 0), (2, 0)])
-
-
 def test_stretches_cover_all_spans_with_few_ranges():
     assert Stretches.covering([(8, 9), (0, 5), (2, 3), (6, 6)]).ranges == ((0, 6), (8, 9))
     chance = random.Random(2)
