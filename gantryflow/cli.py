@@ -10,6 +10,7 @@ from gantryflow import catalog
 from gantryflow.deployment import JOBS, JOBS_WITH_RESULTS, Deployment
 from gantryflow.session import open_session
 from gantryflow.settings import DEFAULTS, DESCRIPTIONS, Settings, SettingsError, parse_properties
+from gantryflow.streaming.expiry import PURGES
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -29,8 +30,16 @@ def _parser() -> argparse.ArgumentParser:
 
     result = commands.add_parser("result", parents=[deployed, delivered], help="read what a job has stored so far")
     result.add_argument("job", choices=JOBS_WITH_RESULTS, metavar="JOB", help="a job's name")
+    result.add_argument("--live", action="store_true", help="leave out expired rows, and fill silence with zeros")
     result.set_defaults(command=_result)
 
+    purge = commands.add_parser("purge", parents=[deployed], help="remove the expired rows of stopped jobs")
+    purge.add_argument("jobs", nargs="+", choices=PURGES, metavar="JOB", help=f"one of {', '.join(PURGES)}")
+    purge.set_defaults(command=_purge)
+
+    obsolete = commands.add_parser("obsolete", parents=[deployed], help="list the folders that nothing reads any more")
+    obsolete.set_defaults(command=_obsolete)
+
     report = commands.add_parser("report", parents=[delivered], help="compute one result over a folder of tables")
     report.add_argument("name", choices=catalog.REPORTS, metavar="REPORT", help="a report's name")
     report.add_argument("--data", required=True, help="the folder that holds <table>.parquet")
@@ -45,18 +54,32 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _site(arguments: argparse.Namespace, purpose: str, drain: bool = False) -> Deployment:
+    spark = open_session(purpose)
+    return Deployment(spark, Settings.load(spark, arguments.config, arguments.set), drain)
+
+
 def _run(arguments: argparse.Namespace) -> None:
-    spark = open_session(" ".join(arguments.jobs))
-    site = Deployment(spark, Settings.load(spark, arguments.config, arguments.set), arguments.drain)
+    site = _site(arguments, " ".join(arguments.jobs), arguments.drain)
     site.run(arguments.jobs)
     if "all" in arguments.jobs:
         site.summary().show(truncate=False)
 
 
 def _result(arguments: argparse.Namespace) -> None:
-    spark = open_session(f"result of {arguments.job}")
-    site = Deployment(spark, Settings.load(spark, arguments.config, arguments.set))
-    _deliver(site.result(arguments.job), arguments.output)
+    site = _site(arguments, f"result of {arguments.job}")
+    _deliver(site.live_result(arguments.job) if arguments.live else site.result(arguments.job), arguments.output)
+
+
+def _purge(arguments: argparse.Namespace) -> None:
+    site = _site(arguments, "purge")
+    for name in arguments.jobs:
+        site.purge(name)
+
+
+def _obsolete(arguments: argparse.Namespace) -> None:
+    for folder in _site(arguments, "obsolete folders").obsolete_folders():
+        print(folder)
 
 
 def _report(arguments: argparse.Namespace) -> None:

@@ -3,17 +3,17 @@
 Each job writes to ``<output.dir>/<job name>`` and keeps its own read position in ``<state.dir>/<job name>``.
 """
 
+import time
 import zoneinfo
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.plans.checkpoints import load
-from gantryflow.plans.exports import key_values
 from gantryflow.plans.feed.replay import replay
 from gantryflow.settings import Settings, SettingsError
 from gantryflow.sources import schemas
@@ -21,11 +21,13 @@ from gantryflow.sources.dataset import read_path, table_path
 from gantryflow.sources.streams import KafkaSource, ParquetSource, Source
 from gantryflow.sources.text_files import read_json_lines
 from gantryflow.storage.files import Location
-from gantryflow.storage.tables import Layout, Table
+from gantryflow.storage.tables import Layout, Table, obsolete_folders
 from gantryflow.storage.workspace import new_folder
 from gantryflow.streaming.daily import checkpoint_flow, road_vehicles
 from gantryflow.streaming.decoded import DecodedSource
+from gantryflow.streaming.expiry import LIVE_VIEWS, PURGES
 from gantryflow.streaming.feed import passage_index
+from gantryflow.streaming.key_feed import export_changed_keys
 from gantryflow.streaming.registry import FEED_JOBS, STREAMING_JOBS
 from gantryflow.streaming.runner import Job, await_all
 from gantryflow.streaming.vehicles import watchlist_monitor
@@ -85,6 +87,28 @@ class Deployment:
             return Table(self.spark, self.checkpoint_table(), load.CHECKPOINTS).read()
         return STREAMING_JOBS[name].read(self.spark, self.output(name))
 
+    def live_result(self, name: str) -> DataFrame:
+        """Like :meth:`result`, as of :meth:`now`: without expired rows, and with zeros for windows of silence."""
+        if name not in LIVE_VIEWS:
+            return self.result(name)
+        return LIVE_VIEWS[name](self.spark, self.output(name), self.now(), self.settings["time.zone"])
+
+    def purge(self, name: str) -> None:
+        """Remove a stopped job's expired rows for good. A message that comes later still starts its count anew."""
+        PURGES[name](self.spark, self.output(name), self.now())
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of all result tables that earlier runs have replaced, and that the site may remove."""
+        root = Location(self.spark, self.settings["output.dir"])
+        folders = [root / name for name in root.names()]
+        tables = [folder / name for folder in folders for name in folder.names() if "=" not in name]
+        return [path for table in (*folders, *tables) for path in obsolete_folders(table)]
+
+    def now(self) -> Column:
+        """The present moment."""
+        second = self.settings.integer("clock.second")
+        return F.timestamp_seconds(F.lit(int(time.time()) if second is None else second))
+
     def output(self, name: str) -> str:
         """A job's output folder."""
         return f"{self.settings['output.dir']}/{name}"
@@ -149,7 +173,6 @@ _OPTIONS: dict[str, Callable[[Deployment], object]] = {
     "changes": lambda site: site.settings.get("watchlist.changes"),
     "strict": lambda site: site.settings.choice("index.strict", ["true", "false"]) == "true",
     "preview_rows": lambda site: site.settings.integer("index.preview.rows"),
-    "memory_days": lambda site: site.settings.integer("plates.memory.days", at_least=1),
 }
 
 
@@ -196,19 +219,7 @@ def _retry(site: Deployment, name: str) -> Launch:
 def _export_keys(site: Deployment, name: str) -> Launch:
     site.settings.require(["output.dir", "key.separator"])
     separator = site.settings["key.separator"]
-
-    def launch() -> None:
-        now = F.current_timestamp()
-        cards = site.table("checkpoint_day_flow_job", checkpoint_flow.DAY_FLOW).read()
-        roads = site.table("road_day_vehicles_job", road_vehicles.DAY_VEHICLES).read()
-        flow = site.table("checkpoint_window_flow_job", window_flow.WINDOW_FLOW).read()
-        speed = site.table("road_window_speed_job", road_speed.WINDOW_SPEED).read()
-        history = site.table("watchlist_monitor_job", watchlist_monitor.HISTORY).read()
-        site.table(name, key_values.DAY_KEYS).upsert(key_values.day_keys(cards, roads, now, separator))
-        site.table(name, key_values.WINDOW_KEYS).upsert(key_values.window_keys(flow, speed, now, separator))
-        site.table(name, key_values.LIST_KEYS).upsert(key_values.watch_history_keys(history, separator))
-
-    return launch
+    return lambda: export_changed_keys(site.spark, site.output, site.output(name), site.now(), separator)
 
 
 # Each entry checks a job's settings and returns the function that runs it.

@@ -25,16 +25,14 @@ WINDOW_SPEED_PREFIX = "SumReadAvgSpeed"
 WATCH_HISTORY_PREFIX = "dcs"
 SPEED_FIELDS = {"avgSpeed": "avg_speed", "sumCar": "sum_car"}
 
-DAY_KEYS = Layout("day_keys", "result_key string, result_value string, ttl_seconds bigint", key=("result_key",))
+DAY_KEYS = Layout("day_keys", "result_key string, result_value string, ttl_seconds bigint", followed=True)
 WINDOW_KEYS = Layout(
-    "window_keys",
-    "result_key string, field string, result_value string, ttl_seconds bigint",
-    key=("result_key", "field"),
-)
-SET_KEYS = Layout("set_keys", "result_key string, member string, ttl_seconds bigint", key=("result_key", "member"))
-LIST_KEYS = Layout(
-    "list_keys", "result_key string, list_index bigint, element string", key=("result_key", "list_index")
+    "window_keys", "result_key string, field string, result_value string, ttl_seconds bigint", followed=True
 )
+SET_KEYS = Layout("set_keys", "result_key string, member string, ttl_seconds bigint", followed=True)
+LIST_KEYS = Layout("list_keys", "result_key string, list_index bigint, element string", followed=True)
+
+_ROAD_DAY = ["day", "road_id"]
 
 
 def _key(separator: str, prefix: str, *parts: Column | str) -> Column:
@@ -68,12 +66,10 @@ def window_keys(window_flow: DataFrame, window_speed: DataFrame, now: Column, se
     return speeds.unionByName(flows, allowMissingColumns=True)
 
 
-def plate_set_keys(visits: DataFrame, now: Column, separator: str = ":") -> DataFrame:
-    """The set of plates behind each road's daily count, one row per member, from ``metrics.road_visits``."""
-    road_day = ["day", "road_id"]
-    expiries = visits.groupBy(*road_day).agg(clock.expiry(F.max("arrived_at")).alias("expires_at"))
-    members = visits.select(*road_day, F.col("car").alias("member")).distinct()
-    return members.join(expiries, road_day).select(_key(separator, DAY_PLATES_PREFIX, *road_day), "member", _ttl(now))
+def plate_set_keys(plates: DataFrame, lifetimes: DataFrame, now: Column, separator: str = ":") -> DataFrame:
+    """One row per distinct ``day``, ``road_id`` and ``car``, for the roads and days that have an ``expires_at``."""
+    dated = plates.join(lifetimes, _ROAD_DAY)
+    return dated.select(_key(separator, DAY_PLATES_PREFIX, *_ROAD_DAY), F.col("car").alias("member"), _ttl(now))
 
 
 def watch_history_keys(history: DataFrame, separator: str = ":") -> DataFrame:
@@ -89,7 +85,7 @@ def _latest_arrival(spark: SparkSession, data_dir: str) -> Column:
 
 def _written(layout: Layout, rows: DataFrame) -> DataFrame:
     table = layout.under(rows.sparkSession, new_folder(rows.sparkSession, "keys"))
-    table.upsert(rows)
+    table.append(rows)
     return table.read()
 
 
@@ -98,7 +94,7 @@ def result_key_export(spark: SparkSession, data_dir: str, separator: str = ":")
 
     Writes and returns one row per day and checkpoint and one per day and road of the stored feed.
     ``ttl_seconds`` is what is left of the key's 24 hours at the feed's last arrival. As a job of a deployment
-    it exports the tables of the running core jobs instead, windows and histories too, as of the wall clock.
+    it exports what has changed in the running core jobs instead, windows, plate sets and histories too.
     """
     messages = materialize(feed_decode(spark, data_dir).select("time", "card", "road_id", "car", "arrived_at"))
     now = _latest_arrival(spark, data_dir)
@@ -129,7 +125,9 @@ def plate_set_key_export(spark: SparkSession, data_dir: str, separator: str = ":
     Writes and returns one row per set key and ``member`` of the stored feed, with the set's remaining lifetime.
     """
     visits = materialize(metrics.road_visits(feed_decode(spark, data_dir)))
-    return _written(SET_KEYS, plate_set_keys(visits, _latest_arrival(spark, data_dir), separator))
+    plates = visits.select(*_ROAD_DAY, "car").distinct()
+    lifetimes = visits.groupBy(*_ROAD_DAY).agg(clock.expiry(F.max("arrived_at")).alias("expires_at"))
+    return _written(SET_KEYS, plate_set_keys(plates, lifetimes, _latest_arrival(spark, data_dir), separator))
 
 
 def watch_history_key_export(spark: SparkSession, data_dir: str, separator: str = ":") -> DataFrame:

@@ -21,9 +21,9 @@ DESCRIPTIONS = {
     "watchlist.plates": "the watched plates, as Parquet",
     "watchlist.changes": "the log of edits to the watch list, as Parquet",
     "time.zone": "the zone in which days begin and window ends are spelled",
+    "clock.second": "the epoch second that counts as now for live views, exports and purges; by default the clock's",
     "batch.seconds": "how often a batch starts",
     "batch.files": "how many files a batch reads; by default it is sized by bytes",
-    "plates.memory.days": "for how many days the exact vehicle counts remember plates; by default for good",
     "index.strict": "true to fail on a passage without plate or coordinates",
     "index.preview.rows": "how many documents of each batch to print",
     "replay.source": "the stored lines to publish again",

@@ -53,7 +53,7 @@ def test_all_core_jobs_run_and_a_second_run_changes_nothing(spark, awkward_dir,
     main(["result", "road_window_speed_job", "--config", config, "--output", str(tmp_path / "speeds")])
     assert_same_table(spark.read.parquet(str(tmp_path / "speeds")), stated(awkward_dir, "road_window_speed_job"))
 
-    main(["run", "quarantine_retry_after_load", "result_key_export", "--config", config])
+    main(["run", "quarantine_retry_after_load", "result_key_export", "--config", config, "--set", "clock.second=0"])
     keys = spark.read.parquet(f"{site.output('result_key_export')}/day_keys").collect()
     expected = stated(awkward_dir, "result_key_export").to_pylist()
     assert {(row.result_key.replace("|", ":"), row.result_value) for row in keys} == {
@@ -70,7 +70,7 @@ def test_all_core_jobs_run_and_a_second_run_changes_nothing(spark, awkward_dir,
         ("batch.seconds=soon", "whole number"),
         ("time.zone=Mars/Olympus", "no known zone"),
         ("index.strict=maybe", "one of"),
-        ("plates.memory.days=0", "whole number from 1"),
+        ("batch.files=0", "whole number from 1"),
     ],
 )
 def test_nothing_starts_with_a_missing_or_wrong_setting(spark, tmp_path, config, capsys, override, complaint):
