@@ -72,7 +72,8 @@ def drop_repeated_passages(documents: DataFrame, min_bytes: int = 200, keep_firs
     """
 
     def whole_characters(span: Column) -> Column:
-        return F.struct(_character_edge(span["start"], -1).alias("start"), _character_edge(span["stop"], 1).alias("stop"))
+        start, stop = _character_edge(span["start"], -1), _character_edge(span["stop"], 1)
+        return F.struct(start.alias("start"), stop.alias("stop"))
 
     rows = _with_spans(documents, min_bytes, keep_first, BLOCK_BYTES, CROWD)
     return unboxed_with_text(rows, F.when(F.col("has_text"), _without(F.transform("spans", whole_characters))))
@@ -144,9 +145,8 @@ def _spread_crowds(pieces: DataFrame, length: int, crowd: int, steps: Steps) ->
     singles = (
         pieces.join(crowded, "minimizer", "left_semi")
         .withColumn("shift", F.explode(F.sequence(F.lit(0), F.col("windows").cast("int") - 1)))
-        .withColumns(
-            {"start": F.col("start") + F.col("shift"), "windows": F.lit(1), "minimizer": F.xxhash64(window), "piece": window}
-        )
+        .withColumns({"start": F.col("start") + F.col("shift"), "windows": F.lit(1), "piece": window})
+        .withColumn("minimizer", F.xxhash64("piece"))
     )
     return pieces.join(crowded, "minimizer", "left_anti").unionByName(_collapse(singles))
 

@@ -67,7 +67,8 @@ _SIGNATURES = [
     ("lgpl-2.1-or-later", WORDING, "lesser", f"(?:gnu )?lesser {_GPL} {_FSF}{_V}2 1 (?:of the license )?{_LATER}"),
     ("lgpl-3.0", NAME, "lesser", f"(?:gnu )?lesser {_GPL} {_FSF}{_V}3(?: 0)?"),
     ("lgpl-2.1", NAME, "lesser", f"(?:gnu )?lesser {_GPL} {_FSF}{_V}2 1"),
-    ("lgpl-2.0", NAME, "library general", f"(?:gnu )?library {_GPL}(?: {_FSF}{_V}2(?: 0)?(?: of the license {_LATER})?)?"),
+    ("lgpl-2.0-or-later", WORDING, "library general", f"(?:gnu )?library {_GPL} {_FSF}{_V}2 of the license {_LATER}"),
+    ("lgpl-2.0", NAME, "library general", f"(?:gnu )?library {_GPL}(?: {_FSF}{_V}2(?: 0)?)?"),
     ("lgpl", NAME, "lesser", f"(?:gnu )?lesser (?:{_GPL}|gpl)"),
     ("lgpl-2.1", LINK, "gnu org", "gnu org licenses (?:old licenses )?lgpl 2 1"),
     ("lgpl-3.0", LINK, "gnu org", "gnu org licenses lgpl(?: 3 0)?"),
@@ -136,7 +137,7 @@ _SIGNATURES = [
     ("isc", TAG, _SPDX, f"{_SPDX} isc"),
     ("isc", NAME, "isc licen", "isc licen[cs]ed?"),
     ("isc", WORDING, "or without fee", "for any purpose with or without fee is hereby granted provided that the above"),
-    ("0bsd", WORDING, "or without fee", "for any purpose with or without fee is hereby granted the software is provided"),
+    ("0bsd", WORDING, "or without fee", "with or without fee is hereby granted the software is provided"),
     ("ncsa", NAME, "ncsa", "(?:university of illinois )?ncsa open source licen[cs]e"),
     ("json", WORDING, "not evil", "the software shall be used for good not evil"),
     ("hpnd", NAME, "historical permission", "historical permission notice and disclaimer"),
@@ -146,7 +147,7 @@ _SIGNATURES = [
     ("0bsd", TAG, _SPDX, f"{_SPDX} 0bsd"),
     ("bsd", WORDING, "binary forms", "redistribution and use in source and binary forms with or without modification"),
     ("bsd-4-clause", WORDING, "advertising materials", "all advertising materials mentioning features or use of this"),
-    ("bsd-3-clause", WORDING, "endorse or promote", "be used to endorse or promote products derived from this software"),
+    ("bsd-3-clause", WORDING, "endorse or", "be used to endorse or promote products derived from this software"),
     ("bsd-3-clause-clear", NAME, "clear", "clear bsd licen[cs]e|bsd 3 clause clear"),
     ("bsd-4-clause", NAME, "bsd", "(?:bsd (?:4|four) clause|(?:(?:4|four) clause|original) bsd)(?: licen[cs]e)?"),
     ("bsd-3-clause", NAME, "bsd", "(?:bsd (?:3|three) clause|(?:3|three) clause bsd)(?: licen[cs]e)?"),

@@ -43,7 +43,9 @@ class Match(NamedTuple):
     rule_no: int
 
 
-def scan_licenses(documents: DataFrame, phrases: Mapping[str, str] | None = None, rules: Sequence[Rule] = RULES) -> DataFrame:
+def scan_licenses(
+    documents: DataFrame, phrases: Mapping[str, str] | None = None, rules: Sequence[Rule] = RULES
+) -> DataFrame:
     """For each row ``doc_id``, ``n_words``, ``score``, the places of ``phrases``, and the rules' ``detections``.
 
     Words are runs of ASCII letters and digits and of anything beyond ASCII, with A-Z lower-cased, counted from 0.
@@ -105,7 +107,7 @@ class Scanner:
             return {"n_words": len(words), "score": 0.0, "phrases": [], "detections": []}
 
         spaces = np.flatnonzero(np.frombuffer(line, np.uint8) == ord(" "))
-        phrases = [(self._phrases[hit], spaces.searchsorted(start)) for start, hit in sorted(hits) if hit in self._phrases]
+        phrases = [(self._phrases[hit], spaces.searchsorted(at)) for at, hit in sorted(hits) if hit in self._phrases]
         opened = {number for keyword in {keyword for _, keyword in hits} for number in self._gated.get(keyword, ())}
         matches = (
             Match(*found.span(), self._rules[number].priority, number)

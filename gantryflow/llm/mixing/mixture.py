@@ -53,7 +53,7 @@ class Mixture:
         return rows.drop("row_hash", "copy")
 
     def blocks(self) -> DataFrame:
-        """The mix as a trainer reads it: ``shard``, ``slot``, ``source``, and each block's ``words`` and ``doc_ids``."""
+        """The mix as a trainer reads it: ``shard``, ``slot``, ``source``, ``words`` and ``doc_ids`` of each block."""
         used = self._pieces().join(self.slots, ["source_no", "block"])
         cut = F.struct("shard", "slot", "offset", "first_word", "words")
         wanted = used.groupBy(*_ROW_KEY, "copy", "doc_id", "source").agg(F.collect_list(cut).alias("cuts"))
@@ -88,7 +88,8 @@ class Mixture:
     def _pieces(self) -> DataFrame:
         """Each row with each ``block`` that it reaches into, and the ``words`` it has there from ``first_word`` on."""
         offset, size, width = F.col("offset"), F.col("size"), self.block_words
-        first, last = (F.call_function("div", word, F.lit(width)) for word in (offset, offset + F.greatest(size - 1, F.lit(0))))
+        ends = offset, offset + F.greatest(size - 1, F.lit(0))
+        first, last = (F.call_function("div", word, F.lit(width)) for word in ends)
         start = F.col("block") * width - offset
         first_word = F.greatest(start, F.lit(0))
         spread = self.placed.withColumn("block", F.explode(F.sequence(first, last)))
@@ -150,7 +151,8 @@ def mix_sources(
 def _lay_out(sized: DataFrame, sources: DataFrame, buckets: int, seed: int) -> DataFrame:
     """Give each ``copy`` of each row the ``offset`` of its first word in its source, by a two-level running sum."""
     chance = F.xxhash64("row_hash", F.lit(seed))
-    rows = sized.join(F.broadcast(sources.withColumnRenamed("source", "name")), F.col("source").eqNullSafe(F.col("name")))
+    named = F.broadcast(sources.withColumnRenamed("source", "name"))
+    rows = sized.join(named, F.col("source").eqNullSafe(F.col("name")))
     rows = rows.withColumns({"bucket": F.pmod(chance, F.lit(buckets)), "span": F.col("size") * F.col("copies")})
 
     def words_before(keys: list[str], *order: Column | str) -> Column:

@@ -15,7 +15,7 @@ _FEISTEL_PASSES = 6
 
 
 def capped_targets(sizes: Sequence[int], weights: Sequence[float], share: float, max_epochs: int) -> list[Fraction]:
-    """Divide ``share`` times all sizes by weight. What exceeds ``max_epochs`` times a size goes to the other sources."""
+    """Divide ``share`` times all sizes by weight. What exceeds ``max_epochs`` times a size goes to the others."""
     if any(weight < 0 for weight in weights) or share < 0:
         raise ValueError("weights and the share must not be negative")
     weights = [Fraction(weight) for weight in weights]

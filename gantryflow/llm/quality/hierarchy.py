@@ -97,7 +97,8 @@ def _with_priors(rows: DataFrame, steps: Steps) -> DataFrame:
     hosts = paths.groupBy("host").agg(F.sum(weight).alias("host_weight"), F.sum(weighted_good).alias("host_good"))
     behind_host = F.col("host_weight") - weight + host_strength
     host_prior = ((F.col("host_good") - weighted_good + host_strength * corpus_share) / behind_host).alias("host_prior")
-    sites = paths.join(hosts, "host").select("site", size, good, host_prior, across_paths(behind_host).alias("strength"))
+    strength = across_paths(behind_host).alias("strength")
+    sites = paths.join(hosts, "host").select("site", size, good, host_prior, strength)
     path_prior = (good - outcome + F.col("strength") * F.col("host_prior")) / (size - 1 + F.col("strength"))
     return rows.join(steps.keep(sites), "site").withColumn("path_prior", path_prior)
 
@@ -121,7 +122,8 @@ def _estimate_priors(paths: DataFrame) -> tuple[float, float, float]:
     within = variance(total.squares - total.by_path, total.size - total.paths)
     of_paths = variance(total.by_path - total.by_host - (total.paths - total.hosts) * within, total.size - total.mates)
     explained = (total.hosts - 1) * within + (total.mates - total.path_pairs / total.size) * of_paths
-    of_hosts = variance(total.by_host - total.good**2 / total.size - explained, total.size - total.host_pairs / total.size)
+    between_hosts = total.by_host - total.good**2 / total.size
+    of_hosts = variance(between_hosts - explained, total.size - total.host_pairs / total.size)
     host_strength, path_strength = (
         min(max(within / between, _WEAKEST_PRIOR), _STRONGEST_PRIOR) if between > 1e-12 else _STRONGEST_PRIOR
         for between in (of_hosts, of_paths)

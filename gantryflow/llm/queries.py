@@ -39,7 +39,8 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 10 == 0
     model, scores = train_and_score(read_documents(spark, data_dir), ~held_out, order=3)
     train_tokens = F.lit(model.vocabulary.tokens).cast("long").alias("train_tokens")
-    return scores.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", train_tokens, "base_score", "score")
+    counts = "n_tokens", "n_known", train_tokens
+    return scores.select("doc_id", held_out.alias("held_out"), *counts, "base_score", "score")
 
 
 def near_copy_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,13 +62,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's probability of being good. They have no URL, so the source is the host and the language the path."""
-    scores = score_quality(read_documents(spark, data_dir), read_labels(spark, data_dir), F.col("source"), F.col("lang"))
+    """Every document's probability of being good. Lacking a URL, its source is the host and its language the path."""
+    documents, labels = read_documents(spark, data_dir), read_labels(spark, data_dir)
+    scores = score_quality(documents, labels, host=F.col("source"), path=F.col("lang"))
     return scores.select("doc_id", "score", "keep", "evidence", "host_prior", "path_prior")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words a mix of 150 % takes of every document, if the sources weigh 5, 2, 1 in turn and repeat once at most."""
+    """The words that a mix of 150 % takes of every document, at most twice, if the sources weigh 5, 2, 1 in turn."""
     return mix_sources(read_documents(spark, data_dir), repeating(5, 2, 1), share=1.5, max_epochs=2).usage()
 
 

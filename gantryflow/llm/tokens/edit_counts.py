@@ -45,7 +45,7 @@ def apply_edits(counted: DataFrame, edits: Column, tokenizer_path: str) -> DataF
     and all refer to the text as it was. The result can be edited again, with the same tokenizer.
 
     Edits apply in the order of their starts, ties as listed. One is cut back to what earlier ones have left, and to
-    the text. A null list, or an edit without a start, changes nothing; a null stop removes and a null text adds nothing.
+    the text. A null list or start changes nothing, a null stop removes nothing, and a null text adds nothing.
     """
     definition = read_definition(counted.sparkSession, tokenizer_path)
 

@@ -10,6 +10,8 @@ import tokenizers
 _KEEPS_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 _DROPS_SPACE = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
+_BEYOND_LATIN = r"[^\x00-\N{LATIN SMALL LETTER Y WITH STROKE}]"
+
 _SQUEEZE_SPACE = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
 _LOWER_CASE = {"type": "Lowercase"}
 
@@ -50,7 +52,7 @@ class Splitter:
         self.specials = {token["content"]: token["id"] for token in added}
         special = "|".join(map(regex.escape, sorted(self.specials, key=len, reverse=True))) or "(?!)"
         self._around_specials = regex.compile(f"({special})").split
-        self._is_unusual = regex.compile(f"[^\\x00-ɏ]|{special}").search
+        self._is_unusual = regex.compile(f"{_BEYOND_LATIN}|{special}").search
         self._find_all = regex.compile(_DROPS_SPACE if splits else _KEEPS_SPACE).findall
         self._lowers = _LOWER_CASE in normalizers
 
@@ -63,7 +65,7 @@ class Splitter:
         if not self._is_unusual(chunk):
             return self._find_all(chunk.lower() if self._lowers else chunk)
         parts = self._around_specials(chunk)
-        return [word for place, part in enumerate(parts) for word in ([part] if place % 2 else self._beyond_latin(part))]
+        return [word for at, part in enumerate(parts) for word in ([part] if at % 2 else self._beyond_latin(part))]
 
     def _beyond_latin(self, text: str) -> list[str]:
         """Here Unicode versions differ, so the tables are those of the library that defines the file format."""

@@ -99,7 +99,8 @@ class Tokenizer:
         tokens, token_offsets = self.transducer.encode(symbols, offsets)
 
         special_ids = pa.array([[number] for number in specials.values()], pa.list_(pa.int32()))
-        by_word = pa.concat_arrays([special_ids, list_array(tokens.astype(np.int32), token_offsets)]).take(words.indices)
+        word_ids = list_array(tokens.astype(np.int32), token_offsets)
+        by_word = pa.concat_arrays([special_ids, word_ids]).take(words.indices)
         by_chunk = list_array(by_word.values, by_word.offsets.to_numpy()[word_lists.offsets.to_numpy()[1:]])
         return by_chunk.take(chunks.indices)
 

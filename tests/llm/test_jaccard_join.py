@@ -72,7 +72,8 @@ ODD_ROWS = [
 def test_classes_equal_those_of_all_pairs(spark, words, threshold):
     rows = tangled_rows() + ODD_ROWS
     classes = jaccard_classes(documents(spark, rows, "size", "class", "text_hash"), words, threshold, 50_000)
-    assert_same_rows(classes.select("doc_id", "n_shingles", "component_id").collect(), brute_force(rows, words, threshold))
+    found = classes.select("doc_id", "n_shingles", "component_id").collect()
+    assert_same_rows(found, brute_force(rows, words, threshold))
 
 
 def test_every_link_is_found_once_also_right_on_the_threshold(spark):

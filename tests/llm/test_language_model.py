@@ -105,7 +105,8 @@ def test_elias_fano_reads_and_searches_what_it_coded(length, largest):
     assert list(EliasFano(coded)[np.arange(length)]) == list(values)
     assert list(EliasFano(coded).successor(targets)) == list(np.searchsorted(values, targets))
     fixed_bits, bits_beyond_widest_low_part = 8 * 35, largest >> 56
-    assert 8 * len(coded) <= length * (3 + math.log2(max(1, largest / length))) + fixed_bits + bits_beyond_widest_low_part
+    bits_per_value = 3 + math.log2(max(1, largest / length))
+    assert 8 * len(coded) <= length * bits_per_value + fixed_bits + bits_beyond_widest_low_part
 
 
 def test_packed_arrays_come_back():

@@ -27,9 +27,13 @@ ROWS = [
 ]
 
 
+def small_mix(table, seed=0):
+    return mix_sources(table, repeating(5, 2, 1), block_words=16, shard_blocks=50, seed=seed)
+
+
 @pytest.fixture(scope="module")
 def mixture(spark):
-    return mix_sources(documents(spark, ROWS, "size", "row", "block"), repeating(5, 2, 1), block_words=16, shard_blocks=50)
+    return small_mix(documents(spark, ROWS, "size", "row", "block"))
 
 
 def test_excess_is_shared_again_until_no_source_is_above_its_limit():
@@ -82,7 +86,7 @@ def test_blocks_and_documents_hold_the_very_words_that_are_counted(mixture):
 def test_the_mix_depends_on_the_seed_but_not_on_the_order_of_rows(spark, mixture):
     def usage(seed):
         table = documents(spark, ROWS[::-1], "size", "row", "block").repartition(7)
-        return Counter(mix_sources(table, repeating(5, 2, 1), block_words=16, shard_blocks=50, seed=seed).usage().collect())
+        return Counter(small_mix(table, seed).usage().collect())
 
     assert usage(0) == Counter(mixture.usage().collect()) != usage(1)
 

@@ -11,8 +11,8 @@ CLEAN = [(key, prose(key, 60 + 7 * key), "en", f"source{key % 4}") for key in ra
 # The junk is made up for the test.
 JUNK = [(100 + key, "$$$ ".join(prose(key, 80).split()), "en", f"source{key % 4}") for key in range(12)]
 COPIES = [(200, CLEAN[3][1], "en", "source0"), (201, edited(CLEAN[30][1], 1, 2), "en", "source1"), CLEAN[5]]
-SHARING = [(300 + key, f"{prose(600 + key, 90)}{key}{PASSAGE}{key}{prose(700 + key, 90)}", "en", "source2") for key in range(3)]
-ODD = [(400, None, None, None), (401, "", "en", "source0"), (None, prose(800, 70), None, None), (402, prose(801, 30_000))]
+SHARING = [(300 + n, f"{prose(600 + n, 90)}{n}{PASSAGE}{n}{prose(700 + n, 90)}", "en", "source2") for n in range(3)]
+ODD = [(400, None, None, None), (401, ""), (None, prose(800, 70), None, None), (402, prose(801, 30_000))]
 LABELS = [*((key, 1) for key in range(25)), *((100 + key, 0) for key in range(8))]
 
 
@@ -32,7 +32,8 @@ def test_each_stage_works_on_what_the_one_before_kept(spark, tmp_path):
 
     assert texts(good) == texts(CLEAN + COPIES + SHARING + ODD[2:])
     assert texts(single) == texts(CLEAN + SHARING + ODD[2:])
-    assert texts(cut) == texts(CLEAN + SHARING[:1] + [(key, text.replace(PASSAGE, "")) for key, text, *_ in SHARING[1:]] + ODD[2:])
+    without_passage = [(key, text.replace(PASSAGE, "")) for key, text, *_ in SHARING[1:]]
+    assert texts(cut) == texts(CLEAN + SHARING[:1] + without_passage + ODD[2:])
     before, after = (sum(len(row.text.split()) for row in result) for result in (cut, mixed))
     assert abs(after - 1.5 * before) <= 6 * 64
     assert Counter(row.doc_id for row in encoded) == Counter(row.doc_id for row in mixed)

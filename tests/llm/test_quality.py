@@ -25,7 +25,8 @@ def shouting(seed):
 
 def test_held_out_labels_are_predicted(spark, sample_dir):
     labels, is_held_out = read_labels(spark, sample_dir), F.col("doc_id") % 3 == 0
-    scores = score_quality(read_documents(spark, sample_dir), labels.where(~is_held_out), **by_site(), max_training_rows=200)
+    table = read_documents(spark, sample_dir)
+    scores = score_quality(table, labels.where(~is_held_out), **by_site(), max_training_rows=200)
     tested = scores.join(labels.where(is_held_out), "doc_id").collect()
     assert sum(row.quality == 0 for row in tested) > 10
     assert sum(row.keep == row.quality for row in tested) >= 0.98 * len(tested)
@@ -57,22 +58,25 @@ def test_sites_decide_where_the_text_says_nothing_and_sparse_ones_are_shrunk(spa
 
 def test_odd_rows_and_labels(spark):
     rows = [(key, shouting(key) if key % 4 == 0 else prose(key, 20 + 9 * key)) for key in range(60)]
-    rows += [(100, None), (101, " \n"), (None, prose(1, 90), None, None), (102, prose(2, 50_000)), *[(103, prose(3, 70))] * 2]
+    rows += [(100, None), (101, " \n"), (None, prose(1, 90), None, None), (102, prose(2, 50_000))]
+    rows += [(103, prose(3, 70))] * 2
     rows += [(103, shouting(5))]
     labels = labels_of(spark, [*((key, int(key % 4 > 0)) for key in range(40)), (None, 0), (1, None), (2, 1), (999, 0)])
     table = documents(spark, rows, "row", "score", "keep", "site")
     kept = drop_low_quality(table, labels, **by_site())
     assert kept.columns == table.columns
-    assert sorted(row.text for row in kept.collect()) == sorted(text for _, text, *_ in rows if text and "." in text and "!" not in text)
+    clean = [text for _, text, *_ in rows if text and "." in text and "!" not in text]
+    assert sorted(row.text for row in kept.collect()) == sorted(clean)
 
 
 def test_without_labels_every_text_stays_and_without_documents_none(spark):
     table, no_labels = documents(spark, [(1, "a"), (2, shouting(1)), (3, "b c")]), labels_of(spark, [])
-    assert [(row.score, row.keep) for row in score_quality(table, no_labels, **by_site()).collect()] == [(0.5, True)] * 3
+    assert score_quality(table, no_labels, **by_site()).select("score", "keep").collect() == [(0.5, True)] * 3
     assert score_quality(documents(spark, []), no_labels, **by_site()).collect() == []
 
 
 def test_a_url_names_its_host_and_first_folder(spark):
-    urls = spark.createDataFrame([("https://WWW.Example.org/en/7?x=1",), ("http://example.net/7",), ("no url",), (None,)], "url string")
+    texts = ["https://WWW.Example.org/en/7?x=1", "http://example.net/7", "no url", None]
+    urls = spark.createDataFrame([(text,) for text in texts], "url string")
     expected = [("example.org", "en"), ("example.net", ""), (None, None), (None, None)]
     assert urls.select(*site_of_url(F.col("url"))).collect() == expected

@@ -74,7 +74,8 @@ def test_later_copies_are_cut_out_in_whole_characters(spark):
     table = documents(spark, rows, "row", "spans", "bytes")
     cut = drop_repeated_passages(table)
     assert cut.columns == table.columns
-    expected = [(1, rows[0][1], len(passage) + 2), (2, "beforeafter", 11), (3, "", 0), (4, None, None), (5, "untouched", 9)]
+    expected = [(1, rows[0][1], len(passage) + 2), (2, "beforeafter", 11), (3, "", 0)]
+    expected += [(4, None, None), (5, "untouched", 9)]
     assert_same_rows(cut.select("doc_id", "text", "n_chars").collect(), expected)
 
 

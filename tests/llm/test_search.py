@@ -48,7 +48,7 @@ def rounded(rows):
 
 @pytest.mark.parametrize("k", [4, 100])
 def test_exact_search_on_odd_rows_in_many_tiles(spark, k):
-    table = spark.createDataFrame(ODD_ROWS, SCHEMA).withColumns({name: F.lit("x") for name in ("score", "tile", "count")})
+    table = spark.createDataFrame(ODD_ROWS, SCHEMA).withColumns(dict.fromkeys(["score", "tile", "count"], F.lit("x")))
     found = exact_top_k(table, table, k, block_rows=9, query_block_rows=20)
     assert_same_rows(found.collect(), brute_force(rounded(ODD_ROWS), rounded(ODD_ROWS), k))
 

@@ -25,8 +25,9 @@ from tests.llm.corpora import documents, prose, stored
 WORDS, BYTES = "word_bpe_49k.json", "byte_bpe_50k.json"
 
 FRAGMENTS = [
-    *[" ", "  ", "\n", "\t\r", "\x0b", "\x1c", "\x85", " ", " ", "　", "᠎", "\0"],
-    *["the", "It'S", "'ll", "'", "42", "½", "!?", "é", "́", "İ", "ß", "ΟΔΟΣ", "漢字", "각", "👩‍👩‍👧", "K"],
+    *[" ", "  ", "\n", "\t\r", "\x0b", "\x1c", "\x85", "\u00a0", "\u2003", "\u3000", "\u180e", "\0"],
+    *["the", "It'S", "'ll", "'", "42", "½", "!?", "e\u0301", "\u0301"],
+    *["İ", "ß", "ΟΔΟΣ", "漢字", "각", "👩\u200d👩\u200d👧", "\u212a"],
     *["<|endoftext|>", "<|startoftext|>", "<|ENDOFTEXT|>", "<|endof", "</w>", "\U00010d50", "\U000323b0"],
 ]
 
@@ -112,7 +113,7 @@ def test_other_kinds_of_tokenizer_are_refused():
 
 
 def test_odd_rows_make_the_round_trip(spark):
-    rows = [(1, None), (2, ""), (3, " \n"), (None, "no id"), (4, jumble(4, 50)), (4, jumble(4, 50)), (5, prose(5, 80_000))]
+    rows = [(1, None), (2, ""), (3, " \n"), (None, "no id"), *[(4, jumble(4, 50))] * 2, (5, prose(5, 80_000))]
     encoded = encode(documents(spark, rows, "ids", "decoded"), installed_tokenizer(BYTES))
     assert_same_rows(decode(encoded, installed_tokenizer(BYTES)).collect(), [(key, text or "") for key, text in rows])
     assert encode(documents(spark, []), installed_tokenizer(WORDS), with_decoded=True).collect() == []
@@ -148,7 +149,8 @@ def test_counts_follow_one_batch_of_edits_after_another(spark, name):
         edits, before = {}, dict(texts)
         for key, text in before.items():
             places = sorted(dice.choices(range(len(text) + 1), k=2 * dice.randrange(5)))
-            spans = [(start, dice.choice([start, min(start + 2, stop), stop])) for start, stop in zip(*[iter(places)] * 2)]
+            widest = zip(places[::2], places[1::2])
+            spans = [(start, dice.choice([start, min(start + 2, stop), stop])) for start, stop in widest]
             edits[key] = [(*span, dice.choice(["", jumble(dice.random(), 2), prose(key, 200)])) for span in spans]
             for start, stop, new in reversed(edits[key]):
                 texts[key] = texts[key][:start] + new + texts[key][stop:]
@@ -166,7 +168,8 @@ def test_odd_edits_and_how_little_is_encoded_again(spark):
         4: [(1000, 1003, "\n"), (200_000, 200_000, "x")],
     }
     result = with_edits(spark, count_tokens(documents(spark, rows), installed_tokenizer(BYTES)), edits, BYTES).collect()
-    texts = ["new", "XYf12", "XYf12", "same", "no id", f"{long_text[:1000]}\n{long_text[1003:200_000]}x{long_text[200_000:]}"]
+    long_edited = f"{long_text[:1000]}\n{long_text[1003:200_000]}x{long_text[200_000:]}"
+    texts = ["new", "XYf12", "XYf12", "same", "no id", long_edited]
     assert_same_rows([(row.text, row.n_tokens) for row in result], [(text, len(ids_of(BYTES, text))) for text in texts])
     assert max(row.n_chars_encoded for row in result) < 600
     assert count_tokens(documents(spark, []), installed_tokenizer(BYTES)).collect() == []
