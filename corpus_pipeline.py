@@ -33,12 +33,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take 150 % of the words, the sources weighing 5, 2, 1 in turn. A row comes at most twice, a wordless one never."""
+    """Take 150 % of the words, sources weighing 5, 2, 1 in turn. A row comes at most twice, a wordless one never."""
     return mix_sources(docs, repeating(5, 2, 1), share=1.5, max_epochs=2).documents()
 
 
 def encode_to_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """For each row ``doc_id``, ``n_tokens``, the ``ids`` and a digest of what they decode to. A null text has no ids."""
+    """Per row ``doc_id``, ``n_tokens``, the ``ids`` and a digest of what they decode to. A null text has no ids."""
     encoded = encode(docs, installed_tokenizer("word_bpe_49k.json"), with_decoded=True)
     digest = F.sha2("decoded", 256).alias("decoded_sha256")
     return encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids", digest)
@@ -54,7 +54,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to a corpus folder's documents. Each is written as Parquet to the shared folder and read again."""
+    """Apply all stages to a corpus folder's documents. Each is written to the shared folder and read again."""
     docs = read_documents(spark, sf_dir)
     *earlier, (_, last) = STAGES
     with passing_steps(spark) as steps:
