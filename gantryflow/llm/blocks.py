@@ -4,26 +4,35 @@ A row per word, shingle or n-gram would shuffle ten times the corpus. Instead, d
 megabytes, and a corpus-wide table is cut into *shards* by hash. A block aggregates its items and sends each shard one
 packed *parcel*. Spark groups the parcels by shard, and then the answers by block. However frequent an item is, it
 appears once per block, and a task holds one block or one shard.
+
+With very many shards, parcels would become tiny. A block then addresses whole ranges of shards, and a *relay* within
+each range repacks what it gets from many blocks. Answers take the same way back.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.llm.arrays import is_run_start
+from gantryflow.llm.arrays import is_run_start, offsets_of, scramble, stable_order
+from gantryflow.llm.packing import Columns, pack, unpack_all
 from gantryflow.llm.tasks import Batches, Steps, map_batches, map_texts
 
-# Suits executors with 1.5 GB per core. Parcels grow with the square of it, so use more where memory allows.
+# A task needs about 40 times this much memory.
 BLOCK_BYTES = 10 * 2**20
 
+# The most parcels that a block or relay sends. One relay on the way is then enough for 160 TB of text.
+FAN_OUT = 4096
+
 Block = dict[str, bytes]
+# Gives a block's items as columns, of which the first holds each item's shard.
+ItemsOf = Callable[[Block], Columns]
 
-_PARCELS = "shard long, block long, parcel binary"
-_PARCEL_SCHEMA = pa.schema({"shard": pa.int64(), "block": pa.int64(), "parcel": pa.binary()})
+_PARCELS = "sender long, receiver long, items long, parcel binary"
+_PARCEL_SCHEMA = pa.schema({"sender": pa.int64(), "receiver": pa.int64(), "items": pa.int64(), "parcel": pa.binary()})
 
 
 def make_blocks(
@@ -42,52 +51,96 @@ def make_blocks(
     return blocks.drop("size"), max(1, min(count, cores), math.ceil((size or 0) / block_bytes))
 
 
-def send(blocks: DataFrame, parcels_of: Callable[[Block], Iterable[tuple[int, bytes]]]) -> DataFrame:
-    """The parcels that each block addresses to shards."""
-
-    def address(batches: Batches) -> Batches:
-        for batch in batches:
-            for row in range(len(batch)):
-                (block,) = batch[row : row + 1].to_pylist()
-                if parcels := dict(parcels_of(block)):
-                    columns = [list(parcels), [block["block"]] * len(parcels), list(parcels.values())]
-                    yield pa.record_batch(columns, schema=_PARCEL_SCHEMA)
-
-    return map_batches(blocks, address, _PARCELS)
-
+def deliver(
+    blocks: DataFrame, items_of: ItemsOf, shards: int, handle: Callable[[int, Columns], pa.Table], schema: str
+) -> DataFrame:
+    """What ``handle`` makes of each shard's number and items, for the shards that get any."""
 
-def receive(parcels: DataFrame, handle: Callable[[int, list[bytes]], pa.Table], schema: str) -> DataFrame:
-    """What ``handle`` makes of each shard's number and parcels."""
+    def one_shard(parcels: pa.Table) -> pa.Table:
+        return handle(parcels["receiver"][0].as_py(), _opened(parcels, "sender")[1:])
 
-    def one_shard(group: pa.Table) -> pa.Table:
-        return handle(group["shard"][0].as_py(), group["parcel"].to_pylist())
+    return _legs(blocks, items_of, shards)[-1].groupBy("receiver").applyInArrow(one_shard, schema)
 
-    return parcels.groupBy("shard").applyInArrow(one_shard, schema)
 
+def ask(blocks: DataFrame, items_of: ItemsOf, shards: int, reply: Callable[[int, Columns], Columns]) -> DataFrame:
+    """The answers for :func:`with_answers`. ``reply`` gets a shard's number and items, and answers each in turn."""
 
-def answer(parcels: DataFrame, reply: Callable[[int, list[bytes]], list[bytes]]) -> DataFrame:
-    """One answer for each parcel, made by ``reply`` from a shard's number and all its parcels."""
+    def one_shard(parcels: pa.Table) -> pa.Table:
+        return _answered(parcels, reply(parcels["receiver"][0].as_py(), _opened(parcels, "sender")[1:]))
 
-    def one_shard(group: pa.Table) -> pa.Table:
-        answers = reply(group["shard"][0].as_py(), group["parcel"].to_pylist())
-        return pa.table([group["shard"], group["block"], answers], schema=_PARCEL_SCHEMA)
+    def one_relay(parcels: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answered(parcels, in_item_order(_opened(parcels, "sender")[0], _opened(answers, "receiver")))
 
-    return parcels.groupBy("shard").applyInArrow(one_shard, _PARCELS)
+    *to_relays, to_shards = _legs(blocks, items_of, shards)
+    answers = to_shards.groupBy("receiver").applyInArrow(one_shard, _PARCELS)
+    for parcels in reversed(to_relays):
+        answers = parcels.groupBy("receiver").cogroup(answers.groupBy("sender")).applyInArrow(one_relay, _PARCELS)
+    return answers
 
 
 def with_answers(
-    blocks: DataFrame, answers: DataFrame, finish: Callable[[Block, list[bytes]], pa.Table], schema: str
+    blocks: DataFrame, answers: DataFrame, finish: Callable[[Block, Columns], pa.Table], schema: str
 ) -> DataFrame:
-    """What ``finish`` makes of each block and its answers, which come in the order of the shards."""
+    """What ``finish`` makes of each block and its answers. They come shard by shard; without items, there are none."""
 
     def one_block(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return finish(block.to_pylist()[0], replies.sort_by("shard")["parcel"].to_pylist())
+        return finish(block.to_pylist()[0], _opened(replies, "receiver"))
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("sender")).applyInArrow(one_block, schema)
+
+
+def in_item_order(item_shards: np.ndarray, answers: Columns) -> Columns:
+    """Answers that came shard by shard, in the order in which the items were given."""
+    places = np.empty(len(item_shards), np.int64)
+    places[stable_order(item_shards)] = np.arange(len(places))
+    return [column.take(places) for column in answers]
+
+
+def _legs(blocks: DataFrame, items_of: ItemsOf, shards: int) -> list[DataFrame]:
+    """The parcels on each leg of the way. The last leg ends at the shards."""
+    legs = max(1, math.ceil(math.log(shards, FAN_OUT)))
+    widths = [math.ceil(shards ** (1 / legs)) ** leg for leg in reversed(range(legs))]
+
+    def from_blocks(batches: Batches) -> Batches:
+        for batch in batches:
+            for row in range(len(batch)):
+                (block,) = batch[row : row + 1].to_pylist()
+                yield from _parcels(block["block"], items_of(block), range(0, shards, widths[0])).to_batches()
+
+    def relay(width: int, next_width: int) -> Callable[[pa.Table], pa.Table]:
+        def pass_on(parcels: pa.Table) -> pa.Table:
+            number = parcels["receiver"][0].as_py()
+            return _parcels(number, _opened(parcels, "sender"), range(number - number % width, shards, next_width))
+
+        return pass_on
+
+    way = [map_batches(blocks, from_blocks, _PARCELS)]
+    for step in zip(widths, widths[1:]):
+        way.append(way[-1].groupBy("receiver").applyInArrow(relay(*step), _PARCELS))
+    return way
+
+
+def _parcels(sender: int, items: Columns, ranges: range) -> pa.Table:
+    """One parcel per range of shards, for one of its shards as the relay. Items number shards from ``ranges.start``."""
+    order = stable_order(items[0])
+    range_of, shard_within = np.divmod(items[0][order], ranges.step)
+    starts = np.flatnonzero(is_run_start(range_of)).tolist()
+    dice, rows = int(scramble(np.array([sender]))[0]), []
+    for start, stop in zip(starts, [*starts[1:], len(order)]):
+        first = ranges[range_of[start]]
+        parcel = pack(shard_within[start:stop], *(column.take(order[start:stop]) for column in items[1:]))
+        receiver = first + dice % min(ranges.step, ranges.stop - first)
+        rows.append({"sender": sender, "receiver": receiver, "items": stop - start, "parcel": parcel})
+    return pa.Table.from_pylist(rows, _PARCEL_SCHEMA)
+
 
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(one_block, schema)
+def _opened(parcels: pa.Table, order: str) -> Columns:
+    return unpack_all(parcels.sort_by(order)["parcel"].to_pylist())
 
 
-def shard_slices(sorted_shards: np.ndarray) -> Iterator[tuple[int, slice]]:
-    """Each shard that occurs, and where its items lie."""
-    starts = np.flatnonzero(is_run_start(sorted_shards)).tolist()
-    for start, stop in zip(starts, [*starts[1:], len(sorted_shards)]):
-        yield int(sorted_shards[start]), slice(start, stop)
+def _answered(parcels: pa.Table, answers: Columns) -> pa.Table:
+    """The parcels, each with the answers to its items in their place."""
+    addresses = parcels.drop_columns("parcel").sort_by("sender")
+    borders = offsets_of(addresses["items"].to_numpy()).tolist()
+    packed = [pack(*(column[start:stop] for column in answers)) for start, stop in zip(borders, borders[1:])]
+    return addresses.append_column("parcel", pa.array(packed, pa.binary()))

@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from gantryflow.llm import blocks
-from gantryflow.llm.arrays import dense_ranks, offsets_of, scramble, sums_by
+from gantryflow.llm.arrays import dense_ranks, scramble, sums_by
 from gantryflow.llm.corpus import doc_id, document_key, text_bytes
-from gantryflow.llm.packing import freeze, pack, thaw, unpack
+from gantryflow.llm.packing import Columns, freeze, thaw
 from gantryflow.llm.tasks import Steps, passing_steps
 
 Findings = TypeVar("Findings")
@@ -35,24 +35,21 @@ def with_frequencies(
     in ten thousand share their counter with another, so a level can be too high, but never too low.
     """
 
-    def ask(block: blocks.Block) -> list[tuple[int, bytes]]:
+    def count(block: blocks.Block) -> Columns:
         fingerprints, _ = analyse(thaw(block["rows"])["text"])
         counters, counts = np.unique(_counters(fingerprints, shards), return_counts=True)
-        return [
-            (shard, pack(np.diff(counters[part], prepend=shard << _COUNTER_BITS), counts[part]))
-            for shard, part in blocks.shard_slices(counters >> _COUNTER_BITS)
-        ]
+        return counters >> _COUNTER_BITS, counters & (2**_COUNTER_BITS - 1), counts
 
-    def conclude(block: blocks.Block, answers: list[bytes]) -> pa.Table:
+    def conclude(block: blocks.Block, answers: Columns) -> pa.Table:
         rows = thaw(block["rows"])
         fingerprints, findings = analyse(rows["text"])
-        levels = np.concatenate([np.empty(0, np.int64), *(unpack(parcel)[0] for parcel in answers)]).astype(np.uint8)
+        levels = np.array(answers, np.uint8).ravel()
         return finish(rows, fingerprints, findings, levels[dense_ranks(_counters(fingerprints, shards))[0]])
 
     with passing_steps(documents.sparkSession) as passing:
         rows = documents.select(doc_id(), *document_key(), text_bytes())
         texts, shards = blocks.make_blocks(rows, lambda batch: [freeze(batch)], ["rows"], passing, block_bytes)
-        answers = blocks.answer(blocks.send(texts, ask), _levels)
+        answers = blocks.ask(texts, count, shards, _levels)
         return steps.keep(blocks.with_answers(texts, answers, conclude, schema))
 
 
@@ -60,9 +57,7 @@ def _counters(fingerprints: np.ndarray, shards: int) -> np.ndarray:
     return (scramble(fingerprints) % np.uint64(shards << _COUNTER_BITS)).view(np.int64)
 
 
-def _levels(_: int, parcels: list[bytes]) -> list[bytes]:
-    gaps, counts = zip(*map(unpack, parcels))
-    counter, distinct = dense_ranks(np.concatenate([np.cumsum(part) for part in gaps]))
-    totals = sums_by(counter, np.concatenate(counts), len(distinct))
-    levels = np.ceil(np.log2(totals)).astype(np.uint8)[counter]
-    return [pack(part) for part in np.split(levels, offsets_of([len(part) for part in gaps])[1:-1])]
+def _levels(_: int, items: Columns) -> Columns:
+    counters, counts = items
+    counter, distinct = dense_ranks(counters)
+    return [np.ceil(np.log2(sums_by(counter, counts, len(distinct)))).astype(np.uint8)[counter]]

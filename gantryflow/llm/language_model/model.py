@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from gantryflow.llm import blocks
 from gantryflow.llm.arrays import offsets_of
 from gantryflow.llm.language_model import smoothing, trie
-from gantryflow.llm.language_model.ngrams import BlockGrams, Layout, gram_starts, open_parcels, plan_layout
+from gantryflow.llm.language_model.ngrams import Layout, distinct_grams, gram_starts, plan_layout
 from gantryflow.llm.language_model.shard_files import map_shard, write_shard
 from gantryflow.llm.language_model.vocabulary import Numbered, Vocabulary, count_words, number_words, word_blocks
-from gantryflow.llm.packing import pack, unpack
+from gantryflow.llm.packing import Columns
 from gantryflow.llm.tasks import Steps, freeing_shuffles, kept, passing_steps
 from gantryflow.storage.files import Location
 from gantryflow.storage.workspace import new_folder
@@ -99,8 +99,8 @@ def _train(
     layout = plan_layout(numbered, order, shards, vocabulary.tokens)
     trie_folder = (home / "trie").uri()
     with freeing_shuffles(spark):
-        counted = blocks.send(numbered, partial(_count_grams, layout))
-        written = blocks.receive(counted, partial(_write_trie, layout, trie_folder), "shard long")
+        count, write = partial(_count_grams, layout), partial(_write_trie, layout, trie_folder)
+        written = blocks.deliver(numbered, count, shards, write, "shard long")
         empty_shards = set(range(shards)).difference(row.shard for row in written.collect())
 
     model = LanguageModel(vocabulary, layout, trie_folder, sorted(empty_shards))
@@ -108,43 +108,40 @@ def _train(
     return model, numbered
 
 
-def _count_grams(layout: Layout, row: blocks.Block) -> list[tuple[int, bytes]]:
+def _count_grams(layout: Layout, row: blocks.Block) -> Columns:
     block = Numbered.of(row)
-    grams = BlockGrams(block, gram_starts(block, training_only=True), layout)
-    return list(grams.parcels(np.bincount(grams.gram_of_start), block.counts[grams.first_codes]))
+    grams = distinct_grams(block, gram_starts(block, training_only=True), layout.order)
+    return layout.shards_of(grams.words), *grams.words, np.bincount(grams.gram_of_start), grams.first_word_counts
 
 
-def _write_trie(layout: Layout, folder: str, shard: int, parcels: list[bytes]) -> pa.Table:
-    (*grams, counts, first_word_counts), _ = open_parcels(parcels)
+def _write_trie(layout: Layout, folder: str, shard: int, items: Columns) -> pa.Table:
+    *grams, counts, first_word_counts = items
     write_shard(folder, shard, trie.build_trie(grams, counts, first_word_counts, layout.pair_counts(grams)))
     return pa.table({"shard": [shard]})
 
 
 def _score(numbered: DataFrame, model: LanguageModel, steps: Steps) -> DataFrame:
-    def ask(row: blocks.Block) -> list[tuple[int, bytes]]:
+    def asked(row: blocks.Block) -> Columns:
         block = Numbered.of(row)
-        return list(BlockGrams(block, gram_starts(block), model.layout).parcels())
+        grams = distinct_grams(block, gram_starts(block), model.layout.order).words
+        return model.layout.shards_of(grams), *grams
 
-    def reply(shard: int, parcels: list[bytes]) -> list[bytes]:
-        grams, borders = open_parcels(parcels)
+    def reply(shard: int, grams: Columns) -> Columns:
         if shard in model.empty_shards:
-            codes = trie.unseen(len(grams), len(grams[0]))
-        else:
-            codes = trie.look_up(map_shard(model.trie_folder, shard), grams)
-        return [pack(*part) for part in np.split(codes, borders, axis=1)]
+            return trie.unseen(len(grams), len(grams[0]))
+        return trie.look_up(map_shard(model.trie_folder, shard), grams)
 
-    answers = steps.keep_blocks(blocks.answer(blocks.send(numbered, ask), reply))
+    answers = steps.keep_blocks(blocks.ask(numbered, asked, model.layout.shards, reply))
     return kept(blocks.with_answers(numbered, answers, partial(_score_block, model), _SCORES))
 
 
-def _score_block(model: LanguageModel, row: blocks.Block, answers: list[bytes]) -> pa.Table:
+def _score_block(model: LanguageModel, row: blocks.Block, answers: Columns) -> pa.Table:
     """Token i is the second word of the n-gram that starts at place i, the third of the one before, and so on."""
     block = Numbered.of(row)
     starts = gram_starts(block)
-    grams = BlockGrams(block, starts, model.layout)
-    codes = np.hstack([np.array(unpack(parcel), np.uint8) for parcel in answers])
-    codes[:, grams.sending_order] = codes.copy()
-    codes = codes.take(grams.gram_of_start, axis=1)
+    grams = distinct_grams(block, starts, model.layout.order)
+    codes = blocks.in_item_order(model.layout.shards_of(grams.words), np.array(answers, np.uint8))
+    codes = np.take(codes, grams.gram_of_start, axis=1)
 
     lengths = block.lengths() - 1
     firsts = offsets_of(lengths)[:-1]

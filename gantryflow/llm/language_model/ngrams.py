@@ -1,17 +1,16 @@
 """Which n-grams a block holds, and which shard of the trie each belongs to."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gantryflow.llm import blocks
-from gantryflow.llm.arrays import dense_ranks, offsets_of, scramble, stable_order
+from gantryflow.llm.arrays import dense_ranks, scramble
 from gantryflow.llm.language_model.vocabulary import END, Numbered
-from gantryflow.llm.packing import pack, unpack
 from gantryflow.llm.tasks import Batches, map_batches
 
 # A pair is spread only if it makes up more than one in this many tokens, so there are never more such pairs.
@@ -73,33 +72,23 @@ def gram_starts(block: Numbered, training_only: bool = False) -> np.ndarray:
     return np.flatnonzero(starts)
 
 
-class BlockGrams:
-    """The distinct n-grams that start at some places of a block. Those near a text's end are filled up with ``END``."""
-
-    def __init__(self, block: Numbered, starts: np.ndarray, layout: Layout):
-        places, columns = starts, [block.codes[starts]]
-        ranks = columns[0]
-        for _ in range(1, layout.order):
-            places = places + (columns[-1] != END)
-            columns.append(block.codes[places])
-            ranks, firsts = dense_ranks(ranks * len(block.ids) + columns[-1])
-        self.gram_of_start = ranks
-        self.first_codes = columns[0][firsts]
-        self._words = [block.ids[column[firsts]] for column in columns]
-        self._shards = layout.shards_of(self._words)
-        self.sending_order = stable_order(self._shards)
-
-    def parcels(self, *extras: np.ndarray) -> Iterator[tuple[int, bytes]]:
-        """For each shard its n-grams, in sorted order, with their entries of the further arrays."""
-        for shard, part in blocks.shard_slices(self._shards[self.sending_order]):
-            first, *others = (column[self.sending_order[part]] for column in (*self._words, *extras))
-            yield shard, pack(np.diff(first, prepend=0), *others)
-
-
-def open_parcels(parcels: list[bytes]) -> tuple[list[np.ndarray], np.ndarray]:
-    """The columns of :meth:`BlockGrams.parcels`, and where one parcel ends and the next begins."""
-    opened = [(np.cumsum(gaps), *others) for gaps, *others in map(unpack, parcels)]
-    return [np.concatenate(parts) for parts in zip(*opened)], offsets_of([len(parts[0]) for parts in opened])[1:-1]
+class Grams(NamedTuple):
+    """Distinct n-grams in sorted order: their ids word by word, their first words' counts, and which starts where."""
+
+    words: list[np.ndarray]
+    first_word_counts: np.ndarray
+    gram_of_start: np.ndarray
+
+
+def distinct_grams(block: Numbered, starts: np.ndarray, order: int) -> Grams:
+    """The n-grams that start at some places of a block. Those near a text's end are filled up with ``END``."""
+    places, columns = starts, [block.codes[starts]]
+    ranks = columns[0]
+    for _ in range(1, order):
+        places = places + (columns[-1] != END)
+        columns.append(block.codes[places])
+        ranks, firsts = dense_ranks(ranks * len(block.ids) + columns[-1])
+    return Grams([block.ids[column[firsts]] for column in columns], block.counts[columns[0][firsts]], ranks)
 
 
 def _pair_hashes(grams: Sequence[np.ndarray]) -> np.ndarray:

@@ -12,10 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gantryflow.llm import blocks
-from gantryflow.llm.arrays import binary_array, bytes_of, dense_ranks, offsets_of, ranges, stable_order, sums_by
+from gantryflow.llm.arrays import dense_ranks, offsets_of, ranges, sums_by
 from gantryflow.llm.corpus import doc_id, whole_text
 from gantryflow.llm.language_model.shard_files import map_shard, write_shard
-from gantryflow.llm.packing import freeze, pack, thaw, unpack
+from gantryflow.llm.packing import Columns, freeze, pack, thaw, unpack
 from gantryflow.llm.tasks import Steps
 
 START, END, UNKNOWN, FIRST_WORD = range(4)
@@ -44,8 +44,8 @@ class Numbered(NamedTuple):
     @classmethod
     def of(cls, block: blocks.Block) -> "Numbered":
         """Open a row of :func:`number_words`."""
-        codes, gaps, counts = unpack(block["tokens"])
-        return cls(thaw(block["documents"]), codes, np.cumsum(gaps), counts)
+        codes, ids, counts = unpack(block["tokens"])
+        return cls(thaw(block["documents"]), codes, ids, counts)
 
     def lengths(self) -> np.ndarray:
         """The number of codes of each text."""
@@ -61,12 +61,13 @@ def word_blocks(documents: DataFrame, training: Column, steps: Steps, block_byte
 def count_words(word_blocks: DataFrame, folder: str, shards: int) -> Vocabulary:
     """Write the words of all training texts, in each shard the most frequent first, so that these get small ids."""
 
-    def parcels_of(block: blocks.Block) -> list[tuple[int, bytes]]:
+    def counted(block: blocks.Block) -> Columns:
         words = thaw(block["words"])
-        return _word_parcels(words.filter(pc.greater(words["count"], 0)), shards)
+        words = words.filter(pc.greater(words["count"], 0))
+        return _shards_of(words, shards), words["word"], words["count"].to_numpy()
 
-    def write(shard: int, parcels: list[bytes]) -> pa.Table:
-        words, counts, _ = _open_parcels(parcels)
+    def write(shard: int, items: Columns) -> pa.Table:
+        words, counts = items
         coded = words.dictionary_encode()
         totals = sums_by(coded.indices.to_numpy(), counts, len(coded.dictionary))
         table = pa.record_batch({"word": coded.dictionary, "count": totals})
@@ -74,17 +75,20 @@ def count_words(word_blocks: DataFrame, folder: str, shards: int) -> Vocabulary:
         ends = totals[pc.binary_length(coded.dictionary).to_numpy() == 0].sum()
         return pa.table({"shard": [shard], "ends": [ends], "tokens": [totals.sum()], "distinct": [len(totals)]})
 
-    parcels = blocks.send(word_blocks.select("block", "words"), parcels_of)
-    written = blocks.receive(parcels, write, "shard long, ends long, tokens long, distinct long")
+    schema = "shard long, ends long, tokens long, distinct long"
+    written = blocks.deliver(word_blocks.select("block", "words"), counted, shards, write, schema)
     filled, *totals = written.agg(F.collect_list("shard"), *map(F.sum, ("ends", "tokens", "distinct"))).first()
     return Vocabulary(folder, shards, sorted(set(range(shards)) - set(filled)), *(total or 0 for total in totals))
 
 
 def number_words(word_blocks: DataFrame, vocabulary: Vocabulary, steps: Steps) -> DataFrame:
     """Written blocks that :meth:`Numbered.of` opens."""
-    words = word_blocks.select("block", "words")
-    questions = blocks.send(words, lambda block: _word_parcels(thaw(block["words"]), vocabulary.shards))
-    answers = blocks.answer(questions, partial(_look_up, vocabulary))
+
+    def asked(block: blocks.Block) -> Columns:
+        words = thaw(block["words"])
+        return _shards_of(words, vocabulary.shards), words["word"]
+
+    answers = blocks.ask(word_blocks.select("block", "words"), asked, vocabulary.shards, partial(_look_up, vocabulary))
     schema = "block long, documents binary, tokens binary"
     return steps.keep_blocks(blocks.with_answers(word_blocks, answers, partial(_renumber, vocabulary), schema))
 
@@ -108,48 +112,31 @@ def _split_words(batch: pa.RecordBatch) -> list[bytes]:
     ]
 
 
-def _word_parcels(words: pa.RecordBatch, shards: int) -> list[tuple[int, bytes]]:
-    homes = words["hash"].to_numpy() % shards
-    order = stable_order(homes)
-    data, offsets = bytes_of(words["word"].take(order))
-    lengths, counts = np.diff(offsets), words["count"].to_numpy()[order]
-    return [
-        (shard, pack(data[offsets[part.start] : offsets[part.stop]], lengths[part], counts[part]))
-        for shard, part in blocks.shard_slices(homes[order])
-    ]
-
-
-def _open_parcels(parcels: list[bytes]) -> tuple[pa.Array, np.ndarray, np.ndarray]:
-    """The words and counts of all parcels, and where one parcel ends and the next begins."""
-    opened = ((data.astype(np.uint8), lengths, counts) for data, lengths, counts in map(unpack, parcels))
-    data, lengths, counts = zip(*opened)
-    words = binary_array(np.concatenate(data), offsets_of(np.concatenate(lengths)))
-    return words, np.concatenate(counts), offsets_of([len(part) for part in counts])[1:-1]
+def _shards_of(words: pa.RecordBatch, shards: int) -> np.ndarray:
+    return words["hash"].to_numpy() % shards
 
 
-def _look_up(vocabulary: Vocabulary, shard: int, parcels: list[bytes]) -> list[bytes]:
-    words, _, borders = _open_parcels(parcels)
-    ids, counts = np.full(len(words), UNKNOWN), np.zeros(len(words), np.int64)
-    if shard not in vocabulary.empty_shards:
-        known = map_shard(vocabulary.folder, shard)
-        ranks = pc.index_in(words, value_set=known["word"]).fill_null(-1).to_numpy().astype(np.int64)
-        ids = np.where(ranks < 0, UNKNOWN, FIRST_WORD + ranks * vocabulary.shards + shard)
-        counts = np.where(ranks < 0, 0, known["count"].to_numpy()[ranks])
-    return [pack(*part) for part in zip(np.split(ids, borders), np.split(counts, borders))]
+def _look_up(vocabulary: Vocabulary, shard: int, items: Columns) -> Columns:
+    """The id and the count of each word."""
+    (words,) = items
+    if shard in vocabulary.empty_shards:
+        return np.full(len(words), UNKNOWN), np.zeros(len(words), np.int64)
+    known = map_shard(vocabulary.folder, shard)
+    ranks = pc.index_in(words, value_set=known["word"]).fill_null(-1).to_numpy().astype(np.int64)
+    ids = np.where(ranks < 0, UNKNOWN, FIRST_WORD + ranks * vocabulary.shards + shard)
+    return ids, np.where(ranks < 0, 0, known["count"].to_numpy()[ranks])
 
 
-def _renumber(vocabulary: Vocabulary, block: blocks.Block, answers: list[bytes]) -> pa.Table:
+def _renumber(vocabulary: Vocabulary, block: blocks.Block, answers: Columns) -> pa.Table:
     marks = [[START, END, UNKNOWN], [vocabulary.documents, vocabulary.documents, 0]]
-    ids, counts = map(np.concatenate, zip(marks, *map(unpack, answers)))
-    ranks, firsts = dense_ranks(ids)
-    asked = stable_order(thaw(block["words"])["hash"].to_numpy() % vocabulary.shards)
-    new_codes = np.empty(len(asked), np.int64)
-    new_codes[asked] = ranks[FIRST_WORD:]
+    answers = blocks.in_item_order(_shards_of(thaw(block["words"]), vocabulary.shards), answers)
+    ids, counts = map(np.concatenate, zip(marks, answers))
+    new_codes, firsts = dense_ranks(ids)
 
     lengths = thaw(block["documents"])["n_words"].to_numpy()
     offsets = offsets_of(lengths + 2)
     codes = np.full(offsets[-1], END)
     codes[offsets[:-1]] = START
-    codes[ranges(offsets[:-1] + 1, lengths)] = new_codes[unpack(block["codes"])[0]]
-    tokens = pack(codes, np.diff(ids[firsts], prepend=0), counts[firsts])
+    codes[ranges(offsets[:-1] + 1, lengths)] = new_codes[FIRST_WORD + unpack(block["codes"])[0]]
+    tokens = pack(codes, ids[firsts], counts[firsts])
     return pa.table({"block": [block["block"]], "documents": [block["documents"]], "tokens": [tokens]})

@@ -1,38 +1,67 @@
 """Compact forms for the arrays that tasks hand to one another."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 import zstandard
 
+from gantryflow.llm.arrays import binary_array, bytes_of, offsets_of
+
+# Each holds non-negative integers, or byte strings.
+Columns = Sequence[np.ndarray | pa.Array]
+
+_VALUES, _GAPS, _STRING_BYTES = range(3)
+
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Arrays of non-negative integers as bytes.
+def pack(*columns: np.ndarray | pa.Array) -> bytes:
+    """Columns as bytes.
 
-    All lowest bytes of an array come first, then all second ones, and so on, which compresses far better.
+    A sorted column is stored by its gaps. All lowest bytes of a column come first, then all second ones, and so on,
+    which compresses far better.
     """
-    shapes, planes = [len(columns)], []
+    arrays = []
     for column in columns:
-        width = (int(column.max(initial=0)).bit_length() + 7) // 8
-        digits = np.ascontiguousarray(column, column.dtype.newbyteorder("<")).view(np.uint8)
-        shapes += [len(column), width]
-        planes += [digits[place :: column.itemsize].tobytes() for place in range(width)]
+        if isinstance(column, pa.Array):
+            data, offsets = bytes_of(column)
+            arrays += [(_VALUES, np.diff(offsets)), (_STRING_BYTES, data)]
+        elif (column[1:] >= column[:-1]).all():
+            arrays.append((_GAPS, np.diff(column, prepend=0)))
+        else:
+            arrays.append((_VALUES, column))
+
+    shapes, planes = [len(arrays)], []
+    for kind, array in arrays:
+        width = (int(array.max(initial=0)).bit_length() + 7) // 8
+        digits = np.ascontiguousarray(array, array.dtype.newbyteorder("<")).view(np.uint8)
+        shapes += [kind, len(array), width]
+        planes += [digits[place :: array.itemsize].tobytes() for place in range(width)]
     return zstandard.compress(b"".join([np.array(shapes, "<u4").tobytes(), *planes]), 1)
 
 
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The arrays that :func:`pack` was given, as 64-bit integers."""
+def unpack(packed: bytes) -> Columns:
+    """The columns that :func:`pack` was given, with integers of 64 bits."""
     content = zstandard.decompress(packed)
     count = int.from_bytes(content[:4], "little")
-    columns, position = [], 4 + 8 * count
-    for length, width in np.frombuffer(content, "<u4", 2 * count, 4).reshape(-1, 2).tolist():
-        column = np.zeros(length, "<i8")
+    columns, position = [], 4 + 12 * count
+    for kind, length, width in np.frombuffer(content, "<u4", 3 * count, 4).reshape(-1, 3).tolist():
+        array = np.zeros(length, np.uint8 if kind == _STRING_BYTES else "<i8")
         for place in range(width):
-            column.view(np.uint8)[place::8] = np.frombuffer(content, np.uint8, length, position)
+            array.view(np.uint8)[place :: array.itemsize] = np.frombuffer(content, np.uint8, length, position)
             position += length
-        columns.append(column)
+        if kind == _STRING_BYTES:
+            columns.append(binary_array(array, offsets_of(columns.pop())))
+        else:
+            columns.append(np.cumsum(array, out=array) if kind == _GAPS else array)
     return columns
 
 
+def unpack_all(packs: Sequence[bytes]) -> Columns:
+    """The columns of several packs, one pack after the other."""
+    columns = zip(*map(unpack, packs))
+    return [pa.concat_arrays(parts) if isinstance(parts[0], pa.Array) else np.concatenate(parts) for parts in columns]
+
+
 def freeze(batch: pa.RecordBatch) -> bytes:
     """An Arrow batch as compressed bytes."""
     sink = pa.BufferOutputStream()

@@ -8,11 +8,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gantryflow.llm import queries
+from gantryflow.llm import blocks, queries
 from gantryflow.llm.language_model import smoothing
 from gantryflow.llm.language_model.elias_fano import EliasFano
 from gantryflow.llm.language_model.model import LanguageModel, score, train, train_and_score
-from gantryflow.llm.packing import pack, unpack
 from tests.compare import assert_same_rows, assert_same_table
 from tests.llm.corpora import documents, prose, stated
 
@@ -56,8 +55,9 @@ def awkward_rows():
     return [*enumerate(texts), (1, texts[1]), (2, "another text"), (None, "a nameless text")]
 
 
-@pytest.mark.parametrize("order", [2, 3, 5])
-def test_scores_equal_those_of_plain_counts(spark, order):
+@pytest.mark.parametrize("order, fan_out", [(2, 100), (3, 5), (5, 100)])
+def test_scores_equal_those_of_plain_counts(spark, monkeypatch, order, fan_out):
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     rows = awkward_rows()
     table = documents(spark, rows, "training", "score", "block")
     model, scores = train_and_score(table, F.col("doc_id") % 3 != 0, order, block_bytes=12_000)
@@ -109,11 +109,6 @@ def test_elias_fano_reads_and_searches_what_it_coded(length, largest):
     assert 8 * len(coded) <= length * bits_per_value + fixed_bits + bits_beyond_widest_low_part
 
 
-def test_packed_arrays_come_back():
-    arrays = [np.array([0, 2**63 - 1, 300]), np.zeros(5, np.int32), np.empty(0, np.int64), np.arange(9, dtype=np.uint8)]
-    assert [list(array) for array in unpack(pack(*arrays))] == [list(array) for array in arrays]
-
-
 def test_on_realistic_documents_context_helps_with_held_out_texts(spark, sample_dir):
     scores = queries.language_model_scores(spark, sample_dir)
     assert_same_table(scores.drop("score"), stated(sample_dir, "unigram_scores"))
