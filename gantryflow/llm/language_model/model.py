@@ -1,8 +1,8 @@
 """Trains an n-gram model on a whole corpus and scores texts with it.
 
-Every word and every n-gram of the training texts is kept, so the model grows with the corpus and never passes through
-the Spark driver or a broadcast. It is a folder of shards. Blocks of texts send their distinct n-grams to the shards,
-where a task maps its one file and answers with a few bytes each.
+Every word and every n-gram of the training texts is kept, so the model grows with the corpus and is never collected or
+broadcast. It is a folder of shards. Blocks of texts send their distinct n-grams to the shards, where a task
+maps its one file and answers with a few bytes each.
 """
 
 import json

@@ -7,6 +7,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from gantryflow.llm import queries
+from gantryflow.llm.__main__ import main
 from gantryflow.llm.licenses.rules import RULES
 from gantryflow.llm.licenses.scan import Match, Scanner, resolve_overlaps, scan_licenses
 from tests.compare import assert_same_table
@@ -75,6 +76,7 @@ def test_odd_rows_equal_their_statement(spark, tmp_path):
     assert [verdicts[key] for key in (1, 5, None)] == [("", 0), ("gpl,lgpl", 0.8), ("apache", 0.5)]
 
 
-def test_realistic_documents_equal_their_statement(spark, sample_dir):
-    found = queries.license_findings(spark, sample_dir)
+def test_realistic_documents_from_the_command_line(spark, sample_dir, tmp_path):
+    main(["license_findings", sample_dir, str(tmp_path / "found")])
+    found = spark.read.parquet(str(tmp_path / "found"))
     assert_same_table(found.drop("labels", "score"), stated(sample_dir, "license_phrases"))
