@@ -9,6 +9,7 @@ from gantryflow.functions import clock
 from gantryflow.operators.band_join import CROWD_ROWS, interval_join
 from gantryflow.operators.ordering import top_per_key
 from gantryflow.plans.movement.sightings import reads, sightings
+from gantryflow.plans.watch.crowding import crowding_of
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.storage.workspace import staged
 
@@ -34,9 +35,8 @@ def companions(
     """
     minutes = staged(_watched_minutes(passages, watchlist))
     others = sightings(passages).withColumnRenamed("car", "companion_car")
-    traffic = reads(passages).groupBy("card", clock.slot_start("time_s", clock.MINUTE).alias("minute_s")).count()
-    meetings = minutes.join(traffic, ["card", "minute_s"]).groupBy("card").agg(F.sum("count").alias("meetings"))
-    is_crowded = F.col("card") == F.lit(meetings.agg(F.max_by("card", "meetings")).first()[0])
+    crowding = crowding_of(reads(passages))
+    is_crowded, crowd = F.col("card") == next(iter(crowding.meetings["card"]), 0), crowding.salting(crowd)
 
     def tally(watched: DataFrame, where: Column, keys: list[str], crowd: int | None) -> DataFrame:
         reach = F.col("first_s") - seconds, F.col("last_s") + seconds

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from gantryflow.functions import clock, usable
 from gantryflow.operators.band_join import CROWD_ROWS, band_join
 from gantryflow.operators.graphs.components import connected_components
+from gantryflow.plans.watch.crowding import Crowding, crowding_of
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.storage.workspace import staged
 
@@ -35,6 +36,15 @@ class Sparing(NamedTuple):
     count: int
     leaves_two_cards: bool
 
+    def cost(self, crowding: Crowding) -> float:
+        """An upper estimate of the work that is left."""
+        left = crowding.all_meetings - sum(list(crowding.meetings[self.part].values())[: self.count])
+        return left if self.leaves_two_cards else left * _SINGLE_MEETING_COST
+
+    def part_of(self, second: Column) -> Column:
+        """The card or day of a read, were it at the given second."""
+        return F.col("card") if self.part == "card" else clock.slot(second, clock.DAY)
+
 
 SPARINGS = (
     Sparing("card", MIN_CARDS - 2, leaves_two_cards=True),
@@ -49,20 +59,18 @@ def travelling_pairs(passages: DataFrame, sparings: Sequence[Sparing] = SPARINGS
     All ``sparings`` give the same pairs; the one that leaves the fewest chance meetings is used.
     """
     reads = passages.where(usable.sighting() & usable.known("camera_id")).select(*_CAMERA, "car", "time_s")
-    sparing, plates = _eligible_plates(reads, sparings)
-    reads = staged(reads.distinct().join(plates, "car"))
-
-    def is_open(second: Column) -> Column:
-        return ~F.array_contains("spared", _part(sparing, second))
+    crowding = crowding_of(reads)
+    sparing, crowd = min(sparings, key=lambda sparing: sparing.cost(crowding)), crowding.salting(crowd)
+    plates = staged(_eligible_plates(reads, crowding, sparing))
 
-    # A meeting belongs to the day of its earlier read. The later one may be just across midnight.
-    leaders = reads.where(is_open(F.col("time_s")))
-    followers = _as_other(reads.where(is_open(F.col("time_s")) | is_open(F.col("time_s") - MEETING_SECONDS)))
-    met = _meetings(band_join(leaders, followers, _CAMERA, ("time_s", "other_s"), 0, MEETING_SECONDS, crowd))
-    tallies = met.groupBy(*_PAIR).agg((F.min("card") < F.max("card")).alias("at_two_cards"))
+    tallies = _open_meetings(reads, plates, sparing, crowd).groupBy(*_PAIR)
+    tallies = tallies.agg((F.min("card") < F.max("card")).alias("at_two_cards"))
     candidates = staged(tallies.where(F.col("at_two_cards") | (not sparing.leaves_two_cards)).select(*_PAIR))
 
-    all_met = met.join(candidates, _PAIR, "left_semi").unionByName(_spared_meetings(candidates, plates, reads, sparing))
+    involved = candidates.select(F.explode(F.array(*_PAIR)).alias("car"))
+    reads = staged(reads.join(involved, "car", "left_semi").distinct())
+    open_met = _open_meetings(reads, plates, sparing, crowd).join(candidates, _PAIR, "left_semi")
+    all_met = open_met.unionByName(_spared_meetings(candidates, plates, reads, sparing))
     pairs = all_met.groupBy(*_PAIR).agg(
         F.size(F.collect_set("card")).cast("long").alias("shared_cards"),
         F.size(F.collect_set(clock.slot("time_s", clock.DAY))).cast("long").alias("shared_days"),
@@ -71,37 +79,47 @@ def travelling_pairs(passages: DataFrame, sparings: Sequence[Sparing] = SPARINGS
     return pairs.where((F.col("shared_cards") >= MIN_CARDS) & (F.col("shared_days") >= MIN_DAYS))
 
 
-def _eligible_plates(reads: DataFrame, sparings: Sequence[Sparing]) -> tuple[Sparing, DataFrame]:
-    """The cheapest sparing, and the plates with enough cards and days: how often ``seen``, and what is ``spared``."""
-    dated = reads.withColumn("day", clock.slot("time_s", clock.DAY))
-    minutes = dated.groupBy("card", "day", clock.slot("time_s", clock.MINUTE)).count()
-    crowding = minutes.groupBy("card", "day").agg((F.sum(F.col("count") ** 2) / F.sum("count")).alias("company"))
-    crowding = staged(crowding)
-    measures = F.count("*").alias("seen"), F.min("time_s").alias("first_s")
-    visits = staged(dated.groupBy("car", "card", "day").agg(*measures))
-    visits = visits.join(crowding, ["card", "day"])
-    for part in ("card", "day"):
-        visits = visits.join(crowding.groupBy(part).agg(F.max("company").alias(f"{part}_company")), part)
-
-    # The network and the calendar bound what a plate gathers here.
-    gathered = {part: F.collect_set(F.struct(f"{part}_company", part)) for part in ("card", "day")}
-    ranked = {part: F.sort_array(parts, asc=False)[part] for part, parts in gathered.items()}
-    plates = visits.groupBy("car").agg(
-        *(parts.alias(f"{part}s") for part, parts in ranked.items()),
-        F.sum("seen").alias("seen"),
-        (F.max("day") - clock.slot(F.min("first_s") - MEETING_SECONDS, clock.DAY) + 1).alias("days_spanned"),
+def _eligible_plates(reads: DataFrame, crowding: Crowding, sparing: Sparing) -> DataFrame:
+    """The plates with enough cards and days: how often ``seen``, and what is ``spared``. No plate gathers a set."""
+    ranked = {part: F.lit(list(meetings)).cast("array<long>") for part, meetings in crowding.meetings.items()}
+
+    def bit(part: str, value: Column) -> Column:
+        """2 for the most crowded card or day, 4 for the next, and so on; null for one that is not ranked."""
+        rank = F.nullif(F.array_position(ranked[part], value), F.lit(0))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), rank.cast("int"))
+
+    bits = {"card_bit": bit("card", F.col("card")), "part_bit": bit(sparing.part, sparing.part_of(F.col("time_s")))}
+    other_card = F.when(F.col("card_bit").isNull(), F.col("card"))
+    low, high = F.min(other_card), F.max(other_card)
+    # Cards that are not ranked count as plenty as soon as there are two of them.
+    other_cards = F.when(low < high, MIN_CARDS).when(low == high, 1).otherwise(0)
+    cards = F.coalesce(F.bit_count(F.bit_or("card_bit")), F.lit(0)) + other_cards
+    days = clock.slot(F.max("time_s"), clock.DAY) - clock.slot(F.min("time_s") - MEETING_SECONDS, clock.DAY) + 1
+    plates = reads.withColumns(bits).groupBy("car").agg(
+        F.count("*").alias("seen"),
+        F.bit_or("part_bit").alias("parts"),
+        ((cards >= MIN_CARDS) & (days >= MIN_DAYS)).alias("is_eligible"),
     )
-    plates = staged(plates.where((F.size("cards") >= MIN_CARDS) & (F.col("days_spanned") >= MIN_DAYS)))
 
-    def spared(sparing: Sparing) -> Column:
-        return F.slice(f"{sparing.part}s", 1, sparing.count).alias("spared")
+    parts, spared = F.col("parts"), []
+    for _ in range(sparing.count):
+        lowest_bit = parts.bitwiseAND(-parts)
+        spared.append(F.try_element_at(ranked[sparing.part], F.bit_count(lowest_bit - 1)))
+        parts -= lowest_bit
+    return plates.where("is_eligible").select("car", "seen", F.array_compact(F.array(*spared)).alias("spared"))
 
-    def cost(sparing: Sparing) -> Column:
-        meetings = F.when(~F.array_contains(spared(sparing), F.col(sparing.part)), F.col("seen") * F.col("company"))
-        return F.coalesce(F.sum(meetings), F.lit(0)) * (1 if sparing.leaves_two_cards else _SINGLE_MEETING_COST)
 
-    _, cheapest = min(zip(visits.join(plates.drop("seen"), "car").agg(*map(cost, sparings)).first(), sparings))
-    return cheapest, plates.select("car", "seen", spared(cheapest))
+def _open_meetings(reads: DataFrame, plates: DataFrame, sparing: Sparing, crowd: int | None) -> DataFrame:
+    """All meetings of the plates where neither is spared."""
+
+    def is_open(second: Column) -> Column:
+        return ~F.array_contains("spared", sparing.part_of(second))
+
+    # A meeting belongs to the day of its earlier read. The later one may be just across midnight.
+    counts = is_open(F.col("time_s")) | is_open(F.col("time_s") - MEETING_SECONDS)
+    owners = plates.select(F.col("car").alias("owner"), "spared")
+    reads = reads.join(owners, (F.col("car") == F.col("owner")) & counts, "left_semi").distinct()
+    return _meetings(band_join(reads, _as_other(reads), _CAMERA, ("time_s", "other_s"), 0, MEETING_SECONDS, crowd))
 
 
 def _spared_meetings(pairs: DataFrame, plates: DataFrame, reads: DataFrame, sparing: Sparing) -> DataFrame:
@@ -111,16 +129,12 @@ def _spared_meetings(pairs: DataFrame, plates: DataFrame, reads: DataFrame, spar
     ordered = F.when(F.col("seen_a") <= F.col("seen_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
     part = F.explode(F.array_union("spared_a", "spared_b")).alias("part")
     wanted = pairs.select(ordered[0].alias("car"), ordered[1].alias("other"), part)
-    parts = F.sequence(*(_part(sparing, F.col("time_s") - earlier) for earlier in (MEETING_SECONDS, 0)))
+    parts = F.sequence(*(sparing.part_of(F.col("time_s") - earlier) for earlier in (MEETING_SECONDS, 0)))
     probes = wanted.join(reads.withColumn("part", F.explode(parts)), ["car", "part"])
     keys, seconds = [*_CAMERA, "other"], ("time_s", "other_s")
     return _meetings(band_join(probes, _as_other(reads), keys, seconds, MEETING_SECONDS, MEETING_SECONDS))
 
 
-def _part(sparing: Sparing, second: Column) -> Column:
-    return F.col("card") if sparing.part == "card" else clock.slot(second, clock.DAY)
-
-
 def _as_other(reads: DataFrame) -> DataFrame:
     return reads.select(*_CAMERA, F.col("car").alias("other"), F.col("time_s").alias("other_s"))
 
