@@ -4,6 +4,9 @@ from functools import cached_property
 
 import numpy as np
 
+# So many searches keep their arrays in the processor's cache.
+_SEARCHES_AT_ONCE = 2**14
+
 
 class EliasFano:
     """A coded sequence that is read in place, so its arrays may lie in a memory-mapped file.
@@ -39,6 +42,11 @@ class EliasFano:
 
     def successor(self, targets: np.ndarray) -> np.ndarray:
         """The index of the first value that is not below each target; the length if there is none."""
+        parts = np.array_split(targets, 1 + len(targets) // _SEARCHES_AT_ONCE)
+        return np.concatenate([self._search_buckets(part) for part in parts])
+
+    def _search_buckets(self, targets: np.ndarray) -> np.ndarray:
+        """Go to the values with each target's high bits, and bisect their low bits."""
         high = np.minimum(targets >> self._width, len(self._bucket_starts) - 2)
         first, stop = self._bucket_starts[high], self._bucket_starts[high + 1]
         wanted = targets & ((1 << self._width) - 1)

@@ -57,11 +57,14 @@ def look_up(trie: pa.RecordBatch, grams: Sequence[np.ndarray]) -> np.ndarray:
     walking, nodes = np.arange(len(grams[0])), np.zeros(len(grams[0]), np.int64)
     for level, words in enumerate(grams, 1):
         pointers, values = EliasFano(arrays[f"pointers{level}"]), EliasFano(arrays[f"words{level}"])
+        # Many n-grams take the same step. Each is taken once, and in the order in which the level lies in memory.
+        step_of, firsts = dense_ranks(nodes * (int(words.max()) + 1) + words[walking])
+        contexts = nodes[firsts]
         # Node i is value i + 1 of its level, so the value at a context's pointer is the one before its children.
-        targets = values[pointers[nodes]] + words[walking] + 1
-        found = np.minimum(values.successor(targets), pointers[nodes + 1])
-        is_known = values[found] == targets
-        walking, nodes = walking[is_known], found[is_known] - 1
+        targets = values[pointers[contexts]] + words[walking[firsts]] + 1
+        found = np.minimum(values.successor(targets), pointers[contexts + 1])
+        nodes = np.where(values[found] == targets, found - 1, -1)[step_of]
+        walking, nodes = walking[nodes >= 0], nodes[nodes >= 0]
         if level > 1:
             codes[2 * level - 4, walking] = arrays[f"shares{level}"][nodes]
         if 1 < level < len(grams):
