@@ -45,7 +45,9 @@ def jaccard_classes(
         rows = join.profiles.select("doc_id", *DOCUMENT_KEY, "size", "set_id")
         own = F.struct(*DOCUMENT_KEY, "doc_id")
         linked = steps.keep(rows.join(members.select("set_id", "class"), "set_id"))
-        named = linked.join(linked.groupBy("class").agg(F.min(own).alias("first")), "class").drop("class")
+        # Only against a written table can Spark split the rows of a huge class over several tasks.
+        firsts = steps.keep(linked.groupBy("class").agg(F.min(own).alias("first")))
+        named = linked.join(firsts, "class").drop("class")
         alone = rows.where(F.col("set_id").isNull()).withColumn("first", own)
         return kept(
             named.unionByName(alone).select(
