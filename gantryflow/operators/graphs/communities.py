@@ -48,24 +48,24 @@ def _move_nodes(ties: DataFrame, nodes: DataFrame, volume: int, least_gain: floa
     Moves made at the same time can spoil each other. So only a share of the nodes moves in each pass, and a pass that
     does not raise the modularity is tried again with half as many. The best single move is always among them.
     """
-    judged, (quality, promised, best_node) = _judge(ties, nodes, volume)
+    weighed, (quality, promised, best_node) = _weigh(ties, nodes, volume)
     if not promised:
         return None
     share = 0.6
     for attempt in count():
         is_drawn = F.pmod(F.xxhash64("node", F.lit(attempt)), F.lit(2**30)) < share * 2**30
         destination = F.when(is_drawn | (F.col("node") == best_node), F.col("best")).otherwise(F.col("community"))
-        nodes = judged.select("node", "degree", destination.alias("community"))
-        tried, outcome = _judge(ties, nodes, volume)
+        nodes = weighed.select("node", "degree", destination.alias("community"))
+        tried, outcome = _weigh(ties, nodes, volume)
         if outcome[0] <= quality:
             share /= 2
             continue
-        judged, (quality, promised, best_node) = tried, outcome
+        weighed, (quality, promised, best_node) = tried, outcome
         if 2 * promised <= least_gain * volume**2:
-            return judged.select("node", "degree", "community")
+            return weighed.select("node", "degree", "community")
 
 
-def _judge(ties: DataFrame, nodes: DataFrame, volume: int) -> tuple[DataFrame, tuple]:
+def _weigh(ties: DataFrame, nodes: DataFrame, volume: int) -> tuple[DataFrame, tuple]:
     """Each node's ``best`` community; and a figure that rises with modularity, all gains, and who gains most."""
 
     def exact(name: str) -> Column:
@@ -86,9 +86,9 @@ def _judge(ties: DataFrame, nodes: DataFrame, volume: int) -> tuple[DataFrame, t
     options = options.withColumn("others", F.col("size") - F.when(is_home, F.col("degree")).otherwise(0))
     worth = (exact("pull") * F.lit(volume).cast("decimal(18,0)") - exact("degree") * exact("others")).alias("worth")
     best, present = F.max(F.struct(worth, is_home, "option")), F.max(F.when(is_home, worth))
-    judged = staged(
+    weighed = staged(
         options.groupBy("node", "degree", "community").agg(
             best["option"].alias("best"), present.alias("worth"), (best["worth"] - present).alias("gain")
         )
     )
-    return judged, judged.agg(F.sum("worth"), F.sum("gain"), F.max(F.struct("gain", "node"))["node"]).first()
+    return weighed, weighed.agg(F.sum("worth"), F.sum("gain"), F.max(F.struct("gain", "node"))["node"]).first()

@@ -15,7 +15,7 @@ CHECK_SECONDS = 5
 def listing_states(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
     """Per plate and instant, whether it is listed from then on. Of simultaneous edits the last counts."""
     edits = (
-        changes.where(_is_edit())
+        changes.where(F.col("change_kind").isin("add", "remove"))
         .groupBy("car", F.col("changed_at").alias("valid_from"))
         .agg(F.max_by(F.col("change_kind") == "add", "change_id").alias("state"))
     )
@@ -25,23 +25,13 @@ def listing_states(watchlist: DataFrame, changes: DataFrame) -> DataFrame:
 def listed_at(rows: DataFrame, watchlist: DataFrame, changes: DataFrame, instant: Column) -> DataFrame:
     """The rows whose ``car`` is listed at their ``instant``. They are read several times.
 
-    The list and its log are first cut down to the rows' plates, so a small batch never shuffles them whole. Most plates
-    have one state throughout; only those edited between the first and the last instant are looked up row by row.
+    The list and its log are first cut down to the rows' plates, so a small batch never shuffles them whole. Rows of
+    plates that are in neither are dropped before any shuffle too.
     """
-    span = rows.agg(*(F.unix_micros(edge(instant)) for edge in (F.min, F.max))).first()
-    first, last = (F.timestamp_micros(F.lit(edge).cast("long")) for edge in span)
     plates = rows.select("car")
-    changes = changes.where(F.col("changed_at") <= last)
-    states = listing_states(watchlist.join(plates, "car", "left_semi"), changes.join(plates, "car", "left_semi"))
-
-    final = states.groupBy("car").agg(F.max(F.struct("valid_from", "state")).alias("final"))
-    throughout = final.where(F.col("final.state") & F.coalesce(F.col("final.valid_from") <= first, F.lit(True)))
-    hits = rows.join(throughout, "car", "left_semi").select(*rows.columns)
-    edited = changes.where((F.col("changed_at") > first) & _is_edit()).select("car")
-    if edited.join(plates, "car", "left_semi").isEmpty():
-        return hits
-    looked_up = as_of(rows.join(edited, "car", "left_semi"), states.join(edited, "car", "left_semi"), ["car"], instant)
-    return hits.union(looked_up.where("state").select(*rows.columns))
+    watchlist, changes = (table.join(plates, "car", "left_semi") for table in (watchlist, changes))
+    candidates = rows.join(watchlist.select("car").union(changes.select("car")), "car", "left_semi")
+    return as_of(candidates, listing_states(watchlist, changes), ["car"], instant).where("state").select(*rows.columns)
 
 
 def watched_messages(messages: DataFrame, watchlist: DataFrame, changes: DataFrame) -> DataFrame:
@@ -50,10 +40,6 @@ def watched_messages(messages: DataFrame, watchlist: DataFrame, changes: DataFra
     return listed_at(messages, watchlist, changes, F.timestamp_micros(check * clock.MICROS - 1))
 
 
-def _is_edit() -> Column:
-    return F.col("change_kind").isin("add", "remove")
-
-
 def listing_periods(watchlist: DataFrame, changes: DataFrame, passages: DataFrame) -> DataFrame:
     """Each period in which a plate was listed, with the number of its passages that arrived in it."""
     turns = staged(versions(listing_states(watchlist, changes), ["car"]))
