@@ -20,6 +20,8 @@ from gantryflow.operators.ordering import top_per_key
 
 QUERY_BLOCK_ROWS = 16_384
 
+_MOST_PARTITIONS = 100_000
+
 
 class Found(NamedTuple):
     """Matches within one tile: rows of its queries, rows of its candidates, and their scores."""
@@ -85,8 +87,13 @@ def search_in_tiles(
         right = offered.select(["vec_id", "count"]).take(found.candidates)
         return pa.table([*left.columns, *right.columns, found.scores], schema=arrow_schema)
 
-    # Tiles cost much time for their bytes, so each keeps a partition of its own.
-    asked, offered = (side.repartition(tiles, "tile").groupBy("tile") for side in (asked, offered))
+    # Tiles cost much time for their bytes, so they are dealt out in turn, and Spark may not merge their partitions.
+    partitions = min(tiles, _MOST_PARTITIONS)
+    turn = (F.col("tile") % partitions).cast("int")
+    asked, offered = (
+        side.withColumn("turn", turn).repartitionById(partitions, "turn").groupBy("turn", "tile")
+        for side in (asked, offered)
+    )
     matches = asked.cogroup(offered).applyInArrow(search_tile, schema)
     copies = matches.select("*", F.explode(F.sequence(F.lit(1), F.least("count", F.lit(k)))))
     best = top_per_key(copies, ["query_id", "query"], [F.desc("score"), F.asc("vec_id")], k)
