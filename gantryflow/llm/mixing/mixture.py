@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gantryflow.llm.corpus import boxed, doc_id, document_key, unboxed_with_text, whole_text
 from gantryflow.llm.mixing.schedule import SLOTS, Schedule, capped_targets, slots_for
 from gantryflow.llm.tasks import Batches, kept, map_batches, passing_steps
+from gantryflow.operators.ordering import each_between
 
 # Gives the weights of the sources, which come in the order of their code points, null last.
 Weights = Callable[[list[str | None]], Sequence[float]]
@@ -163,7 +164,7 @@ def _lay_out(sized: DataFrame, sources: DataFrame, buckets: int, seed: int) -> D
     starts = rows.groupBy(*bucket).agg(F.sum("span").alias("span"))
     starts = starts.select(*bucket, words_before(["source_no"], "bucket").alias("start"))
     placed = rows.join(starts, bucket).withColumn("start", F.col("start") + words_before(bucket, chance, *_ROW_KEY))
-    copies = placed.withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("copies") - 1)))
+    copies = each_between(placed, F.lit(0), F.col("copies") - 1, "copy")
     offset = (F.col("start") + F.col("copy") * F.col("size")).alias("offset")
     return copies.select("doc_id", *_ROW_KEY, "copy", "source", "source_no", "source_size", "target", "size", offset)
 
