@@ -49,6 +49,8 @@ def start_day_vehicles(spark: SparkSession, job: Job) -> StreamingQuery:
 def purge_day_vehicles(spark: SparkSession, output: str, now: Column) -> None:
     """Remove the expired counts of :func:`start_day_vehicles`, and then the plates that no count stands for."""
     counts, sets = DAY_VEHICLES.under(spark, output), VEHICLE_SETS.under(spark, output)
+    if sets.last_batch() > counts.last_batch():
+        raise RuntimeError("the job was stopped in the middle of a batch; let it finish that before a purge")
     counts.purge(clock.is_expired(now))
     sets.replace_with(sets.read(same_times(counts.read(), "day"), matching=counts.read().select(*_KEY)))
 
