@@ -8,15 +8,17 @@ from pyspark.sql import DataFrame
 from gantryflow import deployment
 from gantryflow.plans.checkpoints import load, locations, position_estimates, sites, versioning
 from gantryflow.plans.exports import key_values, pseudonyms
-from gantryflow.plans.feed import archive_merge, decode, field_profile, replay
+from gantryflow.plans.feed import archive_merge, decode, field_profile, replay, retention
 from gantryflow.plans.models import forecasts, next_checkpoint, trip_duration, usage_clusters
-from gantryflow.plans.movement import gap_filling, network, routes
+from gantryflow.plans.movement import gap_filling, network, routes, stays
 from gantryflow.plans.quality import assignments, devices, duplicates, misreads, read_rates
 from gantryflow.plans.traffic import maps, speeds, vehicle_estimates, volumes
 from gantryflow.plans.watch import companions, convoys, history, membership, speeding
+from gantryflow.streaming import expiry
 from gantryflow.streaming.daily import (
     checkpoint_flow,
     expiring_counters,
+    key_sync,
     late_cutoff,
     local_flow,
     restart_drill,
@@ -98,6 +100,7 @@ TOPICS: dict[str, tuple[Report, ...]] = {
     ),
     "Inquiries": (
         last_seen.vehicle_last_seen,
+        stays.vehicle_stay_places,
         maps.geo_radius_search,
         cloned_plates.cloned_plate_alerts,
         speeding.speeder_ranking,
@@ -133,6 +136,12 @@ TOPICS: dict[str, tuple[Report, ...]] = {
         duplicates.document_id_collisions,
         misreads.plate_misread_candidates,
     ),
+    "Expiry and retention": (
+        expiry.live_flow_by_clock,
+        expiry.result_expiry_job,
+        key_sync.dashboard_key_sync_job,
+        retention.passage_retention_job,
+    ),
     "Exports": (
         key_values.result_key_export,
         key_values.window_key_export,

@@ -7,6 +7,7 @@ import time
 import zoneinfo
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.plans.checkpoints import load
 from gantryflow.plans.feed.replay import replay
+from gantryflow.plans.feed.retention import PassageStore
 from gantryflow.settings import Settings, SettingsError
 from gantryflow.sources import schemas
 from gantryflow.sources.dataset import read_path, table_path
@@ -82,7 +84,9 @@ class Deployment:
         return partial(STREAMING_JOBS[name].start, self.spark, job, **options)
 
     def result(self, name: str) -> DataFrame:
-        """What a streaming job, or the checkpoint load, has stored so far. The job may be running."""
+        """What one of the ``JOBS_WITH_RESULTS`` has stored so far. A streaming job may be running."""
+        if name == "passage_retention_job":
+            return PassageStore(self.spark, self.output(name)).inventory()
         if name == "checkpoint_load_job":
             return Table(self.spark, self.checkpoint_table(), load.CHECKPOINTS).read()
         return STREAMING_JOBS[name].read(self.spark, self.output(name))
@@ -102,12 +106,17 @@ class Deployment:
         root = Location(self.spark, self.settings["output.dir"])
         folders = [root / name for name in root.names()]
         tables = [folder / name for folder in folders for name in folder.names() if "=" not in name]
-        return [path for table in (*folders, *tables) for path in obsolete_folders(table)]
+        aged = PassageStore(self.spark, self.output("passage_retention_job")).obsolete_folders()
+        return [*(path for table in (*folders, *tables) for path in obsolete_folders(table)), *aged]
 
     def now(self) -> Column:
         """The present moment."""
+        return F.timestamp_seconds(F.lit(self.second()))
+
+    def second(self) -> int:
+        """The present epoch second."""
         second = self.settings.integer("clock.second")
-        return F.timestamp_seconds(F.lit(int(time.time()) if second is None else second))
+        return int(time.time()) if second is None else second
 
     def output(self, name: str) -> str:
         """A job's output folder."""
@@ -171,6 +180,7 @@ _OPTIONS: dict[str, Callable[[Deployment], object]] = {
     "passages": lambda site: read_path(site.spark, site.settings["passages.source"], "passages"),
     "watchlist": lambda site: site.settings["watchlist.plates"],
     "changes": lambda site: site.settings.get("watchlist.changes"),
+    "separator": lambda site: site.settings["key.separator"],
     "strict": lambda site: site.settings.choice("index.strict", ["true", "false"]) == "true",
     "preview_rows": lambda site: site.settings.integer("index.preview.rows"),
 }
@@ -222,15 +232,29 @@ def _export_keys(site: Deployment, name: str) -> Launch:
     return lambda: export_changed_keys(site.spark, site.output, site.output(name), site.now(), separator)
 
 
+def _retain(site: Deployment, name: str) -> Launch:
+    site.settings.require(["passages.source", "retention.salt", "output.dir"])
+    hash_age = site.settings.integer("retention.hash.days")
+    summary_age = site.settings.integer("retention.summary.days", at_least=hash_age)
+
+    def launch() -> None:
+        store, today = PassageStore(site.spark, site.output(name)), datetime.fromtimestamp(site.second(), UTC).date()
+        store.add(site.passages().stored(site.spark))
+        store.age(site.settings["retention.salt"], today, hash_age, summary_age)
+
+    return launch
+
+
 # Each entry checks a job's settings and returns the function that runs it.
 _BATCH_JOBS: dict[str, Callable[[Deployment, str], Launch]] = {
     "checkpoint_load_job": _load,
     "feed_replay_job": _replay,
     "quarantine_retry_after_load": _retry,
     "result_key_export": _export_keys,
+    "passage_retention_job": _retain,
 }
 JOBS = (*STREAMING_JOBS, *_BATCH_JOBS)
-JOBS_WITH_RESULTS = (*STREAMING_JOBS, "checkpoint_load_job")
+JOBS_WITH_RESULTS = (*STREAMING_JOBS, "checkpoint_load_job", "passage_retention_job")
 
 
 def all_jobs_from_config(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -49,10 +49,24 @@ def _ttl(now: Column) -> Column:
     return F.least(F.greatest(left, F.lit(0)), F.lit(clock.RESULT_TTL)).alias("ttl_seconds")
 
 
+def card_count_key(separator: str) -> Column:
+    """The key of the count of a ``day`` and ``card``. These two are joined by a colon whatever the separator."""
+    return _key(separator, DAY_FLOW_PREFIX, F.concat_ws(":", "day", "card"))
+
+
+def road_count_key(separator: str) -> Column:
+    """The key of the count of a ``day`` and ``road_id``."""
+    return _key(separator, DAY_VEHICLES_PREFIX, *_ROAD_DAY)
+
+
+def road_set_key(separator: str) -> Column:
+    """The key of the set of plates of a ``day`` and ``road_id``."""
+    return _key(separator, DAY_PLATES_PREFIX, *_ROAD_DAY)
+
+
 def day_keys(day_flow: DataFrame, day_vehicles: DataFrame, now: Column, separator: str = ":") -> DataFrame:
-    """Both daily counters. Day and card are joined by a colon whatever the separator."""
-    card_key = _key(separator, DAY_FLOW_PREFIX, F.concat_ws(":", "day", "card"))
-    road_key = _key(separator, DAY_VEHICLES_PREFIX, "day", "road_id")
+    """Both daily counters."""
+    card_key, road_key = card_count_key(separator), road_count_key(separator)
     content = _value("flux"), _ttl(now)
     return day_flow.select(card_key, *content).union(day_vehicles.select(road_key, *content))
 
@@ -69,7 +83,7 @@ def window_keys(window_flow: DataFrame, window_speed: DataFrame, now: Column, se
 def plate_set_keys(plates: DataFrame, lifetimes: DataFrame, now: Column, separator: str = ":") -> DataFrame:
     """One row per distinct ``day``, ``road_id`` and ``car``, for the roads and days that have an ``expires_at``."""
     dated = plates.join(lifetimes, _ROAD_DAY)
-    return dated.select(_key(separator, DAY_PLATES_PREFIX, *_ROAD_DAY), F.col("car").alias("member"), _ttl(now))
+    return dated.select(road_set_key(separator), F.col("car").alias("member"), _ttl(now))
 
 
 def watch_history_keys(history: DataFrame, separator: str = ":") -> DataFrame:

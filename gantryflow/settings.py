@@ -32,6 +32,9 @@ DESCRIPTIONS = {
     "replay.resume.after": "the last position that counts as sent before the first run",
     "replay.step": "how many positions of each sequence to publish at a time",
     "replay.pause.seconds": "the wait between two steps",
+    "retention.salt": "the secret that is hashed with the plates of older days",
+    "retention.hash.days": "the age from which a day's plates are hashed",
+    "retention.summary.days": "the age from which only a day's counts are kept",
 }
 DEFAULTS = {
     "checkpoint.input.format": "csv",
@@ -42,6 +45,8 @@ DEFAULTS = {
     "replay.format": "parquet",
     "replay.topic": "cars",
     "replay.pause.seconds": "0",
+    "retention.hash.days": "3",
+    "retention.summary.days": "10",
 }
 
 

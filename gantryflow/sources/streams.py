@@ -23,6 +23,9 @@ class Source(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The unbounded rows."""
 
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The rows that are there now."""
+
 
 @dataclass(frozen=True)
 class ParquetSource:
@@ -48,10 +51,16 @@ class ParquetSource:
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
         rows = reader.parquet(_pattern_for(self.path) if Location(spark, self.path).is_file() else self.path)
-        if self.topics:
-            rows = rows.where(F.col("topic").isin(*self.topics))
+        rows = self._of_topics(rows)
         return spread_small_feed(rows, self.path) if self.schema == schemas.FEED else rows
 
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The rows that are there now."""
+        return self._of_topics(spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path))
+
+    def _of_topics(self, rows: DataFrame) -> DataFrame:
+        return rows.where(F.col("topic").isin(*self.topics)) if self.topics else rows
+
 
 @dataclass(frozen=True)
 class KafkaSource:
@@ -79,6 +88,11 @@ class KafkaSource:
         reader = spark.readStream.format("kafka").options(**self.options(spark.sparkContext.defaultParallelism))
         return feed_from_kafka(reader.load(), self.topics)
 
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The rows that are there now."""
+        reader = spark.read.format("kafka").options(**self.options(spark.sparkContext.defaultParallelism))
+        return feed_from_kafka(reader.load(), self.topics)
+
 
 def feed_from_kafka(records: DataFrame, topics: Sequence[str]) -> DataFrame:
     """Kafka records as feed messages. Ids are unique, the same on every read, and rise with the offset."""

@@ -258,7 +258,16 @@ def obsolete_folders(table: Location) -> list[str]:
     """A table's folders that nothing reads any more. A writer removes only its own, so restarts leave some behind."""
     due = time.time() - REPLACED_FOLDER_SECONDS
     settled = [commit for commit in _commits_in(table) if (table / commit.folder).changed_at() <= due]
-    return [f"{table.path}/{commit.folder}" for commit in sorted(set(settled).difference(_in_force(settled)))]
+    return _replaced_among(table, settled)
+
+
+def replaced_folders(table: Location) -> list[str]:
+    """Like :func:`obsolete_folders`, without the wait for reads that are under way."""
+    return _replaced_among(table, _commits_in(table))
+
+
+def _replaced_among(table: Location, commits: list[_Commit]) -> list[str]:
+    return [f"{table.path}/{commit.folder}" for commit in sorted(set(commits).difference(_in_force(commits)))]
 
 
 def _commits_in(table: Location) -> list[_Commit]:

@@ -16,5 +16,12 @@ class DecodedSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The unbounded rows."""
-        messages = valid_messages(check_messages(self.feed.stream(spark)))
-        return messages.withColumnsRenamed({"msg_id": "passage_id", "time": "time_s"})
+        return _as_passages(self.feed.stream(spark))
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The rows that are there now."""
+        return _as_passages(self.feed.stored(spark))
+
+
+def _as_passages(feed: DataFrame) -> DataFrame:
+    return valid_messages(check_messages(feed)).withColumnsRenamed({"msg_id": "passage_id", "time": "time_s"})

@@ -5,18 +5,22 @@ count. Dashboards read the live views here, and a site that needs no history run
 """
 
 from collections.abc import Callable
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.operators.ordering import each_between
 from gantryflow.plans.feed.metrics import FLOW_WINDOWS
-from gantryflow.storage.tables import Layout
-from gantryflow.streaming.daily.checkpoint_flow import DAY_FLOW
-from gantryflow.streaming.daily.road_vehicles import DAY_VEHICLES, purge_day_vehicles
+from gantryflow.sources.dataset import read_table
+from gantryflow.storage.files import Location
+from gantryflow.storage.tables import Layout, replaced_folders
+from gantryflow.streaming.daily.checkpoint_flow import DAY_FLOW, start_day_flow
+from gantryflow.streaming.daily.road_vehicles import DAY_VEHICLES, purge_day_vehicles, start_day_vehicles
+from gantryflow.streaming.runner import Job, await_all
 from gantryflow.streaming.windows import road_speed
-from gantryflow.streaming.windows.window_flow import COVERED, WINDOW_FLOW
+from gantryflow.streaming.windows.window_flow import WINDOW_FLOW, start_window_flow
 
 # Takes the session, a job's output folder, the present moment and the job's time zone.
 LiveView = Callable[[SparkSession, str, Column, str], DataFrame]
@@ -25,14 +29,19 @@ Purge = Callable[[SparkSession, str, Column], None]
 
 
 def window_flow_until(spark: SparkSession, output: str, now: Column, zone: str) -> DataFrame:
-    """The stored windows, and zeros for those that have ended since, during which the whole feed was silent."""
-    # The counts are written before their range, so they are read after it.
-    covered, stored = COVERED.read(spark, output), WINDOW_FLOW.read(spark, output)
-    step = FLOW_WINDOWS.step
-    silent = each_between(covered, clock.slot("last_s", step) + 1, clock.slot(F.unix_seconds(now), step), "window")
-    zeros = silent.select(clock.minute_label(F.col("window") * step, zone), "card", F.lit(0))
-    reported = stored.join(covered, "card").where(F.col("window_end_s") <= F.col("last_s"))
-    return reported.select("window_end", "card", "flux").union(zeros)
+    """The windows that have ended by now: the stored ones, then zeros. ``feed_silent`` marks those without any message.
+
+    The zeros are never stored, so a message that is processed later corrects them.
+    """
+    stored, step = WINDOW_FLOW.read(spark, output), FLOW_WINDOWS.step
+    end, now_s = F.col("window_end_s"), F.unix_seconds(now)
+    is_silent = (F.max("flux").over(Window.partitionBy(end)) == 0).alias("feed_silent")
+    ended = stored.where(end <= now_s).select("window_end", "card", "flux", is_silent)
+
+    # The last stored window has a row for every checkpoint that was ever seen.
+    (last_s,) = stored.agg(F.max(end)).first()
+    since = each_between(stored.where(end == last_s), clock.slot(end, step) + 1, clock.slot(now_s, step), "window")
+    return ended.union(since.select(clock.minute_label(F.col("window") * step, zone), "card", F.lit(0), F.lit(True)))
 
 
 def _unexpired(layout: Layout, *columns: str) -> LiveView:
@@ -55,3 +64,60 @@ PURGES: dict[str, Purge] = {
     "road_day_vehicles_job": purge_day_vehicles,
     "road_window_speed_job": _purge_of(road_speed.WINDOW_SPEED),
 }
+
+# How each job with expiring rows starts, its table, and that table's period, place, count and mean speed.
+_EXPIRING = {
+    "checkpoint_day_flow_job": (start_day_flow, DAY_FLOW, ("day", "card", "flux", "NULL")),
+    "road_day_vehicles_job": (start_day_vehicles, DAY_VEHICLES, ("day", "road_id", "flux", "NULL")),
+    "road_window_speed_job": (
+        road_speed.start_window_speed,
+        road_speed.WINDOW_SPEED,
+        ("window_end", "road_id", "sum_car", "avg_speed"),
+    ),
+}
+
+
+def _moment(spark: SparkSession, data_dir: str, second: int | None, after_last_arrival: int = 0) -> Column:
+    """An epoch second, or else so many seconds after the stored feed's last message, valid or not."""
+    if second is not None:
+        return F.timestamp_seconds(F.lit(int(second)))
+    (last_us,) = read_table(spark, data_dir, "passage_feed").agg(F.unix_micros(F.max("arrived_at"))).first()
+    return F.timestamp_micros(F.lit((last_us or 0) + after_last_arrival * clock.MICROS))
+
+
+def result_expiry_job(spark: SparkSession, data_dir: str, now_s: int | None = None) -> DataFrame:
+    """Run the two daily counts and the road speeds, purge what has expired, and show the rows that are left.
+
+    Now is the epoch second ``now_s``, or else the feed's last arrival. One row per ``job_name``, ``period`` (a day or
+    a window's end) and ``place_id`` (a checkpoint or road) whose ``expires_at`` is later. A late message keeps an old
+    day alive, and a road's plates go with its count. Only speed rows have an ``avg_speed``.
+    """
+    now = _moment(spark, data_dir, now_s)
+    jobs = {name: Job.over(spark, data_dir, "passage_feed") for name in _EXPIRING}
+    await_all(start(spark, jobs[name]) for name, (start, _, _) in _EXPIRING.items())
+
+    for name, job in jobs.items():
+        PURGES[name](spark, job.output, now)
+        # This run made these tables and nobody else reads them, so what the purge has replaced can go at once.
+        output = Location(spark, job.output)
+        for table in output.names():
+            for folder in replaced_folders(output / table):
+                Location(spark, folder).discard()
+
+    left = (
+        layout.read(spark, jobs[name].output).select(F.lit(name), *map(F.expr, columns), "expires_at")
+        for name, (_, layout, columns) in _EXPIRING.items()
+    )
+    return reduce(DataFrame.union, left).toDF("job_name", "period", "place_id", "flux", "avg_speed", "expires_at")
+
+
+def live_flow_by_clock(spark: SparkSession, data_dir: str, now_s: int | None = None) -> DataFrame:
+    """Show checkpoint flow as a live reader sees it, with zeros up to the present while the whole feed is silent.
+
+    Now is the epoch second ``now_s``, or else an hour after the feed's last arrival. One row per ``card`` and
+    ``window_end``, from the checkpoint's first window to the last that has ended. ``feed_silent`` marks the windows in
+    which no checkpoint had a valid message, which tells a dead feed from a quiet road.
+    """
+    job = Job.over(spark, data_dir, "passage_feed")
+    start_window_flow(spark, job).awaitTermination()
+    return window_flow_until(spark, job.output, _moment(spark, data_dir, now_s, clock.HOUR), job.time_zone)

@@ -7,7 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from gantryflow.plans.feed.decode import QUARANTINE
-from gantryflow.streaming.daily import checkpoint_flow, expiring_counters, late_cutoff, local_flow, road_vehicles
+from gantryflow.streaming.daily import (
+    checkpoint_flow,
+    expiring_counters,
+    key_sync,
+    late_cutoff,
+    local_flow,
+    road_vehicles,
+)
 from gantryflow.streaming.feed import intake, passage_index, resend_filter, throughput
 from gantryflow.streaming.vehicles import alerts, cloned_plates, last_seen, trips, watchlist_monitor
 from gantryflow.streaming.windows import congestion, county_vehicles, incidents, road_speed, window_flow
@@ -50,6 +57,7 @@ FEED_JOBS = {
         checkpoint_flow.start_backfilled_flow, checkpoint_flow.TOTAL_FLOW.read, ("passages",)
     ),
     "road_incident_detection": StreamingJob(incidents.start_incident_watch, incidents.read_verdicts, ("passages",)),
+    "dashboard_key_sync_job": StreamingJob(key_sync.start_key_sync, key_sync.read_key_changes, ("separator",)),
 }
 
 PASSAGE_JOBS = {

@@ -1,42 +1,21 @@
 """Expiry of the core results: live views, purges, and the keys that follow the running jobs."""
 
-import itertools
+from pathlib import Path
+from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
-from gantryflow.cli import main
-from gantryflow.deployment import Deployment
 from gantryflow.plans.exports import key_values
-from gantryflow.settings import Settings
 from gantryflow.storage import tables
 from gantryflow.streaming.daily.road_vehicles import VEHICLE_SETS
-from gantryflow.streaming.expiry import PURGES
-from tests.made_up import DAY, HOUR, MONDAY, message, write_rows
+from gantryflow.streaming.expiry import PURGES, live_flow_by_clock, result_expiry_job
+from tests.made_up import DAY, HOUR, MONDAY, message, raw_message, write_tables
+from tests.sites import Site
 
 DAILY_JOBS = ["checkpoint_day_flow_job", "road_day_vehicles_job"]
 
 
-class Site:
-    """A deployment whose clock the test sets, and to whose feed it adds one file at a time."""
-
-    def __init__(self, spark, folder):
-        self.spark, self.folder, self.numbers = spark, folder, itertools.count()
-
-    def settings(self, now):
-        folders = {name: str(self.folder / name) for name in ("feed.source", "state.dir", "output.dir")}
-        return folders | {"feed.topics": "*", "key.separator": ":", "clock.second": str(now)}
-
-    def at(self, now):
-        return Deployment(self.spark, Settings(self.settings(now)), drain=True)
-
-    def command(self, now, *words):
-        main([*words, *(f"--set={name}={value}" for name, value in self.settings(now).items())])
-
-    def run(self, jobs, *messages):
-        write_rows(self.folder / "feed.source" / f"{next(self.numbers)}.parquet", "passage_feed", list(messages))
-        self.at(0).run(jobs)
-
-
 @pytest.fixture
 def site(spark, tmp_path):
     return Site(spark, tmp_path)
@@ -63,7 +42,32 @@ def test_expired_rows_vanish_from_live_views_at_once_and_from_the_tables_with_a_
 def test_a_live_view_has_zeros_while_the_whole_feed_is_silent(site):
     site.run(["checkpoint_window_flow_job"], message(1, MONDAY))
     rows = sorted(site.at(MONDAY + 8 * 60 + 59).live_result("checkpoint_window_flow_job").collect())
-    assert rows == [(f"2025-03-03:00:0{minute}", 1, int(minute <= 5)) for minute in range(1, 9)]
+    assert rows == [(f"2025-03-03:00:0{minute}", 1, int(minute <= 5), minute > 5) for minute in range(1, 9)]
+
+    site.run(["checkpoint_window_flow_job"], message(2, MONDAY + 7 * 60, card=2))
+    corrected = sorted(site.at(MONDAY + 8 * 60).live_result("checkpoint_window_flow_job").collect())
+    assert corrected == [*rows[:7], ("2025-03-03:00:08", 1, 0, False), ("2025-03-03:00:08", 2, 1, False)]
+
+
+def test_a_broken_message_moves_the_clock_but_does_not_break_the_silence(spark, tmp_path):
+    # The broken payload is made up for the test.
+    folder = write_tables(tmp_path, passage_feed=[message(1, MONDAY), raw_message(2, MONDAY + HOUR, "{")])
+    rows = sorted(live_flow_by_clock(spark, folder).collect())
+    assert [row.feed_silent for row in rows] == [False] * 5 + [True] * 115
+
+
+def test_purged_rows_and_plates_leave_the_disk_while_a_late_message_keeps_its_day(spark, tmp_path):
+    old = [message(1, MONDAY), message(2, MONDAY, card=2, road_id=2)]
+    folder = write_tables(tmp_path, passage_feed=[*old, message(3, MONDAY + 2 * DAY, time=MONDAY, car="B")])
+    left = result_expiry_job(spark, folder)
+    assert sorted(row[:4] for row in left.where("avg_speed IS NULL").collect()) == [
+        (name, "2025-03-03", 1, 2) for name in DAILY_JOBS
+    ]
+    outputs = {Path(urlparse(file).path).parents[2] for file in left.inputFiles()}
+    files = [file for output in outputs for file in output.rglob("*.parquet")]
+    on_disk = [row for file in files for row in pq.read_table(file).to_pylist()]
+    assert len(outputs) == 3
+    assert {row.get("card", row.get("road_id")) for row in on_disk} == {1}
 
 
 def test_each_export_holds_only_keys_that_changed_and_are_alive(site):

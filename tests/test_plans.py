@@ -12,6 +12,7 @@ from gantryflow.plans.feed.decode import feed_decode
 BUDGETS = {
     "origin_destination_matrix": ({"car", "card", "time_s"}, 4),
     "section_speed_violations": ({"car", "card", "time_s"}, 2),
+    "vehicle_stay_places": ({"car", "card", "time_s"}, 2),
     "road_event_window_speed": ({"road_id", "time_s", "speed"}, 2),
     "checkpoint_speed_quantiles_approx": ({"card", "time_s", "speed"}, 1),
     "geo_grid_heatmap": ({"card", "time_s", "speed"}, 2),

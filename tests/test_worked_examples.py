@@ -37,6 +37,13 @@ def checkpoint_outages():
     return {"passages": rows}, [(1, MONDAY + 7200, MONDAY + 14_401, False), (2, MONDAY + 9000, MONDAY + 20_000, True)]
 
 
+def vehicle_stay_places():
+    rows = [seen("A", 1, 0), seen("A", 1, 1800), seen("A", 1, 3601), seen("A", 1, 3601), seen("A", 1, DAY - 1100)]
+    rows += [seen("A", 2, DAY - 1000), seen("A", 2, DAY + 1000), seen("A", 3, 2 * DAY), seen("a", 3, 3 * DAY)]
+    places = [("A", 2, 1, 2000, 1, MONDAY + DAY + 1000, 1), ("A", 1, 2, DAY - 2900, 0, MONDAY + DAY - 1100, 2)]
+    return {"passages": rows}, places
+
+
 def checkpoint_peak_hours():
     rows = [seen("A", 1, 8 * HOUR, orientation=heading) for heading in ("W", "E", "", "")]
     rows += [seen("A", 1, 17 * HOUR)] * 4 + [seen("A", 2, DAY - 1, orientation=None)]
@@ -136,6 +143,7 @@ EXAMPLES = [
     watchlist_companions,
     cloned_plate_alerts,
     checkpoint_assignment_conflicts,
+    vehicle_stay_places,
 ]
 
 
