@@ -5,6 +5,7 @@ of any length is read through a buffer of fixed size, and every token that ends
 Many words run through the transducer side by side, each in a *lane* of the same arrays.
 """
 
+import heapq
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 
@@ -17,6 +18,8 @@ from gantryflow.llm.arrays import is_run_start, offsets_of, ranges, stable_order
 Merge = tuple[int, int, int]
 
 _LANES_AT_ONCE = 8192
+# A pass over the arrays applies one merge per lane, which does not repay its fixed cost for fewer lanes than these.
+_FEW_LANES = 24
 
 
 def token_lengths(merges: Sequence[Merge]) -> dict[int, int]:
@@ -55,6 +58,7 @@ class Transducer:
         # The last merge comes first, so that a pair's place is its urgency, and -1 stands for no merge.
         left, right, self._merged = np.array(merges[::-1], np.int64).reshape(-1, 3).T
         self._pairs = pd.Index(left * vocabulary_size + right)
+        self._ranked = {(first, second): (rank, merged) for rank, (first, second, merged) in enumerate(merges)}
 
     def encode(self, symbols: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The tokens of the words that lie between the offsets, and where those of each word start."""
@@ -73,7 +77,8 @@ class Transducer:
         while len(reading):
             filled = np.minimum(ends[reading] - places[reading], capacity)
             buffers = symbols[ranges(places[reading], filled)].astype(np.int64)
-            tokens, lanes = self._merge(buffers, np.repeat(np.arange(len(reading)), filled))
+            merge = self._merge_in_turn if len(reading) < _FEW_LANES else self._merge_side_by_side
+            tokens, lanes = merge(buffers, filled)
 
             unsure = np.where(places[reading] + filled < ends[reading], self.lookahead, 0)
             is_stable = np.cumsum(self._lengths[tokens]) <= (np.cumsum(filled) - unsure)[lanes]
@@ -82,9 +87,36 @@ class Transducer:
             np.add.at(places, lanes, self._lengths[tokens])
             reading = reading[places[reading] < ends[reading]]
 
-    def _merge(self, tokens: np.ndarray, lanes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Merge within each buffer until nothing applies. In each pass a lane applies its most urgent merge."""
-        finished = []
+    def _merge_in_turn(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The tokens of consecutive buffers and their lanes, one buffer after the other."""
+        merged = [self._merge_one(buffer.tolist()) for buffer in np.split(tokens, np.cumsum(sizes)[:-1])]
+        return np.concatenate(merged), np.repeat(np.arange(len(merged)), [len(buffer) for buffer in merged])
+
+    def _merge_one(self, symbols: list[int]) -> list[int]:
+        """Merge a linked list of symbols between two end marks, taking pairs from a queue by rank and place."""
+        tokens, queue = [None, *symbols, None], []
+        before, after = list(range(-1, len(tokens) - 1)), list(range(1, len(tokens) + 1))
+
+        def offer(place: int) -> None:
+            pair = tokens[place], tokens[after[place]]
+            if found := self._ranked.get(pair):
+                heapq.heappush(queue, (found[0], place, pair, found[1]))
+
+        for place in range(1, len(symbols)):
+            offer(place)
+        while queue:
+            _, place, pair, merged = heapq.heappop(queue)
+            absorbed = after[place]
+            if (tokens[place], tokens[absorbed]) == pair:
+                tokens[place], tokens[absorbed] = merged, None
+                after[place], before[after[absorbed]] = after[absorbed], place
+                offer(before[place])
+                offer(place)
+        return [token for token in tokens if token is not None]
+
+    def _merge_side_by_side(self, tokens: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The same as :meth:`_merge_in_turn`, in passes in which every lane applies its most urgent merge."""
+        finished, lanes = [], np.repeat(np.arange(len(sizes)), sizes)
         urgency, changed = np.empty(len(tokens), np.int32), np.ones(len(tokens), bool)
         while len(tokens):
             is_first = is_run_start(lanes)

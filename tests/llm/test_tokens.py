@@ -79,15 +79,24 @@ def test_any_text_is_encoded_like_the_library_does(name, texts):
     assert ours(name).encode(pa.array(texts)).to_pylist() == [ids_of(name, text) for text in texts]
 
 
+@pytest.mark.parametrize("name", [WORDS, BYTES])
+def test_one_huge_word_is_encoded_like_the_library_does(name):
+    word = "".join(random.Random(1).choices("etaoinshrdlu", k=300_000))
+    assert ours(name).encode(pa.array([word])).to_pylist() == [ids_of(name, word)]
+
+
+@pytest.mark.parametrize("words", [1, 40])
 @pytest.mark.parametrize("seed", range(60))
-def test_the_lookahead_suffices_for_any_merge_list(seed):
+def test_the_lookahead_suffices_for_any_merge_list(seed, words):
     dice, pairs = random.Random(seed), {}
     while len(pairs) < 1 + seed % 12:
         pairs.setdefault((dice.randrange(3 + len(pairs)), dice.randrange(3 + len(pairs))), 3 + len(pairs))
     merges = [(*pair, merged) for pair, merged in pairs.items()]
     symbols = dice.choices(range(3), [1 + seed % 7, 2, 1], k=2000)
-    steps = list(Transducer(merges, 3 + len(merges)).stream(np.array(symbols), np.array([0, len(symbols)])))
-    assert [token for tokens, _ in steps for token in tokens] == merged_at_once(merges, symbols)
+    offsets = np.arange(words + 1) * len(symbols)
+    steps = list(Transducer(merges, 3 + len(merges)).stream(np.tile(symbols, words), offsets))
+    tokens, lanes = map(np.concatenate, zip(*steps))
+    assert [tokens[lanes == lane].tolist() for lane in range(words)] == [merged_at_once(merges, symbols)] * words
     assert len(steps) > 10
 
 
