@@ -21,25 +21,16 @@ def connected_components(edges: DataFrame, batch_edges: int = BATCH_EDGES) -> Da
 
     In each pass the tasks connect what they can within their batches of edges, and every node joins the
     node with the smallest hash that it was connected to anywhere. That shrinks even a long chain by a
-    constant factor. The edges of a hub stay spread over the tasks.
+    constant factor. Only the batches' proposals are joined, in which even a hub stands just once per batch.
     """
-    edges = materialize(edges.select("source", "target"))
     contractions = []
     while True:
-        leaders = staged(_leaders(edges, batch_edges, seed=len(contractions)))
-        remaining = relabel(edges, leaders).where(F.col("source") != F.col("target"))
-        if remaining.isEmpty():
+        proposals = staged(_proposals(edges.select("source", "target"), batch_edges, seed=len(contractions)))
+        leaders = staged(proposals.groupBy("node").agg(F.min(F.struct("hash", "proposed"))["proposed"].alias("leader")))
+        edges = staged(_edges_between(leaders, proposals))
+        if edges.isEmpty():
             return expand(leaders.withColumnRenamed("leader", "component"), contractions, "component")
         contractions.append(leaders)
-        edges = materialize(remaining.distinct())
-
-
-def relabel(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Undirected edges with both ends replaced by their ``leader``, the smaller one as the source."""
-    for end in ("source", "target"):
-        edges = edges.join(leaders.select(F.col("node").alias(end), F.col("leader").alias(f"_{end}")), end)
-    ends = {"source": F.least("_source", "_target"), "target": F.greatest("_source", "_target")}
-    return edges.withColumns(ends).drop("_source", "_target")
 
 
 def expand(labels: DataFrame, contractions: list[DataFrame], label: str) -> DataFrame:
@@ -50,7 +41,14 @@ def expand(labels: DataFrame, contractions: list[DataFrame], label: str) -> Data
     return labels
 
 
-def _leaders(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
+def _edges_between(leaders: DataFrame, proposals: DataFrame) -> DataFrame:
+    """The contracted graph: each node's leader is tied to the leaders of all that were proposed for the node."""
+    ties = proposals.join(leaders, "node").select("proposed", "leader").distinct()
+    ends = ties.join(leaders.toDF("proposed", "other"), "proposed").where(F.col("leader") != F.col("other"))
+    return ends.select(F.least("leader", "other"), F.greatest("leader", "other")).toDF("source", "target").distinct()
+
+
+def _proposals(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
     def propose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for start in range(0, len(batch), batch_edges):
@@ -58,8 +56,7 @@ def _leaders(edges: DataFrame, batch_edges: int, seed: int) -> DataFrame:
 
     kind = edges.schema["source"].dataType.simpleString()
     hashed = edges.withColumns({f"{end}_hash": F.xxhash64(end, F.lit(seed)) for end in ("source", "target")})
-    proposals = hashed.mapInPandas(propose, f"node {kind}, hash bigint, leader {kind}")
-    return proposals.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
+    return hashed.mapInPandas(propose, f"node {kind}, hash bigint, proposed {kind}")
 
 
 def _leaders_within(edges: pd.DataFrame) -> pd.DataFrame:
@@ -74,4 +71,4 @@ def _leaders_within(edges: pd.DataFrame) -> pd.DataFrame:
         np.minimum.at(root, np.maximum(*roots), np.minimum(*roots))
         while (root != root[root]).any():
             root = root[root]
-    return pd.DataFrame({"node": nodes, "hash": hashes[root], "leader": nodes[root]})
+    return pd.DataFrame({"node": nodes, "hash": hashes[root], "proposed": nodes[root]})
