@@ -6,6 +6,9 @@ filtered by size and position. Only the pairs of groups that remain are expanded
 A class of near copies needs few of its links. So every group first tries the leading group of each of its prefix
 shingles, which connects nearly all of a class in linear work. The full join then covers only pairs that are still in
 different classes. Nothing is capped, and the classes are those that all links would give.
+
+A huge class makes hot keys of its name, its leader and its prefix shingles. Every aggregate by such a key is written
+before it is joined back, since only against a written table can Spark split the key's rows over several tasks.
 """
 
 from fractions import Fraction
@@ -45,7 +48,6 @@ def jaccard_classes(
         rows = join.profiles.select("doc_id", *DOCUMENT_KEY, "size", "set_id")
         own = F.struct(*DOCUMENT_KEY, "doc_id")
         linked = steps.keep(rows.join(members.select("set_id", "class"), "set_id"))
-        # Only against a written table can Spark split the rows of a huge class over several tasks.
         firsts = steps.keep(linked.groupBy("class").agg(F.min(own).alias("first")))
         named = linked.join(firsts, "class").drop("class")
         alone = rows.where(F.col("set_id").isNull()).withColumn("first", own)
@@ -101,7 +103,7 @@ class _PrefixJoin:
     def leader_pairs(self) -> DataFrame:
         """Each set with the first set of the group that holds one of its prefix shingles earliest."""
         postings = _postings(first_per_key(self.members, ["group"], [F.col("set_id")]))
-        leaders = postings.groupBy("shingle").agg(F.min("posting").alias("right"))
+        leaders = self._steps.keep(postings.groupBy("shingle").agg(F.min("posting").alias("right")))
         group_pairs = (
             postings.withColumnRenamed("posting", "left")
             .join(leaders, "shingle")
@@ -119,7 +121,7 @@ class _PrefixJoin:
             F.ceil(F.count("*") / _GROUPS_PER_SALT).alias("salts"),
             (F.min("posting.class") != F.max("posting.class")).alias("is_contested"),
         )
-        postings = self._steps.keep(postings.join(contested.where("is_contested"), "shingle"))
+        postings = self._steps.keep(postings.join(self._steps.keep(contested.where("is_contested")), "shingle"))
 
         # Only groups outside the leading class probe, so a large class is never joined with itself.
         probes = postings.where(F.col("posting.class") != F.col("leading_class")).select(

@@ -23,6 +23,8 @@ _ROW_BYTES = 64
 
 # Once a step is written, nothing reads its shuffle files again.
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Without this, Spark leaves a hot join key in one task wherever splitting it would cost the next join a shuffle.
+_SPLIT_HOT_KEYS = {"spark.sql.adaptive.forceOptimizeSkewedJoin": "true"}
 
 _PACKAGE = Path(__file__).parents[1]
 _SUPPLIED = WeakSet()
@@ -93,7 +95,7 @@ class Steps:
     def _write(self, rows: DataFrame, options: dict) -> DataFrame:
         self._written += 1
         path = f"{self.folder}/{self._written}"
-        with freeing_shuffles(self._spark):
+        with freeing_shuffles(self._spark), default_settings(self._spark, _SPLIT_HOT_KEYS):
             rows.write.options(**options).parquet(path)
         return self._spark.read.schema(rows.schema).parquet(path)
 
