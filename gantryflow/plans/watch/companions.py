@@ -1,24 +1,32 @@
 """The vehicles that are most often seen near a watched one."""
 
-from functools import reduce
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
 from gantryflow.operators.band_join import CROWD_ROWS, interval_join
 from gantryflow.operators.ordering import top_per_key
+from gantryflow.operators.tile_join import Side, Tile, census, distinct_pairs, run_starts, runs_within, tile_join
 from gantryflow.plans.movement.sightings import reads, sightings
 from gantryflow.plans.watch.crowding import crowding_of
+from gantryflow.session import ship_with_tasks
 from gantryflow.sources.dataset import read_passages, read_table
 from gantryflow.storage.workspace import staged
 
+ship_with_tasks(__name__)
+
 COMPANY_SECONDS = 30
 TOP_COMPANIONS = 5
 
 _PAIR = ["listed_car", "companion_car"]
-# A plate's ranking is narrowed down once its last place takes so many checkpoints, which chance meetings never reach.
-_DECIDING_CARDS = 3
+_TALLIES = "listed_car string, companion_car string, shared_cards bigint, together bigint"
+# Watched plates have a small share of the reads, and each of their blocks costs a copy of all the others.
+_WATCHED_BLOCKS = 4
 
 
 def companions(
@@ -30,36 +38,66 @@ def companions(
 ) -> DataFrame:
     """Per watched plate, the plates that accompanied it at the most checkpoints, then the most often.
 
-    Most chance meetings happen at the most crowded checkpoint, which can add only one to a pair's checkpoints. So the
-    others are tallied first. Where they leave few contenders, only those are looked up there; the result is exact.
+    Pairs are tallied in tiles, each of which lets out only the first ``count`` companions of a plate. A task forms
+    about ``crowd`` squared meetings at once. The rare plate with more reads than that is joined on slots of time.
     """
-    minutes = staged(_watched_minutes(passages, watchlist))
-    others = sightings(passages).withColumnRenamed("car", "companion_car")
-    crowding = crowding_of(reads(passages))
-    is_crowded, crowd = F.col("card") == next(iter(crowding.meetings["card"]), 0), crowding.salting(crowd)
+    seen, size = reads(passages).withColumnRenamed("card", "place"), crowd**2
+    listed = watchlist.select("car", F.lit(True).alias("listed")).distinct()
+    counts = seen.groupBy("car").count().join(listed, "car", "left")
+    outsized, all_reads, watched_reads = census(counts, size, F.col("listed"))
 
-    def tally(watched: DataFrame, where: Column, keys: list[str], crowd: int | None) -> DataFrame:
-        reach = F.col("first_s") - seconds, F.col("last_s") + seconds
-        near = interval_join(watched.where(where), others.where(where), keys, reach, "time_s", 2 * seconds + 1, crowd)
-        return _tallies(near, seconds)
+    usual = seen.where(~F.col("car").isin(outsized))
+    watched = Side(usual.join(watchlist, "car", "left_semi"), watched_reads, _WATCHED_BLOCKS)
+    tallies = tile_join(watched, Side(usual, all_reads), seconds, partial(_leaders, count=count, size=size), _TALLIES)
+    if outsized:
+        tallies = tallies.unionByName(_outsized_tallies(passages, watchlist, outsized, seconds, crowd))
 
     order = [F.desc("shared_cards"), F.desc("together"), F.col("companion_car")]
-    elsewhere = staged(tally(minutes, ~is_crowded, ["card"], crowd))
-    regulars = top_per_key(elsewhere.where(F.col("shared_cards") >= _DECIDING_CARDS), ["listed_car"], order, count)
-    bars = staged(regulars.where(F.col("rank_no") == count).select("listed_car", F.col("shared_cards").alias("bar")))
-    contenders = elsewhere.join(bars, "listed_car").where(F.col("shared_cards") + 1 >= F.col("bar")).drop("bar")
-
-    parts = (
-        contenders,
-        tally(minutes.join(contenders.select(*_PAIR), "listed_car"), is_crowded, ["card", "companion_car"], None),
-        elsewhere.join(bars, "listed_car", "left_anti"),
-        tally(minutes.join(bars, "listed_car", "left_anti"), is_crowded, ["card"], crowd),
-    )
-    sums = (F.sum(name).alias(name) for name in ("shared_cards", "together"))
-    ranked = top_per_key(reduce(DataFrame.unionByName, parts).groupBy(*_PAIR).agg(*sums), ["listed_car"], order, count)
+    ranked = top_per_key(tallies, ["listed_car"], order, count)
     return ranked.select("listed_car", "rank_no", "companion_car", "shared_cards", "together")
 
 
+def _leaders(tile: Tile, count: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The tallies of the first ``count`` companions that each watched plate has in a tile."""
+    for mine, other in tile.open_meetings(size):
+        other, mine = distinct_pairs(other, mine)
+        starts = run_starts(other, tile.left.plate[mine])
+        cards, together = runs_within(starts, tile.left.place[mine]), np.diff(starts, append=len(mine))
+        plate = tile.left.plate[mine[starts]]
+        best = _highest(plate, cards << 32 | together, count)
+        pair = tile.left.cars.take(plate[best]), tile.right.cars.take(other[starts[best]])
+        yield pa.record_batch([*pair, cards[best], together[best]], names=[*_PAIR, "shared_cards", "together"])
+
+
+def _highest(group: np.ndarray, score: np.ndarray, count: int) -> np.ndarray:
+    """The rows with the ``count`` highest positive scores of each group. Ties go to the earlier row."""
+    group, left = (group - group.min()).astype(np.intp), score.copy()
+    groups = group.max() + 1
+    for _ in range(count):
+        top, first = np.ones(groups, np.int64), np.full(groups, len(group))
+        np.maximum.at(top, group, left)
+        rows = np.flatnonzero(left == top[group])
+        np.minimum.at(first, group[rows], rows)
+        left[first[first < len(group)]] = 0
+    return np.flatnonzero(left == 0)
+
+
+def _outsized_tallies(
+    passages: DataFrame, watchlist: DataFrame, outsized: list[str], seconds: int, crowd: int
+) -> DataFrame:
+    """The tallies of the pairs with an outsized plate, which has at most one pair for each other plate."""
+    minutes = staged(_watched_minutes(passages, watchlist))
+    others = sightings(passages).withColumnRenamed("car", "companion_car")
+    reach = F.col("first_s") - seconds, F.col("last_s") + seconds
+    crowd = crowding_of(reads(passages)).salting(crowd)
+    is_listed, is_companion = (F.col(name).isin(outsized) for name in _PAIR)
+    own, foreign = (
+        interval_join(*sides, ["card"], reach, "time_s", 2 * seconds + 1, crowd)
+        for sides in ((minutes.where(is_listed), others), (minutes.where(~is_listed), others.where(is_companion)))
+    )
+    return _tallies(own.unionByName(foreign), seconds)
+
+
 def _tallies(near: DataFrame, seconds: int) -> DataFrame:
     """``shared_cards`` and ``together`` of each pair. Every step combines its rows before it shuffles them."""
     offset = F.col("time_s") - F.col("minute_s")

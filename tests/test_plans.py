@@ -68,5 +68,6 @@ def test_both_levels_of_percentiles_come_from_one_written_histogram(spark, sampl
 def test_companions_are_combined_before_every_shuffle_and_scans_are_pruned(spark, sample_dir, plan_of):
     plan = plan_of(REPORTS["watchlist_companions"](spark, sample_dir))
     scans = re.findall(r"passages\.parquet\]\nPushedFilters: (.*)\nReadSchema: struct<(.*)>", plan)
-    assert scans and all("EqualTo(card," in filters and schema.count(":") == 3 for filters, schema in scans)
+    usable = ("Not(EqualTo(car,))", "IsNotNull(card)", "GreaterThanOrEqual(time_s,0)", "LessThanOrEqual(time_s,")
+    assert scans and all(part in filters and schema.count(":") == 3 for filters, schema in scans for part in usable)
     assert not re.search("REPARTITION|CartesianProduct|NestedLoopJoin|SinglePartition|EvalPython", plan)
