@@ -4,20 +4,29 @@ The number of chance meetings grows with the square of a camera's traffic, so mo
 checkpoints, or on one day if clocks are stuck. A convoy must meet elsewhere too. Each plate's most crowded checkpoints,
 or its most crowded day, are therefore left out when pairs are formed, and are consulted only for the pairs found
 without them. The least crowded of a convoy's meetings is left out for neither plate, so the result is exact.
+
+Both steps run within the tiles of a join by plate, so only convoys leave a task and no chance meeting is shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from functools import partial
 from typing import NamedTuple
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock, usable
 from gantryflow.operators.band_join import CROWD_ROWS, band_join
 from gantryflow.operators.graphs.components import connected_components
+from gantryflow.operators.tile_join import Side, Tile, census, distinct_pairs, run_starts, runs_within, tile_join
 from gantryflow.plans.watch.crowding import Crowding, crowding_of
+from gantryflow.session import ship_with_tasks
 from gantryflow.sources.dataset import read_passages, read_table
-from gantryflow.storage.workspace import staged
+
+ship_with_tasks(__name__)
 
 MEETING_SECONDS = 5
 MIN_CARDS = 3
@@ -25,6 +34,7 @@ MIN_DAYS = 2
 
 _CAMERA = ["card", "camera_id"]
 _PAIR = ["car_a", "car_b"]
+_CONVOYS = "car_a string, car_b string, shared_cards bigint, shared_days bigint, first_time_s bigint"
 # Where a single meeting makes a pair a candidate, each meeting costs about this many times as much.
 _SINGLE_MEETING_COST = 10
 
@@ -56,83 +66,67 @@ SPARINGS = (
 def travelling_pairs(passages: DataFrame, sparings: Sequence[Sparing] = SPARINGS, crowd: int = CROWD_ROWS) -> DataFrame:
     """Pairs of plates whose meetings cover at least three checkpoints and two days.
 
-    All ``sparings`` give the same pairs; the one that leaves the fewest chance meetings is used.
+    All ``sparings`` give the same pairs; the one that leaves the fewest chance meetings is used. A task forms
+    about ``crowd`` squared meetings at once. The rare plate with more reads than that is joined on slots of time.
     """
     reads = passages.where(usable.sighting() & usable.known("camera_id")).select(*_CAMERA, "car", "time_s")
     crowding = crowding_of(reads)
-    sparing, crowd = min(sparings, key=lambda sparing: sparing.cost(crowding)), crowding.salting(crowd)
-    plates = staged(_eligible_plates(reads, crowding, sparing))
-
-    tallies = _open_meetings(reads, plates, sparing, crowd).groupBy(*_PAIR)
-    tallies = tallies.agg((F.min("card") < F.max("card")).alias("at_two_cards"))
-    candidates = staged(tallies.where(F.col("at_two_cards") | (not sparing.leaves_two_cards)).select(*_PAIR))
-
-    involved = candidates.select(F.explode(F.array(*_PAIR)).alias("car"))
-    reads = staged(reads.join(involved, "car", "left_semi").distinct())
-    open_met = _open_meetings(reads, plates, sparing, crowd).join(candidates, _PAIR, "left_semi")
-    all_met = open_met.unionByName(_spared_meetings(candidates, plates, reads, sparing))
-    pairs = all_met.groupBy(*_PAIR).agg(
-        F.size(F.collect_set("card")).cast("long").alias("shared_cards"),
-        F.size(F.collect_set(clock.slot("time_s", clock.DAY))).cast("long").alias("shared_days"),
-        F.min("time_s").alias("first_time_s"),
-    )
-    return pairs.where((F.col("shared_cards") >= MIN_CARDS) & (F.col("shared_days") >= MIN_DAYS))
+    sparing, size = min(sparings, key=lambda sparing: sparing.cost(crowding)), crowd**2
+    outsized, usual_reads = census(reads.groupBy("car").count(), size)
 
+    place, crowds = F.concat_ws(" ", *_CAMERA).alias("place"), _crowds(crowding, sparing).alias("crowds")
+    usual = Side(reads.where(~F.col("car").isin(outsized)).select("car", place, "time_s", crowds), usual_reads)
+    tally = partial(_convoys, open_cards=1 + sparing.leaves_two_cards, day=clock.DAY, size=size)
+    pairs = tile_join(usual, None, MEETING_SECONDS, tally, _CONVOYS, sparing.count)
+    if outsized:
+        pairs = pairs.unionByName(_outsized_convoys(reads, outsized, crowding.salting(crowd)))
+    return pairs
 
-def _eligible_plates(reads: DataFrame, crowding: Crowding, sparing: Sparing) -> DataFrame:
-    """The plates with enough cards and days: how often ``seen``, and what is ``spared``. No plate gathers a set."""
-    ranked = {part: F.lit(list(meetings)).cast("array<long>") for part, meetings in crowding.meetings.items()}
 
-    def bit(part: str, value: Column) -> Column:
-        """2 for the most crowded card or day, 4 for the next, and so on; null for one that is not ranked."""
-        rank = F.nullif(F.array_position(ranked[part], value), F.lit(0))
-        return F.call_function("shiftleft", F.lit(1).cast("long"), rank.cast("int"))
-
-    bits = {"card_bit": bit("card", F.col("card")), "part_bit": bit(sparing.part, sparing.part_of(F.col("time_s")))}
-    other_card = F.when(F.col("card_bit").isNull(), F.col("card"))
-    low, high = F.min(other_card), F.max(other_card)
-    # Cards that are not ranked count as plenty as soon as there are two of them.
-    other_cards = F.when(low < high, MIN_CARDS).when(low == high, 1).otherwise(0)
-    cards = F.coalesce(F.bit_count(F.bit_or("card_bit")), F.lit(0)) + other_cards
-    days = clock.slot(F.max("time_s"), clock.DAY) - clock.slot(F.min("time_s") - MEETING_SECONDS, clock.DAY) + 1
-    plates = reads.withColumns(bits).groupBy("car").agg(
-        F.count("*").alias("seen"),
-        F.bit_or("part_bit").alias("parts"),
-        ((cards >= MIN_CARDS) & (days >= MIN_DAYS)).alias("is_eligible"),
-    )
+def _crowds(crowding: Crowding, sparing: Sparing) -> Column:
+    """2 for a read of the most crowded card or day, 4 for the next, and so on; 1 for one that is not ranked."""
+    ranked = F.lit(list(crowding.meetings[sparing.part])).cast("array<long>")
 
-    parts, spared = F.col("parts"), []
-    for _ in range(sparing.count):
-        lowest_bit = parts.bitwiseAND(-parts)
-        spared.append(F.try_element_at(ranked[sparing.part], F.bit_count(lowest_bit - 1)))
-        parts -= lowest_bit
-    return plates.where("is_eligible").select("car", "seen", F.array_compact(F.array(*spared)).alias("spared"))
-
-
-def _open_meetings(reads: DataFrame, plates: DataFrame, sparing: Sparing, crowd: int | None) -> DataFrame:
-    """All meetings of the plates where neither is spared."""
-
-    def is_open(second: Column) -> Column:
-        return ~F.array_contains("spared", sparing.part_of(second))
+    def bit(second: Column) -> Column:
+        rank = F.array_position(ranked, sparing.part_of(second))
+        return F.call_function("shiftleft", F.lit(1).cast("long"), rank.cast("int"))
 
     # A meeting belongs to the day of its earlier read. The later one may be just across midnight.
-    counts = is_open(F.col("time_s")) | is_open(F.col("time_s") - MEETING_SECONDS)
-    owners = plates.select(F.col("car").alias("owner"), "spared")
-    reads = reads.join(owners, (F.col("car") == F.col("owner")) & counts, "left_semi").distinct()
-    return _meetings(band_join(reads, _as_other(reads), _CAMERA, ("time_s", "other_s"), 0, MEETING_SECONDS, crowd))
-
-
-def _spared_meetings(pairs: DataFrame, plates: DataFrame, reads: DataFrame, sparing: Sparing) -> DataFrame:
-    """The meetings of given pairs where either plate was left out. The less seen plate looks for the other."""
-    for side in "ab":
-        pairs = pairs.join(plates.toDF(*(f"{name}_{side}" for name in plates.columns)), f"car_{side}")
-    ordered = F.when(F.col("seen_a") <= F.col("seen_b"), F.array(*_PAIR)).otherwise(F.array(*reversed(_PAIR)))
-    part = F.explode(F.array_union("spared_a", "spared_b")).alias("part")
-    wanted = pairs.select(ordered[0].alias("car"), ordered[1].alias("other"), part)
-    parts = F.sequence(*(sparing.part_of(F.col("time_s") - earlier) for earlier in (MEETING_SECONDS, 0)))
-    probes = wanted.join(reads.withColumn("part", F.explode(parts)), ["car", "part"])
-    keys, seconds = [*_CAMERA, "other"], ("time_s", "other_s")
-    return _meetings(band_join(probes, _as_other(reads), keys, seconds, MEETING_SECONDS, MEETING_SECONDS))
+    return bit(F.col("time_s")).bitwiseOR(bit(F.col("time_s") - MEETING_SECONDS))
+
+
+def _convoys(tile: Tile, open_cards: int, day: int, size: int) -> Iterator[pa.RecordBatch]:
+    """The convoys of a tile. Pairs whose open meetings cover ``open_cards`` checkpoints are tallied in full."""
+    left, right = tile.left, tile.right
+    card_of = pc.list_element(pc.split_pattern(tile.places, " ", max_splits=1), 0).dictionary_encode()
+    card_of = card_of.indices.to_numpy()
+    for mine, other in tile.open_meetings(size):
+        other, mine = distinct_pairs(other, mine)
+        starts = run_starts(other, left.plate[mine])
+        candidates = starts[runs_within(starts, card_of[left.place[mine]]) >= open_cards]
+        for own, theirs in tile.meetings_of(left.plate[mine[candidates]], other[candidates], size):
+            starts = run_starts(left.plate[own], right.plate[theirs])
+            pair = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(own)))
+            earlier = np.minimum(left.second[own], right.second[theirs]).astype(np.int64)
+            parts = card_of[left.place[own]], earlier // day
+            cards, days = (np.bincount(distinct_pairs(pair, part)[0]) for part in parts)
+            kept = (cards >= MIN_CARDS) & (days >= MIN_DAYS)
+            cars = left.cars.take(left.plate[own[starts[kept]]]), right.cars.take(right.plate[theirs[starts[kept]]])
+            ordered = pc.min_element_wise(*cars), pc.max_element_wise(*cars)
+            figures = cards[kept], days[kept], np.minimum.reduceat(earlier, starts)[kept]
+            yield pa.record_batch([*ordered, *figures], names=[*_PAIR, "shared_cards", "shared_days", "first_time_s"])
+
+
+def _outsized_convoys(reads: DataFrame, outsized: list[str], crowd: int | None) -> DataFrame:
+    """The convoys with an outsized plate, which has at most one pair for each other plate."""
+    own, others = reads.where(F.col("car").isin(outsized)).distinct(), _as_other(reads.distinct())
+    close = band_join(own, others, _CAMERA, ("time_s", "other_s"), MEETING_SECONDS, MEETING_SECONDS, crowd)
+    pairs = _meetings(close).groupBy(*_PAIR).agg(
+        F.size(F.collect_set("card")).cast("long").alias("shared_cards"),
+        F.size(F.collect_set(clock.slot("time_s", clock.DAY))).cast("long").alias("shared_days"),
+        F.min("time_s").alias("first_time_s"),
+    )
+    return pairs.where((F.col("shared_cards") >= MIN_CARDS) & (F.col("shared_days") >= MIN_DAYS))
 
 
 def _as_other(reads: DataFrame) -> DataFrame:
