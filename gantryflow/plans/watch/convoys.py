@@ -25,6 +25,7 @@ from gantryflow.operators.tile_join import Side, Tile, census, distinct_pairs, r
 from gantryflow.plans.watch.crowding import Crowding, crowding_of
 from gantryflow.session import ship_with_tasks
 from gantryflow.sources.dataset import read_passages, read_table
+from gantryflow.storage.workspace import staged
 
 ship_with_tasks(__name__)
 
@@ -142,7 +143,7 @@ def _meetings(close_reads: DataFrame) -> DataFrame:
 
 def travelling_groups(passages: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Plates that chains of :func:`travelling_pairs` connect, with the group's size and its watched plates."""
-    edges = travelling_pairs(passages).selectExpr("car_a AS source", "car_b AS target")
+    edges = staged(travelling_pairs(passages).selectExpr("car_a AS source", "car_b AS target"))
     members = connected_components(edges).withColumnRenamed("node", "car")
     groups = (
         members.join(watchlist.withColumn("listed", F.lit(True)), "car", "left")

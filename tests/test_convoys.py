@@ -27,3 +27,8 @@ def test_pairs_are_exact_with_several_cameras_and_outsized_plates(spark, tmp_pat
     expected = stated(folder, "convoy_pairs")
     assert expected.num_rows > 1000
     assert_same_table(convoys.travelling_pairs(read_passages(spark, folder), crowd=3), expected)
+
+
+def test_shuffles_of_groups_grow_with_the_traffic_and_not_with_its_square(spark, rush_dirs):
+    few, many = (shuffled_rows(spark, lambda: convoys.convoy_groups(spark, folder)) for folder in rush_dirs)
+    assert 0 < many < 4.2 * few
