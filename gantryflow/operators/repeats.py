@@ -1,27 +1,38 @@
 """Sets the few rows that may repeat one another apart from the many that stand alone."""
 
 from collections.abc import Sequence
+from statistics import median
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gantryflow.functions import clock
-from gantryflow.storage.workspace import staged
 
-# A slot is this many gaps wide, so that only one row in four also reaches into the next slot.
-_GAPS_PER_SLOT = 8
+# A slot is this many gaps wide, so that only one row in 500 also reaches into another slot.
+_GAPS_PER_SLOT = 1000
+# Slots are counted in so many buckets. One that holds this many rows more than usual is not sorted by a single task.
+_BUCKETS = 4096
+_FLOOD_ROWS = 100_000
 
 
 def split_off_repeats(rows: DataFrame, keys: Sequence[str], second: str, gap: int = 0) -> tuple[DataFrame, DataFrame]:
     """The rows that surely have no other row of their key within ``gap`` seconds, and all the rest.
 
-    The test shuffles only an eight-byte hash per key and slot of time, so the costly comparison of whole rows
-    is left to the rest. A clash of hashes merely moves a row there. ``rows`` is read once for the test and
-    once for each part.
+    Each row is held against its neighbours in its key's slot of time, and one at the edge of a slot counts among the
+    rest. The rows are shuffled once, however many of them repeat, and a plan that uses both parts shares that shuffle.
+    A count beforehand finds flooded slots, as of a row copied very often. They join the rest without a shuffle.
     """
-    width = _GAPS_PER_SLOT * gap + 1
-    reach = F.sequence(clock.slot(F.col(second) - gap, width), clock.slot(F.col(second) + gap, width))
-    cells = rows.withColumn("_slot", F.explode(reach)).groupBy(F.xxhash64(*keys, "_slot").alias("_cell")).count()
-    crowded = staged(cells.where(F.col("count") > 1).select("_cell"))
-    in_crowded_cell = F.xxhash64(*keys, clock.slot(second, width)) == F.col("_cell")
-    return rows.join(crowded, in_crowded_cell, "left_anti"), rows.join(crowded, in_crowded_cell, "left_semi")
+    width, at = _GAPS_PER_SLOT * gap + 1, F.col(second)
+    bucket = F.pmod(F.xxhash64(*keys, clock.slot(second, width)), F.lit(_BUCKETS))
+    sizes = dict(rows.groupBy(bucket).count().collect())
+    usual = median(sizes.get(number, 0) for number in range(_BUCKETS))
+    flooded = bucket.isin([number for number, size in sizes.items() if size > usual + _FLOOD_ROWS])
+
+    # Sorting by every column keeps Spark from pruning the two parts differently, which would take a shuffle for each.
+    others = (name for name in rows.columns if name not in (*keys, second))
+    slot = Window.partitionBy(*keys, clock.slot(second, width)).orderBy(second, *others)
+    nearest = F.least(at - F.lag(at).over(slot), F.lead(at).over(slot) - at)
+    at_edge = clock.slot(at - gap, width) != clock.slot(at + gap, width)
+    marked = rows.where(~flooded).withColumn("_repeats", F.coalesce(at_edge | (nearest <= gap), F.lit(False)))
+    single, rest = (marked.where(F.col("_repeats") == repeats).drop("_repeats") for repeats in (False, True))
+    return single, rest.union(rows.where(flooded))
