@@ -6,6 +6,7 @@ Each job writes to ``<output.dir>/<job name>`` and keeps its own read position i
 import time
 import zoneinfo
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial, reduce
@@ -32,6 +33,7 @@ from gantryflow.streaming.feed import passage_index
 from gantryflow.streaming.key_feed import export_changed_keys
 from gantryflow.streaming.registry import FEED_JOBS, STREAMING_JOBS
 from gantryflow.streaming.runner import Job, await_all
+from gantryflow.streaming.shared_feed import SharedFeed
 from gantryflow.streaming.vehicles import watchlist_monitor
 from gantryflow.streaming.windows import road_speed, window_flow
 
@@ -70,16 +72,24 @@ class Deployment:
         if "all" in names:
             self.settings.require(_CORE_SETTINGS)
         wanted = dict.fromkeys(job for name in names for job in (CORE_JOBS if name == "all" else [name]))
-        launches = [self.prepare(name) for name in wanted]
-        await_all(query for launch in launches if (query := launch()) is not None)
-
-    def prepare(self, name: str) -> Launch:
-        """Check a job's settings and return the function that launches it."""
+        with self._shared_feed(list(wanted)) as feed:
+            launches = [self.prepare(name, feed) for name in wanted]
+            await_all(query for launch in launches if (query := launch()) is not None)
+
+    def _shared_feed(self, names: Sequence[str]) -> AbstractContextManager[SharedFeed | None]:
+        """One decoding for several jobs that drain a feed of files. Live jobs cut their batches differently."""
+        several = self.drain and sum(name in FEED_JOBS for name in names) > 1
+        if several and isinstance(feed := self.feed(), ParquetSource):
+            return SharedFeed(feed, Location(self.spark, self.settings["state.dir"]))
+        return nullcontext()
+
+    def prepare(self, name: str, feed: Source | None = None) -> Launch:
+        """Check a job's settings and return the function that launches it. ``feed`` stands in for :meth:`feed`."""
         if name in _BATCH_JOBS:
             return _BATCH_JOBS[name](self, name)
         if name not in STREAMING_JOBS:
             raise SettingsError(f"unknown job: {name}")
-        job = self.job(name, self.feed() if name in FEED_JOBS else self.passages())
+        job = self.job(name, (feed or self.feed()) if name in FEED_JOBS else self.passages())
         options = {option: _OPTIONS[option](self) for option in STREAMING_JOBS[name].options}
         return partial(STREAMING_JOBS[name].start, self.spark, job, **options)
 

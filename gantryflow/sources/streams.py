@@ -4,6 +4,7 @@ import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Protocol
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,18 +46,31 @@ class ParquetSource:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The unbounded rows."""
+        return self._spread(self._of_topics(self._followed(spark)))
+
+    def file_names(self, spark: SparkSession) -> DataFrame:
+        """Only the ``file`` of each unbounded row. Batches and read positions are those of :meth:`stream`."""
+        return self._followed(spark).select(F.col("_metadata.file_path").alias("file"))
+
+    def rows_in(self, spark: SparkSession, files: tuple[str, ...]) -> DataFrame:
+        """The rows of some of the :meth:`file_names`."""
+        patterns = (_escaped(unquote(file)) for file in files)
+        return self._spread(self._of_topics(spark.read.schema(self.schema).parquet(*patterns)))
+
+    def stored(self, spark: SparkSession) -> DataFrame:
+        """The rows that are there now."""
+        return self._of_topics(spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path))
+
+    def _followed(self, spark: SparkSession) -> DataFrame:
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if self.files_per_batch:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
         else:
             reader = reader.option("maxBytesPerTrigger", BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
-        rows = reader.parquet(_pattern_for(self.path) if Location(spark, self.path).is_file() else self.path)
-        rows = self._of_topics(rows)
-        return spread_small_feed(rows, self.path) if self.schema == schemas.FEED else rows
+        return reader.parquet(_pattern_for(self.path) if Location(spark, self.path).is_file() else self.path)
 
-    def stored(self, spark: SparkSession) -> DataFrame:
-        """The rows that are there now."""
-        return self._of_topics(spark.read.schema(self.schema).option("recursiveFileLookup", True).parquet(self.path))
+    def _spread(self, rows: DataFrame) -> DataFrame:
+        return spread_small_feed(rows, self.path) if self.schema == schemas.FEED else rows
 
     def _of_topics(self, rows: DataFrame) -> DataFrame:
         return rows.where(F.col("topic").isin(*self.topics)) if self.topics else rows
@@ -113,5 +127,9 @@ def feed_from_kafka(records: DataFrame, topics: Sequence[str]) -> DataFrame:
 
 def _pattern_for(file: str) -> str:
     """A glob that matches just this file. The file stream source takes folders and globs only."""
-    folder, slash, name = re.sub(r"([*?\[\]{}\\,])", r"\\\1", file).rpartition("/")
+    folder, slash, name = _escaped(file).rpartition("/")
     return f"{folder}{slash}{{{name}}}"
+
+
+def _escaped(path: str) -> str:
+    return re.sub(r"([*?\[\]{}\\,])", r"\\\1", path)

@@ -23,6 +23,7 @@ from gantryflow.sources.dataset import table_path
 from gantryflow.sources.streams import ParquetSource, Source
 from gantryflow.storage.files import Location
 from gantryflow.storage.workspace import cached, new_folder
+from gantryflow.streaming.shared_feed import SharedFeed
 
 BatchWriter = Callable[[DataFrame, int], None]
 
@@ -96,8 +97,17 @@ def start_feed_batches(
     spark: SparkSession, job: Job, name: str, write: BatchWriter, columns: Sequence[str] = decode.MESSAGE_COLUMNS
 ) -> StreamingQuery:
     """Decode the feed once, quarantine bad messages and hand ``columns`` of the others to ``write``."""
-    rows = decode.with_rejects_aside(job.source.stream(spark), columns)
-    return start_batches(rows, job, name, _quarantining(spark, job, write))
+    source, write_checked = job.source, _quarantining(spark, job, write)
+    if not isinstance(source, SharedFeed):
+        return start_batches(decode.with_rejects_aside(source.stream(spark), columns), job, name, write_checked)
+
+    def write_shared(files: DataFrame, batch_id: int) -> None:
+        with cached(source.decoded(files).select(*columns, "_reject")) as batch:
+            # Joins are then planned by the size of the rows, not by that of their compressed files.
+            batch.count()
+            write_checked(batch, batch_id)
+
+    return start_batches(source.feed.file_names(spark), job, name, write_shared, reused=False)
 
 
 def await_all(queries: Iterable[StreamingQuery]) -> None:
